@@ -15,8 +15,11 @@ def defined_jobs() -> list[str]:
 
 
 def sql_for(job: str) -> str:
-    """A job's statement, preceded by those in ``sql/shared`` that it reads from."""
-    statement = (_FOLDER / f"{job}.sql").read_text(encoding="utf-8")
+    return with_shared((_FOLDER / f"{job}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared(statement: str) -> str:
+    """A statement, preceded by those in ``sql/shared`` that it reads from."""
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _needs(statement).items())
     return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement
 

@@ -1,35 +1,26 @@
-"""The alerting and monitoring streams, each replayed over the stored logs."""
+"""The alerting and monitoring streams, run over the stored logs.
+
+Those that depend on log order are replayed in steps; the others read the files where they lie.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.sources.inputs import read_table, read_tables
+from tapeworks.sources.folders import folder_or_new
+from tapeworks.sources.inputs import read_table, stream_table
 from tapeworks.streaming import activity, changes, delivery, surveillance
 from tapeworks.streaming.replay import by_offset, replay
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
     """The trades without the copies that at-least-once delivery left among them."""
-    return replay(delivery.drop_resends, _trades(spark, data_dir, steps)).output.read()
-
-
-def stream_side_imbalance(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """Each key's buying against its selling, over an hour that slides by quarters."""
-    return replay(activity.side_imbalance, _trades(spark, data_dir, steps)).output.read()
-
-
-def stream_trading_bursts(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """Each key's runs of trades, parted by more than five quiet minutes."""
-    return replay(activity.bursts, _trades(spark, data_dir, steps)).output.read()
-
-
-def approx_hot_keys(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """The keys with about half a percent of the trades or more, with estimated counts."""
-    return replay(activity.hot_keys, _trades(spark, data_dir, steps)).output.read()
+    trades = by_offset(read_table(spark, data_dir, "trades"), steps)
+    return replay(delivery.drop_resends, trades).output.read()
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
     """The trades that moved their key's price by more than five percent."""
-    return replay(changes.price_jumps, _trades(spark, data_dir, steps)).output.read()
+    trades = by_offset(read_table(spark, data_dir, "trades"), steps)
+    return replay(changes.price_jumps, trades).output.read()
 
 
 def stream_position_limit_alerts(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
@@ -38,16 +29,35 @@ def stream_position_limit_alerts(spark: SparkSession, data_dir: str, steps: int
     return replay(changes.limit_alerts, changelog).output.read()
 
 
-def stream_buy_sell_crosses(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """Equal and opposite trades within two seconds of each other, a sign of wash trading."""
-    return replay(surveillance.crosses, _trades(spark, data_dir, steps)).output.read()
+def stream_side_imbalance(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Each key's buying against its selling, over an hour that slides by quarters."""
+    trades = stream_table(spark, data_dir, "trades")
+    return activity.side_imbalance(trades, folder_or_new(spark, home)).drain().output.read()
 
 
-def stream_unbooked_trades(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """The trades that no position update followed within an hour."""
-    logs = [by_offset(log, steps) for log in read_tables(spark, data_dir, "trades", "positions")]
-    return replay(surveillance.unbooked_trades, *logs).output.read()
+def stream_trading_bursts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Each key's runs of trades, parted by more than five quiet minutes."""
+    trades = stream_table(spark, data_dir, "trades")
+    return activity.bursts(trades, folder_or_new(spark, home)).drain().output.read()
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The keys with about half a percent of the trades or more, with estimated counts."""
+    trades = stream_table(spark, data_dir, "trades")
+    return activity.hot_keys(trades, folder_or_new(spark, home)).drain().output.read()
+
 
+def stream_buy_sell_crosses(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Equal and opposite trades within two seconds of each other, a sign of wash trading."""
+    trades = stream_table(spark, data_dir, "trades")
+    return surveillance.crosses(trades, folder_or_new(spark, home)).drain().output.read()
 
-def _trades(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
-    return by_offset(read_table(spark, data_dir, "trades"), steps)
+
+def stream_unbooked_trades(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """The trades that no position update followed within an hour."""
+    logs = [stream_table(spark, data_dir, name) for name in ("trades", "positions")]
+    return surveillance.unbooked_trades(*logs, folder_or_new(spark, home)).drain().output.read()

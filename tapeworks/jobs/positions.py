@@ -10,7 +10,7 @@ from tapeworks.operators.changelog import current_table, drop_keyless
 from tapeworks.operators.messages import decode_messages
 from tapeworks.plans import positions
 from tapeworks.sources.folders import folder_or_new, new_folder
-from tapeworks.sources.inputs import read_registry, read_table, read_tables
+from tapeworks.sources.inputs import read_registry, read_table, read_tables, stream_table
 from tapeworks.sources.outputs import SnapshotTable
 from tapeworks.streaming import changes, tables
 from tapeworks.streaming.replay import by_offset, replay
@@ -88,7 +88,9 @@ def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.breaks(*read_tables(spark, data_dir, "trades", "positions"))
 
 
-def stream_position_values(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """Replay both logs into a table of held positions at their latest trade prices."""
-    logs = [by_offset(log, steps) for log in read_tables(spark, data_dir, "trades", "positions")]
-    return replay(tables.position_values, *logs).output.read()
+def stream_position_values(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Stream both logs into a table of held positions at their latest trade prices."""
+    logs = [stream_table(spark, data_dir, name) for name in ("trades", "positions")]
+    return tables.position_values(*logs, folder_or_new(spark, home)).drain().output.read()

@@ -9,7 +9,6 @@ from tapeworks.sources.inputs import read_table, stream_table
 from tapeworks.sources.outputs import SnapshotTable
 from tapeworks.streaming import activity, tables
 from tapeworks.streaming.job import appending
-from tapeworks.streaming.replay import by_offset, replay
 
 
 def trade_price_feed(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -24,10 +23,12 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("msg_key", "partition_no", "seq", "ts", "symbol", "price")
 
 
-def latest_prices_by_symbol(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """Replay the trades into a table of latest prices by symbol, so keyless ones count too."""
-    trades = by_offset(read_table(spark, data_dir, "trades"), steps)
-    return replay(tables.prices_by_symbol, trades).output.read()
+def latest_prices_by_symbol(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Stream the trades into a table of latest prices by symbol, so keyless ones count too."""
+    trades = stream_table(spark, data_dir, "trades")
+    return tables.prices_by_symbol(trades, folder_or_new(spark, home)).drain().output.read()
 
 
 def coalesced_price_changes(
@@ -38,10 +39,10 @@ def coalesced_price_changes(
     return SnapshotTable(folder_or_new(spark, out_dir)).replace(feed).read()
 
 
-def stream_price_bars(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
-    """Replay the trades into five-minute bars per symbol, which late trades correct."""
-    trades = by_offset(read_table(spark, data_dir, "trades"), steps)
-    return replay(activity.price_bars, trades).output.read()
+def stream_price_bars(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Stream the trades into five-minute bars per symbol, which late trades correct."""
+    trades = stream_table(spark, data_dir, "trades")
+    return activity.price_bars(trades, folder_or_new(spark, home)).drain().output.read()
 
 
 def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:

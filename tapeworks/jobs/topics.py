@@ -24,7 +24,15 @@ from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import ScreenedTable
 from tapeworks.streaming import delivery, enrichment, publishing
 from tapeworks.streaming.application import TradeApplication
-from tapeworks.streaming.replay import STEP, by_arrival, by_offset, even_times, replay
+from tapeworks.streaming.faults import BadMessageError, last_faults
+from tapeworks.streaming.replay import (
+    STEP,
+    by_key_arrival,
+    by_offset,
+    by_partition_arrival,
+    even_times,
+    replay,
+)
 from tapeworks.streaming.settings import Settings
 
 FIRST_START = datetime(2025, 3, 18, 12, tzinfo=timezone.utc)
@@ -38,6 +46,7 @@ def trade_application(spark: SparkSession, data_dir: str, home: str | None = Non
             "home": folder.path,
             "registry": table_path(data_dir, "writer_schemas"),
             "start": "earliest",
+            "on_bad_message": "quarantine",
             "trades": {"format": "parquet", "path": table_path(data_dir, "trade_messages")},
             "positions": {"format": "parquet", "path": table_path(data_dir, "position_messages")},
             "output": {"format": "parquet", "path": (folder / "output").path},
@@ -126,8 +135,8 @@ def first_start_at_latest(
     cuts = [cut for cut in even_times(unread, steps) if cut > started_at]
     written = replay(
         enrichment.at_trade_time,
-        by_arrival(unread, cuts, within="partition_no"),
-        by_arrival(changelog, cuts),
+        by_partition_arrival(unread, cuts),
+        by_key_arrival(changelog, cuts),
         start=start,
     ).output.read()
 
@@ -151,15 +160,15 @@ def resume_from_commits(
 
 def stop_at_bad_message(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Read the raw trades strictly; report where and why each partition is blocked, if it is."""
-    registry = read_registry(spark, data_dir)
-    trades = decode_messages(stream_table(spark, data_dir, "trade_messages"), registry, TRADE)
+    messages = stream_table(spark, data_dir, "trade_messages", ordered=True)
+    trades = decode_messages(messages, read_registry(spark, data_dir), TRADE)
     reader = delivery.strict_reader(trades, folder_or_new(spark, home))
     try:
         reader.drain()
     except StreamingQueryException as failure:
-        if not delivery.BadMessageError.caused(failure):
+        if not BadMessageError.caused(failure):
             raise
-    return audits.blockage(read_table(spark, data_dir, "trade_messages"), reader.quarantine.read())
+    return audits.blockage(read_table(spark, data_dir, "trade_messages"), last_faults(reader.home))
 
 
 def backfill_output_topics(
@@ -176,5 +185,5 @@ def _by_readable_arrival(
 ) -> DataFrame:
     """Cut a raw log by arrival. Bad messages go along, but their times hold nothing back."""
     decoded = decode_messages(messages.selectExpr("*", "struct(*) AS raw"), registry, record)
-    cut = by_arrival(decoded, cuts, clock=F.expr("if(reason IS NULL, ts, NULL)"))
+    cut = by_key_arrival(decoded, cuts, clock=F.expr("if(reason IS NULL, ts, NULL)"))
     return cut.select("raw.*", STEP)

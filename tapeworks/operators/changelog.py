@@ -33,16 +33,8 @@ def latest_by_key(
 ) -> DataFrame:
     """Each key's last record, whole. Every task reduces its own rows before the shuffle."""
     rest = [name for name in records.columns if name not in (*keys, *order)]
-    place = F.struct(*order)
-    last = [F.max(place).alias("_place")]
-    if rest:
-        last.append(F.max_by(F.struct(*rest), place).alias("_rest"))
-    source = {**dict.fromkeys(order, "_place."), **dict.fromkeys(rest, "_rest.")}
-    return (
-        records.groupBy(*keys)
-        .agg(*last)
-        .selectExpr(*(f"{source.get(name, '')}`{name}`" for name in records.columns))
-    )
+    last = F.max(F.struct(*order, *rest)).alias("_last")
+    return records.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*records.columns)
 
 
 def current_table(changelog: DataFrame, values: Sequence[str] | None = None) -> DataFrame:

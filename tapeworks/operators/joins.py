@@ -1,16 +1,16 @@
 """Lookups into a table, as it is now or as it was at each row's own time."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tapeworks.functions.literals import constant
 from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import LastKnown, scan
 from tapeworks.operators.skew import KeyOrder, has_hash, hot_key_shares
-from tapeworks.session import BROADCAST_BYTES
+from tapeworks.session import BROADCAST_BYTES, is_small
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
@@ -37,6 +37,8 @@ def lookup_join(
         (key,) = keys
         rows, table = rows.withColumn("_key", lookup_key), table.withColumnRenamed(key, "_key")
         return lookup_join(rows, table, ["_key"], how).drop("_key")
+    if is_small(rows) and is_small(table):
+        return rows.join(table, list(keys), how)
     if _size_in_bytes(table) <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how)
@@ -53,7 +55,7 @@ def asof_join(
     since: str = "valid_from",
     ties: Sequence[str] = LOG_ORDER,
     lookup_key: Column | None = None,
-    versions_like: DataFrame | None = None,
+    like: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Add to each row the ``values`` of its key's last version with ``since <= at``.
 
@@ -62,22 +64,22 @@ def asof_join(
     ``lookup_key`` computes the key to look up, where that isn't the row's own.
 
     No pairs are formed: both sides are merged into one timeline per key, along which the last
-    version is carried. Looking for hot keys takes a pass over both, so if ``versions`` is costly,
-    name a cheap frame with about the same keys and times as ``versions_like``.
+    version is carried. Looking for hot keys takes a pass over both sides, so if they are costly,
+    name a pair of cheap frames ``like`` them, with about the same keys and times.
     """
     on = key if lookup_key is None else "_key"
-    lookups = rows.withColumns({"_at": F.col(at), "_is_lookup": F.lit(1)})
-    if lookup_key is not None:
-        lookups = lookups.withColumn(on, lookup_key)
 
-    def timeline(changes: DataFrame, *payload: Column) -> DataFrame:
+    def timeline(lookups: DataFrame, changes: DataFrame, *payload: Column) -> DataFrame:
+        lookups = lookups.withColumns({"_at": F.col(at), "_is_lookup": F.lit(1)})
+        if lookup_key is not None:
+            lookups = lookups.withColumn(on, lookup_key)
         place = [F.col(key).alias(on), F.col(since).alias("_at"), F.lit(0).alias("_is_lookup")]
         entries = changes.where(F.isnotnull(key)).select(*place, *ties, *payload)
         return lookups.unionByName(entries, allowMissingColumns=True)
 
-    measured = timeline(versions if versions_like is None else versions_like)
+    measured = timeline(*(like or (rows, versions)))
     order = KeyOrder.measure(measured, [on], ["_at", "_is_lookup", *ties])
-    merged = timeline(versions, F.struct(*values).alias("_version"))
+    merged = timeline(rows, versions, F.struct(*values).alias("_version"))
     scanned = scan(merged, order, **{into: LastKnown("_version")})
     return scanned.where("_is_lookup = 1").select(*rows.columns, into)
 
@@ -87,6 +89,8 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
     Only key hashes are broadcast, and only if they are few enough, so other rows may remain.
     """
+    if is_small(history):
+        return history
     hash_bytes = batch.count() * (_FIELD_BYTES + _ROW_OVERHEAD_BYTES)
     if hash_bytes > BROADCAST_BYTES.get(batch.sparkSession):
         return history
@@ -110,8 +114,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     shares = hot_key_shares(rows, keys)
     if not shares:
         return rows.join(table.hint("merge"), list(keys), how)
-    share_of = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")
-    hot_ways = share_of[F.xxhash64(*keys).cast("string")]
+    hot_ways = constant(shares, "map<string, int>")[F.xxhash64(*keys).cast("string")]
     ways = F.when(has_hash(keys, list(shares)), hot_ways).otherwise(1)
     # Unlike a random salt, this one comes out the same when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)

@@ -130,7 +130,7 @@ class Following(Fold):
         return F.min_by(contribution, place)
 
     def inherited(self, summary, slices):
-        return Following(summary).within(slices)
+        return F.last(summary, ignorenulls=True).over(_up_to(slices.window(descending=True), -1))
 
 
 class Recent(Fold):
@@ -152,7 +152,8 @@ class Recent(Fold):
         return F.max_by(contribution, place)
 
     def inherited(self, summary, slices):
-        return F.flatten(Recent(summary, self.depth).within(slices))
+        earlier = F.collect_list(summary).over(_up_to(slices.window(), -1))
+        return F.flatten(F.slice(F.reverse(earlier), 1, self.depth))
 
     def merge(self, within, inherited):
         return F.coalesce(F.slice(F.concat(within, inherited), 1, self.depth), within)
@@ -166,12 +167,15 @@ def scan(rows: DataFrame, order: KeyOrder, **folds: Fold) -> DataFrame:
         return scanned
 
     place, slices = F.struct(*order.columns), order.across_slices()
-    inheritance = (
+    summaries = (
         labelled.where(order.is_hot())
         .withColumns({name: fold.contribution(order) for name, fold in folds.items()})
+        .where(" OR ".join(f"`{name}` IS NOT NULL" for name in folds))
         .groupBy(*order.slice_keys)
         .agg(*(fold.summary(F.col(name), place).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold.inherited(F.col(name), slices) for name, fold in folds.items()})
+    )
+    inheritance = order.with_every_slice(summaries).withColumns(
+        {name: fold.inherited(F.col(name), slices) for name, fold in folds.items()}
     )
     merged = {
         name: fold.merge(F.col(name), F.col("_inherited")[name]) for name, fold in folds.items()

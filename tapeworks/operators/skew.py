@@ -4,7 +4,6 @@ A sample decides only *where* work is divided. Any division gives the same resul
 sample can cost time but never rows.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,7 +12,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeworks.session import SLICE_ROWS
+from tapeworks.functions.literals import constant
+from tapeworks.session import SLICE_ROWS, is_small
 
 SLICE = "_slice"
 
@@ -41,7 +41,7 @@ class KeyOrder:
     def measure(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> "KeyOrder":
         """Place fences by one pass over ``rows``, or over any frame distributed like them."""
         places = rows.selectExpr(*_place(rows, keys, columns))
-        return cls(tuple(keys), tuple(columns), _fences(places))
+        return cls(tuple(keys), tuple(columns), () if is_small(places) else _fences(places))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along the order, unless it is there or isn't needed.
@@ -51,17 +51,16 @@ class KeyOrder:
         if not self.fences or SLICE in rows.columns:
             return rows
         place = F.expr(f"struct({', '.join(_place(rows, self.keys, self.columns))})")
-        shape = rows.select(place).schema[0].dataType
-        listing = json.dumps([dict(zip(shape.names, fence)) for fence in self.fences])
-        fences = F.from_json(F.lit(listing), f"array<{shape.simpleString()}>")
-        strides = [2**power for power in reversed(range(len(self.fences).bit_length()))]
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            reaches = F.try_element_at(fences, passed + stride) <= place
-            return F.when(reaches, passed + stride).otherwise(passed)
-
-        fences_passed = F.aggregate(F.lit(strides), F.lit(0), bisect)
-        return rows.withColumn(SLICE, F.when(self.is_hot(), fences_passed).otherwise(0))
+        labelled = rows.withColumns({"_place": F.when(self.is_hot(), place), SLICE: F.lit(0)})
+        shape = labelled.schema["_place"].dataType
+        # Count the fences passed by bisection, unrolled so that it runs as generated code. Each
+        # level settles one bit of the count, and holds only the fences that it can ask about.
+        for bit in reversed(range(len(self.fences).bit_length())):
+            level = [dict(zip(shape.names, f)) for f in self.fences[2**bit - 1 :: 2 ** (bit + 1)]]
+            fence = F.get(constant(level, f"array<{shape.simpleString()}>"), SLICE)
+            passed = F.when(F.col("_place") >= fence, 1).otherwise(0)
+            labelled = labelled.withColumn(SLICE, F.expr(f"2 * {SLICE}") + passed)
+        return labelled.drop("_place")
 
     def is_hot(self) -> Column:
         """True for the rows of keys that have fences."""
@@ -77,6 +76,27 @@ class KeyOrder:
         columns = map(F.desc, self.columns) if descending else self.columns
         return Window.partitionBy(*self.slice_keys).orderBy(*columns)
 
+    def with_every_slice(self, per_slice: DataFrame) -> DataFrame:
+        """Give the keys in ``per_slice`` a row of nulls for each of their slices that has none."""
+        hashes = constant([fence[0] for fence in self.fences], "array<bigint>")
+        own_hash, window = F.xxhash64(*self.keys), self.across_slices().window()
+        first = F.array_position(hashes, own_hash) - 1
+        last = len(self.fences) + 1 - F.array_position(F.reverse(hashes), own_hash)
+        covered = F.sequence(
+            F.when(F.row_number().over(window) == 1, first).otherwise(F.col(SLICE)),
+            F.coalesce(F.lead(SLICE).over(window) - 1, last),
+        )
+        values = [name for name in per_slice.columns if name not in self.slice_keys]
+        return (
+            per_slice.withColumn("_covered", covered)
+            .withColumn("_each", F.explode("_covered"))
+            .selectExpr(
+                *(f"`{name}`" for name in self.keys),
+                f"int(_each) AS {SLICE}",
+                *(f"if(_each = {SLICE}, `{name}`, NULL) AS `{name}`" for name in values),
+            )
+        )
+
     def across_slices(self) -> "KeyOrder":
         """The order of a frame that has one row per slice."""
         return KeyOrder(self.keys, (SLICE,))

@@ -1,11 +1,12 @@
 """Checks on the logs themselves: their fields, codes, keys, clocks, load and readers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeworks.functions.literals import constant
 from tapeworks.functions.market import is_buy, side_topic
 from tapeworks.functions.timeline import HOUR, MICROS, MINUTE, micros_between, utc_day
 from tapeworks.model import RecordType
@@ -75,12 +76,15 @@ def schema_usage(messages: DataFrame, writer_schemas: DataFrame, record: RecordT
     )
 
 
-def blockage(messages: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per partition, the messages before and from its row of ``stops``, if it has one."""
-    offsets = messages.select("partition_no", "seq").distinct()
-    stop_of = stops.selectExpr("partition_no", "seq AS stop_seq", "reason")
+def blockage(messages: DataFrame, faults: Sequence[tuple[int, int, str]]) -> DataFrame:
+    """Per partition, the messages before and from its ``(partition_no, seq, reason)``, if any."""
+    stops = {no: {"stop_seq": seq, "reason": reason} for no, seq, reason in faults}
+    stop_of = constant(stops, "map<string, struct<stop_seq: bigint, reason: string>>")
     return (
-        lookup_join(offsets, stop_of, ["partition_no"], "left")
+        messages.select("partition_no", "seq")
+        .distinct()
+        .withColumn("stop", stop_of[F.col("partition_no").cast("string")])
+        .select("partition_no", "seq", "stop.*")
         .groupBy("partition_no", "stop_seq", "reason")
         .agg(
             F.expr("count_if(stop_seq IS NULL OR seq < stop_seq) AS good_before"),

@@ -120,7 +120,8 @@ def profile_clusters(trades: DataFrame, clusters: int = 4, min_trades: int = 20)
             "transform(counts, count -> count / trades) AS shares",
         )
     )
-    if profiles.isEmpty():
+    if profiles.select("shares").distinct().limit(2).count() < 2:
+        # MLlib's k-means fails unless there are two different points.
         members = profiles.withColumn("cluster_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("shares"))

@@ -38,11 +38,12 @@ def with_position_in_force(
     *values: str,
     at: str = "ts",
     versions: DataFrame | None = None,
+    trades_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct ``position``: the record in force at each trade's time, or null.
 
     It has ``deleted`` and the given ``values``. Pass ``versions`` if the changelog's effective
-    times are at hand already.
+    times are at hand already, and ``trades_like`` if hot keys are cheaper to find there.
     """
     return asof_join(
         trades,
@@ -50,7 +51,7 @@ def with_position_in_force(
         ["deleted", *values],
         "position",
         at=at,
-        versions_like=changelog.withColumnRenamed("ts", "valid_from"),
+        like=(trades_like or trades, changelog.withColumnRenamed("ts", "valid_from")),
     )
 
 

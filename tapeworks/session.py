@@ -23,6 +23,12 @@ SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 100_000)
 # A table is broadcast only if it was measured at no more than this many bytes.
 BROADCAST_BYTES = Setting("spark.tapeworks.broadcastBytes", 64 * 1024 * 1024)
 
+# A backlog of files is streamed in batches of at most this many bytes per core.
+BATCH_BYTES_PER_CORE = Setting("spark.tapeworks.batchBytesPerCore", 256 * 1024 * 1024)
+
+# Input of at most this many bytes is one task's work anyway, so it isn't examined beforehand.
+SMALL_INPUT_BYTES = Setting("spark.tapeworks.smallInputBytes", 8 * 1024 * 1024)
+
 # A keyed table is rewritten in one piece after this many batches of changes.
 COMPACT_AFTER = Setting("spark.tapeworks.compactAfter", 16)
 
@@ -40,6 +46,12 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which costs no job, puts ``rows`` within ``SMALL_INPUT_BYTES``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect metadata that doesn't grow with the logs; fail rather than take a part of it."""
     found = rows.limit(limit + 1).collect()

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the entries; none if the folder doesn't exist yet."""
+    def numbers(self, label: str) -> list[int]:
+        """The numbers of the entries named ``<label>=<number>``, in order."""
         entries = self._files.listStatus(self._location) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for found, _, number in names if found == label)
 
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
@@ -52,34 +53,28 @@ class Folder:
         with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
             rows.write.partitionBy(*partition_by).parquet(self.path)
 
+    @contextmanager
+    def drafting(self, name: str) -> Iterator["Folder"]:
+        """A hidden path to fill, which becomes the entry ``name`` if the block succeeds."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        yield draft
+        draft.move_to(self / name)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` as the subfolder ``name``, unless an earlier attempt already has."""
         if not (self / name).exists():
-            draft = self._draft()
-            draft.write(rows, partition_by)
-            draft.move_to(self / name)
+            with self.drafting(name) as draft:
+                draft.write(rows, partition_by)
 
     def publish_text(self, name: str, text: str) -> None:
         """Write the small file ``name``, unless it is there: the first writer's text stays."""
         if not (self / name).exists():
-            draft = self._draft()
-            stream = self._files.create(draft._location, False)
-            try:
-                stream.write(bytearray(text.encode()))
-            finally:
-                stream.close()
-            draft.move_to(self / name)
+            with self.drafting(name) as draft, closing(self._files.create(draft._location)) as file:
+                file.write(bytearray(text.encode()))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open((self / name)._location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def _draft(self) -> "Folder":
-        """A new name that readers pass over, as they do all names with a leading underscore."""
-        return self / f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.open((self / name)._location)) as file:
+            return bytes(file.readAllBytes()).decode()
 
     @cached_property
     def _location(self):
@@ -110,9 +105,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, which cuts lineage and outlives executors."""
+    """Compute ``rows`` once into shared storage, which cuts lineage and outlives executors.
+
+    The folder that this makes is removed when the application ends.
+    """
     folder = new_folder(rows.sparkSession, "stage")
     folder.write(rows)
+    folder._files.deleteOnExit(folder._location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapeworks.functions.avro_schema import AvroSchema, Registry
-from tapeworks.session import collect_bounded
+from tapeworks.session import BATCH_BYTES_PER_CORE, collect_bounded
 from tapeworks.sources.folders import Folder
 
 _LOG = "partition_no BIGINT, seq BIGINT, ts TIMESTAMP"
@@ -47,9 +47,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files: those it has now, then those that are added."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
+    """A table as a stream of its files: those it has now, then those that are added.
+
+    A backlog is taken in batches of bounded size, whose order means nothing. If ``ordered``, it
+    is taken as one batch instead, so that no stored row comes after a later one.
+    """
+    limit = BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    options = {} if ordered else {"maxBytesPerTrigger": str(limit)}
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], **options)
 
 
 def stream_files(

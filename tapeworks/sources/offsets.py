@@ -43,13 +43,19 @@ class StartPoint:
         own = last_commits(commits.where(F.col("app_name") == app_name))
         return cls({**cls.at_end(log).offsets, **_per_partition(own, F.max("next_seq"))})
 
+    @classmethod
+    def saved(cls, home: Folder) -> "StartPoint | None":
+        """The point at which the job in ``home`` first started, if it has."""
+        if not (home / _START_FILE).exists():
+            return None
+        point = json.loads(home.read_text(_START_FILE))
+        return cls(dict(point["offsets"]), point["time"] and datetime.fromisoformat(point["time"]))
+
     def pinned(self, home: Folder) -> "StartPoint":
         """This point on a job's first run, and that same point on every later one."""
-        fresh = {"offsets": sorted(self.offsets.items()), "time": self.time and str(self.time)}
-        home.publish_text(_START_FILE, json.dumps(fresh))
-        saved = json.loads(home.read_text(_START_FILE))
-        time = saved["time"] and datetime.fromisoformat(saved["time"])
-        return StartPoint(dict(saved["offsets"]), time)
+        point = {"offsets": sorted(self.offsets.items()), "time": self.time and str(self.time)}
+        home.publish_text(_START_FILE, json.dumps(point))
+        return self.saved(home)
 
     def reached(self) -> Column:
         """True from the start on, in a form that Parquet scans can use to skip row groups."""

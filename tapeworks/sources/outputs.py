@@ -5,6 +5,7 @@ that Spark delivers twice is stored once, and a slow reader never loses its file
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -41,31 +42,33 @@ class _Output:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._layout["schema"])
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        entries = (name.partition("=") for name in self.folder.names())
-        found = sorted(int(number) for label, _, number in entries if label == kind)
-        return [number for number in found if before is None or number < before]
-
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(self._schema)
         return reader.parquet(*(folder.path for folder in folders))
 
+    def _scan_all(self, where: str = "true") -> DataFrame:
+        return self._scan([self.folder]).where(where).select(*self._schema.names)
+
 
-class SnapshotTable(_Output):
+class SnapshotTable:
     """The result of a batch job. A rerun takes its place in one step, for all readers."""
 
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "SnapshotTable":
-        self._declare(rows)
-        version = max(self._numbers("version"), default=0) + 1
-        self.folder.publish(f"version={version}", rows, partition_by)
+        version = max(self.folder.numbers("version"), default=0) + 1
+        with self.folder.drafting(f"version={version}") as draft:
+            draft.write(rows, partition_by)
+            _Output(draft)._declare(rows)
         return self
 
     def current(self) -> Folder:
         """The plain Parquet folder of the newest version."""
-        return self.folder / f"version={max(self._numbers('version'))}"
+        return self.folder / f"version={max(self.folder.numbers('version'), default=1)}"
 
     def read(self) -> DataFrame:
-        return self._scan([self.current()]).select(*self._schema.names)
+        return _Output(self.current())._scan_all()
 
 
 class ScreenedTable:
@@ -93,23 +96,32 @@ class AppendTable(_Output):
         super().__init__(folder)
         self.partition_by = partition_by
 
+    def declare(self, like: DataFrame) -> "AppendTable":
+        """Make the table readable, as empty, even before its first batch."""
+        self._declare(like)
+        return self
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, once."""
         self._declare(rows)
         self.folder.publish(f"batch={batch_id}", rows, self.partition_by)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return (self.folder / f"batch={batch_id}").exists()
+
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's own file sink on this folder, for a query that needs no ``foreachBatch``."""
         self._declare(stream)
         writer = stream.writeStream.format("parquet").option("path", self.folder.path)
         return writer.partitionBy(*self.partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that ``append`` stored for batches ``before`` the given one."""
-        rows = self._scan([self.folder])
-        if before is not None and "batch" in rows.columns:
-            rows = rows.where(f"batch < {before}")
-        return rows.select(*self._schema.names)
+    def read(self, batches: range | None = None) -> DataFrame:
+        """All rows, or those that ``append`` stored for the given ``batches``."""
+        if batches is None:
+            return self._scan_all()
+        if not any(number in batches for number in self.folder.numbers("batch")):
+            return self._scan([])
+        return self._scan_all(f"batch >= {batches.start} AND batch < {batches.stop}")
 
 
 class KeyedTable(_Output):
@@ -159,11 +171,11 @@ class KeyedTable(_Output):
         """
         parts = self._parts(before)
         rows = self._scan(parts)
-        if parts and only is not None:
+        if only is not None:
             rows = only(rows)
         return _live(self._latest(rows) if len(parts) > 1 else rows).drop("_batch", "deleted")
 
-    def has_merged(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: int) -> bool:
         return (self.folder / f"changes={batch_id}").exists()
 
     def changes(self, batch_id: int) -> DataFrame:
@@ -178,8 +190,9 @@ class KeyedTable(_Output):
         return latest_by_key(rows, self._layout["keys"], self._layout["order"])
 
     def _parts(self, before: int | None) -> list[Folder]:
-        full = max(self._numbers("full", before), default=-1)
-        names = [f"changes={number}" for number in self._numbers("changes", before) if number > full]
+        end = math.inf if before is None else before
+        full = max((no for no in self.folder.numbers("full") if no < end), default=-1)
+        names = [f"changes={no}" for no in self.folder.numbers("changes") if full < no < end]
         if full >= 0:
             names.append(f"full={full}")
         return [self.folder / name for name in names]

@@ -46,7 +46,8 @@ class FileSource:
         messages = stream_files(home.spark, self.path, MESSAGE_SCHEMA, **self.options)
         if not from_latest:
             return messages
-        return messages.where(StartPoint.at_end(self.read(home.spark)).pinned(home).reached())
+        start = StartPoint.saved(home) or StartPoint.at_end(self.read(home.spark)).pinned(home)
+        return messages.where(start.reached())
 
 
 @dataclass(frozen=True)

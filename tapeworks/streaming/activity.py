@@ -17,7 +17,7 @@ from tapeworks.plans.prices import closing_price, opening_price
 from tapeworks.plans.trades import fills, keyed
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import KeyedTable, SnapshotTable
-from tapeworks.streaming.job import StreamJob, batchwise, upserting
+from tapeworks.streaming.job import StreamJob, batchwise, upserting, waiting
 
 # With this many counters, the frequent-items sketch is off by under 0.03% of all rows.
 _TRACKED_KEYS = 10_000
@@ -30,7 +30,7 @@ def price_bars(
 ) -> StreamJob:
     """Keep each symbol's open, high, low, close and volume per interval."""
     bars = (
-        _waiting(fills(trades), max_delay)
+        waiting(fills(trades), max_delay)
         .groupBy("symbol", F.window("ts", length))
         .agg(
             opening_price().alias("open_price"),
@@ -55,7 +55,7 @@ def side_imbalance(
 ) -> StreamJob:
     """Keep each key's bought and sold units per sliding window, and their balance from -1 to 1."""
     windows = (
-        _waiting(keyed(trades).where("quantity > 0"), max_delay)
+        waiting(keyed(trades).where("quantity > 0"), max_delay)
         .groupBy("msg_key", F.window("ts", length, every))
         .agg(F.sum(bought_quantity()).alias("buy_qty"), F.sum(sold_quantity()).alias("sell_qty"))
         .selectExpr(
@@ -104,10 +104,6 @@ def bursts(trades: DataFrame, home: Folder, gap_seconds: int = 5 * MINUTE) -> St
     return batchwise(used, home, table, extend)
 
 
-def _waiting(trades: DataFrame, max_delay: str | None) -> DataFrame:
-    return trades if max_delay is None else trades.withWatermark("ts", max_delay)
-
-
 def _fragments(trades: DataFrame, gap_seconds: int) -> DataFrame:
     """No gap fits inside one interval, so each interval's trades belong to one burst."""
     return (

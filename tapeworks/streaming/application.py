@@ -32,7 +32,7 @@ class TradeApplication:
 
         changelog = settings.positions.stream(home / "positions")
         self.positions = position_table(
-            decode_messages(changelog, registry, POSITION), home / "positions"
+            decode_messages(changelog, registry, POSITION), home / "positions", settings.strict
         )
 
         branches = [
@@ -44,10 +44,9 @@ class TradeApplication:
         sink = settings.output
         if isinstance(sink, str):
             sink = file_sink(Folder(spark, sink))
-        trades = settings.trades.stream(home / "trades", settings.from_latest)
-        self.trades = publish(
-            decode_messages(trades, registry, TRADE), home / "trades", branches, sink
-        )
+        messages = settings.trades.stream(home / "trades", settings.from_latest)
+        trades = decode_messages(messages, registry, TRADE)
+        self.trades = publish(trades, home / "trades", branches, sink, settings.strict)
 
     def drain(self) -> "TradeApplication":
         """Handle everything that has arrived, then stop."""

@@ -1,67 +1,36 @@
 """Guarantees about what reaches consumers: no resends, and nothing past a bad message."""
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.operators.joins import narrow_to
-from tapeworks.operators.screening import accepted, rejected
-from tapeworks.session import collect_bounded
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.offsets import MAX_PARTITIONS
 from tapeworks.sources.outputs import AppendTable
-from tapeworks.streaming.job import StreamJob, batchwise, quarantine_of
+from tapeworks.streaming.faults import guarded
+from tapeworks.streaming.job import StreamJob, batchwise, cached, on_updates, waiting
 
 
-class BadMessageError(Exception):
-    """A strict reader has met a message that it can't read."""
-
-    @classmethod
-    def caused(cls, failure: StreamingQueryException) -> bool:
-        """Whether a query failed for this reason; Spark passes on only the text of an error."""
-        return f"{cls.__name__}: " in str(failure)
-
-
-def drop_resends(log: DataFrame, home: Folder) -> StreamJob:
+def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) -> StreamJob:
     """Pass on the first of the rows that are equal in all but ``seq``, however far apart.
 
-    Batches must follow log order. The output is the job's memory, so no second copy of the log
-    has to be held as state. Copies share their ``ts``, which narrows the search.
+    Batches must follow log order. ``dropDuplicates`` would keep just any copy of a batch, and
+    shuffle all copies to one task, so this is an aggregate. A later copy makes it report its
+    group again, but by then the group has been seen in batches of two different times.
     """
     output = AppendTable(home / "output")
-    content = [name for name in log.columns if name != "seq"]
+    firsts = (
+        waiting(log, max_delay)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*(name for name in log.columns if name != "seq"))
+        .agg(F.min("seq").alias("seq"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
 
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("fresh", F.lit(True))
-        if batch_id > 0:
-            recent = output.read(batch_id).where(F.col("ts") >= batch.agg(F.min("ts")).scalar())
-            earlier = narrow_to(recent, batch, ["partition_no", "ts"])
-            rows = rows.unionByName(earlier.withColumn("fresh", F.lit(False)))
-        firsts = rows.groupBy(*content).agg(F.expr("min(seq) AS seq"), F.expr("every(fresh) AS new"))
-        output.append(firsts.where("new").select(*log.columns), batch_id)
+    def pass_on(groups: DataFrame, batch_id: int) -> None:
+        output.append(groups.where("is_new").select(*log.columns), batch_id)
 
-    return batchwise(log, home, output, pass_on)
+    return on_updates(firsts, home, output, pass_on)
 
 
 def strict_reader(decoded: DataFrame, home: Folder) -> StreamJob:
-    """Deliver each partition up to its first bad message, then fail with ``BadMessageError``.
-
-    Batches must follow log order. The failing batch is never committed, so every restart meets
-    the same message again. The messages in the way are put in the quarantine for inspection.
-    """
-    output, quarantine = AppendTable(home / "output"), quarantine_of(home)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct(*batch.columns), "seq").alias("first")
-        blocking = rejected(batch).groupBy("partition_no").agg(first).select("first.*")
-        quarantine.append(blocking, batch_id)
-        places = quarantine.read().select("partition_no", "seq", "reason")
-        stops = sorted(collect_bounded(places, MAX_PARTITIONS, "partitions"))
-        clear = [f"(partition_no != {no} OR seq < {seq})" for no, seq, _ in stops]
-        output.append(accepted(batch).where(" AND ".join(clear) or "true"), batch_id)
-        if stops:
-            raise BadMessageError(
-                "; ".join(f"partition {no}, offset {seq}: {reason}" for no, seq, reason in stops)
-            )
-
-    return batchwise(decoded, home, output, deliver, quarantine=False)
+    """Deliver each partition up to its first bad message, then fail; see ``guarded``."""
+    output = AppendTable(home / "output")
+    return batchwise(decoded, home, output, cached(guarded(home, output.append, strict=True)))

@@ -26,9 +26,11 @@ from tapeworks.sources.folders import Folder
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import AppendTable
 from tapeworks.sources.topics import MessageSink, file_sink
-from tapeworks.streaming.job import StreamJob, batchwise
+from tapeworks.streaming.faults import guarded
+from tapeworks.streaming.job import StreamJob, batchwise, cached
 from tapeworks.streaming.publishing import to_messages
 from tapeworks.streaming.tables import declare_position_table
+from tapeworks.streaming.versions import VersionStore
 
 
 def from_snapshot(
@@ -42,7 +44,7 @@ def from_snapshot(
     def enrich(batch: DataFrame, batch_id: int) -> None:
         output.append(against_table(batch, snapshot, lookup_key), batch_id)
 
-    return StreamJob(home, trades.writeStream.foreachBatch(enrich), output)
+    return batchwise(trades, home, output, enrich)
 
 
 def as_delivered(trades: DataFrame, changelog: DataFrame, home: Folder) -> StreamJob:
@@ -62,7 +64,7 @@ def as_delivered(trades: DataFrame, changelog: DataFrame, home: Folder) -> Strea
         named = [F.expr(f"position.{name} AS position_{name}") for name in origin]
         output.append(to_opportunities(matches, *named), batch_id)
 
-    return batchwise(_merge(trades, changelog), home, output, enrich)
+    return batchwise(_merge(trades, changelog), home, output, cached(guarded(home, enrich)))
 
 
 def in_arrival_order(
@@ -91,12 +93,13 @@ def in_arrival_order(
             *HOLDING,
             at="arrival",
             versions=opening.unionByName(with_effective_time(changes)),
+            trades_like=new_trades.withColumnRenamed("ts", "arrival"),
         )
         found = to_opportunities(matches.where("NOT position.deleted"))
         output.append(to_messages(found, registry, OPPORTUNITY, topics.opportunities), batch_id)
         table.merge(changes, batch_id)
 
-    return batchwise(_merge(trades, changelog), home, output, enrich)
+    return batchwise(_merge(trades, changelog), home, output, cached(guarded(home, enrich)))
 
 
 def at_trade_time(
@@ -113,15 +116,14 @@ def at_trade_time(
     run heeds ``start``; later ones carry on.
     """
     start = start.pinned(home)
-    known = AppendTable(home / "positions")
+    history = VersionStore(home / "positions", changelog, HOLDING, since=start.time)
     output = AppendTable(home / "output", partition_by=["topic"])
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         new_trades, changes = _part(batch)
-        known.append(changes.select(*ENVELOPE, "deleted", *HOLDING), batch_id)
+        history.record(changes, batch_id)
         lookups = keyed(new_trades).withColumn("seen_at", F.greatest("ts", F.lit(start.time)))
-        history = narrow_to(known.read(batch_id + 1), lookups, ["msg_key"])
-        matches = with_position_in_force(lookups, history, *HOLDING, at="seen_at")
+        matches = history.look_up(lookups, "seen_at", "position", batch_id)
         found = to_opportunities(
             matches.where("NOT position.deleted"), F.lit(topics.opportunities).alias("topic")
         )
@@ -129,7 +131,7 @@ def at_trade_time(
         output.append(records, batch_id)
 
     unread = require_fields(trades.where(start.reached()), TRADE)
-    return batchwise(_merge(unread, changelog), home, output, enrich)
+    return batchwise(_merge(unread, changelog), home, output, guarded(home, enrich))
 
 
 def _merge(trades: DataFrame, changelog: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """What all streaming jobs share: a home folder, a checkpoint, a quarantine and a way to run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapeworks.operators.screening import accepted, rejected
 from tapeworks.session import session_defaults
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable, SnapshotTable
 from tapeworks.sources.topics import MessageSink
+from tapeworks.streaming.faults import Handler, quarantine_of
 
 Output = AppendTable | KeyedTable | SnapshotTable | MessageSink
 
@@ -56,9 +56,9 @@ class StreamJob:
         return self
 
 
-def quarantine_of(home: Folder) -> AppendTable:
-    """The rows that the job in ``home`` set aside, each with its ``reason`` and ``original``."""
-    return AppendTable(home / "quarantine")
+def waiting(stream: DataFrame, max_delay: str | None) -> DataFrame:
+    """Bound a job's state by dropping rows later than ``max_delay``; None waits for all rows."""
+    return stream if max_delay is None else stream.withWatermark("ts", max_delay)
 
 
 def appending(stream: DataFrame, home: Folder) -> StreamJob:
@@ -70,38 +70,40 @@ def appending(stream: DataFrame, home: Folder) -> StreamJob:
 def upserting(aggregate: DataFrame, home: Folder, keys: Sequence[str]) -> StreamJob:
     """A job that keeps the changed rows of a streaming aggregate in a keyed table."""
     table = KeyedTable.declare(home / "output", aggregate, keys)
+    return on_updates(aggregate, home, table, table.merge)
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        if table.has_merged(batch_id):
+
+def on_updates(
+    aggregate: DataFrame, home: Folder, output: AppendTable | KeyedTable, store: Handler
+) -> StreamJob:
+    """A job that gives the changed rows of a streaming aggregate to ``store``, once."""
+
+    def run(changes: DataFrame, batch_id: int) -> None:
+        if output.has_batch(batch_id):
             # Spark commits the aggregate's state only as the rows are consumed.
             changes.write.format("noop").mode("append").save()
-        table.merge(changes, batch_id)
+        store(changes, batch_id)
 
-    return StreamJob(home, aggregate.writeStream.outputMode("update").foreachBatch(upsert), table)
+    return StreamJob(home, aggregate.writeStream.outputMode("update").foreachBatch(run), output)
 
 
-def batchwise(
-    stream: DataFrame,
-    home: Folder,
-    output: Output,
-    handle: Callable[[DataFrame, int], None],
-    quarantine: bool = True,
-) -> StreamJob:
-    """A job that gives each micro-batch, read once and cached, to batch operators.
+def batchwise(stream: DataFrame, home: Folder, output: Output, handle: Handler) -> StreamJob:
+    """A job that gives each micro-batch to batch operators.
 
-    Rejected rows of a screened stream go to the ``quarantine``, unless that is turned off, and
-    ``handle`` gets the rest. A batch may come again after a failure, so ``handle`` must read
-    state as it was ``before`` the batch, and write under the batch's id.
+    A batch may come again after a failure, so ``handle`` must read state as it was before the
+    batch, and write under the batch's id.
     """
-    sets_aside = quarantine and {"reason", "original"} <= set(stream.columns)
+    return StreamJob(home, stream.writeStream.foreachBatch(handle), output)
+
+
+def cached(handle: Handler) -> Handler:
+    """Hold each batch while it is handled. That pays for decoded messages, not for Parquet rows."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if sets_aside:
-                quarantine_of(home).append(rejected(batch), batch_id)
-            handle(accepted(batch) if sets_aside else batch, batch_id)
+            handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return StreamJob(home, stream.writeStream.foreachBatch(run), output)
+    return run

@@ -1,4 +1,4 @@
-"""One trade stream feeding any number of output topics.
+"""One stream of decoded trades feeding any number of output topics.
 
 A *branch* turns a micro-batch of trades into messages. All branches of a job share one read of
 the batch and one write, so on files the topics always agree with each other.
@@ -20,7 +20,8 @@ from tapeworks.sources.folders import Folder
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import AppendTable, KeyedTable
 from tapeworks.sources.topics import MESSAGE_COLUMNS, MessageSink, file_sink
-from tapeworks.streaming.job import StreamJob, batchwise
+from tapeworks.streaming.faults import guarded
+from tapeworks.streaming.job import StreamJob, batchwise, cached
 from tapeworks.streaming.tables import advance
 
 Branch = Callable[[DataFrame, int], DataFrame]
@@ -60,7 +61,11 @@ def price_branch(registry: Registry, home: Folder, topic: str) -> Branch:
 
 
 def publish(
-    trades: DataFrame, home: Folder, branches: Sequence[Branch], sink: MessageSink | None = None
+    trades: DataFrame,
+    home: Folder,
+    branches: Sequence[Branch],
+    sink: MessageSink | None = None,
+    strict: bool = False,
 ) -> StreamJob:
     """Send the messages of all ``branches`` to ``sink``, by default a message table in ``home``."""
     output = sink or file_sink(home / "output")
@@ -69,7 +74,7 @@ def publish(
         messages = [branch(batch, batch_id) for branch in branches]
         output.append(reduce(DataFrame.unionByName, messages), batch_id)
 
-    return batchwise(trades, home, output, send)
+    return batchwise(trades, home, output, cached(guarded(home, send, strict)))
 
 
 def router(
@@ -96,4 +101,4 @@ def typed_router(
     def send(batch: DataFrame, batch_id: int) -> None:
         output.append(route(batch, topics), batch_id)
 
-    return batchwise(require_fields(unread, TRADE), home, output, send)
+    return batchwise(require_fields(unread, TRADE), home, output, guarded(home, send))

@@ -15,6 +15,7 @@ from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import RunningMax, scan_by
 from tapeworks.sources.folders import Folder, new_folder, scratch_folder
 from tapeworks.sources.inputs import stream_files
+from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming.job import StreamJob
 
 STEP = "step"
@@ -35,16 +36,22 @@ def even_times(log: DataFrame, steps: int) -> list[datetime]:
     return [_EPOCH + timedelta(microseconds=cut) for cut in cuts]
 
 
-def by_arrival(
-    log: DataFrame, cuts: Sequence[datetime], within: str = "msg_key", clock: Column | None = None
+def by_partition_arrival(log: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
+    """Cut a log where each of its partitions stood at the given instants."""
+    reached = [StartPoint.at_time(log, cut).reached().cast("int") for cut in cuts]
+    return log.withColumn(STEP, sum(reached, F.lit(0)))
+
+
+def by_key_arrival(
+    log: DataFrame, cuts: Sequence[datetime], clock: Column | None = None
 ) -> DataFrame:
-    """Cut a log at the given instants, by arrival: the greatest time so far ``within`` a key.
+    """Cut a log where each of its keys stood at the given instants.
 
     Logs that are cut at the same instants advance together. ``clock`` stands in for ``ts``, and
     may be null for rows whose time mustn't count.
     """
     own_step = _cuts_passed(F.col("ts") if clock is None else clock, cuts)
-    return scan_by(log, [within], LOG_ORDER, **{STEP: RunningMax(own_step)})
+    return scan_by(log, ["msg_key"], LOG_ORDER, **{STEP: RunningMax(own_step)})
 
 
 def replay(build: Callable[..., StreamJob], *logs: DataFrame, **options) -> StreamJob:
@@ -67,11 +74,11 @@ class _Feed:
         self.waiting, self.inbox = folder / "waiting", (folder / "inbox").create()
         self.waiting.write(log, [STEP])
         rows = log.drop(STEP)
-        self.steps = {int(name.partition("=")[2]) for name in self.waiting.names() if "=" in name}
+        self.steps = self.waiting.numbers(STEP)
         if not self.steps:
             # An empty log still makes one batch, so that the job creates its outputs.
             (self.waiting / f"{STEP}=0").write(rows.limit(0))
-            self.steps = {0}
+            self.steps = [0]
         self.stream = stream_files(
             folder.spark, self.inbox.path, rows.schema, recursiveFileLookup="true"
         )

@@ -27,6 +27,7 @@ class Settings:
     topics: Topics
     publish_prices: bool = False
     from_latest: bool = True
+    strict: bool = True
     interval: str = "5 seconds"
 
     @classmethod
@@ -37,7 +38,7 @@ class Settings:
         }
         if "prices" in settings["topics"]:
             names["prices"] = _required(settings, "topics", "prices")
-        start = _one_of({"start": "latest", **settings}, ("latest", "earliest"), "start")
+        settings = {"start": "latest", "on_bad_message": "stop", **settings}
         return cls(
             home=_required(settings, "home"),
             registry=_required(settings, "registry"),
@@ -46,7 +47,8 @@ class Settings:
             output=_sink(settings, "output"),
             topics=replace(TOPICS, **names),
             publish_prices="prices" in names,
-            from_latest=start == "latest",
+            from_latest=_one_of(settings, ("latest", "earliest"), "start") == "latest",
+            strict=_one_of(settings, ("stop", "quarantine"), "on_bad_message") == "stop",
             interval=settings.get("interval", cls.interval),
         )
 

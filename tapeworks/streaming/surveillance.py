@@ -11,7 +11,7 @@ from tapeworks.operators.joins import lookup_join, narrow_to
 from tapeworks.plans.trades import fills, keyed
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable
-from tapeworks.streaming.job import StreamJob, appending, batchwise
+from tapeworks.streaming.job import StreamJob, appending, batchwise, waiting
 
 # A join cell is this many tolerances long, so that few buys have to look into a second cell.
 _CELL_TOLERANCES = 8
@@ -31,9 +31,7 @@ def crosses(
     """
     cell = _CELL_TOLERANCES * within_seconds
     terms = ["msg_key", "price", "quantity"]
-    used = fills(keyed(trades))
-    if max_delay is not None:
-        used = used.withWatermark("ts", max_delay)
+    used = waiting(fills(keyed(trades)), max_delay)
 
     def side(name: str) -> list[str]:
         return [f"{column} AS {name}_{column}" for column in ("partition_no", "seq", "ts")]
@@ -79,12 +77,15 @@ def unbooked_trades(
     def check(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("period", period)
         new_trades = arrived.where("due_ts IS NOT NULL")
-        new_bookings = _bookings(arrived.where("due_ts IS NULL"))
-        bookings.append(new_bookings, batch_id)
+        bookings.append(_bookings(arrived.where("due_ts IS NULL")), batch_id)
+        new_bookings = bookings.read(range(batch_id, batch_id + 1))
 
-        known = _combine(narrow_to(bookings.read(batch_id + 1), new_trades, _KEY_AND_PERIOD))
+        def touched(stored: DataFrame) -> DataFrame:
+            return narrow_to(stored.withColumn("period", period), new_bookings, _KEY_AND_PERIOD)
+
+        known = _combine(narrow_to(bookings.read(range(batch_id + 1)), new_trades, _KEY_AND_PERIOD))
         raised = lookup_join(new_trades, known, _KEY_AND_PERIOD, "left").where(f"NOT {_IS_BOOKED}")
-        standing = table.read(batch_id).withColumn("period", period)
+        standing = table.read(batch_id, only=touched)
         settled = lookup_join(standing, new_bookings, _KEY_AND_PERIOD).where(_IS_BOOKED)
         table.merge(raised.unionByName(settled).withColumn("deleted", F.expr(_IS_BOOKED)), batch_id)
 

@@ -9,7 +9,8 @@ from tapeworks.operators.joins import narrow_to
 from tapeworks.plans.trades import complete, priced
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import KeyedTable
-from tapeworks.streaming.job import StreamJob, batchwise, upserting
+from tapeworks.streaming.faults import guarded
+from tapeworks.streaming.job import StreamJob, batchwise, cached, upserting
 
 
 def declare_position_table(folder: Folder, changelog: DataFrame) -> KeyedTable:
@@ -18,12 +19,14 @@ def declare_position_table(folder: Folder, changelog: DataFrame) -> KeyedTable:
     return KeyedTable.declare(folder, columns, ["msg_key"], LOG_ORDER)
 
 
-def position_table(changelog: DataFrame, home: Folder) -> StreamJob:
-    """Apply the upserts and deletes of a position changelog, in whatever order they come."""
+def position_table(changelog: DataFrame, home: Folder, strict: bool = False) -> StreamJob:
+    """Apply the upserts and deletes of a decoded changelog, in whatever order they come."""
     table = declare_position_table(home / "output", changelog)
-    return batchwise(
-        changelog, home, table, lambda batch, batch_id: table.merge(drop_keyless(batch), batch_id)
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(drop_keyless(batch), batch_id)
+
+    return batchwise(changelog, home, table, cached(guarded(home, apply, strict)))
 
 
 def advance(table: KeyedTable, updates: DataFrame, batch_id: int) -> DataFrame:
@@ -46,7 +49,7 @@ def prices_by_symbol(trades: DataFrame, home: Folder) -> StreamJob:
         "msg_key AS symbol", "price", *TIME_ORDER, "original_key"
     )
     table = KeyedTable.declare(home / "output", prices, ["symbol"], TIME_ORDER)
-    return StreamJob(home, prices.writeStream.foreachBatch(table.merge), table)
+    return batchwise(prices, home, table, table.merge)
 
 
 def position_values(trades: DataFrame, changelog: DataFrame, home: Folder) -> StreamJob:

@@ -1,0 +1,54 @@
+"""The past of a changing table, for streams whose rows look it up at their own, often late, time."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapeworks.functions.timeline import HOUR, interval_no
+from tapeworks.model import LOG_ORDER
+from tapeworks.operators.changelog import with_validity
+from tapeworks.operators.joins import asof_join, narrow_to
+from tapeworks.sources.folders import Folder
+from tapeworks.sources.outputs import AppendTable
+
+
+class VersionStore:
+    """Every version of a changelog's ``values`` that was in force at or after ``since``.
+
+    A key's last version of an hour or of a batch is a *landmark*. A lookup needs only the key's
+    landmarks and the versions of its own hour, so a batch never shuffles a busy key's whole past.
+    """
+
+    def __init__(
+        self, folder: Folder, changelog: DataFrame, values: Sequence[str], since: datetime | None
+    ):
+        self.values, self.since = ["deleted", *values], since
+        self.columns = ["msg_key", *LOG_ORDER, *self.values]
+        like = changelog.selectExpr(*self.columns, "ts AS valid_from", "true AS landmark")
+        self.table = AppendTable(folder).declare(like)
+
+    def record(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch of the changelog. Each key's records must come in log order."""
+        landmarks = self.table.read(range(batch_id)).where("landmark")
+        earlier = narrow_to(landmarks, changes, ["msg_key"])
+        series = changes.selectExpr(*self.columns, "ts", "true AS fresh").unionByName(
+            earlier.selectExpr(*self.columns, "valid_from AS ts", "false AS fresh")
+        )
+        lapsed = F.coalesce(F.col("valid_to") <= F.lit(self.since), F.lit(False))
+        landmark = ~interval_no("valid_from", HOUR).eqNullSafe(interval_no("valid_to", HOUR))
+        versions = with_validity(series).where(F.col("fresh") & ~lapsed)
+        self.table.append(
+            versions.select(*self.columns, "valid_from", landmark.alias("landmark")), batch_id
+        )
+
+    def look_up(self, rows: DataFrame, at: str, into: str, batch_id: int) -> DataFrame:
+        """Add the struct ``into``: the version in force ``at`` each row's time, as known so far."""
+        known = self.table.read(range(batch_id + 1))
+        known = known.withColumn("hour", interval_no("valid_from", HOUR))
+        wanted = rows.withColumn("hour", interval_no(at, HOUR))
+        versions = narrow_to(known.where("landmark"), wanted, ["msg_key"]).unionByName(
+            narrow_to(known.where("NOT landmark"), wanted, ["msg_key", "hour"])
+        )
+        return asof_join(rows, versions, self.values, into, at=at)
