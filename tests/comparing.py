@@ -22,7 +22,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(sql_for(job), data_dir))
+    expected = run_sql(sql_for(job), data_dir)
+    assert expected.num_rows > 0, "these tables don't put the job to the test"
+    assert_same_rows(result.toArrow(), expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -40,4 +42,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-10, atol=1e-13, err_msg=field.name)
         elif not ours.equals(theirs):
             row = next(at for at in range(len(ours)) if not ours[at].equals(theirs[at]))
-            assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{field.name} differs: {found} instead of {wanted}")
