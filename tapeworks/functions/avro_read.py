@@ -55,15 +55,16 @@ def avro_record(
 def avro_fields(body: Column, schema_id: Column, writers: list[AvroSchema]) -> Column:
     """Every field of a body as ``(name, text, whole, real)``, at most one of the last three set."""
     slots = {
-        schema.schema_id: {field.name: _GENERIC_SLOT.get(field.primitive) for field in schema.fields}
+        (schema.schema_id, field.name): _GENERIC_SLOT.get(field.primitive)
         for schema in writers
+        for field in schema.fields
     }
 
     def as_list(writer, values, broken, array):
         rows, width = len(broken), len(values)
         entries = [
             _struct_array(
-                {"name": pa.repeat(name, rows), slots[writer][name]: column},
+                {"name": pa.repeat(name, rows), slots[writer, name]: column},
                 array.value_type,
                 broken,
             )

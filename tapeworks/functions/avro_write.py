@@ -48,13 +48,13 @@ def _zigzag(number: str) -> str:
 
 def _varint(unsigned: str, max_bytes: int) -> str:
     """Seven bits to a byte, least first, the top bit saying that more follow."""
-    digits = []
-    for place in range(max_bytes):
-        rest = f"shiftrightunsigned({unsigned}, {7 * place})"
-        byte = f"if({rest} BETWEEN 0 AND 127, {rest}, {rest} & 127 | 128)"
-        digits.append(f"if({rest} = 0, '', lpad(hex({byte}), 2, '0'))")
-    several = ", ".join(digits)
-    return f"unhex(if({unsigned} BETWEEN 0 AND 127, hex({unsigned}), concat({several})))"
+    rests = [f"({unsigned} >>> {7 * place})" for place in range(1, max_bytes)]
+    later_bytes = ", ".join(
+        f"if({rest} = 0, '', lpad(hex(least({rest}, {rest} & 127 | 128)), 2, '0'))"
+        for rest in rests
+    )
+    several = f"concat(hex({unsigned} & 127 | 128), {later_bytes})"
+    return f"unhex(if({rests[0]} = 0, hex({unsigned}), {several}))"
 
 
 def _little_endian(bits: str, size: int) -> str:

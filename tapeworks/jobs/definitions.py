@@ -1,14 +1,31 @@
-"""The jobs' results stated in DuckDB SQL, as plainly as can be and with no thought of scale.
+"""Which jobs there are, and their results stated in DuckDB SQL with no thought of scale.
 
 Each statement is ``sql/<job>.sql``, and reads views that are named after the input tables.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from pathlib import Path
 
+from tapeworks import jobs
+
 _FOLDER = Path(__file__).with_name("sql")
 
 
+def all_jobs() -> dict[str, Callable]:
+    """The public functions of the modules beside this one, by name."""
+    modules = [found.name for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if job.__module__ == module != __name__ and not name.startswith("_")
+    }
+
+
 def defined_jobs() -> list[str]:
     """The jobs whose result is exact. Estimates and models have no definition."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))

@@ -11,6 +11,7 @@ from tapeworks.operators.messages import (
     decode_messages,
     encode_archive,
     encode_messages,
+    upgrade_messages,
 )
 from tapeworks.operators.screening import fail_on_rejects, require_fields
 from tapeworks.plans import audits
@@ -87,6 +88,22 @@ def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upgrade_schema_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite both raw logs under the current schemas, so that older versions can be retired.
+
+    Offsets, key bytes and tombstones stay as they are. Returns the new messages in hex.
+    """
+    registry = read_registry(spark, data_dir)
+    logs = {
+        source: upgrade_messages(read_table(spark, data_dir, table), registry, record)
+        for source, (table, record) in _RAW_LOGS.items()
+    }
+    stored = ScreenedTable(folder_or_new(spark, out_dir))
+    return _in_hex(stored.replace(audits.by_source(logs), ["topic"]).read())
+
+
 def read_fingerprinted_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -162,6 +179,9 @@ def _export(
     records = require_fields(read_table(spark, data_dir, table), record)
     messages = encode_messages(records, read_registry(spark, data_dir), record)
     stored = ScreenedTable(folder_or_new(spark, out_dir))
-    stored.replace(messages.withColumn("topic", F.lit(topic)))
+    return _in_hex(stored.replace(messages.withColumn("topic", F.lit(topic))).read())
+
+
+def _in_hex(messages: DataFrame) -> DataFrame:
     key, value = hex_text("msg_key").alias("key_hex"), hex_text("msg_value").alias("value_hex")
-    return stored.read().select("topic", "partition_no", "seq", "ts", key, value)
+    return messages.select("topic", "partition_no", "seq", "ts", key, value)

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT *, lag(if(deleted, NULL, p)) OVER (PARTITION BY msg_key ORDER BY seq, partition_no) AS was
+    SELECT *,
+           lag(if(deleted, NULL, p)) OVER (PARTITION BY msg_key ORDER BY seq, partition_no) AS was
     FROM positions p
     WHERE msg_key IS NOT NULL
 )

@@ -23,6 +23,12 @@ WITH records AS (
     UNION ALL
     SELECT 'prices', partition_no, seq, ts, msg_key, [{text: symbol}, {number: price}]
     FROM read_trades
+    UNION ALL
+    SELECT 'upgraded positions', partition_no, seq, ts, msg_key,
+           [{text: symbol}, {number: last_trade_price}, {whole: position_qty},
+            {text: last_trade_time}]
+    FROM read_positions
+    WHERE NOT deleted
 )
 SELECT * EXCLUDE (fields), lower(array_to_string(flatten([
     CASE WHEN isnan(f.number) THEN ['000000000000f87f']

@@ -3,7 +3,9 @@ WITH best AS (
     FROM timely_matches
     WHERE isfinite(price) AND price > 0 AND isfinite(last_trade_price) AND last_trade_price > 0
       AND position_qty IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY day, msg_key ORDER BY impact DESC, partition_no, seq) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY day, msg_key ORDER BY impact DESC, partition_no, seq
+    ) = 1
 )
 SELECT day,
        CAST(row_number() OVER (PARTITION BY day ORDER BY impact DESC, partition_no, seq) AS INTEGER)

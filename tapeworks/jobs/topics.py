@@ -14,6 +14,7 @@ from tapeworks.operators.messages import decode_messages
 from tapeworks.plans import audits, backfill
 from tapeworks.sources.folders import folder_or_new
 from tapeworks.sources.inputs import (
+    bounded_batches,
     read_registry,
     read_table,
     read_tables,
@@ -40,29 +41,21 @@ FIRST_START = datetime(2025, 3, 18, 12, tzinfo=timezone.utc)
 
 def trade_application(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the whole application over both raw logs; return every message that it wrote."""
-    folder = folder_or_new(spark, home)
-    settings = Settings.from_mapping(
-        {
-            "home": folder.path,
-            "registry": table_path(data_dir, "writer_schemas"),
-            "start": "earliest",
-            "on_bad_message": "quarantine",
-            "trades": {"format": "parquet", "path": table_path(data_dir, "trade_messages")},
-            "positions": {"format": "parquet", "path": table_path(data_dir, "position_messages")},
-            "output": {"format": "parquet", "path": (folder / "output").path},
-            "topics": {
-                "buys": TOPICS.buys,
-                "sells": TOPICS.sells,
-                "opportunities": TOPICS.opportunities,
-            },
-        }
-    )
-    written = TradeApplication(spark, settings).drain().trades.output.read()
+    written = _run_application(spark, data_dir, home).trades.output.read()
     return written.withColumn("msg_key", utf8_text("msg_key")).select(
         "topic", *ENVELOPE, hex_text("msg_value").alias("value_hex")
     )
 
 
+def audit_published_topics(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Let the application catch up, then account for every trade message in each partition."""
+    job = _run_application(spark, data_dir, home).trades
+    messages = read_table(spark, data_dir, "trade_messages")
+    return audits.delivery_ledger(messages, job.output.read(), job.quarantine.read())
+
+
 def route_trade_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Send each readable trade message to the buy or the sell topic; return both, decoded."""
     registry = read_registry(spark, data_dir)
@@ -180,6 +173,29 @@ def backfill_output_topics(
     return backfill.manifest(table.read())
 
 
+def _run_application(spark: SparkSession, data_dir: str, home: str | None) -> TradeApplication:
+    def source(table: str) -> dict:
+        path = table_path(data_dir, table)
+        return {"format": "parquet", "path": path, "options": bounded_batches(spark)}
+
+    folder = folder_or_new(spark, home)
+    settings = {
+        "home": folder.path,
+        "registry": table_path(data_dir, "writer_schemas"),
+        "start": "earliest",
+        "on_bad_message": "quarantine",
+        "trades": source("trade_messages"),
+        "positions": source("position_messages"),
+        "output": {"format": "parquet", "path": (folder / "output").path},
+        "topics": {
+            "buys": TOPICS.buys,
+            "sells": TOPICS.sells,
+            "opportunities": TOPICS.opportunities,
+        },
+    }
+    return TradeApplication(spark, Settings.from_mapping(settings)).drain()
+
+
 def _by_readable_arrival(
     messages: DataFrame, cuts: list[datetime], registry: Registry, record: RecordType
 ) -> DataFrame:

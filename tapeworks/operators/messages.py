@@ -1,6 +1,6 @@
 """Between tables of framed Avro messages and typed rows, for batches and streams alike.
 
-Headers are judged by built-in expressions, and only bodies go to the Arrow reader. Nothing
+Headers are checked by built-in expressions, and only bodies go to the Arrow reader. Nothing
 here shuffles. Decoded frames are screened (see ``screening``) with the first that applies of
 ``null_value``, ``bad_header``, ``unknown_schema``, ``incompatible_schema`` and ``bad_body``.
 """
@@ -130,6 +130,13 @@ def encode_messages(rows: DataFrame, registry: Registry, record: RecordType) ->
     return encoded.withColumn("msg_key", F.col("msg_key").cast("binary"))
 
 
+def upgrade_messages(messages: DataFrame, registry: Registry, record: RecordType) -> DataFrame:
+    """Write each value anew under the schema of ``record``; keys are left byte for byte."""
+    decoded = decode_messages(messages.withColumn("_key", F.col("msg_key")), registry, record)
+    encoded = encode_messages(decoded, registry, record)
+    return encoded.withColumn("msg_key", F.col("_key")).drop("_key", "schema_id")
+
+
 def encode_archive(rows: DataFrame, registry: Registry, record: RecordType) -> DataFrame:
     """Replace the columns of ``record`` by its ``record_type`` and a single-object ``payload``."""
     encoded = _encode(rows, "payload", SINGLE_OBJECT, registry, record)

@@ -30,11 +30,11 @@ def linear_recurrence(rows: DataFrame, order: KeyOrder) -> DataFrame:
     solved = _compose_steps(labelled, order)
     before = F.col("_shift")
     if order.fences:
-        whole_slice = F.expr("struct(factor * _scale AS factor, factor * _shift + addend AS addend)")
+        so_far = F.expr("struct(factor * _scale AS factor, factor * _shift + addend AS addend)")
         slice_steps = (
             _compose_steps(labelled.where(order.is_hot()), order)
             .groupBy(*order.slice_keys)
-            .agg(F.max_by(whole_slice, F.struct(*order.columns)).alias("step"))
+            .agg(F.max_by(so_far, F.struct(*order.columns)).alias("step"))
             .select(*order.slice_keys, "step.*")
         )
         starts = _compose_steps(slice_steps, order.across_slices())
@@ -71,4 +71,5 @@ def _compose_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             whole[rows] = whole[rows - reach]
             reach *= 2
         reached = (factor[-1] * scale[-1], factor[-1] * shift[-1] + addend[-1])
-        yield batch.append_column("_scale", pa.array(scale)).append_column("_shift", pa.array(shift))
+        names = [*batch.schema.names, "_scale", "_shift"]
+        yield pa.record_batch([*batch.columns, scale, shift], names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.literals import constant
 from tapeworks.functions.market import is_buy, side_topic
 from tapeworks.functions.timeline import HOUR, MICROS, MINUTE, micros_between, utc_day
-from tapeworks.model import RecordType
+from tapeworks.model import TOPICS, RecordType, Topics
 from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.components import connected_components
 from tapeworks.operators.joins import lookup_join
@@ -93,6 +93,34 @@ def blockage(messages: DataFrame, faults: Sequence[tuple[int, int, str]]) -> Dat
     )
 
 
+def delivery_ledger(
+    messages: DataFrame, published: DataFrame, quarantined: DataFrame, topics: Topics = TOPICS
+) -> DataFrame:
+    """Per partition, what became of its messages, and how many were ``lost`` or ``repeated``.
+
+    Those two are counted offset by offset, so that a loss can't hide behind a repeat elsewhere.
+    """
+    place = ["partition_no", "seq"]
+    sightings = {
+        "messages": messages,
+        "buys": published.where(F.col("topic") == topics.buys),
+        "sells": published.where(F.col("topic") == topics.sells),
+        "quarantined": quarantined,
+    }
+    return (
+        by_source({name: rows.select(*place) for name, rows in sightings.items()})
+        .groupBy(*place)
+        .agg(*(F.expr(f"count_if(source = '{name}') AS {name}") for name in sightings))
+        .withColumn("surplus", F.expr("buys + sells + quarantined - messages"))
+        .groupBy("partition_no")
+        .agg(
+            *(F.sum(name).alias(name) for name in sightings),
+            F.expr("sum(greatest(-surplus, 0)) AS lost"),
+            F.expr("sum(greatest(surplus, 0)) AS repeated"),
+        )
+    )
+
+
 def side_codes(trades: DataFrame) -> DataFrame:
     """Per day and side code, its use, its topic, and whether it is a buy that is sent as a sell."""
     means_buy = F.expr("translate(trim(buy_sell), 'buy', 'BUY') IN ('B', 'BUY')")

@@ -49,6 +49,7 @@ def active_keys(log: DataFrame) -> DataFrame:
     )
 
     def keys_since(first_day: int) -> Column:
+        # One partition will do: there is one row a day by now.
         days = Window.orderBy(F.unix_date("day")).rangeBetween(first_day, 0)
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days))
 

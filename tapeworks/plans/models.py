@@ -32,6 +32,8 @@ _MOVE_FEATURES = [*_MOVES, *(f"sign({move})" for move in _MOVES)]
 _KEY_SHARE_DECAY = 0.75
 _WEEKDAY_DECAY = 0.98
 
+# About one start in five ends in a poor local optimum, so the best of several is kept.
+_KMEANS_STARTS = 3
 _HOURS = range(24)
 
 
@@ -125,8 +127,9 @@ def profile_clusters(trades: DataFrame, clusters: int = 4, min_trades: int = 20)
         members = profiles.withColumn("cluster_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("shares"))
-        kmeans = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-6, predictionCol="cluster_no")
-        members = kmeans.fit(points).transform(points)
+        kmeans = KMeans(k=clusters, maxIter=100, tol=1e-6, predictionCol="cluster_no")
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(_KMEANS_STARTS)]
+        members = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     mean = ", ".join(f"avg(shares[{hour}])" for hour in _HOURS)
     one_per_cluster = members.groupBy("cluster_no").agg(F.expr(f"array({mean}) AS mean"))
     squares = " + ".join(f"pow(shares[{hour}] - mean[{hour}], 2)" for hour in _HOURS)

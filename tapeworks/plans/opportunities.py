@@ -1,6 +1,6 @@
 """Opportunities: trades set beside the position held under their key.
 
-Every match is an opportunity; nothing here judges whether it would pay.
+Every match is an opportunity; nothing here asks whether it would pay.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -23,8 +23,9 @@ SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 100_000)
 # A table is broadcast only if it was measured at no more than this many bytes.
 BROADCAST_BYTES = Setting("spark.tapeworks.broadcastBytes", 64 * 1024 * 1024)
 
-# A backlog of files is streamed in batches of at most this many bytes per core.
-BATCH_BYTES_PER_CORE = Setting("spark.tapeworks.batchBytesPerCore", 256 * 1024 * 1024)
+# A stored backlog is streamed in batches of about this many bytes; 0 sizes them to the cluster.
+BATCH_BYTES = Setting("spark.tapeworks.batchBytes", 0)
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # Input of at most this many bytes is one task's work anyway, so it isn't examined beforehand.
 SMALL_INPUT_BYTES = Setting("spark.tapeworks.smallInputBytes", 8 * 1024 * 1024)
@@ -32,6 +33,8 @@ SMALL_INPUT_BYTES = Setting("spark.tapeworks.smallInputBytes", 8 * 1024 * 1024)
 # A keyed table is rewritten in one piece after this many batches of changes.
 COMPACT_AFTER = Setting("spark.tapeworks.compactAfter", 16)
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
@@ -46,10 +49,20 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES.get(spark) or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files behind ``rows``, found without a job; None if Spark can't tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size())]
+    return None if _UNKNOWN_SIZE in sizes else sum(sizes)
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate, which costs no job, puts ``rows`` within ``SMALL_INPUT_BYTES``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
+    size = input_bytes(rows)
+    return size is not None and size <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

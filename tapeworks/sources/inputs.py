@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapeworks.functions.avro_schema import AvroSchema, Registry
-from tapeworks.session import BATCH_BYTES_PER_CORE, collect_bounded
+from tapeworks.session import batch_bytes, collect_bounded
 from tapeworks.sources.folders import Folder
 
 _LOG = "partition_no BIGINT, seq BIGINT, ts TIMESTAMP"
@@ -53,11 +53,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool =
     A backlog is taken in batches of bounded size, whose order means nothing. If ``ordered``, it
     is taken as one batch instead, so that no stored row comes after a later one.
     """
-    limit = BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    options = {} if ordered else {"maxBytesPerTrigger": str(limit)}
+    options = {} if ordered else bounded_batches(spark)
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], **options)
 
 
+def bounded_batches(spark: SparkSession) -> dict[str, str]:
+    """The file source options that keep a backlog from being taken all at once."""
+    return {"maxBytesPerTrigger": str(batch_bytes(spark))}
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, **options: str
 ) -> DataFrame:
@@ -75,5 +79,6 @@ def read_registry(spark: SparkSession, data_dir: str) -> Registry:
 
 def parse_registry(writer_schemas: DataFrame) -> Registry:
     """The schemas of a registry table, by id."""
-    rows = collect_bounded(writer_schemas.select("schema_id", "schema_json"), MAX_SCHEMAS, "schemas")
+    texts = writer_schemas.select("schema_id", "schema_json")
+    rows = collect_bounded(texts, MAX_SCHEMAS, "schemas")
     return {schema_id: AvroSchema.parse(schema_id, text) for schema_id, text in sorted(rows)}

@@ -1,7 +1,7 @@
 """Where in each partition of a log a job begins to read."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -34,8 +34,14 @@ class StartPoint:
     @classmethod
     def at_time(cls, log: DataFrame, time: datetime) -> "StartPoint":
         """The end of the log as it was at ``time``: the first message stamped then or later."""
-        first_after = F.min(F.when(F.col("ts") >= F.lit(time), F.col("seq")))
-        return cls(_per_partition(log, F.coalesce(first_after, F.max("seq") + 1)), time)
+        return cls.at_times(log, [time])[0]
+
+    @classmethod
+    def at_times(cls, log: DataFrame, times: Sequence[datetime]) -> list["StartPoint"]:
+        """``at_time`` for each of ``times``, in one pass over the log."""
+        firsts = [F.min(F.when(F.col("ts") >= F.lit(time), F.col("seq"))) for time in times]
+        ends = _per_partition(log, F.array(*(F.coalesce(seq, F.max("seq") + 1) for seq in firsts)))
+        return [cls({no: ends[no][at] for no in ends}, time) for at, time in enumerate(times)]
 
     @classmethod
     def from_commits(cls, log: DataFrame, commits: DataFrame, app_name: str) -> "StartPoint":
@@ -70,6 +76,6 @@ def last_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def _per_partition(rows: DataFrame, offset: Column) -> dict[int, int]:
+def _per_partition(rows: DataFrame, offset: Column) -> dict:
     offsets = rows.groupBy("partition_no").agg(offset)
     return dict(collect_bounded(offsets, MAX_PARTITIONS, "partitions"))

@@ -1,15 +1,17 @@
 """Parquet outputs that stay whole when a job is retried, rerun or read while it writes.
 
 Each write is one new, numbered subfolder. Nothing is overwritten or removed, so a micro-batch
-that Spark delivers twice is stored once, and a slow reader never loses its files.
+that Spark delivers twice is stored once, and a slow reader never loses its files. Every output
+records its own layout, so that readers need only its path.
 """
 
 import json
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,34 +22,28 @@ from tapeworks.session import COMPACT_AFTER
 from tapeworks.sources.folders import Folder
 
 _LAYOUT_FILE = "_layout.json"
+_BY_BATCH = ["_batch"]
 
 
-class _Output:
-    """A folder that records its own layout, so that readers need only the path."""
+class _Layout(NamedTuple):
+    schema: StructType
+    keys: Sequence[str] = ()
+    order: Sequence[str] = ()
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def _declare(self, rows: DataFrame, **layout) -> None:
-        text = json.dumps({"schema": rows.schema.jsonValue(), **layout})
-        self.folder.publish_text(_LAYOUT_FILE, text)
-
-    @cached_property
-    def _layout(self) -> dict:
-        if not (self.folder / _LAYOUT_FILE).exists():
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return json.loads(self.folder.read_text(_LAYOUT_FILE))
-
-    @property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._layout["schema"])
+    @classmethod
+    def load(cls, folder: Folder) -> "_Layout":
+        if not (folder / _LAYOUT_FILE).exists():
+            raise FileNotFoundError(f"nothing has been written to {folder.path}")
+        saved = json.loads(folder.read_text(_LAYOUT_FILE))
+        return cls(StructType.fromJson(saved["schema"]), saved["keys"], saved["order"])
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self._schema)
-        return reader.parquet(*(folder.path for folder in folders))
+    def save(self, folder: Folder) -> None:
+        saved = {"schema": self.schema.jsonValue(), "keys": self.keys, "order": self.order}
+        folder.publish_text(_LAYOUT_FILE, json.dumps(saved))
 
-    def _scan_all(self, where: str = "true") -> DataFrame:
-        return self._scan([self.folder]).where(where).select(*self._schema.names)
+    def read(self, spark: SparkSession, parts: Sequence[Folder], where: str = "true") -> DataFrame:
+        rows = spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        return rows.where(where if parts else "false").select(*self.schema.names)
 
 
 class SnapshotTable:
@@ -60,7 +56,7 @@ class SnapshotTable:
         version = max(self.folder.numbers("version"), default=0) + 1
         with self.folder.drafting(f"version={version}") as draft:
             draft.write(rows, partition_by)
-            _Output(draft)._declare(rows)
+            _Layout(rows.schema).save(draft)
         return self
 
     def current(self) -> Folder:
@@ -68,7 +64,8 @@ class SnapshotTable:
         return self.folder / f"version={max(self.folder.numbers('version'), default=1)}"
 
     def read(self) -> DataFrame:
-        return _Output(self.current())._scan_all()
+        version = self.current()
+        return _Layout.load(version).read(version.spark, [version])
 
 
 class ScreenedTable:
@@ -89,21 +86,21 @@ class ScreenedTable:
         return rejected(self.table.read().where("outcome = 'quarantined'").drop("outcome"))
 
 
-class AppendTable(_Output):
+class AppendTable:
     """The ever-growing output of one streaming query; any Parquet reader can open it."""
 
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
-        super().__init__(folder)
+        self.folder = folder
         self.partition_by = partition_by
 
     def declare(self, like: DataFrame) -> "AppendTable":
         """Make the table readable, as empty, even before its first batch."""
-        self._declare(like)
+        _Layout(like.schema).save(self.folder)
         return self
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, once."""
-        self._declare(rows)
+        self.declare(rows)
         self.folder.publish(f"batch={batch_id}", rows, self.partition_by)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -111,20 +108,21 @@ class AppendTable(_Output):
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's own file sink on this folder, for a query that needs no ``foreachBatch``."""
-        self._declare(stream)
+        self.declare(stream)
         writer = stream.writeStream.format("parquet").option("path", self.folder.path)
         return writer.partitionBy(*self.partition_by)
 
     def read(self, batches: range | None = None) -> DataFrame:
         """All rows, or those that ``append`` stored for the given ``batches``."""
+        layout, spark = _Layout.load(self.folder), self.folder.spark
         if batches is None:
-            return self._scan_all()
+            return layout.read(spark, [self.folder])
         if not any(number in batches for number in self.folder.numbers("batch")):
-            return self._scan([])
-        return self._scan_all(f"batch >= {batches.start} AND batch < {batches.stop}")
+            return layout.read(spark, [])
+        return layout.read(spark, [self.folder], f"batch BETWEEN {batches[0]} AND {batches[-1]}")
 
 
-class KeyedTable(_Output):
+class KeyedTable:
     """The latest row of each key, kept up by micro-batches and readable between them.
 
     A batch stores only its changes, and readers take each key's last. Every so many batches the
@@ -132,34 +130,35 @@ class KeyedTable(_Output):
     ``deleted`` column, it marks tombstones.
     """
 
-    @classmethod
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
     def declare(
-        cls, folder: Folder, like: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     ) -> "KeyedTable":
-        """Open a table for rows ``like`` the given ones, creating it empty if need be.
+        """Create the table, empty, for rows ``like`` the given ones, unless it exists.
 
         The row with the greatest ``order`` holds, whenever it came. Without an ``order`` that is
         the row of the latest batch, and a batch must not bring a key twice.
         """
-        table = cls(folder)
-        rows = like if order else like.withColumn("_batch", F.expr("0L"))
-        table._declare(rows, keys=list(keys), order=list(order) or ["_batch"])
-        return table
+        rows = like if order else _with_batch(like, 0)
+        _Layout(rows.schema, keys, order or _BY_BATCH).save(self.folder)
+        return self
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply the upserts and deletes of one micro-batch, once."""
-        if self._ordered_by_batch:
-            changes = changes.withColumn("_batch", F.expr(f"{batch_id}L"))
-        changes = changes.select(*self._schema.names)
-        if not self._ordered_by_batch:
-            changes = self._latest(changes)
-        self.folder.publish(f"changes={batch_id}", changes)
-
-        parts = self._parts(batch_id + 1)
+        by_batch = self._layout.order == _BY_BATCH
+        changes = _with_batch(changes, batch_id).select(*self._layout.schema.names)
+        self.folder.publish(f"changes={batch_id}", changes if by_batch else self._latest(changes))
+
+        parts = self._parts(before=batch_id + 1)
         if len(parts) > COMPACT_AFTER.get(self.folder.spark):
-            rows = self._latest(self._scan(parts))
+            rows = self._latest(self._records(parts))
             # Under an order of its own, a tombstone must stay to hold off older, late records.
-            self.folder.publish(f"full={batch_id}", _live(rows) if self._ordered_by_batch else rows)
+            self.folder.publish(f"full={batch_id}", _live(rows) if by_batch else rows)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return (self.folder / f"changes={batch_id}").exists()
 
     def read(
         self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
@@ -169,33 +168,34 @@ class KeyedTable(_Output):
         ``only`` narrows the stored records ahead of their shuffle. If it keeps a record, it must
         keep the later ones of that key too.
         """
-        parts = self._parts(before)
-        rows = self._scan(parts)
+        parts = self._parts(math.inf if before is None else before)
+        rows = self._records(parts)
         if only is not None:
             rows = only(rows)
         return _live(self._latest(rows) if len(parts) > 1 else rows).drop("_batch", "deleted")
 
-    def has_batch(self, batch_id: int) -> bool:
-        return (self.folder / f"changes={batch_id}").exists()
-
     def changes(self, batch_id: int) -> DataFrame:
         """What one batch merged: a row or a tombstone for each key that it touched."""
-        return self._scan([self.folder / f"changes={batch_id}"]).drop("_batch")
+        return self._records([f"changes={batch_id}"]).drop("_batch")
+
+    @cached_property
+    def _layout(self) -> _Layout:
+        return _Layout.load(self.folder)
 
-    @property
-    def _ordered_by_batch(self) -> bool:
-        return self._layout["order"] == ["_batch"]
+    def _parts(self, before: float) -> list[str]:
+        full = max((no for no in self.folder.numbers("full") if no < before), default=-1)
+        names = [f"changes={no}" for no in self.folder.numbers("changes") if full < no < before]
+        return names if full < 0 else [f"full={full}", *names]
+
+    def _records(self, parts: Sequence[str]) -> DataFrame:
+        return self._layout.read(self.folder.spark, [self.folder / name for name in parts])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, self._layout["keys"], self._layout["order"])
-
-    def _parts(self, before: int | None) -> list[Folder]:
-        end = math.inf if before is None else before
-        full = max((no for no in self.folder.numbers("full") if no < end), default=-1)
-        names = [f"changes={no}" for no in self.folder.numbers("changes") if full < no < end]
-        if full >= 0:
-            names.append(f"full={full}")
-        return [self.folder / name for name in names]
+        return latest_by_key(rows, self._layout.keys, self._layout.order)
+
+
+def _with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("_batch", F.expr(f"{batch_id}L"))
 
 
 def _live(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def bursts(trades: DataFrame, home: Folder, gap_seconds: int = 5 * MINUTE) -> St
     """
     used = keyed(trades).select("msg_key", "ts", "buy_sell", "quantity")
     like = _fragments(used, gap_seconds).withColumn("deleted", F.lit(False))
-    table = KeyedTable.declare(home / "output", like, ["msg_key", "first_ts"])
+    table = KeyedTable(home / "output").declare(like, ["msg_key", "first_ts"])
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         reach = batch.groupBy(F.col("msg_key").alias("touched")).agg(

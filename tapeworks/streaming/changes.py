@@ -1,4 +1,4 @@
-"""Jobs that judge each record by the one before it under the same key.
+"""Jobs that compare each record with the one before it under the same key.
 
 Batches must follow log order; within a batch the rows may lie in any order.
 """
@@ -31,7 +31,7 @@ def compare_with_previous(
     record. The state is one stored row per key.
     """
     states = drop_keyless(records).select(*ENVELOPE, F.struct(*values).alias("new"))
-    last_seen = KeyedTable.declare(home / "last_seen", states, ["msg_key"], LOG_ORDER)
+    last_seen = KeyedTable(home / "last_seen").declare(states, ["msg_key"], LOG_ORDER)
     output = AppendTable(home / "output")
 
     def compare(batch: DataFrame, batch_id: int) -> None:

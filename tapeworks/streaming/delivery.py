@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable
 from tapeworks.streaming.faults import guarded
-from tapeworks.streaming.job import StreamJob, batchwise, cached, on_updates, waiting
+from tapeworks.streaming.job import StreamJob, batchwise, on_updates, waiting
 
 
 def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) -> StreamJob:
@@ -33,4 +33,4 @@ def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) ->
 def strict_reader(decoded: DataFrame, home: Folder) -> StreamJob:
     """Deliver each partition up to its first bad message, then fail; see ``guarded``."""
     output = AppendTable(home / "output")
-    return batchwise(decoded, home, output, cached(guarded(home, output.append, strict=True)))
+    return batchwise(decoded, home, output, guarded(home, output.append, strict=True))

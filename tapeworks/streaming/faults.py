@@ -29,7 +29,8 @@ class BadMessageError(Exception):
     """A strict job has met messages that it can't read."""
 
     def __init__(self, faults: list[Fault]):
-        super().__init__("; ".join(f"partition {no}, offset {seq}: {why}" for no, seq, why in faults))
+        places = [f"partition {no}, offset {seq}: {reason}" for no, seq, reason in faults]
+        super().__init__("; ".join(places))
 
     @classmethod
     def caused(cls, failure: StreamingQueryException) -> bool:
@@ -102,4 +103,5 @@ def _first_faults(batch: DataFrame) -> list[Fault]:
 
 
 def _from_faults_on(faults: list[Fault]) -> str:
-    return " OR ".join(f"(partition_no = {no} AND seq >= {seq})" for no, seq, _ in faults) or "false"
+    tests = [f"(partition_no = {no} AND seq >= {seq})" for no, seq, _ in faults]
+    return " OR ".join(tests) or "false"

@@ -69,7 +69,7 @@ def appending(stream: DataFrame, home: Folder) -> StreamJob:
 
 def upserting(aggregate: DataFrame, home: Folder, keys: Sequence[str]) -> StreamJob:
     """A job that keeps the changed rows of a streaming aggregate in a keyed table."""
-    table = KeyedTable.declare(home / "output", aggregate, keys)
+    table = KeyedTable(home / "output").declare(aggregate, keys)
     return on_updates(aggregate, home, table, table.merge)
 
 

@@ -54,7 +54,7 @@ def price_branch(registry: Registry, home: Folder, topic: str) -> Branch:
 
     def changes(trades: DataFrame, batch_id: int) -> DataFrame:
         prices = price_records(trades)
-        table = KeyedTable.declare(home / PRICE_TABLE, prices, ["msg_key"], LOG_ORDER)
+        table = KeyedTable(home / PRICE_TABLE).declare(prices, ["msg_key"], LOG_ORDER)
         return to_messages(advance(table, prices, batch_id), registry, PRICE, topic)
 
     return changes

@@ -2,9 +2,11 @@
 
 A stored table has no row order, and Spark's file source takes its files in any order. So a
 replay sorts the rows into numbered steps, in one pass, and lets the job see one step at a time.
-The job stops after each, and takes up the next from its checkpoint.
+The job stops after each, and takes up the next from its checkpoint. A log that is too large for
+the number of steps asked for gets as many more as keep each within ``batch_bytes``.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import RunningMax, scan_by
+from tapeworks.session import batch_bytes, input_bytes
 from tapeworks.sources.folders import Folder, new_folder, scratch_folder
 from tapeworks.sources.inputs import stream_files
 from tapeworks.sources.offsets import StartPoint
@@ -38,8 +41,8 @@ def even_times(log: DataFrame, steps: int) -> list[datetime]:
 
 def by_partition_arrival(log: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
     """Cut a log where each of its partitions stood at the given instants."""
-    reached = [StartPoint.at_time(log, cut).reached().cast("int") for cut in cuts]
-    return log.withColumn(STEP, sum(reached, F.lit(0)))
+    reached = [point.reached() for point in StartPoint.at_times(log, cuts)]
+    return log.withColumn(STEP, _count_true(reached))
 
 
 def by_key_arrival(
@@ -89,6 +92,7 @@ class _Feed:
 
 
 def _even_cuts(log: DataFrame, value: Column, steps: int) -> list[int]:
+    steps = max(steps, math.ceil((input_bytes(log) or 0) / batch_bytes(log.sparkSession)))
     shares = [step / steps for step in range(1, steps)]
     if not shares:
         return []
@@ -96,4 +100,10 @@ def _even_cuts(log: DataFrame, value: Column, steps: int) -> list[int]:
 
 
 def _cuts_passed(value: Column, cuts: Sequence[int | datetime]) -> Column:
-    return sum((F.when(value >= F.lit(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+    return _count_true([value >= F.lit(cut) for cut in cuts])
+
+
+def _count_true(conditions: Sequence[Column]) -> Column:
+    """How many of ``conditions`` hold, where each implies all that come before it."""
+    counts = [F.when(holds, count) for count, holds in enumerate(conditions, start=1)]
+    return F.coalesce(*reversed(counts), F.lit(0))

@@ -21,39 +21,45 @@ _IS_BOOKED = "coalesce(last_update >= ts OR next_update <= due_ts, false)"
 
 
 def crosses(
-    trades: DataFrame, home: Folder, within_seconds: int = 2, max_delay: str | None = None
+    trades: DataFrame,
+    home: Folder,
+    within_seconds: int = 2,
+    max_delay: str | None = None,
+    lanes: int = 1,
 ) -> StreamJob:
     """Report each buy and sell of one key, price and quantity made ``within_seconds``.
 
     The streams are joined on a short cell of time as well, so a trade meets only its neighbours
-    and a hot key is spread over all tasks. Trades wait for partners without end, unless the
-    watermark ``max_delay`` is given.
+    and a hot key is spread over all tasks. Should masses of trades agree in all of that, ``lanes``
+    divides each side that many ways, at the price of storing each trade that many times. Trades
+    wait for partners without end, unless the watermark ``max_delay`` is given.
     """
-    cell = _CELL_TOLERANCES * within_seconds
     terms = ["msg_key", "price", "quantity"]
     used = waiting(fills(keyed(trades)), max_delay)
 
-    def side(name: str) -> list[str]:
-        return [f"{column} AS {name}_{column}" for column in ("partition_no", "seq", "ts")]
+    def side(rows: DataFrame, own: str, other: str, reach: int) -> DataFrame:
+        cells = (interval_no(end, _CELL_TOLERANCES * within_seconds) for end in ("early", "late"))
+        return (
+            rows.withColumns({"early": shifted("ts", -reach), "late": shifted("ts", reach)})
+            .withColumn("cell", F.explode(F.sequence(*cells)))
+            .selectExpr(
+                *terms,
+                "cell",
+                f"pmod(hash(partition_no, seq), {lanes}) AS {own}_lane",
+                f"explode(sequence(0, {lanes - 1})) AS {other}_lane",
+                *(f"{name} AS {own}_{name}" for name in ("partition_no", "seq", "ts")),
+            )
+        )
 
-    bounds = {"early": shifted("ts", -within_seconds), "late": shifted("ts", within_seconds)}
-    buys = (
-        used.where(is_buy())
-        .withColumns(bounds)
-        .withColumn("cells", F.sequence(interval_no("early", cell), interval_no("late", cell)))
-        .selectExpr(*terms, "explode(cells) AS cell", *side("buy"))
-    )
-    sells = (
-        used.where(~is_buy())
-        .withColumn("cell", interval_no("ts", cell))
-        .selectExpr(*terms, "cell", *side("sell"))
-    )
+    buys = side(used.where(is_buy()), "buy", "sell", reach=within_seconds)
+    sells = side(used.where(~is_buy()), "sell", "buy", reach=0)
+    meeting_place = ["cell", "buy_lane", "sell_lane"]
     tolerance = f"INTERVAL {within_seconds} SECONDS"
     pairs = (
-        buys.join(sells, [*terms, "cell"])
+        buys.join(sells, terms + meeting_place)
         .where(f"sell_ts >= buy_ts - {tolerance} AND sell_ts <= buy_ts + {tolerance}")
         .withColumn("gap_micros", micros_between("buy_ts", "sell_ts"))
-        .drop("cell", "buy_ts", "sell_ts")
+        .drop(*meeting_place, "buy_ts", "sell_ts")
     )
     return appending(pairs, home)
 
@@ -70,7 +76,7 @@ def unbooked_trades(
         *ENVELOPE, "quantity", shifted("ts", within_seconds).alias("due_ts")
     )
     like = alerts.withColumn("deleted", F.lit(False))
-    table = KeyedTable.declare(home / "output", like, ["partition_no", "seq"])
+    table = KeyedTable(home / "output").declare(like, ["partition_no", "seq"])
     bookings = AppendTable(home / "bookings")
     period = interval_no("ts", within_seconds)
 

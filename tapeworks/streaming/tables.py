@@ -16,7 +16,7 @@ from tapeworks.streaming.job import StreamJob, batchwise, cached, upserting
 def declare_position_table(folder: Folder, changelog: DataFrame) -> KeyedTable:
     """A table of current positions, in which each key's last record in log order holds."""
     columns = changelog.select(*ENVELOPE, "deleted", *POSITION.columns)
-    return KeyedTable.declare(folder, columns, ["msg_key"], LOG_ORDER)
+    return KeyedTable(folder).declare(columns, ["msg_key"], LOG_ORDER)
 
 
 def position_table(changelog: DataFrame, home: Folder, strict: bool = False) -> StreamJob:
@@ -48,7 +48,7 @@ def prices_by_symbol(trades: DataFrame, home: Folder) -> StreamJob:
     prices = rekey(complete(trades), F.col("symbol")).selectExpr(
         "msg_key AS symbol", "price", *TIME_ORDER, "original_key"
     )
-    table = KeyedTable.declare(home / "output", prices, ["symbol"], TIME_ORDER)
+    table = KeyedTable(home / "output").declare(prices, ["symbol"], TIME_ORDER)
     return batchwise(prices, home, table, table.merge)
 
 

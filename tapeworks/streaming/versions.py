@@ -1,4 +1,4 @@
-"""The past of a changing table, for streams whose rows look it up at their own, often late, time."""
+"""The past of a changing table, for streams whose rows look it up at their own time."""
 
 from collections.abc import Sequence
 from datetime import datetime

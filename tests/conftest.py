@@ -58,7 +58,8 @@ def home(spark, tmp_path):
 
 @pytest.fixture
 def file_by_file(spark):
-    with session.session_defaults(spark, {session.BATCH_BYTES_PER_CORE.key: "1"}):
+    """Batches so small that no two files of the awkward tables fit into one."""
+    with session.session_defaults(spark, {session.BATCH_BYTES.key: "6000"}):
         yield
 
 

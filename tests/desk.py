@@ -153,8 +153,8 @@ def add(data_dir, name: str, rows: list[dict]) -> None:
 def write(data_dir, files: int = 1, **tables: list[dict]) -> str:
     """Write all tables, empty unless given, dealing the rows of each out over ``files`` files."""
     registry = [
-        {"schema_id": key, "subject": name, "version_no": 1, "schema_json": schema_json(name, kinds)}
-        for key, (name, kinds) in WRITERS.items()
+        {"schema_id": no, "subject": name, "version_no": 1, "schema_json": schema_json(name, kinds)}
+        for no, (name, kinds) in WRITERS.items()
     ]
     for name in SCHEMAS:
         rows = {"writer_schemas": registry, **tables}.get(name, [])
@@ -198,7 +198,7 @@ _SIDES = ["B"] * 6 + ["S"] * 3 + ["b", " buy ", "B ", "", "Ｂ"]
 _QUANTITIES = [5] * 6 + [1, 64, 10_000, 10_001, -10_001, 0, 2**31 - 1, -(2**31)]
 _DAYS = [0, 6, 14, 15.5, 16, 18, 20.99999, 21, 22, 24.5, 25]
 _SECONDS = [0, 0, 1e-6, 2, 2.000001, 14, 16, 30, 299.999999, 300, 302, 600, 602.5, 3600, 7200]
-_NUMBERS = ["1", " 12 ", "+5", "-0", "007", ".5", "12.", "1E-3", "1e999", "2147483648", "-2147483648"]
+_NUMBERS = ["1", " 12 ", "+5", "-0", "007", ".5", "12.", "1E-3", "1e999", str(2**31), str(-(2**31))]
 _NOT_NUMBERS = [None, "", ".", "1e", "12,5", "12.5d", "NaN", "\t1", "1\n", "１", "9" * 500 + "x"]
 
 

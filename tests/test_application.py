@@ -126,7 +126,8 @@ def test_a_bad_message_stops_every_run_until_it_is_dealt_with(site):
     site.send(message(trade(4, 0, "A")))
     application = site.application(on_bad_message="quarantine").drain()
     assert [seq for _, seq in site.published()] == [0, 1, 3, 4, 8]
-    assert [row.original.msg_value for row in application.trades.quarantine.read().collect()] == [b"junk"]
+    set_aside = application.trades.quarantine.read()
+    assert set_aside.select("original.msg_value").collect() == [(b"junk",)]
 
 
 def test_a_running_application_follows_the_positions_and_stops_on_request(site):
@@ -188,7 +189,9 @@ def test_connection_options_are_never_shown():
 
 
 def test_kafka_rows_map_to_messages_and_back(spark):
-    record = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    record = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     messages = from_kafka(spark.createDataFrame([(b"k", None, "t", 3, 7, desk.START)], record))
     assert messages.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     topic, key, value, headers = to_kafka(messages).first()

@@ -89,7 +89,7 @@ def test_every_primitive_is_written_and_read_exactly(spark, rows):
 
 def test_fingerprints_agree_with_the_avro_library_in_spark(spark):
     library = spark._jvm.org.apache.avro
-    annotated = desk.schema_json("other.Name", {"s": {"type": "string", "avro.java.string": "String"}})
+    annotated = desk.schema_json("other.Name", {"id": {"type": "string", "logicalType": "uuid"}})
     for text in [annotated, *(desk.schema_json(*writer) for writer in desk.WRITERS.values())]:
         expected = library.SchemaNormalization.parsingFingerprint64(library.Schema.parse(text))
         assert AvroSchema.parse(0, text).fingerprint == struct.pack("<q", expected)
@@ -150,8 +150,9 @@ def test_an_incomplete_record_is_never_encoded_as_a_tombstone(spark, registry):
 def test_malformed_text_is_replaced_as_unicode_recommends(spark):
     tricky = b"a\x80\x90\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xff"
     texts = [bytes(text) for text in itertools.product(tricky, repeat=4)]
-    found = spark.createDataFrame([(text,) for text in texts], "text binary").select(utf8_text("text"))
-    assert [text for (text,) in found.collect()] == [text.decode(errors="replace") for text in texts]
+    rows = spark.createDataFrame([(text,) for text in texts], "text binary")
+    expected = [(text.decode(errors="replace"),) for text in texts]
+    assert rows.select(utf8_text("text")).collect() == expected
 
 
 @pytest.mark.parametrize(("table", "record"), [("trades", TRADE), ("positions", POSITION)])

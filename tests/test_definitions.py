@@ -1,23 +1,11 @@
 """Every job with an exact result gives what its SQL definition says."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-from tapeworks import jobs
-from tapeworks.jobs.definitions import defined_jobs
+from tapeworks.jobs.definitions import all_jobs, defined_jobs
 from tests.comparing import assert_matches_definition
 
-JOBS = {
-    name: function
-    for module in pkgutil.iter_modules(jobs.__path__, "tapeworks.jobs.")
-    for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+JOBS = all_jobs()
 
 
 @pytest.mark.parametrize("job", defined_jobs())

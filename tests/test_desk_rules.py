@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tapeworks.jobs.messages import conform_trade_drafts
 from tapeworks.model import TOPICS
 from tapeworks.operators.changelog import current_table
-from tapeworks.plans import books, opportunities, positions, prices
+from tapeworks.plans import audits, books, opportunities, positions, prices
 from tapeworks.plans.trades import conform_drafts, price_records, route
 from tapeworks.sources.outputs import ScreenedTable
 from tests import desk
@@ -98,7 +98,8 @@ def test_compaction_leaves_the_current_table_as_it_is(changelog, retain_seconds)
 
 def test_both_books_follow_a_holding_from_long_to_short(spark):
     moves = [(10.0, "B", 4), (20.0, "B", 4), (30.0, "S", 10), (25.0, "B", 1)]
-    trades = desk.frame(spark, "trades", [trade(no, 0, "A", *move) for no, move in enumerate(moves)])
+    rows = [trade(seq, 0, "A", *move) for seq, move in enumerate(moves)]
+    trades = desk.frame(spark, "trades", rows)
     lots = books.fifo_matches(trades).select("buy_seq", "sell_seq", "matched_qty", "gain")
     assert sorted(lots.collect()) == [(0, 2, 4, 80.0), (1, 2, 4, 40.0), (3, 2, 1, 5.0)]
     assert books.average_cost(trades).collect() == [("A", -1, 30.0, 9, 145.0, 270.0)]
@@ -110,6 +111,17 @@ def test_a_huge_trade_leaves_no_trace_in_later_windows(spark):
     assert column_by(vwap, "seq", "vwap")[1] == 0.1
 
 
+def test_the_ledger_shows_a_loss_beside_a_repeat(spark):
+    def messages(topic, *offsets):
+        rows = [desk.message(trade(seq, 0, "A"), topic=topic) for seq in offsets]
+        return desk.frame(spark, "trade_messages", rows)
+
+    ledger = audits.delivery_ledger(
+        messages("trades", 0, 1, 2, 3, 3), messages(TOPICS.buys, 0, 0, 3, 3), messages("trades", 2)
+    )
+    assert ledger.collect() == [(0, 5, 4, 0, 1, 1, 1)]
+
+
 def draft(number, price, quantity):
     fields = {"symbol": "A", "price": price, "buy_sell": "", "quantity": quantity}
     return {"draft_id": number, "ts": desk.START, **fields}

@@ -74,7 +74,8 @@ def test_active_keys_are_near_the_true_counts(spark, any_data):
            FROM trades WHERE msg_key IS NOT NULL GROUP BY day ORDER BY day""",
         any_data,
     ).to_pylist()
-    for row, day in zip(sorted(audits.approx_active_keys(spark, any_data).collect()), days, strict=True):
+    found = sorted(audits.approx_active_keys(spark, any_data).collect())
+    for row, day in zip(found, days, strict=True):
         assert (row.day, row.records) == (day["day"], day["records"])
         for estimate, span in [(row.keys_day, 1), (row.keys_week, 7), (row.keys_so_far, 999)]:
             within = [other["keys"] for other in days if 0 <= (row.day - other["day"]).days < span]
@@ -94,7 +95,8 @@ def test_every_usable_trade_from_the_cutoff_gets_a_probability(spark, any_data):
     moves = models.learn_next_price_move(spark, any_data).where("p_up BETWEEN 0 AND 1")
     labelled = f"""
         SELECT partition_no, seq, symbol,
-               lead(price) OVER (PARTITION BY symbol ORDER BY ts, partition_no, seq) > price AS went_up
+               lead(price) OVER (PARTITION BY symbol ORDER BY ts, partition_no, seq) > price
+                   AS went_up
         FROM fills WHERE buy_sell IS NOT NULL QUALIFY {IS_SCORED}"""
     assert_same_rows(moves.drop("p_up").toArrow(), exactly(labelled, any_data))
 
@@ -114,7 +116,8 @@ def test_rises_are_foreseen_on_later_trades(spark, sample_data):
 def test_side_scores_ignore_the_sides_of_scored_trades(spark, awkward_data):
     trades = read_table(spark, awkward_data, "trades")
     blinded = trades.withColumn("buy_sell", F.when(F.col("ts") < F.lit(CUTOFF), F.col("buy_sell")))
-    assert_same_rows(*(side_scores(log, CUTOFF).drop("buy_sell").toArrow() for log in (trades, blinded)))
+    seeing, blind = (side_scores(log, CUTOFF).drop("buy_sell") for log in (trades, blinded))
+    assert_same_rows(seeing.toArrow(), blind.toArrow())
 
 
 @pytest.mark.parametrize("score", [side_scores, next_move_scores])
@@ -134,7 +137,9 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_data):
 def test_the_forecast_covers_known_keys_and_ignores_the_future(spark, any_data):
     forecast = models.forecast_key_load(spark, any_data).where("forecast BETWEEN 0 AND 1e9")
     counts = f"""
-        WITH daily AS (SELECT msg_key, CAST(ts AS DATE) AS day, count(*) AS n FROM trades GROUP BY ALL)
+        WITH daily AS (
+            SELECT msg_key, CAST(ts AS DATE) AS day, count(*) AS n FROM trades GROUP BY ALL
+        )
         SELECT k.msg_key, k.day, coalesce(a.n, 0) AS actual, coalesce(b.n, 0) AS week_before
         FROM (SELECT DISTINCT msg_key, DATE '{CUTOFF.date()}' + unnest([0, 1, 2, 3, 4]) AS day
               FROM trades WHERE msg_key IS NOT NULL AND NOT {IS_SCORED}) k

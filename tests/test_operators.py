@@ -91,7 +91,9 @@ def test_a_recurrence_is_the_same_wherever_the_fences_stand(spark, as_if_large,
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_their_times_tie(spark):
-    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "0 AS ts", "id")
+    rows = spark.range(3_000_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS key", "0 AS ts", "id"
+    )
     order = KeyOrder.measure(rows, ["key"], ["ts", "id"])
     sizes = order.label(rows).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 200_000
@@ -115,13 +117,12 @@ def test_asof_join_agrees_with_a_search(spark, as_if_large):
         ties=["seq"],
         lookup_key=F.col("name"),
     )
-    expected = {
-        seq: max(
-            ((since, no) for key, no, since in versions if name is not None and key == name and since <= ts),
-            default=None,
-        )
-        for name, seq, ts in lookups
-    }
+
+    def search(name, ts):
+        in_force = [(since, seq) for key, seq, since in versions if key == name and since <= ts]
+        return max(in_force) if in_force and name is not None else None
+
+    expected = {seq: search(name, ts) for name, seq, ts in lookups}
     assert {row.seq: row.found for row in joined.collect()} == expected
 
 

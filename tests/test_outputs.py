@@ -45,7 +45,7 @@ def test_a_snapshot_is_replaced_without_disturbing_its_readers(spark, home):
 
 
 def test_a_tombstone_holds_off_older_records_even_after_compaction(spark, home, as_if_large):
-    table = KeyedTable.declare(home, changes(spark), ["key"], ["seq"])
+    table = KeyedTable(home).declare(changes(spark), ["key"], ["seq"])
     assert table.read().collect() == []
     batches = [("a", 5, False), ("a", 9, True), ("b", 1, False), ("a", 7, False), ("a", 10, False)]
     for batch_id, row in enumerate(batches):
@@ -57,7 +57,7 @@ def test_a_tombstone_holds_off_older_records_even_after_compaction(spark, home,
 
 
 def test_merging_the_same_increment_again_changes_nothing(spark, home):
-    table = KeyedTable.declare(home, changes(spark), ["key"], ["seq"])
+    table = KeyedTable(home).declare(changes(spark), ["key"], ["seq"])
     table.merge(changes(spark, ("a", 1, False), ("b", 2, False)), 0)
     for batch_id in (1, 1, 2):
         table.merge(changes(spark, ("a", 3, True), ("b", 4, False)), batch_id)
@@ -65,8 +65,9 @@ def test_merging_the_same_increment_again_changes_nothing(spark, home):
 
 
 def test_without_an_order_the_later_batch_wins(spark, home, as_if_large):
-    table = KeyedTable.declare(home, changes(spark), ["key"])
-    for batch_id, row in enumerate([("a", 9, False), ("b", 9, False), ("b", 0, True), ("a", 1, False)]):
+    table = KeyedTable(home).declare(changes(spark), ["key"])
+    batches = [("a", 9, False), ("b", 9, False), ("b", 0, True), ("a", 1, False)]
+    for batch_id, row in enumerate(batches):
         table.merge(changes(spark, row), batch_id)
     assert table.read().collect() == [("a", 1)]
 

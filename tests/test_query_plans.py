@@ -48,7 +48,13 @@ def test_the_lookup_at_trade_time_needs_no_join_and_no_python(spark, awkward_dat
 
 
 @pytest.mark.parametrize(
-    "job", [books.fifo_lot_matches, books.running_net_quantity, prices.smoothed_prices, prices.trailing_vwap]
+    "job",
+    [
+        books.fifo_lot_matches,
+        books.running_net_quantity,
+        prices.smoothed_prices,
+        prices.trailing_vwap,
+    ],
 )
 def test_chained_scans_share_one_shuffle(spark, awkward_data, job):
     assert len(shuffles(plan_of(job(spark, awkward_data)))) == 1

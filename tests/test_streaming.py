@@ -1,10 +1,13 @@
 """Streaming jobs across batches, restarts and crashes, on made-up rows."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tapeworks.jobs import monitoring, prices, topics
-from tapeworks.jobs.definitions import sql_for
+from tapeworks.jobs.definitions import all_jobs, sql_for
 from tapeworks.model import TOPICS, TRADE
 from tapeworks.operators.messages import decode_messages
 from tapeworks.sources.folders import Folder
@@ -12,10 +15,10 @@ from tapeworks.sources.inputs import read_table, stream_table
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming import activity, changes, delivery, enrichment, publishing, surveillance
 from tapeworks.streaming.job import StreamJob
+from tapeworks.streaming.replay import STEP, by_offset
 from tests import desk
 from tests.comparing import assert_matches_definition, run_sql
 from tests.desk import position, trade
-from tests.test_definitions import JOBS
 
 
 @pytest.fixture
@@ -75,7 +78,7 @@ def crashes(monkeypatch):
     ],
 )
 def test_a_crash_after_any_write_changes_nothing(spark, awkward_data, file_by_file, crashes, job):
-    assert_matches_definition(JOBS[job](spark, awkward_data), job, awkward_data)
+    assert_matches_definition(all_jobs()[job](spark, awkward_data), job, awkward_data)
     assert any(name.endswith("=1") for name in crashes)
 
 
@@ -128,6 +131,18 @@ def test_a_late_trade_sees_the_position_of_its_time_but_none_before_the_start(fe
     assert matches(9999, late, []) == {1: 1, 2: 2, 3: 3, 4: 5}
 
 
+def test_lanes_find_each_cross_once(spark, awkward_data, file_by_file, home):
+    job = surveillance.crosses(stream_table(spark, awkward_data, "trades"), home, lanes=3)
+    assert_matches_definition(job.drain().output.read(), "stream_buy_sell_crosses", awkward_data)
+
+
+def test_a_large_log_is_replayed_in_more_steps(spark, sample_data, file_by_file):
+    steps = by_offset(read_table(spark, sample_data("0.001"), "trades"), steps=2)
+    spans = sorted(steps.groupBy(STEP).agg(F.min("seq"), F.max("seq")).collect())
+    assert len(spans) > 2
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(spans))
+
+
 def test_state_outlasts_restarts_and_compaction(feed, as_if_large):
     for seq, price in enumerate([10.0, 10.5, 12.0, 12.0, 11.0]):
         alerts = feed(changes.price_jumps, trades=[trade(seq, -seq, "A", price)])
@@ -135,7 +150,8 @@ def test_state_outlasts_restarts_and_compaction(feed, as_if_large):
 
 
 @pytest.mark.parametrize(
-    "build", [activity.price_bars, activity.side_imbalance, delivery.drop_resends, surveillance.crosses]
+    "build",
+    [activity.price_bars, activity.side_imbalance, delivery.drop_resends, surveillance.crosses],
 )
 def test_a_watermark_bounds_the_state(spark, feed, home, build):
     for day in range(3):
@@ -167,7 +183,11 @@ def test_unaligned_feeds_match_trades_with_real_records_of_their_key(spark, awkw
 def test_unaligned_feeds_in_one_batch_see_the_final_table(spark, awkward_data):
     found = topics.opportunities_in_arrival_order(spark, awkward_data, steps=1)
     published = run_sql(sql_for("trade_application"), awkward_data).to_pylist()
-    expected = [(m["partition_no"], m["seq"]) for m in published if m["topic"] == TOPICS.opportunities]
+    expected = [
+        (row["partition_no"], row["seq"])
+        for row in published
+        if row["topic"] == TOPICS.opportunities
+    ]
     assert sorted(found.select("partition_no", "seq").collect()) == sorted(expected)
 
 
