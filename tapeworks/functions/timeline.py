@@ -11,6 +11,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+# SQL for an instant before all others.
+BEGINNING_OF_TIME = "timestamp_micros(-9223372036854775807L)"
+
 
 def _floor_micros(micros: str, seconds: int) -> str:
     return f"({micros} - pmod({micros}, {seconds * MICROS}L))"

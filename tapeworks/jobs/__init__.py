@@ -1,9 +1,8 @@
 """Entry points: each reads the tables in a folder, runs one job and returns its result.
 
-All take ``(spark, data_dir)``. Batch jobs that store their result also take ``out_dir``, and
-streaming jobs that read a table where it lies take ``home``: give the same one again, and they
-handle only the files added since. Either defaults to a new folder under ``spark.checkpoint.dir``.
-Jobs that replay a stored log step by step always start from a new folder.
+All take ``(spark, data_dir)``. Batch jobs that store their result also take ``out_dir``, whose
+content a rerun replaces. Jobs that keep state take ``home``: given the same one again, they go on
+where they stopped. Either defaults to a new folder under ``spark.checkpoint.dir``.
 
 The folder ``sql`` states the results in plain SQL, for the tests and for readers.
 """

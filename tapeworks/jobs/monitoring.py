@@ -11,22 +11,28 @@ from tapeworks.streaming import activity, changes, delivery, surveillance
 from tapeworks.streaming.replay import by_offset, replay
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+) -> DataFrame:
     """The trades without the copies that at-least-once delivery left among them."""
     trades = by_offset(read_table(spark, data_dir, "trades"), steps)
-    return replay(delivery.drop_resends, trades).output.read()
+    return replay(delivery.drop_resends, trades, home=home).output.read()
 
 
-def stream_price_jumps(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
+def stream_price_jumps(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+) -> DataFrame:
     """The trades that moved their key's price by more than five percent."""
     trades = by_offset(read_table(spark, data_dir, "trades"), steps)
-    return replay(changes.price_jumps, trades).output.read()
+    return replay(changes.price_jumps, trades, home=home).output.read()
 
 
-def stream_position_limit_alerts(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
+def stream_position_limit_alerts(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+) -> DataFrame:
     """Each time that a position went over 10,000 units, and each time that it came back."""
     changelog = by_offset(read_table(spark, data_dir, "positions"), steps)
-    return replay(changes.limit_alerts, changelog).output.read()
+    return replay(changes.limit_alerts, changelog, home=home).output.read()
 
 
 def stream_side_imbalance(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

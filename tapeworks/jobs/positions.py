@@ -9,7 +9,7 @@ from tapeworks.model import POSITION
 from tapeworks.operators.changelog import current_table, drop_keyless
 from tapeworks.operators.messages import decode_messages
 from tapeworks.plans import positions
-from tapeworks.sources.folders import folder_or_new, new_folder
+from tapeworks.sources.folders import folder_or_new
 from tapeworks.sources.inputs import read_registry, read_table, read_tables, stream_table
 from tapeworks.sources.outputs import SnapshotTable
 from tapeworks.streaming import changes, tables
@@ -25,23 +25,28 @@ def current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(read_table(spark, data_dir, "positions")).select(*_TABLE_COLUMNS)
 
 
-def maintain_position_table(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+def maintain_position_table(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
+) -> DataFrame:
     """Replay the raw changelog into a stored table of current positions; return that table."""
     registry = read_registry(spark, data_dir)
 
     def maintainer(messages, home):
         return tables.position_table(decode_messages(messages, registry, POSITION), home)
 
-    job = replay(maintainer, by_offset(read_table(spark, data_dir, "position_messages"), steps))
-    return job.output.read().select(*_TABLE_COLUMNS)
+    log = by_offset(read_table(spark, data_dir, "position_messages"), steps)
+    return replay(maintainer, log, home=home).output.read().select(*_TABLE_COLUMNS)
 
 
 def merge_position_changes(
-    spark: SparkSession, data_dir: str, increment_start: datetime = INCREMENT_START
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    increment_start: datetime = INCREMENT_START,
 ) -> DataFrame:
     """Store the table as of ``increment_start``, merge in the rest, and report on each key."""
     changelog = drop_keyless(read_table(spark, data_dir, "positions"))
-    table = tables.declare_position_table(new_folder(spark), changelog)
+    table = tables.declare_position_table(folder_or_new(spark, home), changelog)
     in_base = F.col("ts") < F.lit(increment_start)
     table.merge(changelog.where(in_base), batch_id=0)
     table.merge(changelog.where(~in_base), batch_id=1)
@@ -49,10 +54,12 @@ def merge_position_changes(
     return positions.merge_report(table.read(before=1), table.read(), touched)
 
 
-def position_change_feed(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
+def position_change_feed(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+) -> DataFrame:
     """Replay the changelog as inserts, updates and deletes, with old and new values."""
     changelog = by_offset(read_table(spark, data_dir, "positions"), steps)
-    return replay(changes.position_changes, changelog).output.read()
+    return replay(changes.position_changes, changelog, home=home).output.read()
 
 
 def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

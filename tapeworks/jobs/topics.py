@@ -65,7 +65,9 @@ def route_trade_messages(spark: SparkSession, data_dir: str, home: str | None =
     return written.select("topic", *ENVELOPE, *TRADE.columns)
 
 
-def publish_opportunities(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+def publish_opportunities(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
+) -> DataFrame:
     """Replay both raw logs in arrival order through the live lookup; return its topic, decoded."""
     registry = read_registry(spark, data_dir)
     trade_log, position_log = read_tables(spark, data_dir, "trade_messages", "position_messages")
@@ -80,12 +82,15 @@ def publish_opportunities(spark: SparkSession, data_dir: str, steps: int = 3) ->
         enricher,
         _by_readable_arrival(trade_log, cuts, registry, TRADE),
         _by_readable_arrival(position_log, cuts, registry, POSITION),
+        home=home,
     )
     written = decode_messages(job.output.read(), registry, OPPORTUNITY)
     return written.select(*ENVELOPE, *OPPORTUNITY.columns)
 
 
-def opportunities_in_arrival_order(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+def opportunities_in_arrival_order(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
+) -> DataFrame:
     """Replay both raw logs, each at its own pace, enriching trades from the positions so far.
 
     Returns the opportunities, each with the place and time of the position record that it saw.
@@ -98,17 +103,19 @@ def opportunities_in_arrival_order(spark: SparkSession, data_dir: str, steps: in
         changelog = decode_messages(position_messages, registry, POSITION)
         return enrichment.as_delivered(trades, changelog, home)
 
-    return replay(enricher, *(by_offset(log, steps) for log in logs)).output.read()
+    return replay(enricher, *(by_offset(log, steps) for log in logs), home=home).output.read()
 
 
-def publish_prices(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+def publish_prices(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
+) -> DataFrame:
     """Replay the raw trades through the price job; return each key's last published message."""
     registry = read_registry(spark, data_dir)
 
     def pricer(messages, home):
         return publishing.pricer(decode_messages(messages, registry, TRADE), home, registry)
 
-    job = replay(pricer, by_offset(read_table(spark, data_dir, "trade_messages"), steps))
+    job = replay(pricer, by_offset(read_table(spark, data_dir, "trade_messages"), steps), home=home)
     last = latest_by_key(job.output.read()).withColumn("value_hex", hex_text("msg_value"))
     return decode_messages(last, registry, PRICE).select(
         "msg_key", "partition_no", "seq", *PRICE.columns, "value_hex"
@@ -116,7 +123,11 @@ def publish_prices(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFr
 
 
 def first_start_at_latest(
-    spark: SparkSession, data_dir: str, started_at: datetime = FIRST_START, steps: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    steps: int = 3,
+    started_at: datetime = FIRST_START,
 ) -> DataFrame:
     """Replay a first start: older trades are skipped, while all positions are loaded.
 
@@ -130,6 +141,7 @@ def first_start_at_latest(
         enrichment.at_trade_time,
         by_partition_arrival(unread, cuts),
         by_key_arrival(changelog, cuts),
+        home=home,
         start=start,
     ).output.read()
 
@@ -142,13 +154,17 @@ def first_start_at_latest(
 
 
 def resume_from_commits(
-    spark: SparkSession, data_dir: str, app_name: str = "router", steps: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    steps: int = 2,
+    app_name: str = "router",
 ) -> DataFrame:
     """Route the trades from an application's last committed offsets on; return what was routed."""
     trades, commits = read_tables(spark, data_dir, "trades", "offset_commits")
     start = StartPoint.from_commits(trades, commits, app_name)
     unread = by_offset(trades.where(start.reached()), steps)
-    return replay(publishing.typed_router, unread, start=start).output.read()
+    return replay(publishing.typed_router, unread, home=home, start=start).output.read()
 
 
 def stop_at_bad_message(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

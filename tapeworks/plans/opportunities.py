@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.market import is_usable, side
-from tapeworks.functions.timeline import micros_between, utc_day
+from tapeworks.functions.timeline import BEGINNING_OF_TIME, micros_between, utc_day
 from tapeworks.model import ENVELOPE, OPPORTUNITY
 from tapeworks.operators.changelog import current_table, with_effective_time
 from tapeworks.operators.joins import asof_join, lookup_join
@@ -17,8 +17,6 @@ from tapeworks.plans.trades import complete, keyed, priced
 # What an opportunity takes from a position.
 HOLDING = ("last_trade_price", "position_qty")
 
-BEGINNING_OF_TIME = "timestamp_micros(-9223372036854775807L)"
-
 
 def with_position_held(
     trades: DataFrame,
@@ -33,25 +31,19 @@ def with_position_held(
 
 
 def with_position_in_force(
-    trades: DataFrame,
-    changelog: DataFrame,
-    *values: str,
-    at: str = "ts",
-    versions: DataFrame | None = None,
-    trades_like: DataFrame | None = None,
+    trades: DataFrame, changelog: DataFrame, *values: str, versions: DataFrame | None = None
 ) -> DataFrame:
     """Add the struct ``position``: the record in force at each trade's time, or null.
 
     It has ``deleted`` and the given ``values``. Pass ``versions`` if the changelog's effective
-    times are at hand already, and ``trades_like`` if hot keys are cheaper to find there.
+    times are at hand already.
     """
     return asof_join(
         trades,
         with_effective_time(changelog) if versions is None else versions,
         ["deleted", *values],
         "position",
-        at=at,
-        like=(trades_like or trades, changelog.withColumnRenamed("ts", "valid_from")),
+        like=(trades, changelog.withColumnRenamed("ts", "valid_from")),
     )
 
 

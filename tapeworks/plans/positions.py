@@ -87,6 +87,7 @@ def exposure(trades: DataFrame, changelog: DataFrame) -> DataFrame:
         ["msg_key", "day"],
         TIME_ORDER,
     ).drop(*TIME_ORDER)
+    # A key has at most two rows a day here. Both get the whole state, and the second is carried.
     so_far = Window.partitionBy("msg_key").orderBy("day")
     states = holdings.unionByName(marks, allowMissingColumns=True).withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in ("held", "price")}

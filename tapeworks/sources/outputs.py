@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tapeworks.operators.changelog import latest_by_key
+from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import accepted, rejected
 from tapeworks.session import COMPACT_AFTER
 from tapeworks.sources.folders import Folder
@@ -174,6 +175,10 @@ class KeyedTable:
             rows = only(rows)
         return _live(self._latest(rows) if len(parts) > 1 else rows).drop("_batch", "deleted")
 
+    def read_for(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """As ``read``, but free to leave out the keys that ``batch`` doesn't have."""
+        return self.read(before, only=lambda rows: narrow_to(rows, batch, self._layout.keys))
+
     def changes(self, batch_id: int) -> DataFrame:
         """What one batch merged: a row or a tombstone for each key that it touched."""
         return self._records([f"changes={batch_id}"]).drop("_batch")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tapeworks.model import ENVELOPE, LOG_ORDER, POSITION
 from tapeworks.operators.changelog import drop_keyless
-from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.scan import Previous, scan
 from tapeworks.operators.skew import KeyOrder
 from tapeworks.plans.trades import priced
@@ -35,7 +34,7 @@ def compare_with_previous(
     output = AppendTable(home / "output")
 
     def compare(batch: DataFrame, batch_id: int) -> None:
-        earlier = last_seen.read(batch_id, only=lambda rows: narrow_to(rows, batch, ["msg_key"]))
+        earlier = last_seen.read_for(batch, before=batch_id)
         fresh = batch.withColumn("fresh", F.lit(True))
         series = fresh.unionByName(earlier, allowMissingColumns=True)
         order = KeyOrder.measure(batch, ["msg_key"], LOG_ORDER)

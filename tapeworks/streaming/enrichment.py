@@ -1,8 +1,7 @@
 """Opportunities from a trade stream. The jobs differ in which position a trade gets to see.
 
 In all of them only trades cause output: a later position never creates or revises an
-opportunity. Positions are kept in stored tables rather than in per-key streaming state, which
-would send all trades of a hot key through one task.
+opportunity.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +9,14 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.avro_schema import Registry
 from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, TOPICS, TRADE, Topics
-from tapeworks.operators.changelog import drop_keyless, with_effective_time
+from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import require_fields
 from tapeworks.plans.opportunities import (
-    BEGINNING_OF_TIME,
     HOLDING,
     against_table,
     to_opportunities,
     with_position_held,
-    with_position_in_force,
 )
 from tapeworks.plans.trades import keyed, route
 from tapeworks.sources.folders import Folder
@@ -28,9 +25,9 @@ from tapeworks.sources.outputs import AppendTable
 from tapeworks.sources.topics import MessageSink, file_sink
 from tapeworks.streaming.faults import guarded
 from tapeworks.streaming.job import StreamJob, batchwise, cached
+from tapeworks.streaming.lookups import VersionStore, look_up_on_arrival
 from tapeworks.streaming.publishing import to_messages
 from tapeworks.streaming.tables import declare_position_table
-from tapeworks.streaming.versions import VersionStore
 
 
 def from_snapshot(
@@ -42,7 +39,9 @@ def from_snapshot(
     output = AppendTable(home / "output")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        output.append(against_table(batch, snapshot, lookup_key), batch_id)
+        wanted = batch if lookup_key is None else batch.select(lookup_key.alias("msg_key"))
+        held = narrow_to(snapshot, wanted, ["msg_key"])
+        output.append(against_table(batch, held, lookup_key), batch_id)
 
     return batchwise(trades, home, output, enrich)
 
@@ -60,7 +59,8 @@ def as_delivered(trades: DataFrame, changelog: DataFrame, home: Folder) -> Strea
     def enrich(batch: DataFrame, batch_id: int) -> None:
         new_trades, changes = _part(batch)
         table.merge(changes, batch_id)
-        matches = with_position_held(keyed(new_trades), table.read(batch_id + 1), *HOLDING, *origin)
+        held = table.read_for(new_trades, before=batch_id + 1)
+        matches = with_position_held(keyed(new_trades), held, *HOLDING, *origin)
         named = [F.expr(f"position.{name} AS position_{name}") for name in origin]
         output.append(to_opportunities(matches, *named), batch_id)
 
@@ -75,26 +75,13 @@ def in_arrival_order(
     topics: Topics = TOPICS,
     sink: MessageSink | None = None,
 ) -> StreamJob:
-    """Trades see the last position that arrived before or with them; the output is messages.
-
-    A record arrives at the greatest ``ts`` so far among its key's records in its log. If the
-    batches follow that order, where they are cut makes no difference.
-    """
+    """Trades see the last position that arrived before or with them; the output is messages."""
     table = declare_position_table(home / "positions", changelog)
     output = sink or file_sink(home / "output")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         new_trades, changes = _part(batch)
-        held = table.read(batch_id, only=lambda rows: narrow_to(rows, new_trades, ["msg_key"]))
-        opening = held.selectExpr("*", "false AS deleted", f"{BEGINNING_OF_TIME} AS valid_from")
-        matches = with_position_in_force(
-            with_effective_time(keyed(new_trades), into="arrival"),
-            changes,
-            *HOLDING,
-            at="arrival",
-            versions=opening.unionByName(with_effective_time(changes)),
-            trades_like=new_trades.withColumnRenamed("ts", "arrival"),
-        )
+        matches = look_up_on_arrival(new_trades, changes, table, batch_id, HOLDING, "position")
         found = to_opportunities(matches.where("NOT position.deleted"))
         output.append(to_messages(found, registry, OPPORTUNITY, topics.opportunities), batch_id)
         table.merge(changes, batch_id)

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeworks.session import session_defaults
@@ -15,7 +16,7 @@ from tapeworks.streaming.faults import Handler, quarantine_of
 Output = AppendTable | KeyedTable | SnapshotTable | MessageSink
 
 # State that waits for late rows outgrows the heap, so it goes to RocksDB unless the user chooses.
-_STATE_DEFAULTS = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,6 +24,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so another start mustn't take them back then.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -43,7 +47,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="5 seconds"``."""
         writer = self.writer.option("checkpointLocation", (self.home / "checkpoint").path)
-        with session_defaults(self.home.spark, _STATE_DEFAULTS):
+        with _STARTING, session_defaults(self.home.spark, _state_defaults(self.home.spark)):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> "StreamJob":
@@ -107,3 +111,11 @@ def cached(handle: Handler) -> Handler:
             batch.unpersist()
 
     return run
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _ROCKSDB
+    # Stateful stages aren't coalesced, and Spark's 200 stores would swamp a single machine.
+    return {**_ROCKSDB, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}

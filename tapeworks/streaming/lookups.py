@@ -1,17 +1,53 @@
-"""The past of a changing table, for streams whose rows look it up at their own time."""
+"""Lookups from a stream into a table that another stream keeps changing.
+
+The table is stored, and each micro-batch is an as-of join against it. Per-key streaming state
+would instead send all rows of a hot key through one task.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.timeline import HOUR, interval_no
+from tapeworks.functions.timeline import BEGINNING_OF_TIME, HOUR, interval_no
 from tapeworks.model import LOG_ORDER
-from tapeworks.operators.changelog import with_validity
+from tapeworks.operators.changelog import with_effective_time, with_validity
 from tapeworks.operators.joins import asof_join, narrow_to
+from tapeworks.operators.scan import RunningMax, scan_by
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.outputs import AppendTable
+from tapeworks.sources.outputs import AppendTable, KeyedTable
+
+
+def look_up_on_arrival(
+    rows: DataFrame,
+    changes: DataFrame,
+    table: KeyedTable,
+    batch_id: int,
+    values: Sequence[str],
+    into: str,
+    lookup_key: Column | None = None,
+) -> DataFrame:
+    """Add the struct ``into``: ``deleted`` and the ``values`` last to arrive before each row.
+
+    ``rows`` and ``changes`` are one batch of the two streams, and ``table`` has merged the changes
+    of all earlier ones. A record arrives at the greatest ``ts`` so far among its key's records in
+    its stream, changes first on ties. If batches follow that order, their cuts make no difference.
+    """
+    arrivals = scan_by(rows, ["msg_key"], LOG_ORDER, arrival=RunningMax("ts"))
+    wanted = rows if lookup_key is None else rows.select(lookup_key.alias("msg_key"))
+    opening = table.read_for(wanted, before=batch_id).selectExpr(
+        "*", "false AS deleted", f"{BEGINNING_OF_TIME} AS valid_from"
+    )
+    return asof_join(
+        arrivals,
+        opening.unionByName(with_effective_time(changes)),
+        ["deleted", *values],
+        into,
+        at="arrival",
+        lookup_key=lookup_key,
+        like=(rows.selectExpr("*", "ts AS arrival"), changes.selectExpr("*", "ts AS valid_from")),
+    ).drop("arrival")
 
 
 class VersionStore:

@@ -7,7 +7,7 @@ the batch and one write, so on files the topics always agree with each other.
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.avro_schema import Registry
@@ -30,9 +30,9 @@ PRICE_TABLE = "latest_prices"
 
 
 def to_messages(
-    records: DataFrame, registry: Registry, record: RecordType, topic: str | None = None
+    records: DataFrame, registry: Registry, record: RecordType, topic: str | Column | None = None
 ) -> DataFrame:
-    """Typed records as messages for ``topic``, or else for the topic that each of them names."""
+    """Typed records as messages for a fixed or computed ``topic``, or else for their own."""
     addressed = records if topic is None else records.withColumn("topic", F.lit(topic))
     return encode_messages(addressed, registry, record).select(*MESSAGE_COLUMNS)
 
@@ -45,7 +45,7 @@ def side_branch(registry: Registry, topics: Topics = TOPICS) -> Branch:
 def opportunity_branch(registry: Registry, positions: KeyedTable, topic: str) -> Branch:
     """An opportunity for each trade whose key is in ``positions`` when its batch runs."""
     return lambda trades, _: to_messages(
-        against_table(trades, positions.read()), registry, OPPORTUNITY, topic
+        against_table(trades, positions.read_for(trades)), registry, OPPORTUNITY, topic
     )
 
 

@@ -8,6 +8,7 @@ the number of steps asked for gets as many more as keep each within ``batch_byte
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import RunningMax, scan_by
 from tapeworks.session import batch_bytes, input_bytes
-from tapeworks.sources.folders import Folder, new_folder, scratch_folder
+from tapeworks.sources.folders import Folder, folder_or_new, scratch_folder
 from tapeworks.sources.inputs import stream_files
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming.job import StreamJob
@@ -57,38 +58,54 @@ def by_key_arrival(
     return scan_by(log, ["msg_key"], LOG_ORDER, **{STEP: RunningMax(own_step)})
 
 
-def replay(build: Callable[..., StreamJob], *logs: DataFrame, **options) -> StreamJob:
-    """Run ``build(*streams, home, **options)``, in a new home, over logs cut into steps."""
+def replay(
+    build: Callable[..., StreamJob], *logs: DataFrame, home: str | None = None, **options
+) -> StreamJob:
+    """Run ``build(*streams, home, **options)`` over logs that are cut into steps.
+
+    With a ``home``, the steps are kept there as the first run found them: a replay that broke off
+    goes on where it was, and one that has finished adds nothing, even if the logs have grown.
+    Without, the job gets a new home, and the steps are removed at the end.
+    """
     spark = logs[0].sparkSession
-    with scratch_folder(spark) as scratch:
-        feeds = [_Feed(log, scratch / f"log-{number}") for number, log in enumerate(logs)]
-        job = build(*(feed.stream for feed in feeds), new_folder(spark), **options)
-        for step in sorted({step for feed in feeds for step in feed.steps}):
+    folder = folder_or_new(spark, home)
+    with scratch_folder(spark) if home is None else nullcontext(folder) as work:
+        if not (work / "replay").exists():
+            with work.drafting("replay") as draft:
+                for number, log in enumerate(logs):
+                    _Feed(log, draft, number).fill()
+        feeds = [_Feed(log, work / "replay", number) for number, log in enumerate(logs)]
+        job = build(*(feed.stream() for feed in feeds), folder, **options)
+        waiting = sorted({step for feed in feeds for step in feed.waiting.numbers(STEP)})
+        for step in waiting:
             for feed in feeds:
                 feed.deliver(step)
             job.drain()
-    return job
+        return job if waiting else job.drain()
 
 
 class _Feed:
-    """The steps of one log, and the stream into which they are delivered."""
-
-    def __init__(self, log: DataFrame, folder: Folder):
-        self.waiting, self.inbox = folder / "waiting", (folder / "inbox").create()
-        self.waiting.write(log, [STEP])
-        rows = log.drop(STEP)
-        self.steps = self.waiting.numbers(STEP)
-        if not self.steps:
+    """The steps of one log, which wait in one folder until they are moved into the stream's."""
+
+    def __init__(self, log: DataFrame, folder: Folder, number: int):
+        self.log = log
+        self.waiting, self.inbox = folder / f"waiting-{number}", folder / f"inbox-{number}"
+
+    def fill(self) -> None:
+        self.inbox.create()
+        self.waiting.write(self.log, [STEP])
+        if not self.waiting.numbers(STEP):
             # An empty log still makes one batch, so that the job creates its outputs.
-            (self.waiting / f"{STEP}=0").write(rows.limit(0))
-            self.steps = [0]
-        self.stream = stream_files(
-            folder.spark, self.inbox.path, rows.schema, recursiveFileLookup="true"
-        )
+            (self.waiting / f"{STEP}=0").write(self.log.drop(STEP).limit(0))
+
+    def stream(self) -> DataFrame:
+        schema = self.log.drop(STEP).schema
+        return stream_files(self.inbox.spark, self.inbox.path, schema, recursiveFileLookup="true")
 
     def deliver(self, step: int) -> None:
-        if step in self.steps:
-            (self.waiting / f"{STEP}={step}").move_to(self.inbox / f"{STEP}-{step}")
+        files = self.waiting / f"{STEP}={step}"
+        if files.exists():
+            files.move_to(self.inbox / f"{STEP}-{step}")
 
 
 def _even_cuts(log: DataFrame, value: Column, steps: int) -> list[int]:

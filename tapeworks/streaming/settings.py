@@ -7,6 +7,9 @@ from typing import Any
 from tapeworks.model import TOPICS, Topics
 from tapeworks.sources.topics import FileSource, KafkaSink, KafkaSource, MessageSource
 
+_DEFAULTS = {"start": "latest", "on_bad_message": "stop", "interval": "5 seconds"}
+_KNOWN_SETTINGS = {"home", "registry", "trades", "positions", "output", "topics", *_DEFAULTS}
+
 
 class SettingsError(ValueError):
     """A setting is missing or wrong. The message names it, but never shows a value."""
@@ -25,20 +28,22 @@ class Settings:
     positions: MessageSource
     output: str | KafkaSink
     topics: Topics
-    publish_prices: bool = False
-    from_latest: bool = True
-    strict: bool = True
-    interval: str = "5 seconds"
+    publish_prices: bool
+    from_latest: bool
+    strict: bool
+    interval: str
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> "Settings":
         """Read nested settings, laid out as in ``examples/application.toml``."""
+        if unknown := sorted(settings.keys() - _KNOWN_SETTINGS):
+            raise SettingsError(f"unknown setting {', '.join(unknown)}")
         names = {
             role: _required(settings, "topics", role) for role in ("buys", "sells", "opportunities")
         }
         if "prices" in settings["topics"]:
             names["prices"] = _required(settings, "topics", "prices")
-        settings = {"start": "latest", "on_bad_message": "stop", **settings}
+        settings = {**_DEFAULTS, **settings}
         return cls(
             home=_required(settings, "home"),
             registry=_required(settings, "registry"),
@@ -49,7 +54,7 @@ class Settings:
             publish_prices="prices" in names,
             from_latest=_one_of(settings, ("latest", "earliest"), "start") == "latest",
             strict=_one_of(settings, ("stop", "quarantine"), "on_bad_message") == "stop",
-            interval=settings.get("interval", cls.interval),
+            interval=_required(settings, "interval"),
         )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tapeworks.model import ENVELOPE, LOG_ORDER, POSITION, TIME_ORDER
 from tapeworks.operators.changelog import drop_keyless, latest_by_key, rekey
-from tapeworks.operators.joins import narrow_to
 from tapeworks.plans.trades import complete, priced
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import KeyedTable
@@ -30,12 +29,12 @@ def position_table(changelog: DataFrame, home: Folder, strict: bool = False) ->
 
 
 def advance(table: KeyedTable, updates: DataFrame, batch_id: int) -> DataFrame:
-    """Merge a batch into a table that follows log order, and return the rows that took effect.
+    """Merge upserts into a table that follows log order, and return those that took effect.
 
     That is the table's change feed: a key appears at most once per batch, and never goes back
     to an older record.
     """
-    stored = table.read(batch_id, only=lambda rows: narrow_to(rows, updates, ["msg_key"]))
+    stored = table.read_for(updates, before=batch_id)
     rivals = updates.withColumn("stored", F.lit(False)).unionByName(
         stored.withColumn("stored", F.lit(True))
     )

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,32 @@ def registry(spark, empty_data):
     return read_registry(spark, empty_data)
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Do ``check(job)`` for a test that is parametrised by ``job``.
+
+    Jobs on so few rows mostly wait, so the first case runs the checks of all selected cases in
+    threads, and each case then reports its own.
+    """
+
+    def run(check):
+        test = request.function
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {
+                    case: pool.submit(check, case.callspec.params["job"]) for case in cases
+                }
+        outcomes[test][request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def home(spark, tmp_path):
     return Folder(spark, tmp_path / "home")

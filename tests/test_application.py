@@ -182,6 +182,11 @@ def test_a_missing_setting_is_named(path):
         Settings.from_mapping(settings)
 
 
+def test_a_misspelt_setting_is_refused():
+    with pytest.raises(SettingsError, match="unknown setting on_bad_messages"):
+        Settings.from_mapping({**tomllib.loads(EXAMPLE.read_text()), "on_bad_messages": "stop"})
+
+
 def test_connection_options_are_never_shown():
     settings = Settings.from_mapping(tomllib.loads(EXAMPLE.read_text()))
     assert isinstance(settings.trades, KafkaSource)

@@ -8,17 +8,23 @@ from tests.comparing import assert_matches_definition
 JOBS = all_jobs()
 
 
+def matches_definition(spark, data_dir):
+    return lambda job: assert_matches_definition(JOBS[job](spark, data_dir), job, data_dir)
+
+
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_the_sample_tables(spark, sample_data, job):
-    data_dir = sample_data("0.001")
-    assert_matches_definition(JOBS[job](spark, data_dir), job, data_dir)
+def test_on_the_sample_tables(spark, sample_data, side_by_side, job):
+    side_by_side(matches_definition(spark, sample_data("0.001")))
 
 
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_data, as_if_large, job):
-    assert_matches_definition(JOBS[job](spark, awkward_data), job, awkward_data)
+def test_on_awkward_rows_with_hot_keys_split(spark, awkward_data, as_if_large, side_by_side, job):
+    side_by_side(matches_definition(spark, awkward_data))
 
 
 @pytest.mark.parametrize("job", sorted(JOBS))
-def test_empty_logs_give_empty_results(spark, empty_data, job):
-    assert JOBS[job](spark, empty_data).collect() == []
+def test_empty_logs_give_empty_results(spark, empty_data, side_by_side, job):
+    def gives_no_rows(job):
+        assert JOBS[job](spark, empty_data).collect() == []
+
+    side_by_side(gives_no_rows)

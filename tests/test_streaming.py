@@ -15,7 +15,9 @@ from tapeworks.sources.inputs import read_table, stream_table
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming import activity, changes, delivery, enrichment, publishing, surveillance
 from tapeworks.streaming.job import StreamJob
+from tapeworks.streaming.lookups import look_up_on_arrival
 from tapeworks.streaming.replay import STEP, by_offset
+from tapeworks.streaming.tables import declare_position_table
 from tests import desk
 from tests.comparing import assert_matches_definition, run_sql
 from tests.desk import position, trade
@@ -48,7 +50,7 @@ def crashes(monkeypatch):
         is_new = not (folder / name).exists()
         publish(folder, name, *arguments)
         if is_new:
-            seen.append(name)
+            seen.append((folder / name).path)
             raise RuntimeError("made-up crash")
 
     def drain_with_restarts(job):
@@ -77,9 +79,45 @@ def crashes(monkeypatch):
         "stream_unbooked_trades",
     ],
 )
-def test_a_crash_after_any_write_changes_nothing(spark, awkward_data, file_by_file, crashes, job):
-    assert_matches_definition(all_jobs()[job](spark, awkward_data), job, awkward_data)
-    assert any(name.endswith("=1") for name in crashes)
+def test_a_crash_after_any_write_changes_nothing(
+    spark, awkward_data, home, file_by_file, crashes, side_by_side, job
+):
+    def survives(job):
+        own = (home / job).path
+        assert_matches_definition(all_jobs()[job](spark, awkward_data, own), job, awkward_data)
+        assert any(path.startswith(own) and path.endswith("=1") for path in crashes)
+
+    side_by_side(survives)
+
+
+@pytest.mark.parametrize("steps_done", [0, 1])
+def test_a_replay_that_broke_off_goes_on_and_then_adds_nothing(
+    spark, awkward_data, home, monkeypatch, steps_done
+):
+    drain, allowed = StreamJob.drain, iter(range(steps_done))
+
+    def drain_or_give_up(job):
+        if next(allowed, None) is None:
+            raise InterruptedError("made-up outage")
+        return drain(job)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StreamJob, "drain", drain_or_give_up)
+        topics.resume_from_commits(spark, awkward_data, home.path)
+    for _ in range(2):
+        routed = topics.resume_from_commits(spark, awkward_data, home.path)
+        assert_matches_definition(routed, "resume_from_commits", awkward_data)
+
+
+def test_a_live_lookup_can_take_its_key_from_the_record(spark, home, as_if_large):
+    earlier = desk.frame(spark, "positions", [position(0, 50, "A", quantity=1)])
+    table = declare_position_table(home, earlier)
+    table.merge(earlier, 0)
+    updates = desk.frame(spark, "positions", [position(1, 70, "A", quantity=2)])
+    rows = [trade(seq, seconds, None, symbol="A") for seq, seconds in enumerate([60, 70, 0])]
+    trades = desk.frame(spark, "trades", rows)
+    found = look_up_on_arrival(trades, updates, table, 1, ["position_qty"], "held", F.col("symbol"))
+    assert dict(found.select("seq", "held.position_qty").collect()) == {0: 1, 1: 2, 2: 2}
 
 
 def test_a_job_given_its_old_home_takes_only_new_files(spark, data_dir, home):
