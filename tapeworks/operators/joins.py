@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tapeworks.functions.literals import constant
 from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import LastKnown, scan
-from tapeworks.operators.skew import KeyOrder, has_hash, hot_key_shares
+from tapeworks.operators.skew import KeyOrder, task_share
 from tapeworks.session import BROADCAST_BYTES, is_small
 
 _FIELD_BYTES = 8
@@ -38,6 +37,7 @@ def lookup_join(
         rows, table = rows.withColumn("_key", lookup_key), table.withColumnRenamed(key, "_key")
         return lookup_join(rows, table, ["_key"], how).drop("_key")
     if is_small(rows) and is_small(table):
+        # Either way is cheap, so Spark's own size check may decide.
         return rows.join(table, list(keys), how)
     if _size_in_bytes(table) <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -111,11 +111,7 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join in which the table's rows for a hot key are copied to each of its tasks."""
-    shares = hot_key_shares(rows, keys)
-    if not shares:
-        return rows.join(table.hint("merge"), list(keys), how)
-    hot_ways = constant(shares, "map<string, int>")[F.xxhash64(*keys).cast("string")]
-    ways = F.when(has_hash(keys, list(shares)), hot_ways).otherwise(1)
+    ways = task_share(rows, keys)
     # Unlike a random salt, this one comes out the same when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

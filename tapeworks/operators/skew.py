@@ -4,6 +4,7 @@ A sample decides only *where* work is divided. Any division gives the same resul
 sample can cost time but never rows.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -64,7 +65,7 @@ class KeyOrder:
 
     def is_hot(self) -> Column:
         """True for the rows of keys that have fences."""
-        return has_hash(self.keys, sorted({fence[0] for fence in self.fences}))
+        return _has_hash(self.keys, sorted({fence[0] for fence in self.fences}))
 
     @property
     def slice_keys(self) -> list[str]:
@@ -102,13 +103,18 @@ class KeyOrder:
         return KeyOrder(self.keys, (SLICE,))
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of tasks that should share its rows."""
-    fences = KeyOrder.measure(rows, keys, ()).fences
-    return {key: 1 + len(list(group)) for key, group in groupby(fences, itemgetter(0))}
+def task_share(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """How many tasks should share the rows of a row's key: 1 unless the key is hot in ``rows``."""
+    fences_of = Counter(fence[0] for fence in KeyOrder.measure(rows, keys, ()).fences)
+    # Powers of two make a handful of set lookups of it, however many keys are hot.
+    keys_by_share = defaultdict(list)
+    for key_hash, fences in fences_of.items():
+        keys_by_share[2 ** fences.bit_length()].append(key_hash)
+    shares = [F.when(_has_hash(keys, hashes), share) for share, hashes in keys_by_share.items()]
+    return F.coalesce(*shares, F.lit(1))
 
 
-def has_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+def _has_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     listed = ", ".join(f"{value}L" for value in hashes)
     return F.expr(f"{_key_hash(keys)} IN ({listed})")
 

@@ -30,7 +30,7 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # Input of at most this many bytes is one task's work anyway, so it isn't examined beforehand.
 SMALL_INPUT_BYTES = Setting("spark.tapeworks.smallInputBytes", 8 * 1024 * 1024)
 
-# A keyed table is rewritten in one piece after this many batches of changes.
+# A keyed table is rewritten in one piece after no fewer than this many batches of changes.
 COMPACT_AFTER = Setting("spark.tapeworks.compactAfter", 16)
 
 _UNKNOWN_SIZE = 2**63 - 1

@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark is configured for."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -36,9 +37,13 @@ class Folder:
 
     def numbers(self, label: str) -> list[int]:
         """The numbers of the entries named ``<label>=<number>``, in order."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(int(number) for found, _, number in names if found == label)
+        if not self.exists():
+            return []
+        # Fetched as one text, as a long-running job's folder has too many entries for a call each.
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{label}=(\d+)[,}}]", listing)))
 
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
@@ -76,9 +81,12 @@ class Folder:
         with closing(self._files.open((self / name)._location)) as file:
             return bytes(file.readAllBytes()).decode()
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):

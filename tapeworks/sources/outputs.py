@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tapeworks.operators.changelog import latest_by_key
 from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import accepted, rejected
-from tapeworks.session import COMPACT_AFTER
+from tapeworks.session import COMPACT_AFTER, input_bytes
 from tapeworks.sources.folders import Folder
 
 _LAYOUT_FILE = "_layout.json"
@@ -153,7 +153,7 @@ class KeyedTable:
         self.folder.publish(f"changes={batch_id}", changes if by_batch else self._latest(changes))
 
         parts = self._parts(before=batch_id + 1)
-        if len(parts) > COMPACT_AFTER.get(self.folder.spark):
+        if self._is_worth_folding(parts):
             rows = self._latest(self._records(parts))
             # Under an order of its own, a tombstone must stay to hold off older, late records.
             self.folder.publish(f"full={batch_id}", _live(rows) if by_batch else rows)
@@ -192,6 +192,14 @@ class KeyedTable:
         names = [f"changes={no}" for no in self.folder.numbers("changes") if full < no < before]
         return names if full < 0 else [f"full={full}", *names]
 
+    def _is_worth_folding(self, parts: Sequence[str]) -> bool:
+        """A large table waits for more changes, so that it isn't rewritten for a few rows."""
+        fewest = COMPACT_AFTER.get(self.folder.spark)
+        if len(parts) <= fewest:
+            return False
+        base, changes = (input_bytes(self._records(some)) for some in (parts[:1], parts[1:]))
+        return changes * len(parts) >= base
+
     def _records(self, parts: Sequence[str]) -> DataFrame:
         return self._layout.read(self.folder.spark, [self.folder / name for name in parts])
 

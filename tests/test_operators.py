@@ -11,7 +11,7 @@ from tapeworks.operators.components import connected_components
 from tapeworks.operators.joins import asof_join, lookup_join, narrow_to
 from tapeworks.operators.recurrence import linear_recurrence
 from tapeworks.operators.scan import scan
-from tapeworks.operators.skew import SLICE, KeyOrder, hot_key_shares
+from tapeworks.operators.skew import SLICE, KeyOrder, task_share
 
 KEYS = ["hot", "hot", "hot", None, "", "a"]
 
@@ -98,7 +98,9 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_their_times_tie(sp
     sizes = order.label(rows).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 200_000
     assert sizes.where("key >= 0").count() == 5000
-    assert len(hot_key_shares(rows, ["key"])) == 1
+    shares = rows.select(F.col("key") < 0, task_share(rows, ["key"])).distinct()
+    (_, ordinary), (_, hot) = sorted(shares.collect())
+    assert ordinary == 1 and hot >= 8
 
 
 def test_the_number_of_slices_does_not_grow_with_the_data(spark, as_if_large):
