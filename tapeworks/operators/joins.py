@@ -85,17 +85,20 @@ def asof_join(
 
 
 def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a shuffle the rows of ``history`` whose keys a small ``batch`` doesn't have.
+    """Spare a shuffle the rows of ``history`` whose keys ``batch`` doesn't have.
 
-    Only key hashes are broadcast, and only if they are few enough, so other rows may remain.
+    Only the hashes of distinct keys are broadcast, and only if they are few enough, so other rows
+    may remain.
     """
     if is_small(history):
         return history
-    hash_bytes = batch.count() * (_FIELD_BYTES + _ROW_OVERHEAD_BYTES)
-    if hash_bytes > BROADCAST_BYTES.get(batch.sparkSession):
+    spark = batch.sparkSession
+    most = max(BROADCAST_BYTES.get(spark), 0) // (_FIELD_BYTES + _ROW_OVERHEAD_BYTES)
+    hashes = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct().limit(most + 1).toArrow()
+    if hashes.num_rows > most:
         return history
-    wanted = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    wanted = F.broadcast(spark.createDataFrame(hashes))
+    return history.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

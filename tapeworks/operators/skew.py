@@ -24,6 +24,7 @@ MAX_SLICES = 16_384
 _MIN_SLICES = 64
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
+_SAMPLE_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -140,15 +141,9 @@ def _fences(places: DataFrame) -> tuple[tuple, ...]:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = stride * min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
 
-    sample = places.sample(stride / slice_rows, seed=1).persist()
-    try:
-        drawn = sample.count()
-        if drawn <= stride:
-            return ()
-        thinned = sample.sample(wanted / drawn, seed=2).limit(wanted) if drawn > wanted else sample
-        ordered = sorted(map(tuple, thinned.collect()))
-    finally:
-        sample.unpersist()
+    # Each task of the last stage sends up to ``wanted`` rows, so there must be only a few of them.
+    drawn = places.sample(stride / slice_rows, seed=1).repartition(_SAMPLE_TASKS)
+    ordered = sorted(map(tuple, drawn.orderBy(F.rand(seed=2)).take(wanted)))
     return tuple(
         fence
         for _, of_key in groupby(ordered, itemgetter(0))

@@ -1,6 +1,7 @@
 """Small models of how the desk trades. Those that predict learn only from before a cutoff."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,7 @@ from tapeworks.operators.logistic import fit_logistic
 from tapeworks.operators.scan import Fold, Following, Recent, scan_by
 from tapeworks.plans.prices import closing_price, log_return, opening_price
 from tapeworks.plans.trades import complete, fills
-from tapeworks.session import collect_bounded
+from tapeworks.session import collect_bounded, concurrently
 from tapeworks.sources.folders import materialize
 
 MAX_DAYS = 100_000
@@ -127,8 +128,11 @@ def profile_clusters(trades: DataFrame, clusters: int = 4, min_trades: int = 20)
         members = profiles.withColumn("cluster_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("shares"))
-        kmeans = KMeans(k=clusters, maxIter=100, tol=1e-6, predictionCol="cluster_no")
-        fits = [kmeans.setSeed(seed).fit(points) for seed in range(_KMEANS_STARTS)]
+        starts = [
+            KMeans(k=clusters, maxIter=100, tol=1e-6, seed=seed, predictionCol="cluster_no")
+            for seed in range(_KMEANS_STARTS)
+        ]
+        fits = concurrently(trades.sparkSession, *(partial(start.fit, points) for start in starts))
         members = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     mean = ", ".join(f"avg(shares[{hour}])" for hour in _HOURS)
     one_per_cluster = members.groupBy("cluster_no").agg(F.expr(f"array({mean}) AS mean"))

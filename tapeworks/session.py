@@ -1,11 +1,15 @@
-"""Session settings that the library reads, and defaults that it applies for a while."""
+"""The library's use of the Spark session: settings, size checks and actions run side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+Result = TypeVar("Result")
+
 
 class Setting(NamedTuple):
     """A whole-number tuning knob, set like any other Spark setting. None changes a result."""
@@ -49,6 +53,18 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, so that none leaves cores idle for the others.
+
+    All have ended by the time a failure is raised, so a retry never meets a stray write. They
+    run in the caller's job group, and are cancelled with it.
+    """
+    first, *others = actions
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(action.result() for action in running)]
+
+
 def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES.get(spark) or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 

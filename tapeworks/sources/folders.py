@@ -9,10 +9,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.session import session_defaults
+from tapeworks.session import is_small, session_defaults
 
-# Spark's default, INT96, has no Parquet statistics, so filters on time couldn't skip files.
-_WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_DEFAULTS = {
+    # Spark's default, INT96, has no Parquet statistics, so filters on time couldn't skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that feeds a few topics keeps a file open for each, instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 
 class Folder:
@@ -55,7 +59,7 @@ class Folder:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` here as Parquet; the folder must not exist yet."""
-        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+        with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
             rows.write.partitionBy(*partition_by).parquet(self.path)
 
     @contextmanager
@@ -123,6 +127,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for several passes: materialized, unless computing them again costs less."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

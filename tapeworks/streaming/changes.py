@@ -15,7 +15,7 @@ from tapeworks.operators.skew import KeyOrder
 from tapeworks.plans.trades import priced
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable
-from tapeworks.streaming.job import StreamJob, batchwise
+from tapeworks.streaming.job import StreamJob, all_of, batchwise
 
 
 def compare_with_previous(
@@ -39,9 +39,8 @@ def compare_with_previous(
         series = fresh.unionByName(earlier, allowMissingColumns=True)
         order = KeyOrder.measure(batch, ["msg_key"], LOG_ORDER)
         output.append(describe(scan(series, order, old=Previous("new")).where("fresh")), batch_id)
-        last_seen.merge(batch, batch_id)
 
-    return batchwise(states, home, output, compare)
+    return batchwise(states, home, output, all_of(compare, last_seen.merge))
 
 
 def position_changes(changelog: DataFrame, home: Folder) -> StreamJob:

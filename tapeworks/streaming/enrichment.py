@@ -24,7 +24,7 @@ from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import AppendTable
 from tapeworks.sources.topics import MessageSink, file_sink
 from tapeworks.streaming.faults import guarded
-from tapeworks.streaming.job import StreamJob, batchwise, cached
+from tapeworks.streaming.job import StreamJob, all_of, batchwise, cached
 from tapeworks.streaming.lookups import VersionStore, look_up_on_arrival
 from tapeworks.streaming.publishing import to_messages
 from tapeworks.streaming.tables import declare_position_table
@@ -84,9 +84,12 @@ def in_arrival_order(
         matches = look_up_on_arrival(new_trades, changes, table, batch_id, HOLDING, "position")
         found = to_opportunities(matches.where("NOT position.deleted"))
         output.append(to_messages(found, registry, OPPORTUNITY, topics.opportunities), batch_id)
-        table.merge(changes, batch_id)
 
-    return batchwise(_merge(trades, changelog), home, output, cached(guarded(home, enrich)))
+    def apply_changes(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_part(batch)[1], batch_id)
+
+    handle = cached(guarded(home, all_of(enrich, apply_changes)))
+    return batchwise(_merge(trades, changelog), home, output, handle)
 
 
 def at_trade_time(

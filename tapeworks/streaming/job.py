@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapeworks.session import session_defaults
-from tapeworks.sources.folders import Folder
+from tapeworks.session import concurrently, session_defaults
+from tapeworks.sources.folders import WRITE_DEFAULTS, Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable, SnapshotTable
 from tapeworks.sources.topics import MessageSink
 from tapeworks.streaming.faults import Handler, quarantine_of
@@ -24,6 +25,13 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_QUERY_DEFAULTS = {
+    **_ROCKSDB,
+    **WRITE_DEFAULTS,
+    # A cached batch is read two or three times, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # A query copies the session's settings as it starts, so another start mustn't take them back then.
 _STARTING = Lock()
 
@@ -47,7 +55,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="5 seconds"``."""
         writer = self.writer.option("checkpointLocation", (self.home / "checkpoint").path)
-        with _STARTING, session_defaults(self.home.spark, _state_defaults(self.home.spark)):
+        with _STARTING, session_defaults(self.home.spark, _query_defaults(self.home.spark)):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> "StreamJob":
@@ -100,6 +108,15 @@ def batchwise(stream: DataFrame, home: Folder, output: Output, handle: Handler)
     return StreamJob(home, stream.writeStream.foreachBatch(handle), output)
 
 
+def all_of(*handlers: Handler) -> Handler:
+    """Give each batch to several handlers at once. None may read what another writes for it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        concurrently(batch.sparkSession, *(partial(handle, batch, batch_id) for handle in handlers))
+
+    return run
+
+
 def cached(handle: Handler) -> Handler:
     """Hold each batch while it is handled. That pays for decoded messages, not for Parquet rows."""
 
@@ -113,9 +130,9 @@ def cached(handle: Handler) -> Handler:
     return run
 
 
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
+def _query_defaults(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     if not context.master.startswith("local"):
-        return _ROCKSDB
+        return _QUERY_DEFAULTS
     # Stateful stages aren't coalesced, and Spark's 200 stores would swamp a single machine.
-    return {**_ROCKSDB, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return {**_QUERY_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}

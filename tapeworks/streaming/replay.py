@@ -11,14 +11,14 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import RunningMax, scan_by
-from tapeworks.session import batch_bytes, input_bytes
+from tapeworks.session import batch_bytes, concurrently, input_bytes
 from tapeworks.sources.folders import Folder, folder_or_new, scratch_folder
-from tapeworks.sources.inputs import stream_files
+from tapeworks.sources.inputs import read_table, stream_files, table_path
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming.job import StreamJob
 
@@ -72,8 +72,7 @@ def replay(
     with scratch_folder(spark) if home is None else nullcontext(folder) as work:
         if not (work / "replay").exists():
             with work.drafting("replay") as draft:
-                for number, log in enumerate(logs):
-                    _Feed(log, draft, number).fill()
+                concurrently(spark, *(_Feed(log, draft, no).fill for no, log in enumerate(logs)))
         feeds = [_Feed(log, work / "replay", number) for number, log in enumerate(logs)]
         job = build(*(feed.stream() for feed in feeds), folder, **options)
         waiting = sorted({step for feed in feeds for step in feed.waiting.numbers(STEP)})
@@ -84,6 +83,27 @@ def replay(
         return job if waiting else job.drain()
 
 
+def in_any_order(
+    build: Callable[[DataFrame, Folder], StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    home: str | None,
+    steps: int,
+) -> StreamJob:
+    """Run a job whose result doesn't depend on order over a table, in about ``steps`` batches.
+
+    A folder of files is streamed where it lies, so nothing is copied, and a rerun reads the files
+    added since. Only a single file, which the file source can't divide, is replayed.
+    """
+    path, log = table_path(data_dir, table), read_table(spark, data_dir, table)
+    if Folder(spark, path).is_file():
+        return replay(build, by_offset(log, steps), home=home)
+    size = min(batch_bytes(spark), input_bytes(log) // steps + 1)
+    stream = stream_files(spark, path, log.schema, maxBytesPerTrigger=str(size))
+    return build(stream, folder_or_new(spark, home)).drain()
+
+
 class _Feed:
     """The steps of one log, which wait in one folder until they are moved into the stream's."""
 
