@@ -4,5 +4,15 @@ All take ``(spark, data_dir)``. Batch jobs that store their result also take ``o
 content a rerun replaces. Jobs that keep state take ``home``: given the same one again, they go on
 where they stopped. Either defaults to a new folder under ``spark.checkpoint.dir``.
 
+The jobs describe themselves in these terms:
+
+* A trade is *complete* if none of its four fields is null, and *keyed* if it also has a key.
+* A price is *usable* if it is finite and above zero. A *fill* is a trade with a symbol, a usable
+  price and a positive quantity; where sides matter, it must have a side code too.
+* The *envelope* is ``partition_no, seq, ts, msg_key``.
+* *Log order* is by ``(seq, partition_no)``, and *time order* by ``(ts, partition_no, seq)``.
+* A record *arrives*, or *takes effect*, at the greatest ``ts`` of its key so far in log order.
+* Days are UTC days, text compares exactly, and resends count like any other row.
+
 The folder ``sql`` states the results in plain SQL, for the tests and for readers.
 """

@@ -8,7 +8,12 @@ from tapeworks.sources.inputs import read_table, read_tables
 
 
 def required_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log, day and field, the records that lack a required value."""
+    """Per log, day and field, the records that lack a required value.
+
+    Such records can't be encoded, so this tells producers what to fix. Only null is ``missing``,
+    and ``missing_alone`` counts the records that this one field would make whole. Tombstones aren't
+    checked.
+    """
     trades, changelog = read_tables(spark, data_dir, "trades", "positions")
     return audits.by_source(
         {
@@ -19,37 +24,77 @@ def required_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def side_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side codes of each day, and which of them send likely buys to the sell topic."""
+    """The side codes of each day, and which of them send likely buys to the sell topic.
+
+    Routing takes only ``B`` for a buy. A code is ``likely_misrouted`` if it is another spelling of
+    ``B`` or ``BUY``, by case or surrounding spaces. Each code has its trades, symbols and units.
+    """
     return audits.side_codes(read_table(spark, data_dir, "trades"))
 
 
 def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that break what lookups assume: one partition each, and a key that is the symbol."""
+    """The keys that break what lookups assume: one partition each, and a key that is the symbol.
+
+    A key of either log is listed if its ``partition_count`` is above one, which leaves its order in
+    doubt, or if it has ``mismatched`` records, whose symbol is another.
+    """
     return audits.misplaced_keys(_typed_logs(spark, data_dir))
 
 
 def key_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and symbols that renames and misspellings tie to one instrument."""
+    """The keys and symbols that renames and misspellings tie to one instrument.
+
+    A trade whose key isn't its symbol links the two names, unless one is empty, and a group is all
+    names that chains of links connect. Each ``name`` comes with its group's size and least name.
+    """
     return audits.alias_groups(read_table(spark, data_dir, "trades"))
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late records are in each partition, to choose watermarks by."""
+    """How late records are in each partition, to choose watermarks by.
+
+    A record is late by as much as its ``ts`` trails the greatest one logged before it. Per log,
+    partition and day, the report counts those that are late at all, by over a minute and by over an
+    hour, and gives the worst case.
+    """
     return audits.lateness(_typed_logs(spark, data_dir))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily load on each trade partition, and the key that dominates it."""
+    """The daily load on each trade partition, and the key that dominates it.
+
+    A partition with a high ``day_share`` holds its consumers back. If its ``top_key`` has most of
+    the records, more partitions won't help; if its keys are many, they will.
+    """
     return audits.load_by_partition(read_table(spark, data_dir, "trades"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that each application has still to read in each partition."""
+    """The trades that each application has still to read in each partition.
+
+    Offsets have gaps, so the ``pending`` rows from the last commit on are counted one by one, with
+    their distinct keys and their oldest time. An application that never committed in a partition
+    would start at its end, and has nothing pending.
+    """
     return audits.reader_lag(*read_tables(spark, data_dir, "trades", "offset_commits"))
 
 
+def rewind_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets to wind an application back to, to reprocess the trades from a given day on.
+
+    Clocks are out of step with the log, so a day doesn't begin at any one offset. For each
+    partition and day with trades, ``rewind_seq`` is the last offset from which none of that day or
+    later is missed. From there ``replayed`` rows would be read, ``older`` of them needlessly.
+    """
+    return audits.rewind_points(read_table(spark, data_dir, "trades"))
+
+
 def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct keys per day, week and so far, to size keyed tables by."""
+    """Estimates of the distinct keys per day, week and so far, to size keyed tables by.
+
+    The week is the day and the six before it. The estimates have a standard error of under 1%, and
+    ``records``, the day's rows with a key, is exact.
+    """
     return estimates.active_keys(read_table(spark, data_dir, "trades"))
 
 

@@ -7,20 +7,38 @@ from tapeworks.sources.inputs import read_table
 
 
 def daily_side_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of the buy and the sell topic, per symbol and day."""
+    """The totals of the buy and the sell topic, per symbol and day.
+
+    Fills are counted by the side that routing gives them, with their units and their value.
+    ``net_qty`` is the units bought less those sold.
+    """
     return books.daily_flow(read_table(spark, data_dir, "trades"))
 
 
 def running_net_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade with its key's bought, sold and net units so far."""
+    """Each trade with its key's bought, sold and net units so far.
+
+    The totals follow log order from zero and take in every keyed trade of a positive quantity, so
+    ``net_qty`` is the holding that the position feed should show, apart from transfers.
+    """
     return books.running_net(read_table(spark, data_dir, "trades"))
 
 
 def fifo_lot_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's buys and sells matched first in, first out, with the gain on every lot."""
+    """Each key's buys and sells matched first in, first out, with the gain on every lot.
+
+    The nth unit bought is matched with the nth unit sold in log order, whichever came first, so
+    short sales are covered. A row names one buy and one sell, their ``matched_qty`` and its
+    ``gain``. Units that are still open give no row.
+    """
     return books.fifo_matches(read_table(spark, data_dir, "trades"))
 
 
 def average_cost_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's final holding at average cost, and the cost and proceeds of closed units."""
+    """Each key's final holding at average cost, and the cost and proceeds of closed units.
+
+    Fills are booked in log order. One that goes against the holding closes units at the average
+    cost, and any rest opens a holding on the other side. The realised gain is ``closed_proceeds``
+    less ``closed_cost``; ``avg_cost`` is null if nothing is held.
+    """
     return books.average_cost(read_table(spark, data_dir, "trades"))

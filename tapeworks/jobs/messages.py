@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.binary import hex_text
 from tapeworks.model import ENVELOPE, POSITION, TOPICS, TRADE, RecordType
+from tapeworks.operators.changelog import rekey
 from tapeworks.operators.messages import (
     decode_archive,
     decode_fields,
@@ -13,8 +14,9 @@ from tapeworks.operators.messages import (
     encode_messages,
     upgrade_messages,
 )
-from tapeworks.operators.screening import fail_on_rejects, require_fields
-from tapeworks.plans import audits
+from tapeworks.operators.placement import place_by_key
+from tapeworks.operators.screening import accepted, fail_on_rejects, rejected, require_fields
+from tapeworks.plans import audits, repairs
 from tapeworks.plans.trades import conform_drafts
 from tapeworks.sources.folders import folder_or_new
 from tapeworks.sources.inputs import read_registry, read_table, read_tables
@@ -27,7 +29,12 @@ _RAW_LOGS = {"trades": ("trade_messages", TRADE), "positions": ("position_messag
 def ingest_trade_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load raw trades of all readable schema versions into one typed table."""
+    """Load raw trades of all readable schema versions into one typed table.
+
+    Readers of the table then need no Avro and no registry. Every readable input row is kept,
+    repeats included, with the ``schema_id`` that it was written under. The others are quarantined
+    with their bytes and a reason.
+    """
     typed = _ingest(spark, data_dir, out_dir, "trade_messages", TRADE)
     return typed.select(*ENVELOPE, "schema_id", *TRADE.columns)
 
@@ -35,7 +42,11 @@ def ingest_trade_messages(
 def ingest_position_changelog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load raw positions into a typed changelog. A bad message never becomes a tombstone."""
+    """Load raw positions into a typed changelog. A bad message never becomes a tombstone.
+
+    Only a null value is a delete; it gives a row with ``deleted`` set and null fields. An empty or
+    broken value is quarantined, since reading it as a delete would drop a position that is held.
+    """
     typed = _ingest(spark, data_dir, out_dir, "position_messages", POSITION)
     return typed.select(*ENVELOPE, "deleted", *POSITION.columns)
 
@@ -43,21 +54,34 @@ def ingest_position_changelog(
 def export_trade_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the complete trades as a table of framed Avro messages; return it in hex."""
+    """Write the complete trades as a table of framed Avro messages; return it in hex.
+
+    The messages are what consumers of the trades topic expect, so the table can seed or refill that
+    topic. Offsets, times and values are unchanged. Trades with a null field are quarantined.
+    """
     return _export(spark, data_dir, out_dir, "trades", TRADE, TOPICS.trades)
 
 
 def export_position_changelog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the changelog as framed Avro messages, with null values for deletes; return hex."""
+    """Write the changelog as framed Avro messages, with null values for deletes; return hex.
+
+    Loading the result into a topic reproduces the position table. A live record with a null field
+    is quarantined, because its only possible message, a null value, would delete its key.
+    """
     return _export(spark, data_dir, out_dir, "positions", POSITION, TOPICS.positions)
 
 
 def dead_letter_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every unreadable message of both topics, with its bytes and reason, for repair."""
+    """Store every unreadable message of both topics, with its bytes and reason, for repair.
+
+    The ``reason`` is the first that applies of ``null_value`` (trades only), ``bad_header``,
+    ``unknown_schema``, ``incompatible_schema`` and ``bad_body``. A message that is stored several
+    times has one row, with the number of its ``copies``.
+    """
     registry = read_registry(spark, data_dir)
     letters = {
         source: audits.dead_letters(
@@ -70,15 +94,46 @@ def dead_letter_messages(
     return stored.read().select("source", "partition_no", "seq", "ts", "reason", value, "copies")
 
 
+def repair_dead_letters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Mend the unreadable messages whose record can be had in full; return them in hex.
+
+    A wrong first byte is put right, and fields of the wrong type are converted where their values
+    allow it. The stored messages are under the current schemas and ready to be sent again, each
+    with the ``fault`` that it had. The rest are quarantined as they were.
+    """
+    registry = read_registry(spark, data_dir)
+    trade_letters, position_letters = (
+        repairs.repair(
+            decode_messages(read_table(spark, data_dir, table), registry, record), registry, record
+        )
+        for table, record in _RAW_LOGS.values()
+    )
+    stored = ScreenedTable(folder_or_new(spark, out_dir))
+    stored.replace(trade_letters.unionByName(position_letters), ["topic"])
+    return _in_hex(stored.read(), "fault")
+
+
 def decode_generic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field of every message as its writer meant it, unfit versions included."""
+    """List every field of every message as its writer meant it, unfit versions included.
+
+    That shows what producers have added, and what is wrong with a version that doesn't resolve.
+    Each distinct message gives a row per ``field_name``, with the value in ``text_value``,
+    ``long_value`` (booleans as 1 or 0) or ``double_value``. A broken message gives none.
+    """
     logs = {source: read_table(spark, data_dir, table) for source, (table, _) in _RAW_LOGS.items()}
     messages = audits.by_source(logs).select("source", "partition_no", "seq", "msg_value")
     return decode_fields(messages.distinct(), read_registry(spark, data_dir))
 
 
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which writer schemas each topic carries, when, and whether they can be read."""
+    """Show which writer schemas each topic carries, when, and whether they can be read.
+
+    It tells which producers must upgrade before a version is retired. Only headers are read, and a
+    message counts once however often it is stored. The ``status`` of a ``schema_id`` is
+    ``current``, ``resolvable``, ``incompatible`` or ``unknown``.
+    """
     schemas = read_table(spark, data_dir, "writer_schemas")
     return audits.by_source(
         {
@@ -104,6 +159,22 @@ def upgrade_schema_versions(
     return _in_hex(stored.replace(audits.by_source(logs), ["topic"]).read())
 
 
+def rekey_trade_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 12
+) -> DataFrame:
+    """Store the trades as a new log of so many ``partitions``, keyed by symbol.
+
+    This cures what ``key_placement_audit`` finds: afterwards every trade has a key, the key is its
+    symbol, and each key lies in the one partition that Kafka's producers pick for it. Offsets are
+    new and follow time order. The ``original_`` columns lead back to the old log, and incomplete
+    trades are quarantined.
+    """
+    trades = require_fields(read_table(spark, data_dir, "trades"), TRADE)
+    log = place_by_key(rekey(accepted(trades), F.col("symbol")), partitions)
+    screened = log.unionByName(rejected(trades), allowMissingColumns=True)
+    return ScreenedTable(folder_or_new(spark, out_dir)).replace(screened).read()
+
+
 def read_fingerprinted_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -132,7 +203,12 @@ def read_fingerprinted_archive(
 def write_fingerprinted_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Archive trades and live positions as Avro single objects, which need no registry ids."""
+    """Archive trades and live positions as Avro single objects, which need no registry ids.
+
+    A payload names its schema by fingerprint, so the archive stays readable if the registry is lost
+    or renumbered. Tombstones have no record and are left out; records with a null field are
+    quarantined. Returns each ``record_type`` and envelope with its ``payload_hex``.
+    """
     registry = read_registry(spark, data_dir)
     trades, changelog = read_tables(spark, data_dir, "trades", "positions")
     trade_objects, position_objects = (
@@ -149,7 +225,10 @@ def conform_trade_drafts(
 ) -> DataFrame:
     """Build typed trades from drafts; return every draft, with the ``error`` of those that fail.
 
-    If ``strict``, any error fails the job, and nothing is stored.
+    A price must be a finite decimal number and a quantity a 32-bit whole one, in ASCII, with
+    nothing but spaces around. The error names the first faulty field, as in ``missing:symbol`` or
+    ``invalid:price``, and such drafts are quarantined with their text. If ``strict``, any error
+    fails the job, and nothing is stored.
     """
     drafts = conform_drafts(read_table(spark, data_dir, "trade_drafts"))
     if strict:
@@ -182,6 +261,6 @@ def _export(
     return _in_hex(stored.replace(messages.withColumn("topic", F.lit(topic))).read())
 
 
-def _in_hex(messages: DataFrame) -> DataFrame:
+def _in_hex(messages: DataFrame, *more: str) -> DataFrame:
     key, value = hex_text("msg_key").alias("key_hex"), hex_text("msg_value").alias("value_hex")
-    return messages.select("topic", "partition_no", "seq", "ts", key, value)
+    return messages.select("topic", "partition_no", "seq", "ts", key, value, *more)

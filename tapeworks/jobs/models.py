@@ -11,32 +11,58 @@ CUTOFF = datetime(2025, 3, 24, tzinfo=timezone.utc)
 
 
 def learn_trade_side(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """How likely each trade is to be a buy, so that garbled side codes can be put right."""
+    """How likely each trade is to be a buy, so that garbled side codes can be put right.
+
+    A logistic model learns from the fills marked ``B`` or ``S`` how the last price moves betray the
+    side. Every fill from ``cutoff`` on gets a ``p_buy``, which never depends on its own side code.
+    """
     return models.side_scores(read_table(spark, data_dir, "trades"), cutoff)
 
 
 def learn_next_price_move(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """How likely the next trade in each trade's symbol is to be dearer, and whether it was."""
+    """How likely the next trade in each trade's symbol is to be dearer, and whether it was.
+
+    It helps to tell which opportunities are worth acting on. ``p_up`` comes from a logistic model
+    of the fill's side and the price moves before it; ``went_up`` is null for a symbol's last fill.
+    """
     return models.next_move_scores(read_table(spark, data_dir, "trades"), cutoff)
 
 
 def forecast_key_load(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Each key's expected trades on the next five days, to spot keys that are turning hot."""
+    """Each key's expected trades on the next five days, to spot keys that are turning hot.
+
+    The ``forecast`` is the key's recent share of all trades times the usual total of that weekday.
+    Beside it stand the ``actual`` count and that of the ``week_before``, to judge it by.
+    """
     return models.key_load_forecast(read_table(spark, data_dir, "trades"), cutoff.date())
 
 
 def fit_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly an excess of buying moves each symbol's price within an hour."""
+    """How strongly an excess of buying moves each symbol's price within an hour.
+
+    Each hour with two fills or more gives a point: the net bought share of its units, and its log
+    return, clipped at a tenth. Symbols with ten such hours get the least-squares ``slope`` and
+    ``intercept``, and the ``rmse`` of the fit.
+    """
     return models.price_impact(read_table(spark, data_dir, "trades"))
 
 
 def cluster_trading_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols in four groups, by the time of day at which they trade."""
+    """The symbols in four groups, by the time of day at which they trade.
+
+    The groups show which markets a symbol follows, and when its load comes. A profile is the shares
+    of a symbol's trades in each UTC hour, and needs twenty trades. ``distance`` is how far it lies
+    from the mean profile of its group.
+    """
     return models.profile_clusters(read_table(spark, data_dir, "trades"))
 
 
 def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the typical and the extreme trade values, per symbol and side."""
+    """Estimates of the typical and the extreme trade values, per symbol and side.
+
+    They serve to set size limits. A fill's value is its price times its quantity; ``p50``, ``p90``
+    and ``p99`` are values that did occur, and are right to 0.1% in rank.
+    """
     return estimates.value_quantiles(read_table(spark, data_dir, "trades"))

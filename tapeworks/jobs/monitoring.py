@@ -14,7 +14,11 @@ from tapeworks.streaming.replay import by_offset, replay
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
 ) -> DataFrame:
-    """The trades without the copies that at-least-once delivery left among them."""
+    """The trades without the copies that at-least-once delivery left among them.
+
+    Rows are copies if they differ in nothing but their offset, and the first is kept. A copy is
+    recognised however late it comes, and no other row is dropped, not even an incomplete one.
+    """
     trades = by_offset(read_table(spark, data_dir, "trades"), steps)
     return replay(delivery.drop_resends, trades, home=home).output.read()
 
@@ -22,7 +26,11 @@ def stream_drop_resends(
 def stream_price_jumps(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
 ) -> DataFrame:
-    """The trades that moved their key's price by more than five percent."""
+    """The trades that moved their key's price by more than five percent.
+
+    Each usable price is compared with the one before it in log order, however old that is. An alert
+    has both prices and the ``direction``, ``up`` or ``down``.
+    """
     trades = by_offset(read_table(spark, data_dir, "trades"), steps)
     return replay(changes.price_jumps, trades, home=home).output.read()
 
@@ -30,25 +38,41 @@ def stream_price_jumps(
 def stream_position_limit_alerts(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
 ) -> DataFrame:
-    """Each time that a position went over 10,000 units, and each time that it came back."""
+    """Each time that a position went over 10,000 units, and each time that it came back.
+
+    The limit applies to long and short holdings alike. A key's alerts alternate between ``breach``
+    and ``clear``. A delete clears a breach, and a record without a quantity changes nothing.
+    """
     changelog = by_offset(read_table(spark, data_dir, "positions"), steps)
     return replay(changes.limit_alerts, changelog, home=home).output.read()
 
 
 def stream_side_imbalance(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Each key's buying against its selling, over an hour that slides by quarters."""
+    """Each key's buying against its selling, over an hour that slides by quarters.
+
+    ``imbalance`` is the units bought less those sold, as a share of both: 1 if all were buys and -1
+    if all were sells. A late trade corrects the four windows that it falls into.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return activity.side_imbalance(trades, folder_or_new(spark, home)).drain().output.read()
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Each key's runs of trades, parted by more than five quiet minutes."""
+    """Each key's runs of trades, parted by more than five quiet minutes.
+
+    A burst has its first and last time, and its numbers of trades, buys and units. Bursts are
+    listed while still open, and a late trade that falls between two makes one of them.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return activity.bursts(trades, folder_or_new(spark, home)).drain().output.read()
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """The keys with about half a percent of the trades or more, with estimated counts."""
+    """The keys with about half a percent of the trades or more, with estimated counts.
+
+    These are the keys that overload a partition. A sketch of fixed size finds them, however many
+    keys there are; ``est_records`` is off by under 0.03% of the exact ``total_records``.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return activity.hot_keys(trades, folder_or_new(spark, home)).drain().output.read()
 
@@ -56,7 +80,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, home: str | None = None)
 def stream_buy_sell_crosses(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Equal and opposite trades within two seconds of each other, a sign of wash trading."""
+    """Equal and opposite trades within two seconds of each other, a sign of wash trading.
+
+    A row names a buy and a sell of one key, price and quantity, and ``gap_micros``, by how much the
+    sell was later. A trade may be in several pairs, and lateness loses none.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return surveillance.crosses(trades, folder_or_new(spark, home)).drain().output.read()
 
@@ -64,6 +92,11 @@ def stream_buy_sell_crosses(
 def stream_unbooked_trades(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """The trades that no position update followed within an hour."""
+    """The trades that no position update followed within an hour.
+
+    Any record of the trade's key that is stamped from its time up to ``due_ts`` books it, even a
+    tombstone. If that record comes late, the alert is withdrawn. Trades whose hour is still running
+    are listed too.
+    """
     logs = [stream_table(spark, data_dir, name) for name in ("trades", "positions")]
     return surveillance.unbooked_trades(*logs, folder_or_new(spark, home)).drain().output.read()

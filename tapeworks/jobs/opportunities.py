@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeworks.functions.timeline import HOUR
 from tapeworks.operators.changelog import current_table
 from tapeworks.plans import opportunities
 from tapeworks.sources.folders import folder_or_new
@@ -11,20 +12,44 @@ from tapeworks.streaming import enrichment
 
 
 def snapshot_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade beside the position now held under its key."""
-    trades, changelog = _logs(spark, data_dir)
-    return opportunities.against_table(trades, current_table(changelog, opportunities.HOLDING))
+    """Each trade beside the position now held under its key.
+
+    This is what the application would publish if it read all stored trades today. Trades match by
+    key, not by symbol; those that are incomplete or whose key holds nothing give no row.
+    """
+    return opportunities.at_log_end(*_logs(spark, data_dir))
 
 
 def asof_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade beside the position that was in force at its own time."""
+    """Each trade beside the position that was in force at its own time.
+
+    Unlike the live lookup, this doesn't depend on how the feeds happened to arrive, so it suits
+    audits and backtests. A position that takes effect at the very instant of a trade is seen by it.
+    Trades that are incomplete, or that find no position or a deleted one, give no row.
+    """
     return opportunities.at_trade_time(*_logs(spark, data_dir))
 
 
+def opportunities_with_grace(
+    spark: SparkSession, data_dir: str, grace_seconds: int = HOUR
+) -> DataFrame:
+    """As ``asof_opportunities``, but a trade without a position waits for the next to come.
+
+    A key's first position often trails its first trades, which then match nothing. Here they get
+    the first position that takes effect within ``grace_seconds``. ``waited_micros`` says how long
+    that took, so it shows what a given delay of the live job would recover.
+    """
+    return opportunities.with_grace(*_logs(spark, data_dir), grace_seconds)
+
+
 def opportunities_by_symbol(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Stream the trades past the current positions by symbol, recovering wrongly keyed ones."""
+    """Stream the trades past the current positions by symbol, recovering wrongly keyed ones.
+
+    The positions are loaded once, before the first trade, and stay fixed. ``key_differs`` marks the
+    trades whose own key is null or not their symbol, which a lookup by key gets wrong or misses.
+    """
     job = enrichment.from_snapshot(
         stream_table(spark, data_dir, "trades"),
         folder_or_new(spark, home),
@@ -36,27 +61,51 @@ def opportunities_by_symbol(
 
 
 def unmatched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that had no position at their own time, and why."""
+    """The trades that had no position at their own time, and why.
+
+    The lookup drops these in silence; with ``asof_opportunities`` they make up all complete trades.
+    The ``reason`` is ``no_key``, ``unknown_key`` (never in the changelog), ``not_yet`` or
+    ``deleted``.
+    """
     return opportunities.unmatched(*_logs(spark, data_dir))
 
 
 def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many opportunities a rerun on the final positions would change, lose or gain."""
+    """Per day, how many opportunities a rerun on the final positions would change, lose or gain.
+
+    Look here before resetting the application's offsets, since it would match old trades with
+    today's table. Each keyed trade counts as ``unchanged``, ``changed``, ``lost``, ``gained`` or
+    ``never_matched``, by the price and quantity that it saw then and would see now.
+    """
     return opportunities.drift(*_logs(spark, data_dir))
 
 
 def daily_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key, day and side, how far trades were priced from the booked position price."""
+    """Per key, day and side, how far trades were priced from the booked position price.
+
+    Opportunities count if both their prices are usable. ``above`` and ``below`` count the trades on
+    either side of the booked price; ``mean_gap`` and ``max_gap`` are distances relative to it.
+    """
     return opportunities.daily_gaps(*_logs(spark, data_dir))
 
 
 def top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty keys a day whose best opportunity would move the position's value most."""
+    """The twenty keys a day whose best opportunity would move the position's value most.
+
+    The ``impact`` is the distance between the trade's price and the booked one, times the size of
+    the holding. A key has one ``place`` a day at most, and ties go to the lower partition and
+    offset.
+    """
     return opportunities.daily_top(*_logs(spark, data_dir))
 
 
 def approx_position_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, estimates of how old the positions were that opportunities rested on."""
+    """Per day, estimates of how old the positions were that opportunities rested on.
+
+    Rising ages reveal a stalled position feed. An age runs from when the position took effect to
+    the trade, in microseconds. The percentiles are right to 0.1% in rank; the count and ``max_age``
+    are exact.
+    """
     return opportunities.daily_staleness(*_logs(spark, data_dir))
 
 

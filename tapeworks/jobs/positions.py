@@ -13,7 +13,7 @@ from tapeworks.sources.folders import folder_or_new
 from tapeworks.sources.inputs import read_registry, read_table, read_tables, stream_table
 from tapeworks.sources.outputs import SnapshotTable
 from tapeworks.streaming import changes, tables
-from tapeworks.streaming.replay import by_offset, replay
+from tapeworks.streaming.replay import by_offset, in_any_order, replay
 
 INCREMENT_START = datetime(2025, 3, 27, 12, tzinfo=timezone.utc)
 
@@ -21,21 +21,30 @@ _TABLE_COLUMNS = ("msg_key", "partition_no", "seq", "ts", *POSITION.columns)
 
 
 def current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions held now: each key's last record in log order, unless it is a delete."""
+    """The positions held now: each key's last record in log order, unless it is a delete.
+
+    The record is taken whole, so a null field isn't filled in from an older one. Holdings of zero
+    and short positions count as held.
+    """
     return current_table(read_table(spark, data_dir, "positions")).select(*_TABLE_COLUMNS)
 
 
 def maintain_position_table(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
 ) -> DataFrame:
-    """Replay the raw changelog into a stored table of current positions; return that table."""
+    """Stream the raw changelog into a stored table of current positions; return that table.
+
+    Other jobs can read it at any time as the ``KeyedTable`` in ``home/output``. Log order decides,
+    so neither the order of the files nor a repeated batch changes it. Keyless messages are ignored,
+    and unreadable ones are quarantined.
+    """
     registry = read_registry(spark, data_dir)
 
     def maintainer(messages, home):
         return tables.position_table(decode_messages(messages, registry, POSITION), home)
 
-    log = by_offset(read_table(spark, data_dir, "position_messages"), steps)
-    return replay(maintainer, log, home=home).output.read().select(*_TABLE_COLUMNS)
+    job = in_any_order(maintainer, spark, data_dir, "position_messages", home, steps)
+    return job.output.read().select(*_TABLE_COLUMNS)
 
 
 def merge_position_changes(
@@ -44,7 +53,13 @@ def merge_position_changes(
     home: str | None = None,
     increment_start: datetime = INCREMENT_START,
 ) -> DataFrame:
-    """Store the table as of ``increment_start``, merge in the rest, and report on each key."""
+    """Store the table as of ``increment_start``, merge in the rest, and report on each key.
+
+    This is the incremental load for those who run no stream. A record that stands behind the stored
+    one in the log changes nothing, so an increment may safely be merged twice. The ``outcome`` is
+    ``inserted``, ``updated``, ``deleted``, ``kept`` or ``absent``; ``old_qty`` is the holding
+    before, and the other columns are the position after.
+    """
     changelog = drop_keyless(read_table(spark, data_dir, "positions"))
     table = tables.declare_position_table(folder_or_new(spark, home), changelog)
     in_base = F.col("ts") < F.lit(increment_start)
@@ -57,13 +72,21 @@ def merge_position_changes(
 def position_change_feed(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
 ) -> DataFrame:
-    """Replay the changelog as inserts, updates and deletes, with old and new values."""
+    """Replay the changelog as inserts, updates and deletes, with old and new values.
+
+    Consumers can then apply differences without keeping a table of their own. A record equal to its
+    predecessor changes nothing and gives no row, nor does a delete of a key that isn't held.
+    """
     changelog = by_offset(read_table(spark, data_dir, "positions"), steps)
     return replay(changes.position_changes, changelog, home=home).output.read()
 
 
 def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each position with the span in which it held, for lookups at any past time."""
+    """Store each position with the span in which it held, for lookups at any past time.
+
+    A span includes ``valid_from`` and excludes ``valid_to``, which is null for a position still
+    held. A delete leaves a gap, and a record that was replaced in the same instant has no span.
+    """
     history = positions.history(read_table(spark, data_dir, "positions"))
     return SnapshotTable(folder_or_new(spark, out_dir)).replace(history).read()
 
@@ -71,7 +94,12 @@ def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def compact_position_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a shorter changelog with the same outcome: its last week, and the state before."""
+    """Store a shorter changelog with the same outcome: its last week, and the state before.
+
+    New readers then catch up sooner. From a key's first record in the log's last seven days on,
+    everything stays, tombstones too. Of its older records only the last does, and only if it is
+    live. The source is left as it is.
+    """
     compacted = positions.compact(read_table(spark, data_dir, "positions"))
     return SnapshotTable(folder_or_new(spark, out_dir)).replace(compacted).read()
 
@@ -79,25 +107,53 @@ def compact_position_log(
 def end_of_day_positions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the positions held at the end of each day, in a folder for each day."""
+    """Store the positions held at the end of each day, in a folder for each day.
+
+    The days are those that occur in the changelog. A position that didn't change is carried forward
+    with 0 ``updates``; otherwise that is the number of its key's records that took effect that day.
+    """
     snapshots = positions.end_of_day(read_table(spark, data_dir, "positions"))
     table = SnapshotTable(folder_or_new(spark, out_dir))
     return table.replace(snapshots.hint("rebalance", "day"), ["day"]).read()
 
 
+def position_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the position table changes from day to day, and how large it is at each day's end.
+
+    Lookups are fastest while the table can be broadcast, so this shows how long that will last.
+    Each day on which records took effect has its ``inserts``, ``overwrites`` and ``deletes``, and
+    the ``live_keys`` and ``live_bytes`` (of keys and field values) that they leave.
+    """
+    return positions.growth(read_table(spark, data_dir, "positions"))
+
+
 def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and market value of the long and short positions at the end of each day."""
+    """The number and market value of the long and short positions at the end of each day.
+
+    A holding is valued at its key's last usable trade price before midnight, however old. Keys
+    without one are counted as ``unpriced_keys`` and add no value. Both values are positive sums.
+    """
     return positions.exposure(*read_tables(spark, data_dir, "trades", "positions"))
 
 
 def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position updates that the trades since the previous update don't explain."""
+    """The position updates that the trades since the previous update don't explain.
+
+    Such breaks point to transfers, lost trades or booking errors. Two successive live records with
+    known holdings are compared with the key's trades in ``(from_ts, to_ts]``. ``break_qty`` is the
+    ``position_change`` less the net ``traded_qty``, and only updates where it isn't 0 are listed.
+    """
     return positions.breaks(*read_tables(spark, data_dir, "trades", "positions"))
 
 
 def stream_position_values(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Stream both logs into a table of held positions at their latest trade prices."""
+    """Stream both logs into a table of held positions at their latest trade prices.
+
+    ``market_value`` is the holding at the last usable price in log order, and ``revaluation`` its
+    gain over the booked price; both are null while an input is unknown. A delete removes the row,
+    but the price is remembered in case the position returns.
+    """
     logs = [stream_table(spark, data_dir, name) for name in ("trades", "positions")]
     return tables.position_values(*logs, folder_or_new(spark, home)).drain().output.read()

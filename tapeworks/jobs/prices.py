@@ -12,13 +12,22 @@ from tapeworks.streaming.job import appending
 
 
 def trade_price_feed(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Stream every keyed trade into a price record, merging none."""
+    """Stream every keyed trade into a price record, merging none.
+
+    This is the full feed, for consumers that want every tick. Prices are copied and not judged, so
+    repeated, negative and NaN prices all appear.
+    """
     feed = price_records(stream_table(spark, data_dir, "trades"))
     return appending(feed, folder_or_new(spark, home)).drain().output.read()
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of each key's last trade in the log."""
+    """The price of each key's last trade in the log.
+
+    Log order decides, whatever the trade's side or time. Incomplete and keyless trades set no
+    price; any other price is copied, even an unusable one, which ``price_outliers`` is there to
+    find.
+    """
     table = prices.latest(read_table(spark, data_dir, "trades"))
     return table.select("msg_key", "partition_no", "seq", "ts", "symbol", "price")
 
@@ -26,7 +35,11 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_prices_by_symbol(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Stream the trades into a table of latest prices by symbol, so keyless ones count too."""
+    """Stream the trades into a table of latest prices by symbol, so keyless ones count too.
+
+    A symbol's trades lie in several partitions, so time order decides, and a late trade never
+    replaces a newer one. ``original_key`` is the key that the winning trade came under.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return tables.prices_by_symbol(trades, folder_or_new(spark, home)).drain().output.read()
 
@@ -34,42 +47,76 @@ def latest_prices_by_symbol(
 def coalesced_price_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a thinner price feed: at most one change per key every 30 seconds."""
+    """Store a thinner price feed: at most one change per key every 30 seconds.
+
+    It spares slow consumers the ticks in between. Each interval of arrival time is represented by
+    its last trade, and is left out if symbol and price are as before. A key's final price always
+    appears.
+    """
     feed = prices.coalesced_changes(read_table(spark, data_dir, "trades"))
     return SnapshotTable(folder_or_new(spark, out_dir)).replace(feed).read()
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Stream the trades into five-minute bars per symbol, which late trades correct."""
+    """Stream the trades into five-minute bars per symbol, which late trades correct.
+
+    A bar has the open, high, low and close of its fills in time order, their number and ``volume``,
+    and their volume-weighted price ``vwap``. Only the bars that a batch changes are written again.
+    """
     trades = stream_table(spark, data_dir, "trades")
     return activity.price_bars(trades, folder_or_new(spark, home)).drain().output.read()
 
 
 def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's latest price at every full hour, carried forward for up to a day."""
+    """Each key's latest price at every full hour, carried forward for up to a day.
+
+    A regular grid lets keys that trade at different times be compared. ``price_ts`` is the time of
+    the trade behind a price, and ``carried`` says that it is at least an hour old.
+    """
     return prices.hourly_grid(read_table(spark, data_dir, "trades"))
 
 
 def smoothed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price update with an exponential average, a steadier mark than the last trade."""
+    """Each price update with an exponential average, a steadier mark than the last trade.
+
+    Along each key's usable prices in log order, ``smoothed_price`` starts at the first and then
+    moves a tenth of the way to each new one, however much time has passed.
+    """
     return prices.smoothed(read_table(spark, data_dir, "trades"))
 
 
 def trailing_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade beside its symbol's volume-weighted price over the five minutes up to it."""
+    """Each trade beside its symbol's volume-weighted price over the five minutes up to it.
+
+    That is the usual yardstick of an execution. The window holds the fills at both its ends, so the
+    trade itself and all of the same instant; ``window_trades`` and ``window_qty`` give its size.
+    """
     return prices.trailing_vwap(read_table(spark, data_dir, "trades"))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each trade had gained per unit five minutes later."""
+    """What each trade had gained per unit five minutes later.
+
+    ``later_price`` is that of the symbol's last fill in the five minutes after the trade. A buy
+    gains if it is higher and a sell if it is lower. Without such a fill the ``markout`` is null.
+    """
     return prices.markouts(read_table(spark, data_dir, "trades"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each symbol moved each day, from its five-minute closes."""
+    """How much each symbol moved each day, from its five-minute closes.
+
+    ``volatility`` is the root of the summed squares of the log returns between a day's closes, and
+    isn't annualised. Intervals without fills are skipped, and a day with one close has no row.
+    """
     return prices.daily_volatility(read_table(spark, data_dir, "trades"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades whose price would corrupt a price table: unusable, or far from the median."""
+    """The trades whose price would corrupt a price table: unusable, or far from the median.
+
+    The ``reason`` is ``unusable``, or ``high`` or ``low`` for more than double or less than half of
+    ``median_price``. That is the exact lower median of the symbol's usable prices that day, which a
+    misplaced decimal point can't drag along as it would a mean.
+    """
     return prices.outliers(read_table(spark, data_dir, "trades"))

@@ -12,7 +12,7 @@ from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, PRICE, TOPICS, TRAD
 from tapeworks.operators.changelog import latest_by_key
 from tapeworks.operators.messages import decode_messages
 from tapeworks.plans import audits, backfill
-from tapeworks.sources.folders import folder_or_new
+from tapeworks.sources.folders import Folder, folder_or_new
 from tapeworks.sources.inputs import (
     bounded_batches,
     read_registry,
@@ -25,13 +25,14 @@ from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import ScreenedTable
 from tapeworks.streaming import delivery, enrichment, publishing
 from tapeworks.streaming.application import TradeApplication
-from tapeworks.streaming.faults import BadMessageError, last_faults
+from tapeworks.streaming.faults import BadMessageError, Fault, from_faults_on, last_faults
 from tapeworks.streaming.replay import (
     STEP,
     by_key_arrival,
     by_offset,
     by_partition_arrival,
     even_times,
+    in_any_order,
     replay,
 )
 from tapeworks.streaming.settings import Settings
@@ -40,7 +41,13 @@ FIRST_START = datetime(2025, 3, 18, 12, tzinfo=timezone.utc)
 
 
 def trade_application(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Run the whole application over both raw logs; return every message that it wrote."""
+    """Run the whole application over both raw logs; return every message that it wrote.
+
+    The position table catches up first. Then each readable trade goes to the buy or the sell topic
+    and, if its key holds a position, gives an opportunity as well. Unreadable messages are
+    quarantined. A row has the ``topic``, the envelope of the trade behind it, and the framed Avro
+    value as ``value_hex``.
+    """
     written = _run_application(spark, data_dir, home).trades.output.read()
     return written.withColumn("msg_key", utf8_text("msg_key")).select(
         "topic", *ENVELOPE, hex_text("msg_value").alias("value_hex")
@@ -50,14 +57,23 @@ def trade_application(spark: SparkSession, data_dir: str, home: str | None = Non
 def audit_published_topics(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Let the application catch up, then account for every trade message in each partition."""
+    """Let the application catch up, then account for every trade message in each partition.
+
+    This is the evidence that a deployment or a restart did no harm: ``messages`` should equal
+    ``buys + sells + quarantined``, with ``lost`` and ``repeated`` both 0.
+    """
     job = _run_application(spark, data_dir, home).trades
     messages = read_table(spark, data_dir, "trade_messages")
     return audits.delivery_ledger(messages, job.output.read(), job.quarantine.read())
 
 
 def route_trade_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Send each readable trade message to the buy or the sell topic; return both, decoded."""
+    """Send each readable trade message to the buy or the sell topic; return both, decoded.
+
+    Consumers that care for one side can then read that topic alone. Key and fields pass unchanged,
+    and keyless, repeated and late trades are routed like any other. Unreadable messages go to the
+    quarantine, so the two topics and the quarantine add up to the input.
+    """
     registry = read_registry(spark, data_dir)
     trades = decode_messages(stream_table(spark, data_dir, "trade_messages"), registry, TRADE)
     job = publishing.router(trades, folder_or_new(spark, home), registry).drain()
@@ -68,7 +84,13 @@ def route_trade_messages(spark: SparkSession, data_dir: str, home: str | None =
 def publish_opportunities(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
 ) -> DataFrame:
-    """Replay both raw logs in arrival order through the live lookup; return its topic, decoded."""
+    """Replay both raw logs in arrival order through the live lookup; return its topic, decoded.
+
+    The position table changes while the trades flow, and a trade sees whatever its key held when
+    the trade arrived. So a late trade meets a newer position than it would in
+    ``asof_opportunities``. No position or a deleted one gives no row, and ``steps`` has no effect
+    on the result.
+    """
     registry = read_registry(spark, data_dir)
     trade_log, position_log = read_tables(spark, data_dir, "trade_messages", "position_messages")
     cuts = even_times(trade_log, steps)
@@ -109,13 +131,18 @@ def opportunities_in_arrival_order(
 def publish_prices(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
 ) -> DataFrame:
-    """Replay the raw trades through the price job; return each key's last published message."""
+    """Stream the raw trades through the price job; return each key's last published message.
+
+    The job keeps the table ``latest_prices`` in ``home`` for other jobs to read, and sends its
+    changes to the prices topic. A key's last trade in log order sets its price. The topic may skip
+    prices that were replaced within a batch, but never steps back or misses the final one.
+    """
     registry = read_registry(spark, data_dir)
 
     def pricer(messages, home):
         return publishing.pricer(decode_messages(messages, registry, TRADE), home, registry)
 
-    job = replay(pricer, by_offset(read_table(spark, data_dir, "trade_messages"), steps), home=home)
+    job = in_any_order(pricer, spark, data_dir, "trade_messages", home, steps)
     last = latest_by_key(job.output.read()).withColumn("value_hex", hex_text("msg_value"))
     return decode_messages(last, registry, PRICE).select(
         "msg_key", "partition_no", "seq", *PRICE.columns, "value_hex"
@@ -131,7 +158,11 @@ def first_start_at_latest(
 ) -> DataFrame:
     """Replay a first start: older trades are skipped, while all positions are loaded.
 
-    Returns each routed trade, with the position of its opportunity if it gave one.
+    A new deployment mustn't flood its consumers with history. Each partition is read from its first
+    trade stamped ``started_at`` or later. A trade sees the position of its own time, or that of the
+    start if the trade is older.
+
+    Returns each routed trade, with the position of its opportunity if it ``matched`` one.
     """
     trades, changelog = read_tables(spark, data_dir, "trades", "positions")
     start = StartPoint.at_time(trades, started_at)
@@ -160,7 +191,12 @@ def resume_from_commits(
     steps: int = 2,
     app_name: str = "router",
 ) -> DataFrame:
-    """Route the trades from an application's last committed offsets on; return what was routed."""
+    """Route the trades from an application's last committed offsets on; return what was routed.
+
+    This takes over from a consumer that kept its progress in ``offset_commits``. The newest commit
+    of a partition counts even if it winds back, and a partition with none starts at its end. The
+    job is stopped and restarted between its ``steps``. Incomplete trades are quarantined.
+    """
     trades, commits = read_tables(spark, data_dir, "trades", "offset_commits")
     start = StartPoint.from_commits(trades, commits, app_name)
     unread = by_offset(trades.where(start.reached()), steps)
@@ -168,22 +204,47 @@ def resume_from_commits(
 
 
 def stop_at_bad_message(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Read the raw trades strictly; report where and why each partition is blocked, if it is."""
-    messages = stream_table(spark, data_dir, "trade_messages", ordered=True)
-    trades = decode_messages(messages, read_registry(spark, data_dir), TRADE)
-    reader = delivery.strict_reader(trades, folder_or_new(spark, home))
-    try:
-        reader.drain()
-    except StreamingQueryException as failure:
-        if not BadMessageError.caused(failure):
-            raise
-    return audits.blockage(read_table(spark, data_dir, "trade_messages"), last_faults(reader.home))
+    """Read the raw trades strictly; report where and why each partition is blocked, if it is.
+
+    A strict reader delivers nothing past a message that it can't read, however often it is
+    restarted. Each partition's row has the ``stop_seq`` and ``reason`` of that message, or nulls,
+    and the distinct offsets that are ``good_before`` it and ``blocked`` from it on.
+    """
+    faults = _read_until_blocked(_ordered_trades(spark, data_dir), folder_or_new(spark, home))
+    return audits.blockage(read_table(spark, data_dir, "trade_messages"), faults)
+
+
+def resume_after_bad_message(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Unblock a strict reader by letting it quarantine, and report on every trade message.
+
+    The reader first runs until bad messages stop it, then goes on from the same checkpoint. Each
+    input row comes back once, with the ``outcome`` ``delivered`` (before the stop), ``resumed``
+    (after it) or ``quarantined``, the last with its ``reason``.
+    """
+    trades, folder = _ordered_trades(spark, data_dir), folder_or_new(spark, home)
+    was_blocked = from_faults_on(_read_until_blocked(trades, folder))
+    job = delivery.reader(trades, folder, strict=False).drain()
+    outcome = (
+        F.when(F.isnotnull("reason"), "quarantined")
+        .when(F.expr(was_blocked), "resumed")
+        .otherwise("delivered")
+    )
+    handled = job.output.read().unionByName(job.quarantine.read(), allowMissingColumns=True)
+    return handled.select(*ENVELOPE, outcome.alias("outcome"), "reason")
 
 
 def backfill_output_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild buys, sells, opportunities and prices in one batch; return their daily totals."""
+    """Rebuild buys, sells, opportunities and prices in one batch; return their daily totals.
+
+    Use it after a bug or a loss of the topics. Each trade sees the position of its own time, and
+    incomplete trades are quarantined. The totals are counted from the written files: ``records``,
+    ``distinct_keys`` and ``units``, which sums traded units for buys and sells, held units for
+    opportunities, and nothing for prices.
+    """
     records = backfill.output_records(*read_tables(spark, data_dir, "trades", "positions"))
     table = ScreenedTable(folder_or_new(spark, out_dir)).replace(records, ["topic"])
     return backfill.manifest(table.read())
@@ -212,6 +273,21 @@ def _run_application(spark: SparkSession, data_dir: str, home: str | None) -> Tr
     return TradeApplication(spark, Settings.from_mapping(settings)).drain()
 
 
+def _ordered_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = stream_table(spark, data_dir, "trade_messages", ordered=True)
+    return decode_messages(messages, read_registry(spark, data_dir), TRADE)
+
+
+def _read_until_blocked(trades: DataFrame, home: Folder) -> list[Fault]:
+    """Run the strict reader, and return the messages that stopped it, if any did."""
+    try:
+        delivery.reader(trades, home).drain()
+    except StreamingQueryException as failure:
+        if not BadMessageError.caused(failure):
+            raise
+    return last_faults(home)
+
+
 def _by_readable_arrival(
     messages: DataFrame, cuts: list[datetime], registry: Registry, record: RecordType
 ) -> DataFrame:

@@ -170,6 +170,32 @@ def lateness(logs: DataFrame) -> DataFrame:
     )
 
 
+def rewind_points(log: DataFrame) -> DataFrame:
+    """Per partition and day, where to read from to miss no row since midnight, and at what cost.
+
+    The rows from that offset on are just those by which the partition's clock, the greatest ``ts``
+    so far, has reached the day. So one scan counts them for all days at once.
+    """
+    own_and_clock_day = """
+        stack(2, day, first_seq, records, 0L,
+                 clock_day, NULL, 0L, records) AS (day, first_seq, stamped, arrived)"""
+    days = (
+        scan_by(log, ["partition_no"], ["seq"], clock=RunningMax("ts"))
+        .groupBy("partition_no", utc_day(), utc_day("clock").alias("clock_day"))
+        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("records"))
+        .selectExpr("partition_no", own_and_clock_day)
+    )
+    from_day_on = Window.partitionBy("partition_no").orderBy(F.desc("day"))
+    replayed = F.sum("arrived").over(from_day_on)
+    return days.select(
+        "partition_no",
+        "day",
+        F.min("first_seq").over(from_day_on).alias("rewind_seq"),
+        replayed.alias("replayed"),
+        (replayed - F.sum("stamped").over(from_day_on)).alias("older"),
+    ).distinct()
+
+
 def load_by_partition(log: DataFrame) -> DataFrame:
     """Per day and partition, its rows, its keys, its busiest key and its share of the day."""
     busiest = "min(struct(-records, msg_key)) FILTER (WHERE msg_key IS NOT NULL)"

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.market import is_usable, side
-from tapeworks.functions.timeline import BEGINNING_OF_TIME, micros_between, utc_day
-from tapeworks.model import ENVELOPE, OPPORTUNITY
-from tapeworks.operators.changelog import current_table, with_effective_time
+from tapeworks.functions.timeline import BEGINNING_OF_TIME, micros_between, shifted, utc_day
+from tapeworks.model import ENVELOPE, LOG_ORDER, OPPORTUNITY
+from tapeworks.operators.changelog import current_table, live_spans, with_effective_time
 from tapeworks.operators.joins import asof_join, lookup_join
+from tapeworks.operators.scan import Previous, scan_by
 from tapeworks.plans.estimates import quantile_columns, quantiles
 from tapeworks.plans.trades import complete, keyed, priced
+from tapeworks.sources.folders import reusable
 
 # What an opportunity takes from a position.
 HOLDING = ("last_trade_price", "position_qty")
@@ -67,12 +69,39 @@ def against_table(
     )
 
 
+def at_log_end(trades: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Opportunities from the positions that are held at the end of the changelog."""
+    return against_table(trades, _final_holdings(changelog))
+
+
 def at_trade_time(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """Opportunities from the position that was in force when each trade was made."""
     matches = with_position_in_force(keyed(trades), changelog, *HOLDING)
     return to_opportunities(matches.where("NOT position.deleted"))
 
 
+def with_grace(trades: DataFrame, changelog: DataFrame, seconds: int) -> DataFrame:
+    """As ``at_trade_time``, but a trade that finds no position waits up to ``seconds`` for one.
+
+    Each span in which a position was held is stretched back by the grace period, though never
+    into the span before. One lookup then serves the trades that wait and those that needn't.
+    """
+    spans = reusable(live_spans(changelog.select(*ENVELOPE, "deleted", *HOLDING)))
+    stretched = scan_by(spans, ["msg_key"], LOG_ORDER, vacant_from=Previous("valid_to")).withColumn(
+        "awaited_from", F.greatest("vacant_from", shifted("valid_from", -seconds))
+    )
+    matches = asof_join(
+        keyed(trades),
+        stretched,
+        ["valid_from", "valid_to", *HOLDING],
+        "position",
+        since="awaited_from",
+        like=(keyed(trades), spans.withColumnRenamed("valid_from", "awaited_from")),
+    ).where("position IS NOT NULL AND (position.valid_to IS NULL OR ts < position.valid_to)")
+    waited = F.greatest(micros_between("ts", "position.valid_from"), F.lit(0))
+    return to_opportunities(matches, waited.alias("waited_micros"))
+
+
 def unmatched(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """The complete trades that ``at_trade_time`` leaves out, each with the reason."""
     # A blank version at the beginning of time tells keys that come later from unknown ones.
@@ -100,7 +129,7 @@ def drift(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     then = with_position_in_force(keyed(trades), changelog, *HOLDING).select(
         "msg_key", utc_day(), F.expr("if(position.deleted, NULL, position) AS past")
     )
-    both = with_position_held(then, current_table(changelog, HOLDING), *HOLDING, how="left")
+    both = with_position_held(then, _final_holdings(changelog), *HOLDING, how="left")
     same = " AND ".join(f"past.{name} <=> position.{name}" for name in HOLDING)
     outcomes = {
         "unchanged": f"past IS NOT NULL AND position IS NOT NULL AND {same}",
@@ -160,6 +189,11 @@ def daily_staleness(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     )
 
 
+def _final_holdings(changelog: DataFrame) -> DataFrame:
+    """A lookup measures its table before joining it, which shouldn't reduce the log twice."""
+    return reusable(current_table(changelog, HOLDING))
+
+
 def _comparable(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """Opportunities with two usable prices. An unusable position hides older ones all the same."""
     return at_trade_time(priced(trades), changelog).where(is_usable("position_price"))

@@ -9,24 +9,26 @@ from tapeworks.model import LOG_ORDER, POSITION, TIME_ORDER
 from tapeworks.operators.changelog import (
     drop_keyless,
     latest_by_key,
+    live_spans,
     with_effective_time,
     with_validity,
 )
-from tapeworks.operators.scan import Following, RunningMax, scan_by
+from tapeworks.operators.scan import Following, Previous, RunningMax, scan_by
 from tapeworks.plans.opportunities import with_position_in_force
 from tapeworks.plans.trades import keyed, priced
 
 _STATE = ("symbol", "last_trade_price", "position_qty")
 _HELD_QUANTITY = "if(deleted, NULL, bigint(position_qty))"
 
+# An entry of the table is these texts, a double and an int.
+_ENTRY_TEXTS = ("msg_key", "symbol", "last_trade_time")
+_ENTRY_NUMBER_BYTES = 8 + 4
+
 
 def history(changelog: DataFrame) -> DataFrame:
     """One row for each span ``[valid_from, valid_to)`` in which a live record was in force."""
-    return (
-        with_validity(changelog)
-        .where("NOT deleted AND (valid_to IS NULL OR valid_to > valid_from)")
-        .select("msg_key", "valid_from", "valid_to", "partition_no", "seq", *_STATE)
-    )
+    spans = live_spans(changelog)
+    return spans.select("msg_key", "valid_from", "valid_to", "partition_no", "seq", *_STATE)
 
 
 def compact(changelog: DataFrame, retain_seconds: int = 7 * DAY) -> DataFrame:
@@ -77,6 +79,33 @@ def end_of_day(changelog: DataFrame) -> DataFrame:
     )
 
 
+def growth(changelog: DataFrame) -> DataFrame:
+    """Per day on which records took effect, what they did to the table, and its closing size."""
+    entry_bytes = F.octet_length(F.concat_ws("", *_ENTRY_TEXTS)) + _ENTRY_NUMBER_BYTES
+    sized = drop_keyless(changelog).withColumn(
+        "bytes", F.when(F.col("deleted"), 0).otherwise(entry_bytes)
+    )
+    daily = (
+        scan_by(sized, ["msg_key"], LOG_ORDER, valid_from=RunningMax("ts"), freed=Previous("bytes"))
+        .fillna({"freed": 0})
+        .groupBy(utc_day("valid_from"))
+        .agg(
+            F.expr("count_if(bytes > 0 AND freed = 0) AS inserts"),
+            F.expr("count_if(bytes > 0 AND freed > 0) AS overwrites"),
+            F.expr("count_if(bytes = 0 AND freed > 0) AS deletes"),
+            F.expr("sum(bytes - freed) AS added_bytes"),
+        )
+    )
+    # One partition will do: there is one row a day by now.
+    so_far = Window.orderBy("day")
+    return daily.withColumns(
+        {
+            "live_keys": F.sum(F.expr("inserts - deletes")).over(so_far),
+            "live_bytes": F.sum("added_bytes").over(so_far),
+        }
+    ).drop("added_bytes")
+
+
 def exposure(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """The long and short positions at each midnight, valued at each key's last trade price."""
     holdings = _daily_closes(changelog).selectExpr(

@@ -19,13 +19,13 @@ from tapeworks.functions.timeline import (
     utc_day,
 )
 from tapeworks.model import LOG_ORDER, TIME_ORDER
-from tapeworks.operators.changelog import latest_by_key, with_effective_time
+from tapeworks.operators.changelog import drop_superseded, latest_by_key, with_effective_time
 from tapeworks.operators.joins import asof_join, lookup_join
 from tapeworks.operators.recurrence import linear_recurrence
 from tapeworks.operators.scan import Previous, RemainingMax, RemainingSum, RunningSum, Total, scan
 from tapeworks.operators.skew import KeyOrder
 from tapeworks.plans.trades import complete, fills, price_records, priced
-from tapeworks.sources.folders import materialize
+from tapeworks.sources.folders import reusable
 
 
 def opening_price() -> Column:
@@ -44,7 +44,7 @@ def log_return(start: str, end: str) -> Column:
 
 def latest(trades: DataFrame) -> DataFrame:
     """The price table: each key's last trade in log order, whatever its side, time or price."""
-    return latest_by_key(price_records(trades))
+    return latest_by_key(drop_superseded(price_records(trades), ["symbol"]))
 
 
 def coalesced_changes(trades: DataFrame, seconds: int = 30) -> DataFrame:
@@ -174,7 +174,7 @@ def outliers(trades: DataFrame, factor: float = 2.0) -> DataFrame:
     quotes = trades.where("symbol IS NOT NULL AND price IS NOT NULL").select(
         "partition_no", "seq", "symbol", "price", utc_day()
     )
-    medians = materialize(_lower_medians(quotes.where(is_usable()), ["symbol", "day"]))
+    medians = reusable(_lower_medians(quotes.where(is_usable()), ["symbol", "day"]))
     reason = (
         F.when(~is_usable(), "unusable")
         .when(F.col("price") > F.col("median_price") * factor, "high")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.operators.screening import accepted
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable
-from tapeworks.streaming.faults import guarded
+from tapeworks.streaming.faults import guarded, quarantine_of
 from tapeworks.streaming.job import StreamJob, batchwise, on_updates, waiting
 
 
@@ -30,7 +31,8 @@ def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) ->
     return on_updates(firsts, home, output, pass_on)
 
 
-def strict_reader(decoded: DataFrame, home: Folder) -> StreamJob:
-    """Deliver each partition up to its first bad message, then fail; see ``guarded``."""
-    output = AppendTable(home / "output")
-    return batchwise(decoded, home, output, guarded(home, output.append, strict=True))
+def reader(decoded: DataFrame, home: Folder, strict: bool = True) -> StreamJob:
+    """Deliver the good messages; if ``strict``, only up to the first bad one. See ``guarded``."""
+    output = AppendTable(home / "output").declare(accepted(decoded))
+    quarantine_of(home).declare(decoded)
+    return batchwise(decoded, home, output, guarded(home, output.append, strict))

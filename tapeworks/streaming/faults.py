@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.operators.screening import accepted, rejected
-from tapeworks.session import collect_bounded
+from tapeworks.session import collect_bounded, concurrently
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.offsets import MAX_PARTITIONS
 from tapeworks.sources.outputs import AppendTable
@@ -48,6 +48,12 @@ def last_faults(home: Folder) -> list[Fault]:
     return _Stop.last(home).faults
 
 
+def from_faults_on(faults: list[Fault]) -> str:
+    """An SQL condition for the messages at or after the fault of their partition."""
+    tests = [f"(partition_no = {no} AND seq >= {seq})" for no, seq, _ in faults]
+    return " OR ".join(tests) or "false"
+
+
 def guarded(home: Folder, handle: Handler, strict: bool = False) -> Handler:
     """Let ``handle`` see only the good rows of each screened batch.
 
@@ -61,15 +67,20 @@ def guarded(home: Folder, handle: Handler, strict: bool = False) -> Handler:
         stop = _Stop.last(home)
         resumed = stop.batch_id == batch_id
         if resumed:
-            batch = batch.where(_from_faults_on(stop.faults))
+            batch = batch.where(from_faults_on(stop.faults))
         # The part of a batch that came before a stop has used up an id of its own.
         write_id = batch_id + stop.number
         if not strict:
-            quarantine_of(home).append(rejected(batch), write_id)
-        faults = _first_faults(batch) if strict else []
+            concurrently(
+                home.spark,
+                lambda: handle(accepted(batch), write_id),
+                lambda: quarantine_of(home).append(rejected(batch), write_id),
+            )
+            return
+        faults = _first_faults(batch)
         if resumed and faults == stop.faults:
             raise BadMessageError(faults)
-        handle(accepted(batch).where(f"NOT ({_from_faults_on(faults)})"), write_id)
+        handle(accepted(batch).where(f"NOT ({from_faults_on(faults)})"), write_id)
         if faults:
             _Stop(stop.number + 1, batch_id, faults).save(home)
             raise BadMessageError(faults)
@@ -100,8 +111,3 @@ class _Stop(NamedTuple):
 def _first_faults(batch: DataFrame) -> list[Fault]:
     firsts = rejected(batch).groupBy("partition_no").agg(F.min("seq"), F.min_by("reason", "seq"))
     return sorted(Fault(*row) for row in collect_bounded(firsts, MAX_PARTITIONS, "partitions"))
-
-
-def _from_faults_on(faults: list[Fault]) -> str:
-    tests = [f"(partition_no = {no} AND seq >= {seq})" for no, seq, _ in faults]
-    return " OR ".join(tests) or "false"
