@@ -6,6 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: list | dict, data_type: str) -> Column:
+def constant(value: list | tuple | dict, data_type: str) -> Column:
     """A literal of many elements, sent to the JVM in one call where ``lit`` makes one for each."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

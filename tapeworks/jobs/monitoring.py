@@ -1,50 +1,50 @@
 """The alerting and monitoring streams, run over the stored logs.
 
-Those that depend on log order are replayed in steps; the others read the files where they lie.
+Each reads the files where they lie and, given the same ``home`` again, only those added since.
+Some take ``steps``, to replay the log in so many batches instead, with a restart after each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.sources.folders import folder_or_new
-from tapeworks.sources.inputs import read_table, stream_table
+from tapeworks.sources.inputs import stream_table
 from tapeworks.streaming import activity, changes, delivery, surveillance
-from tapeworks.streaming.replay import by_offset, replay
+from tapeworks.streaming.replay import in_log_order
 
 
 def stream_drop_resends(
-    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int | None = None
 ) -> DataFrame:
     """The trades without the copies that at-least-once delivery left among them.
 
     Rows are copies if they differ in nothing but their offset, and the first is kept. A copy is
     recognised however late it comes, and no other row is dropped, not even an incomplete one.
     """
-    trades = by_offset(read_table(spark, data_dir, "trades"), steps)
-    return replay(delivery.drop_resends, trades, home=home).output.read()
+    job = in_log_order(delivery.drop_resends_over_history, spark, data_dir, "trades", home, steps)
+    return job.output.read()
 
 
 def stream_price_jumps(
-    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int | None = None
 ) -> DataFrame:
     """The trades that moved their key's price by more than five percent.
 
     Each usable price is compared with the one before it in log order, however old that is. An alert
     has both prices and the ``direction``, ``up`` or ``down``.
     """
-    trades = by_offset(read_table(spark, data_dir, "trades"), steps)
-    return replay(changes.price_jumps, trades, home=home).output.read()
+    return in_log_order(changes.price_jumps, spark, data_dir, "trades", home, steps).output.read()
 
 
 def stream_position_limit_alerts(
-    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int | None = None
 ) -> DataFrame:
     """Each time that a position went over 10,000 units, and each time that it came back.
 
     The limit applies to long and short holdings alike. A key's alerts alternate between ``breach``
     and ``clear``. A delete clears a breach, and a record without a quantity changes nothing.
     """
-    changelog = by_offset(read_table(spark, data_dir, "positions"), steps)
-    return replay(changes.limit_alerts, changelog, home=home).output.read()
+    job = in_log_order(changes.limit_alerts, spark, data_dir, "positions", home, steps)
+    return job.output.read()
 
 
 def stream_side_imbalance(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -78,15 +78,15 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, home: str | None = None)
 
 
 def stream_buy_sell_crosses(
-    spark: SparkSession, data_dir: str, home: str | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int | None = None
 ) -> DataFrame:
     """Equal and opposite trades within two seconds of each other, a sign of wash trading.
 
     A row names a buy and a sell of one key, price and quantity, and ``gap_micros``, by how much the
     sell was later. A trade may be in several pairs, and lateness loses none.
     """
-    trades = stream_table(spark, data_dir, "trades")
-    return surveillance.crosses(trades, folder_or_new(spark, home)).drain().output.read()
+    job = in_log_order(surveillance.crosses_over_history, spark, data_dir, "trades", home, steps)
+    return job.output.read()
 
 
 def stream_unbooked_trades(

@@ -13,7 +13,7 @@ from tapeworks.sources.folders import folder_or_new
 from tapeworks.sources.inputs import read_registry, read_table, read_tables, stream_table
 from tapeworks.sources.outputs import SnapshotTable
 from tapeworks.streaming import changes, tables
-from tapeworks.streaming.replay import by_offset, in_any_order, replay
+from tapeworks.streaming.replay import in_any_order, in_log_order
 
 INCREMENT_START = datetime(2025, 3, 27, 12, tzinfo=timezone.utc)
 
@@ -70,15 +70,15 @@ def merge_position_changes(
 
 
 def position_change_feed(
-    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int | None = None
 ) -> DataFrame:
-    """Replay the changelog as inserts, updates and deletes, with old and new values.
+    """Stream the changelog as inserts, updates and deletes, with old and new values.
 
     Consumers can then apply differences without keeping a table of their own. A record equal to its
     predecessor changes nothing and gives no row, nor does a delete of a key that isn't held.
     """
-    changelog = by_offset(read_table(spark, data_dir, "positions"), steps)
-    return replay(changes.position_changes, changelog, home=home).output.read()
+    job = in_log_order(changes.position_changes, spark, data_dir, "positions", home, steps)
+    return job.output.read()
 
 
 def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

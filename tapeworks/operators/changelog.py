@@ -37,18 +37,6 @@ def latest_by_key(
     return records.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*records.columns)
 
 
-def drop_superseded(records: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Keep each key's last record per partition and value of the text columns ``labels``.
-
-    ``latest_by_key`` has to sort, whereas this leaves only numbers to aggregate, which Spark does
-    in a hash table. So it pays to run it first where a key's labels seldom change.
-    """
-    groups = ["msg_key", "partition_no", *labels]
-    numbers = [name for name in records.columns if name not in groups]
-    lasts = records.groupBy(*groups).agg(*(F.max_by(name, "seq").alias(name) for name in numbers))
-    return lasts.select(*records.columns)
-
-
 def current_table(changelog: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
     """The live records of a changelog, with all their columns or just the given ``values``.
 

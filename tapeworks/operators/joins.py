@@ -1,4 +1,4 @@
-"""Lookups into a table, as it is now or as it was at each row's own time."""
+"""Joins that hold up under hot keys, above all lookups into a table as it is or as it was."""
 
 from collections.abc import Sequence
 
@@ -44,6 +44,18 @@ def lookup_join(
     return _salted_join(rows, table, keys, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Such a key gets a grid of tasks. One side is dealt out over its rows and the other over its
+    columns, so that every pair meets in exactly one task.
+    """
+    down, across = task_share(left, keys), task_share(right, keys)
+    left = _copied(_dealt(left, down, "_row"), across, "_column")
+    right = _copied(_dealt(right, across, "_column"), down, "_row")
+    return left.join(right.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def asof_join(
     rows: DataFrame,
     versions: DataFrame,
@@ -92,13 +104,11 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """
     if is_small(history):
         return history
-    spark = batch.sparkSession
-    most = max(BROADCAST_BYTES.get(spark), 0) // (_FIELD_BYTES + _ROW_OVERHEAD_BYTES)
-    hashes = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct().limit(most + 1).toArrow()
-    if hashes.num_rows > most:
+    wanted = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    hash_bytes = wanted.count() * (_FIELD_BYTES + _ROW_OVERHEAD_BYTES)
+    if hash_bytes > BROADCAST_BYTES.get(batch.sparkSession):
         return history
-    wanted = F.broadcast(spark.createDataFrame(hashes))
-    return history.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -115,8 +125,14 @@ def _size_in_bytes(table: DataFrame) -> int:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join in which the table's rows for a hot key are copied to each of its tasks."""
     ways = task_share(rows, keys)
+    copies = _copied(table, ways, "_salt").hint("merge")
+    return _dealt(rows, ways, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _dealt(rows: DataFrame, ways: Column, salt: str) -> DataFrame:
     # Unlike a random salt, this one comes out the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
+
+
+def _copied(rows: DataFrame, ways: Column, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -134,7 +134,7 @@ class Following(Fold):
 
 
 class Recent(Fold):
-    """An array of the non-null values of up to ``depth`` rows before, the nearest first."""
+    """An array of the values of up to ``depth`` rows before, the nearest first."""
 
     def __init__(self, value: Column | str, depth: int):
         super().__init__(value)
@@ -143,7 +143,7 @@ class Recent(Fold):
     def within(self, order):
         window = order.window()
         lags = [F.lag(self.value, back).over(window) for back in range(1, self.depth + 1)]
-        return F.array_compact(F.array(*lags))
+        return F.slice(F.array(*lags), 1, F.row_number().over(window) - 1)
 
     def contribution(self, order):
         return F.array_prepend(self.within(order), self.value)

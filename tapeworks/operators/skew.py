@@ -12,9 +12,10 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeworks.functions.literals import constant
-from tapeworks.session import SLICE_ROWS, is_small
+from tapeworks.session import HOT_KEY_ROWS, SLICE_ROWS, input_bytes, is_small
 
 SLICE = "_slice"
 
@@ -26,6 +27,9 @@ _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_TASKS = 4
 
+# Stored rows are seldom larger than this, so a file size tells how many there are at least.
+_LARGE_ROW_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class KeyOrder:
@@ -52,17 +56,16 @@ class KeyOrder:
         """
         if not self.fences or SLICE in rows.columns:
             return rows
-        place = F.expr(f"struct({', '.join(_place(rows, self.keys, self.columns))})")
-        labelled = rows.withColumns({"_place": F.when(self.is_hot(), place), SLICE: F.lit(0)})
-        shape = labelled.schema["_place"].dataType
+        numbers = _place(rows, self.keys, self.columns)
+        labelled = rows.selectExpr("*", f"0 AS {SLICE}", *numbers)
+        place = labelled.schema[-len(numbers) :]
         # Count the fences passed by bisection, unrolled so that it runs as generated code. Each
         # level settles one bit of the count, and holds only the fences that it can ask about.
         for bit in reversed(range(len(self.fences).bit_length())):
-            level = [dict(zip(shape.names, f)) for f in self.fences[2**bit - 1 :: 2 ** (bit + 1)]]
-            fence = F.get(constant(level, f"array<{shape.simpleString()}>"), SLICE)
-            passed = F.when(F.col("_place") >= fence, 1).otherwise(0)
-            labelled = labelled.withColumn(SLICE, F.expr(f"2 * {SLICE}") + passed)
-        return labelled.drop("_place")
+            level = self.fences[2**bit - 1 :: 2 ** (bit + 1)]
+            passed = F.when(_passed(level, place), 1).otherwise(0)
+            labelled = labelled.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(passed))
+        return labelled.drop(*place.names)
 
     def is_hot(self) -> Column:
         """True for the rows of keys that have fences."""
@@ -130,22 +133,50 @@ def _place(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> list
     numbers = [_key_hash(keys)] + [
         f"unix_micros(`{name}`)" if kinds[name] == "timestamp" else f"`{name}`" for name in columns
     ]
-    return [f"{number} AS n{index}" for index, number in enumerate(numbers)]
+    return [f"{number} AS _place{index}" for index, number in enumerate(numbers)]
+
+
+def _passed(fences: Sequence[tuple], place: StructType) -> Column:
+    """Whether a row's place is at or after the one of ``fences`` that ``SLICE`` points to."""
+    passed = None
+    for field, values in reversed(list(zip(place, zip(*fences)))):
+        own = F.col(field.name)
+        fence = F.get(constant(values, f"array<{field.dataType.simpleString()}>"), SLICE)
+        passed = own >= fence if passed is None else (own > fence) | ((own == fence) & passed)
+    return passed
 
 
 def _fences(places: DataFrame) -> tuple[tuple, ...]:
-    """Take every so many rows of each key from a sorted sample of bounded size."""
+    """Take every so many rows of each hot key from a sorted sample."""
     spark = places.sparkSession
     slice_rows = SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = stride * min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
-
-    # Each task of the last stage sends up to ``wanted`` rows, so there must be only a few of them.
-    drawn = places.sample(stride / slice_rows, seed=1).repartition(_SAMPLE_TASKS)
-    ordered = sorted(map(tuple, drawn.orderBy(F.rand(seed=2)).take(wanted)))
-    return tuple(
-        fence
-        for _, of_key in groupby(ordered, itemgetter(0))
-        for fence in list(of_key)[stride::stride]
-    )
+    slices = min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
+    sample, rate = _sample(places, stride / slice_rows, stride * slices)
+
+    core_share = len(sample) / spark.sparkContext.defaultParallelism
+    hot_above = min(core_share, HOT_KEY_ROWS.get(spark) * rate)
+    by_key = (list(of_key) for _, of_key in groupby(sorted(sample), itemgetter(0)))
+    hot = (of_key for of_key in by_key if len(of_key) > hot_above)
+    return _shortened([fence for of_key in hot for fence in of_key[stride::stride]])
+
+
+def _sample(rows: DataFrame, rate: float, most: int) -> tuple[list[tuple], float]:
+    """A share ``rate`` of the rows, or a smaller one of ``most`` rows; and the share that it is."""
+    if size := input_bytes(rows):
+        rate = min(rate, most * _LARGE_ROW_BYTES / size)
+    # Every task of the last stage returns up to ``most`` rows, so there must be only a few.
+    drawn = rows.sample(rate, seed=1).repartition(_SAMPLE_TASKS)
+    kept = drawn.withColumn("lot", F.rand(seed=2)).orderBy("lot").take(most)
+    return [row[:-1] for row in kept], rate * (kept[-1].lot if len(kept) == most else 1)
+
+
+def _shortened(fences: Sequence[tuple]) -> tuple[tuple, ...]:
+    """Leave off the last order columns as long as the fences stay apart without them."""
+    while fences and len(fences[0]) > 2:
+        shorter = [fence[:-1] for fence in fences]
+        if len(set(shorter)) < len(shorter):
+            break
+        fences = shorter
+    return tuple(fences)

@@ -112,17 +112,27 @@ def average_cost(trades: DataFrame) -> DataFrame:
         )
         .drop("holding", "opened")
     )
-    return (
+    closings = {
+        "closed_qty": "closed",
+        "closed_cost": "closed * if(moved > 0, price, before)",
+        "closed_proceeds": "closed * if(moved > 0, before, price)",
+    }
+    # Within a partition the offset alone orders the trades, which spares the aggregate a sort.
+    per_partition = (
         linear_recurrence(steps, order)
-        .groupBy("msg_key")
+        .groupBy("msg_key", "partition_no")
         .agg(
-            F.sum("moved").alias("net_qty"),
-            F.when(F.sum("moved") != 0, F.max_by("after", F.struct(*LOG_ORDER))).alias("avg_cost"),
-            F.sum("closed").alias("closed_qty"),
-            F.expr("sum(closed * if(moved > 0, price, before)) AS closed_cost"),
-            F.expr("sum(closed * if(moved > 0, before, price)) AS closed_proceeds"),
+            F.max("seq").alias("seq"),
+            F.max_by("after", "seq").alias("after"),
+            F.sum("moved").alias("moved"),
+            *(F.expr(f"sum({amount}) AS {name}") for name, amount in closings.items()),
         )
     )
+    return per_partition.groupBy("msg_key").agg(
+        F.sum("moved").alias("net_qty"),
+        F.when(F.sum("moved") != 0, F.max_by("after", F.struct(*LOG_ORDER))).alias("avg_cost"),
+        *(F.sum(name).alias(name) for name in closings),
+    )
 
 
 def _with_totals(moves: DataFrame, order: KeyOrder) -> DataFrame:

@@ -21,7 +21,10 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key is spread over several tasks only if it has more rows than this.
+# A key is hot if it has more than one core's share of the rows, or else more rows than this.
+HOT_KEY_ROWS = Setting("spark.tapeworks.hotKeyRows", 5_000_000)
+
+# A hot key is cut into slices of no fewer rows than this.
 SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 100_000)
 
 # A table is broadcast only if it was measured at no more than this many bytes.
@@ -32,7 +35,7 @@ BATCH_BYTES = Setting("spark.tapeworks.batchBytes", 0)
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # Input of at most this many bytes is one task's work anyway, so it isn't examined beforehand.
-SMALL_INPUT_BYTES = Setting("spark.tapeworks.smallInputBytes", 8 * 1024 * 1024)
+SMALL_INPUT_BYTES = Setting("spark.tapeworks.smallInputBytes", 16 * 1024 * 1024)
 
 # A keyed table is rewritten in one piece after no fewer than this many batches of changes.
 COMPACT_AFTER = Setting("spark.tapeworks.compactAfter", 16)

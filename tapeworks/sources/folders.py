@@ -11,12 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.session import is_small, session_defaults
 
-WRITE_DEFAULTS = {
-    # Spark's default, INT96, has no Parquet statistics, so filters on time couldn't skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that feeds a few topics keeps a file open for each, instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-}
+# Spark's default, INT96, has no Parquet statistics, so filters on time couldn't skip files.
+WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Folder:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import accepted
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable
@@ -21,7 +22,7 @@ def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) ->
     firsts = (
         waiting(log, max_delay)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*(name for name in log.columns if name != "seq"))
+        .groupBy(*_content(log))
         .agg(F.min("seq").alias("seq"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
 
@@ -31,8 +32,34 @@ def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) ->
     return on_updates(firsts, home, output, pass_on)
 
 
+def drop_resends_over_history(log: DataFrame, home: Folder) -> StreamJob:
+    """As ``drop_resends``, for when no watermark may ever let a row be forgotten.
+
+    A state store would hold a second copy of the whole log, so the output itself serves as the
+    memory. Each batch scans it once, which suits few large batches rather than many small ones.
+    """
+    output = AppendTable(home / "output").declare(log)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        earlier = narrow_to(output.read(range(batch_id)), batch, ["partition_no", "ts"])
+        groups = (
+            batch.withColumn("fresh", F.lit(True))
+            .unionByName(earlier.withColumn("fresh", F.lit(False)))
+            .groupBy(*_content(log))
+            .agg(F.min("seq").alias("seq"), F.bool_and("fresh").alias("is_new"))
+        )
+        output.append(groups.where("is_new").select(*log.columns), batch_id)
+
+    return batchwise(log, home, output, pass_on)
+
+
 def reader(decoded: DataFrame, home: Folder, strict: bool = True) -> StreamJob:
     """Deliver the good messages; if ``strict``, only up to the first bad one. See ``guarded``."""
     output = AppendTable(home / "output").declare(accepted(decoded))
     quarantine_of(home).declare(decoded)
     return batchwise(decoded, home, output, guarded(home, output.append, strict))
+
+
+def _content(log: DataFrame) -> list[str]:
+    """The columns in which a resend equals its original."""
+    return [name for name in log.columns if name != "seq"]

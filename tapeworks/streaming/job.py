@@ -25,9 +25,13 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_QUERY_DEFAULTS = {
-    **_ROCKSDB,
-    **WRITE_DEFAULTS,
+_QUERY_DEFAULTS = {**_ROCKSDB, **WRITE_DEFAULTS}
+
+# These are set only on a query's own copy of the session. On a shared one, a change between
+# planning and running would break the writes of other threads.
+_BATCH_DEFAULTS = {
+    # A task that feeds a few topics keeps a file open for each, instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A cached batch is read two or three times, which doesn't repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -105,7 +109,12 @@ def batchwise(stream: DataFrame, home: Folder, output: Output, handle: Handler)
     A batch may come again after a failure, so ``handle`` must read state as it was before the
     batch, and write under the batch's id.
     """
-    return StreamJob(home, stream.writeStream.foreachBatch(handle), output)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with session_defaults(batch.sparkSession, _BATCH_DEFAULTS):
+            handle(batch, batch_id)
+
+    return StreamJob(home, stream.writeStream.foreachBatch(run), output)
 
 
 def all_of(*handlers: Handler) -> Handler:

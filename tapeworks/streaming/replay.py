@@ -18,7 +18,7 @@ from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import RunningMax, scan_by
 from tapeworks.session import batch_bytes, concurrently, input_bytes
 from tapeworks.sources.folders import Folder, folder_or_new, scratch_folder
-from tapeworks.sources.inputs import read_table, stream_files, table_path
+from tapeworks.sources.inputs import read_table, stream_files, stream_table, table_path
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming.job import StreamJob
 
@@ -83,6 +83,25 @@ def replay(
         return job if waiting else job.drain()
 
 
+def in_log_order(
+    build: Callable[[DataFrame, Folder], StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    home: str | None,
+    steps: int | None,
+) -> StreamJob:
+    """Run a job over a table in batches that follow log order.
+
+    Without ``steps`` nothing is copied: all unread files make one batch, and a rerun takes those
+    added since. With ``steps``, the table as it is now is replayed.
+    """
+    if steps is not None:
+        return replay(build, by_offset(read_table(spark, data_dir, table), steps), home=home)
+    stream = stream_table(spark, data_dir, table, ordered=True)
+    return build(stream, folder_or_new(spark, home)).drain()
+
+
 def in_any_order(
     build: Callable[[DataFrame, Folder], StreamJob],
     spark: SparkSession,

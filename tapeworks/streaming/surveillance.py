@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.market import is_buy
 from tapeworks.functions.timeline import HOUR, interval_no, micros_between, shifted
-from tapeworks.model import ENVELOPE
+from tapeworks.model import ENVELOPE, TIME_ORDER
 from tapeworks.operators.changelog import drop_keyless
-from tapeworks.operators.joins import lookup_join, narrow_to
+from tapeworks.operators.joins import grid_join, lookup_join, narrow_to
 from tapeworks.plans.trades import fills, keyed
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable
-from tapeworks.streaming.job import StreamJob, appending, batchwise, waiting
+from tapeworks.streaming.job import StreamJob, all_of, appending, batchwise, waiting
 
 # A join cell is this many tolerances long, so that few buys have to look into a second cell.
 _CELL_TOLERANCES = 8
 
+_TERMS = ("msg_key", "price", "quantity")
+_TERMS_AND_CELL = (*_TERMS, "cell")
 _KEY_AND_PERIOD = ("msg_key", "period")
 _IS_BOOKED = "coalesce(last_update >= ts OR next_update <= due_ts, false)"
 
@@ -34,34 +36,44 @@ def crosses(
     divides each side that many ways, at the price of storing each trade that many times. Trades
     wait for partners without end, unless the watermark ``max_delay`` is given.
     """
-    terms = ["msg_key", "price", "quantity"]
-    used = waiting(fills(keyed(trades)), max_delay)
-
-    def side(rows: DataFrame, own: str, other: str, reach: int) -> DataFrame:
-        cells = (interval_no(end, _CELL_TOLERANCES * within_seconds) for end in ("early", "late"))
-        return (
-            rows.withColumns({"early": shifted("ts", -reach), "late": shifted("ts", reach)})
-            .withColumn("cell", F.explode(F.sequence(*cells)))
-            .selectExpr(
-                *terms,
-                "cell",
-                f"pmod(hash(partition_no, seq), {lanes}) AS {own}_lane",
-                f"explode(sequence(0, {lanes - 1})) AS {other}_lane",
-                *(f"{name} AS {own}_{name}" for name in ("partition_no", "seq", "ts")),
-            )
+    buys, sells = _sides(waiting(fills(keyed(trades)), max_delay), within_seconds)
+
+    def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"pmod(hash({own}_partition_no, {own}_seq), {lanes}) AS {own}_lane",
+            f"explode(sequence(0, {lanes - 1})) AS {other}_lane",
         )
 
-    buys = side(used.where(is_buy()), "buy", "sell", reach=within_seconds)
-    sells = side(used.where(~is_buy()), "sell", "buy", reach=0)
-    meeting_place = ["cell", "buy_lane", "sell_lane"]
-    tolerance = f"INTERVAL {within_seconds} SECONDS"
-    pairs = (
-        buys.join(sells, terms + meeting_place)
-        .where(f"sell_ts >= buy_ts - {tolerance} AND sell_ts <= buy_ts + {tolerance}")
-        .withColumn("gap_micros", micros_between("buy_ts", "sell_ts"))
-        .drop(*meeting_place, "buy_ts", "sell_ts")
+    neighbours = in_lanes(buys, "buy", "sell").join(
+        in_lanes(sells, "sell", "buy"), [*_TERMS_AND_CELL, "buy_lane", "sell_lane"]
     )
-    return appending(pairs, home)
+    return appending(_close_pairs(neighbours, within_seconds), home)
+
+
+def crosses_over_history(trades: DataFrame, home: Folder, within_seconds: int = 2) -> StreamJob:
+    """As ``crosses``, for when no trade may ever be given up as too late.
+
+    The whole log is too much for a state store, so earlier trades wait in a Parquet table. Each
+    batch scans that once, which suits few large batches rather than many small ones.
+    """
+    used = fills(keyed(trades)).select(*_TERMS, *TIME_ORDER, "buy_sell")
+    history, output = AppendTable(home / "trades").declare(used), AppendTable(home / "output")
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        earlier = narrow_to(
+            _in_cells(history.read(range(batch_id)), within_seconds, reach=0),
+            _in_cells(batch, within_seconds, reach=within_seconds),
+            _TERMS_AND_CELL,
+        )
+        both = batch.selectExpr("*", "true AS fresh").unionByName(
+            earlier.selectExpr(*batch.columns, "false AS fresh")
+        )
+        neighbours = grid_join(*_sides(both, within_seconds, "fresh"), _TERMS_AND_CELL)
+        pairs = _close_pairs(neighbours.where("buy_fresh OR sell_fresh"), within_seconds)
+        output.append(pairs, batch_id)
+
+    return batchwise(used, home, output, all_of(pair, history.append))
 
 
 def unbooked_trades(
@@ -99,6 +111,34 @@ def unbooked_trades(
     return batchwise(alerts.unionByName(updates, allowMissingColumns=True), home, table, check)
 
 
+def _sides(trades: DataFrame, within_seconds: int, *more: str) -> tuple[DataFrame, DataFrame]:
+    """The buys, in every cell where a partner may be, and the sells, each in its own cell."""
+
+    def side(rows: DataFrame, name: str, reach: int) -> DataFrame:
+        own = [f"{column} AS {name}_{column}" for column in (*TIME_ORDER, *more)]
+        return _in_cells(rows, within_seconds, reach).selectExpr(*_TERMS_AND_CELL, *own)
+
+    buys, sells = trades.where(is_buy()), trades.where(~is_buy())
+    return side(buys, "buy", reach=within_seconds), side(sells, "sell", reach=0)
+
+
+def _in_cells(trades: DataFrame, within_seconds: int, reach: int) -> DataFrame:
+    """Each trade once for every ``cell`` of time that is at most ``reach`` seconds from it."""
+    first, last = (interval_no(end, _CELL_TOLERANCES * within_seconds) for end in ("early", "late"))
+    return (
+        trades.withColumns({"early": shifted("ts", -reach), "late": shifted("ts", reach)})
+        .withColumn("cell", F.explode(F.sequence(first, last)) if reach else first)
+        .drop("early", "late")
+    )
+
+
+def _close_pairs(neighbours: DataFrame, within_seconds: int) -> DataFrame:
+    tolerance = f"INTERVAL {within_seconds} SECONDS"
+    close = neighbours.where(f"sell_ts >= buy_ts - {tolerance} AND sell_ts <= buy_ts + {tolerance}")
+    places = [f"{side}_{name}" for side in ("buy", "sell") for name in ("partition_no", "seq")]
+    return close.select(*_TERMS, *places, micros_between("buy_ts", "sell_ts").alias("gap_micros"))
+
+
 def _bookings(updates: DataFrame) -> DataFrame:
     """Per key and period, its last update and the next period's first.
 

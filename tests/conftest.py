@@ -94,6 +94,7 @@ def file_by_file(spark):
 def as_if_large(spark, file_by_file):
     """Make a few rows take the paths of a large log: slices, small batches and compaction."""
     limits = {
+        session.HOT_KEY_ROWS.key: "4",
         session.SLICE_ROWS.key: "4",
         session.SMALL_INPUT_BYTES.key: "1",
         session.COMPACT_AFTER.key: "2",

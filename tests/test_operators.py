@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators import scan as folds
 from tapeworks.operators.components import connected_components
-from tapeworks.operators.joins import asof_join, lookup_join, narrow_to
+from tapeworks.operators.joins import asof_join, grid_join, lookup_join, narrow_to
 from tapeworks.operators.recurrence import linear_recurrence
 from tapeworks.operators.scan import scan
 from tapeworks.operators.skew import SLICE, KeyOrder, task_share
+from tapeworks.session import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES, session_defaults
 
 KEYS = ["hot", "hot", "hot", None, "", "a"]
 
@@ -103,6 +104,15 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_their_times_tie(sp
     assert ordinary == 1 and hot >= 8
 
 
+def test_a_key_within_one_cores_share_stays_whole_unless_it_is_too_large_for_a_task(spark):
+    keys = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(400_000 * keys).selectExpr(f"id % {keys} AS key", "id")
+    with session_defaults(spark, {SMALL_INPUT_BYTES.key: "1"}):
+        assert not KeyOrder.measure(rows, ["key"], ["id"]).fences
+        with session_defaults(spark, {HOT_KEY_ROWS.key: "100000"}):
+            assert KeyOrder.measure(rows, ["key"], ["id"]).fences
+
+
 def test_the_number_of_slices_does_not_grow_with_the_data(spark, as_if_large):
     rows = spark.range(200_000).withColumn("key", F.lit(0))
     assert 32 <= len(KeyOrder.measure(rows, ["key"], ["id"]).fences) <= 64
@@ -143,6 +153,24 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, as_if_large, no_broadc
     assert "_salt" in plan and "Broadcast" not in plan
 
 
+def test_a_grid_join_gives_each_pair_once_whichever_side_is_hot(spark, as_if_large):
+    left = [*enumerate(["both"] * 40 + ["left"] * 40 + ["right", "neither", "alone", None])]
+    right = [*enumerate(["both"] * 30 + ["right"] * 30 + ["left", "neither", None])]
+    joined = grid_join(
+        spark.createDataFrame(left, "one int, key string"),
+        spark.createDataFrame(right, "other int, key string"),
+        ["key"],
+    )
+    pairs = [(key, one, other) for one, key in left for other, its in right if key and key == its]
+    assert sorted(joined.collect()) == sorted(pairs)
+
+
+def test_narrowing_goes_by_the_keys_of_a_batch_and_not_its_rows(spark, as_if_large):
+    batch = spark.range(100_000).selectExpr("id % 2 AS id")
+    with session_defaults(spark, {BROADCAST_BYTES.key: "1000"}):
+        assert narrow_to(spark.range(100), batch, ["id"]).count() == 2
+
+
 def test_narrowing_keeps_what_the_batch_needs(spark, as_if_large):
     history = spark.range(100)
     assert sorted(narrow_to(history, spark.range(98, 105), ["id"]).collect()) == [(98,), (99,)]

@@ -1,5 +1,6 @@
 """Stored outputs under reruns, retries and failures."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from tapeworks.jobs.positions import end_of_day_positions
 from tapeworks.jobs.topics import backfill_output_topics
 from tapeworks.model import TOPICS
-from tapeworks.session import collect_bounded, session_defaults
+from tapeworks.session import collect_bounded, concurrently, session_defaults
 from tapeworks.sources.folders import materialize, new_folder, scratch_folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable, ScreenedTable, SnapshotTable
 from tests import desk
@@ -117,3 +118,19 @@ def test_defaults_yield_to_the_user_and_leave_no_trace(spark):
 def test_metadata_beyond_its_bound_is_an_error_and_not_cut_short(spark):
     with pytest.raises(ValueError, match="at most 2 things"):
         collect_bounded(spark.range(3), 2, "things")
+
+
+def test_concurrent_actions_share_the_job_group_and_all_end_before_a_failure_shows(spark):
+    context, groups = spark.sparkContext, []
+
+    def slow():
+        time.sleep(0.2)
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "shared")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            concurrently(spark, lambda: 1 / 0, slow)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["shared"]

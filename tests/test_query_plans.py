@@ -36,9 +36,11 @@ def test_the_price_table_is_reduced_before_its_only_shuffle(spark, awkward_data)
 
 
 def test_a_small_position_table_is_broadcast_to_the_trades(spark, awkward_data, as_if_large):
-    plan = plan_of(opportunities.snapshot_opportunities(spark, awkward_data))
-    assert "BroadcastHashJoin" in plan and shuffles(plan) == ["msg_key"]
-    assert "last_trade_time" not in plan
+    found = opportunities.snapshot_opportunities(spark, awkward_data)
+    plan = plan_of(found)
+    assert "BroadcastHashJoin" in plan and shuffles(plan) == []
+    table = spark.read.parquet(*(path for path in found.inputFiles() if awkward_data not in path))
+    assert "last_trade_time" not in plan and "last_trade_time" not in table.columns
 
 
 def test_the_lookup_at_trade_time_needs_no_join_and_no_python(spark, awkward_data):

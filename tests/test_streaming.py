@@ -16,12 +16,21 @@ from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming import activity, changes, delivery, enrichment, publishing, surveillance
 from tapeworks.streaming.job import StreamJob
 from tapeworks.streaming.lookups import look_up_on_arrival
-from tapeworks.streaming.replay import STEP, by_offset
+from tapeworks.streaming.replay import STEP, by_offset, in_log_order
 from tapeworks.streaming.tables import declare_position_table
 from tests import desk
 from tests.comparing import assert_matches_definition, run_sql
 from tests.desk import position, trade
 
+# Jobs that take a stored log in one batch, unless they are given a number of steps.
+ONE_BATCH_BY_DEFAULT = [
+    "position_change_feed",
+    "stream_buy_sell_crosses",
+    "stream_drop_resends",
+    "stream_position_limit_alerts",
+    "stream_price_jumps",
+]
+
 
 @pytest.fixture
 def data_dir(tmp_path):
@@ -73,6 +82,7 @@ def crashes(monkeypatch):
         "position_change_feed",
         "publish_opportunities",
         "publish_prices",
+        "stream_buy_sell_crosses",
         "stream_drop_resends",
         "stream_price_bars",
         "stream_trading_bursts",
@@ -84,12 +94,41 @@ def test_a_crash_after_any_write_changes_nothing(
 ):
     def survives(job):
         own = (home / job).path
-        assert_matches_definition(all_jobs()[job](spark, awkward_data, own), job, awkward_data)
+        options = {"steps": 2} if job in ONE_BATCH_BY_DEFAULT else {}
+        result = all_jobs()[job](spark, awkward_data, own, **options)
+        assert_matches_definition(result, job, awkward_data)
         assert any(path.startswith(own) and path.endswith("=1") for path in crashes)
 
     side_by_side(survives)
 
 
+def test_resends_remembered_in_the_state_store_survive_crashes(
+    spark, awkward_data, home, file_by_file, crashes
+):
+    job = in_log_order(delivery.drop_resends, spark, awkward_data, "trades", home.path, steps=2)
+    assert_matches_definition(job.output.read(), "stream_drop_resends", awkward_data)
+    assert len(crashes) > 1
+
+
+@pytest.mark.parametrize("job", ONE_BATCH_BY_DEFAULT)
+def test_batch_cuts_make_no_difference(spark, awkward_data, as_if_large, side_by_side, job):
+    def in_steps(job):
+        assert_matches_definition(all_jobs()[job](spark, awkward_data, steps=2), job, awkward_data)
+
+    side_by_side(in_steps)
+
+
+def test_a_folder_is_read_in_place_and_a_rerun_takes_its_new_files(spark, data_dir, home):
+    for seq in (0, 1):
+        desk.add(data_dir, "trades", [trade(seq, 0, "A"), trade(9 + seq, seq, "B")])
+        desk.add(data_dir, "trade_messages", [desk.message(trade(seq, 0, "A"))])
+        kept = monitoring.stream_drop_resends(spark, data_dir, (home / "resends").path)
+        latest = topics.publish_prices(spark, data_dir, (home / "prices").path)
+    assert sorted(kept.select("seq").collect()) == [(0,), (9,), (10,)]
+    assert latest.select("seq").collect() == [(1,)]
+    assert not any((home / job / "replay").exists() for job in ("resends", "prices"))
+
+
 @pytest.mark.parametrize("steps_done", [0, 1])
 def test_a_replay_that_broke_off_goes_on_and_then_adds_nothing(
     spark, awkward_data, home, monkeypatch, steps_done
