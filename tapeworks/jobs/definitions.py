@@ -27,7 +27,7 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def defined_jobs() -> list[str]:
-    """The jobs whose result is exact. Estimates and models have no definition."""
+    """The jobs whose result is stated in SQL, as those of estimates and models can't be."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 

@@ -1,4 +1,4 @@
-"""Loading, exporting, archiving and inspecting Avro messages."""
+"""Loading, exporting, inspecting, repairing, re-keying and archiving the logs' messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -34,7 +34,7 @@ def forecast_key_load(spark: SparkSession, data_dir: str, cutoff: datetime = CUT
     """Each key's expected trades on the next five days, to spot keys that are turning hot.
 
     The ``forecast`` is the key's recent share of all trades times the usual total of that weekday.
-    Beside it stand the ``actual`` count and that of the ``week_before``, to judge it by.
+    Beside it stand the ``actual`` count and that of the ``week_before``, for comparison.
     """
     return models.key_load_forecast(read_table(spark, data_dir, "trades"), cutoff.date())
 

@@ -27,6 +27,9 @@ _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_TASKS = 4
 
+# A cluster that grows on demand has few executors while a job is planned; count on this many.
+_MIN_CORES = 8
+
 # Stored rows are seldom larger than this, so a file size tells how many there are at least.
 _LARGE_ROW_BYTES = 1024
 
@@ -155,8 +158,8 @@ def _fences(places: DataFrame) -> tuple[tuple, ...]:
     slices = min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
     sample, rate = _sample(places, stride / slice_rows, stride * slices)
 
-    core_share = len(sample) / spark.sparkContext.defaultParallelism
-    hot_above = min(core_share, HOT_KEY_ROWS.get(spark) * rate)
+    cores = min(tasks, max(spark.sparkContext.defaultParallelism, _MIN_CORES))
+    hot_above = min(len(sample) / cores, HOT_KEY_ROWS.get(spark) * rate)
     by_key = (list(of_key) for _, of_key in groupby(sorted(sample), itemgetter(0)))
     hot = (of_key for of_key in by_key if len(of_key) > hot_above)
     return _shortened([fence for of_key in hot for fence in of_key[stride::stride]])

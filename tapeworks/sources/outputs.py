@@ -42,9 +42,9 @@ class _Layout(NamedTuple):
         saved = {"schema": self.schema.jsonValue(), "keys": self.keys, "order": self.order}
         folder.publish_text(_LAYOUT_FILE, json.dumps(saved))
 
-    def read(self, spark: SparkSession, parts: Sequence[Folder], where: str = "true") -> DataFrame:
+    def read(self, spark: SparkSession, parts: Sequence[Folder]) -> DataFrame:
         rows = spark.read.schema(self.schema).parquet(*(part.path for part in parts))
-        return rows.where(where if parts else "false").select(*self.schema.names)
+        return rows.where(F.lit(bool(parts))).select(*self.schema.names)
 
 
 class SnapshotTable:
@@ -118,9 +118,12 @@ class AppendTable:
         layout, spark = _Layout.load(self.folder), self.folder.spark
         if batches is None:
             return layout.read(spark, [self.folder])
-        if not any(number in batches for number in self.folder.numbers("batch")):
+        if not batches:
             return layout.read(spark, [])
-        return layout.read(spark, [self.folder], f"batch BETWEEN {batches[0]} AND {batches[-1]}")
+        # Declared, since Spark can't infer the column while no batch has brought any files.
+        numbered = _Layout(StructType([*layout.schema]).add("batch", "long"))
+        rows = numbered.read(spark, [self.folder])
+        return rows.where(F.col("batch").between(batches[0], batches[-1])).drop("batch")
 
 
 class KeyedTable:

@@ -63,7 +63,7 @@ class VersionStore:
         self.values, self.since = ["deleted", *values], since
         self.columns = ["msg_key", *LOG_ORDER, *self.values]
         like = changelog.selectExpr(*self.columns, "ts AS valid_from", "true AS landmark")
-        self.table = AppendTable(folder).declare(like)
+        self.table = AppendTable(folder, partition_by=["landmark"]).declare(like)
 
     def record(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch of the changelog. Each key's records must come in log order."""

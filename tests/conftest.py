@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Half an hour off UTC, with a clock change in the logs' month: no result may depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -69,7 +71,7 @@ def side_by_side(request, outcomes):
         test = request.function
         if test not in outcomes:
             cases = [item for item in request.session.items if item.function is test]
-            with ThreadPoolExecutor(4) as pool:
+            with ThreadPoolExecutor(6) as pool:
                 outcomes[test] = {
                     case: pool.submit(check, case.callspec.params["job"]) for case in cases
                 }

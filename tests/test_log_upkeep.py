@@ -67,7 +67,7 @@ def test_keyless_records_are_spread_over_the_partitions(spark):
 
 
 def test_dead_letters_are_repaired_only_where_nothing_must_be_guessed(spark, tmp_path, home):
-    loose = {"symbol": ["null", "string"], "price": "string", "buySell": "string", "quantity": "int"}
+    loose = {**desk.WRITERS[1][1], "symbol": ["null", "string"], "price": "string"}
 
     def written_loosely(symbol, price):
         return desk.header(50) + b"".join(map(desk.avro, loose.values(), [symbol, price, "B", 1]))

@@ -105,8 +105,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_their_times_tie(sp
 
 
 def test_a_key_within_one_cores_share_stays_whole_unless_it_is_too_large_for_a_task(spark):
-    keys = 2 * spark.sparkContext.defaultParallelism
-    rows = spark.range(400_000 * keys).selectExpr(f"id % {keys} AS key", "id")
+    rows = spark.range(16 * 400_000).selectExpr("id % 16 AS key", "id")
     with session_defaults(spark, {SMALL_INPUT_BYTES.key: "1"}):
         assert not KeyOrder.measure(rows, ["key"], ["id"]).fences
         with session_defaults(spark, {HOT_KEY_ROWS.key: "100000"}):

@@ -29,6 +29,14 @@ def test_a_batch_delivered_twice_is_stored_once(spark, home):
     assert table.read(range(0)).collect() == []
 
 
+def test_batches_can_be_chosen_even_if_none_has_brought_a_file(spark, home):
+    table = AppendTable(home, partition_by=["deleted"])
+    table.append(changes(spark), 0)
+    assert table.read(range(1)).collect() == []
+    table.append(changes(spark, ("a", 1, True)), 1)
+    assert table.read(range(1, 2)).collect() == [("a", 1, True)]
+
+
 def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, home):
     table = AppendTable(home)
     with pytest.raises(SparkRuntimeException, match="made-up failure"):
