@@ -1,5 +1,7 @@
 """The library's use of the Spark session: settings, size checks and actions run side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -42,18 +44,34 @@ COMPACT_AFTER = Setting("spark.tapeworks.compactAfter", 16)
 
 _UNKNOWN_SIZE = 2**63 - 1
 
+# How many open blocks rely on each default, by session and setting.
+_DEFAULT_HOLDERS: Counter[tuple[str, str]] = Counter()
+_DEFAULTS_LOCK = threading.Lock()
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``defaults`` that the user hasn't set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply, for the length of the block, those ``defaults`` that the user hasn't set.
+
+    Blocks may overlap in several threads: a default stays until the last that asked for it ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _DEFAULTS_LOCK:
+        held = [key for key in defaults if (session, key) in _DEFAULT_HOLDERS]
+        for key in defaults.keys() - held:
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, defaults[key])
+                held.append(key)
+        _DEFAULT_HOLDERS.update((session, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in held:
+                _DEFAULT_HOLDERS[session, key] -= 1
+                if not _DEFAULT_HOLDERS[session, key]:
+                    del _DEFAULT_HOLDERS[session, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

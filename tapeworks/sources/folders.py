@@ -5,7 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from functools import cached_property
+from functools import cache, cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,10 +73,13 @@ class Folder:
                 draft.write(rows, partition_by)
 
     def publish_text(self, name: str, text: str) -> None:
-        """Write the small file ``name``, unless it is there: the first writer's text stays."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Write the small file ``name``, unless it is there: the first writer's content stays."""
         if not (self / name).exists():
             with self.drafting(name) as draft, closing(self._files.create(draft._location)) as file:
-                file.write(bytearray(text.encode()))
+                file.write(bytearray(content))
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open((self / name)._location)) as file:
@@ -124,7 +128,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for several passes: materialized, unless computing them again costs less."""
+    """``rows`` for several passes: materialized, unless computing them again costs less.
+
+    A cluster without a shared folder is refused either way, so that a small trial shows the lack.
+    """
+    _shared_root(rows.sparkSession)
     return rows if is_small(rows) else materialize(rows)
 
 
@@ -135,5 +143,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeworks-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tapeworks-")).as_uri()
