@@ -7,7 +7,7 @@ spans themselves, call the operators.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, packing, secret_scan, sharding
+from tapeworks.llm import bpe, jaccard, near_vectors, packing, repeats, secret_scan, sharding
 from tapeworks.llm.columns import text_of
 from tapeworks.llm.tables import read_corpus_table
 from tapeworks.llm.workers import tokenizer_path
@@ -55,6 +55,30 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under links of 0.85 Jaccard similarity between 4-word shingles."""
+    return jaccard.similarity_classes(_documents(spark, data_dir), words=4, threshold=0.85)
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and class at a cosine of 0.9, whatever its label."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return near_vectors.near_duplicate_vectors(embeddings, threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 100-byte strings seen before, and what remains of it."""
+    spans = F.col("repeats")
+    removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
+    return repeats.find_repeats(_documents(spark, data_dir), length=100).select(
+        "doc_id",
+        F.octet_length(text_of()).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(F.col("text"), spans), 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document, listed as ``kind:start:end``.
 

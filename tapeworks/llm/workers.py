@@ -48,7 +48,7 @@ def apply_to_batches(function: Callable[..., pa.Array], returns: str, *columns:
         return pa.concat_arrays([function(*part) for part in _slices(arrays)])
 
     _ship_library(SparkSession.active())
-    return F.arrow_udf(apply, returns, F.ArrowUDFType.SCALAR)(*columns)
+    return F.arrow_udf(apply, returns)(*columns)
 
 
 def apply_to_values(function: Callable, returns: str, *columns: Column) -> Column:
