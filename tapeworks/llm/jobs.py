@@ -7,7 +7,17 @@ spans themselves, call the operators.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, jaccard, near_vectors, packing, repeats, secret_scan, sharding
+from tapeworks.llm import (
+    bpe,
+    html_text,
+    jaccard,
+    near_vectors,
+    packing,
+    repeats,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from tapeworks.llm.columns import text_of
 from tapeworks.llm.tables import read_corpus_table
 from tapeworks.llm.workers import tokenizer_path
@@ -15,6 +25,7 @@ from tapeworks.llm.workers import tokenizer_path
 SHARDS = 8
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+MAX_CONFIRMED_TOXIC = 4000
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
@@ -55,11 +66,44 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and verdict, and whether the model was kept from seeing it."""
+    docs = _documents(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of those ``docs`` that ``labels`` confirms as toxic, against all of them unlabelled.
+
+    Labels of clean documents serve only to estimate the prior. A fifth of the ids is held out, with
+    both labels and texts, so that the model can be measured on them.
+    """
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+    prior = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    seen = docs.select("doc_id", "text").where(~_is_held_out())
+    # No more ids than the model would take anyway, which bounds what is broadcast.
+    toxic = verdicts.where("toxic").orderBy(F.xxhash64("doc_id")).limit(MAX_CONFIRMED_TOXIC)
+    confirmed = seen.join(F.broadcast(toxic), "doc_id", "left_semi")
+    return toxicity.fit_toxicity(confirmed, seen, prior, max_confirmed=MAX_CONFIRMED_TOXIC)
+
+
 def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class under links of 0.85 Jaccard similarity between 4-word shingles."""
     return jaccard.similarity_classes(_documents(spark, data_dir), words=4, threshold=0.85)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other furniture."""
+    extracted = html_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links and class at a cosine of 0.9, whatever its label."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -117,3 +161,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _is_held_out() -> Column:
+    """True for a fifth of the ids, and false for null."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
