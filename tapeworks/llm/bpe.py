@@ -14,7 +14,7 @@ import json
 import re
 import sys
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, groupby
 from pathlib import Path
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from tapeworks.llm.columns import text_of
+from tapeworks.llm.columns import boxed, text_of, unboxed
 from tapeworks.llm.workers import Memo, apply_to_batches
 
 # How byte-level tokenizers cut a text before encoding; L, N and S are letters, numbers and spaces.
@@ -35,8 +35,8 @@ _PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?
 # The bytes that stand for themselves in a vocabulary; the others are numbered on from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_PAIRS = 200_000
+_REMEMBERED_WORDS = 330_000
+_REMEMBERED_PAIRS = 160_000
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -46,14 +46,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     string of a special token gives that token's id.
     """
     _read_tokenizer(tokenizer_file)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer_file)
-        ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        bounds = pa.array(accumulate((len(packed) // 4 for packed in ids), initial=0), pa.int32())
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))
-
-    return docs.withColumn("ids", apply_to_batches(encode, "array<int>", text_of().cast("binary")))
+    ids = apply_to_batches(partial(_encode, tokenizer_file), "array<int>", text_of().cast("binary"))
+    return docs.withColumn("ids", ids)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -63,17 +57,38 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     UTF-8 become U+FFFD.
     """
     _read_tokenizer(tokenizer_file)
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    decoded = apply_to_batches(partial(_decode, tokenizer_file), "string", ids)
+    return rows.withColumn("decoded", decoded)
 
-    def decode(ids: pa.Array) -> pa.Array:
-        spellings = _spellings(tokenizer_file)
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        known = np.where((flat >= 0) & (flat < len(spellings)), flat, len(spellings) - 1)
-        bounds = pc.subtract(ids.offsets, ids.offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(known)), b"")
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    return rows.withColumn("decoded", apply_to_batches(decode, "string", ids))
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python worker to a task instead of two."""
+    _read_tokenizer(tokenizer_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(tokenizer_file, texts)
+        return pa.StructArray.from_arrays([ids, _decode(tokenizer_file, ids)], ["ids", "decoded"])
+
+    kind = "struct<ids: array<int>, decoded: string>"
+    coded = boxed(docs, coded=apply_to_batches(both, kind, text_of().cast("binary")))
+    return unboxed(coded, ids=F.col("coded.ids"), decoded=F.col("coded.decoded"))
+
+
+def _encode(tokenizer_file: str, texts: pa.Array) -> pa.Array:
+    encoder = _encoder(tokenizer_file)
+    ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+    bounds = pa.array(accumulate((len(packed) // 4 for packed in ids), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))
+
+
+def _decode(tokenizer_file: str, ids: pa.Array) -> pa.Array:
+    spellings = _spellings(tokenizer_file)
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    known = np.where((flat >= 0) & (flat < len(spellings)), flat, len(spellings) - 1)
+    bounds = pc.subtract(ids.offsets, ids.offsets[0])
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(known)), b"")
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 class _Encoder:

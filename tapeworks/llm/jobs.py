@@ -150,8 +150,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again, as digests of both."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode_texts(_documents(spark, data_dir), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
