@@ -11,7 +11,6 @@ of the corpus, and is tokenized and packed by itself, after a single shuffle.
 import math
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,10 +18,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tapeworks.llm.columns import text_of
-from tapeworks.llm.workers import Memo, map_rows
+from tapeworks.llm.word_encoding import load_encoder
+from tapeworks.llm.workers import map_rows
 
 PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT,"
@@ -34,7 +33,6 @@ ATTENTION_WEIGHT = 1 / (12 * 2048)
 
 _ID_BYTES = 4
 _SEQUENCE_IDS_PER_POOL = 2**32
-_REMEMBERED_WORDS = 600_000
 
 
 class Placement(NamedTuple):
@@ -73,7 +71,7 @@ def pack_documents(
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack_pools(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode = _encoder(tokenizer_file)
+        encode = load_encoder(tokenizer_file)
         ending = array("I", [end_id]).tobytes()
         for pool, members in groupby(rows, itemgetter(0)):
             first_sequence = pool * _SEQUENCE_IDS_PER_POOL
@@ -141,27 +139,3 @@ def _lots(members: Iterator[tuple], most_bytes: int) -> Iterator[list[tuple]]:
             lot, size = [], 0
     if lot:
         yield lot
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str):
-    """A function from UTF-8 text to its packed ids, which a worker keeps from task to task.
-
-    A tokenizer that drops white space encodes each word by itself, so it is asked once per
-    distinct word instead of once per text. That is several times faster.
-    """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
-    words = Memo(encode, _REMEMBERED_WORDS)
-
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
-
-    probe = b" It's  1 2 , . a\tb\nc\x0bd\x0ce\r\n"
-    return encode_by_word if encode_by_word(probe) == encode(probe) else encode

@@ -1,17 +1,21 @@
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tapeworks.llm.jobs import BYTE_TOKENIZER, PACKING_TOKENIZER
 from tapeworks.llm.packing import assemble_sequences, balance, pack_documents
+from tapeworks.llm.word_encoding import load_encoder
 from tapeworks.llm.workers import tokenizer_path
 from tests.llm.corpus import frame, prose, with_odd_rows
 
+library = cache(Tokenizer.from_file)
+
 
 @given(st.lists(st.integers(1, 50), max_size=40), st.integers(1, 20))
 def test_every_token_has_one_place_in_the_fewest_sequences(lengths, capacity):
@@ -31,6 +35,14 @@ def test_a_piece_goes_to_the_cheapest_sequence_and_not_to_the_emptiest():
     assert costs == [72, 52]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aAsÉßµ'.,!1 \n\u030c"))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(text):
+    path = tokenizer_path(PACKING_TOKENIZER)
+    ids = np.frombuffer(load_encoder(path)(text.encode()), "<u4").tolist()
+    assert ids == library(path).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, BYTE_TOKENIZER])
 def test_the_pieces_spell_each_document_as_the_tokenizer_does(spark, name):
     dice, path = random.Random(1), tokenizer_path(name)
@@ -40,7 +52,7 @@ def test_the_pieces_spell_each_document_as_the_tokenizer_does(spark, name):
     packed = pack_documents(docs, path, capacity=128, end_id=2, pool_bytes=40_000)
     pieces = packed.collect()
 
-    tokenizer, expected = Tokenizer.from_file(path), Counter()
+    tokenizer, expected = library(path), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.update((doc_id, len(ids), at, token) for at, token in enumerate(ids))
