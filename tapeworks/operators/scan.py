@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeworks.operators.skew import SLICE, KeyOrder
+from tapeworks.sources.folders import materialize
 
 
 class Fold(ABC):
@@ -193,10 +194,11 @@ def join_slices(rows: DataFrame, per_slice: DataFrame, order: KeyOrder, into: st
     """Give each labelled row its slice's row of ``per_slice``, as the struct column ``into``.
 
     Only hot keys have such rows, one more than their fences, so ``MAX_SLICES`` bounds the
-    broadcast whatever the size of the data.
+    broadcast whatever the size of the data. They are stored first: left as a plan, each further
+    scan of the result would repeat theirs, and so double the passes over the log.
     """
     same_slice = " AND ".join(f"`{name}` <=> {into}.`{name}`" for name in (*order.keys, SLICE))
-    packed = per_slice.select(F.struct("*").alias(into))
+    packed = materialize(per_slice).select(F.struct("*").alias(into))
     return rows.join(F.broadcast(packed), F.expr(same_slice), "left")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tapeworks.functions.literals import constant
 from tapeworks.session import HOT_KEY_ROWS, SLICE_ROWS, input_bytes, is_small
+from tapeworks.sources.folders import shared_root
 
 SLICE = "_slice"
 
@@ -49,6 +50,8 @@ class KeyOrder:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> "KeyOrder":
         """Place fences by one pass over ``rows``, or over any frame distributed like them."""
+        # Only slices need the shared folder, but its lack should show on a small trial too.
+        shared_root(rows.sparkSession)
         places = rows.selectExpr(*_place(rows, keys, columns))
         return cls(tuple(keys), tuple(columns), () if is_small(places) else _fences(places))
 

@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark is configured for."""
 
+import json
 import re
 import tempfile
 import uuid
@@ -44,7 +45,12 @@ class Folder:
         entries = self._files.listStatus(self._location)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(map(int, re.findall(rf"/{label}=(\d+)[,}}]", listing)))
+        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
+
+    def state(self) -> str:
+        """A text that changes whenever a file here is added, removed or written anew."""
+        entries = self._files.listStatus(self._location)
+        return self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
 
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
@@ -85,6 +91,15 @@ class Folder:
         with closing(self._files.open((self / name)._location)) as file:
             return bytes(file.readAllBytes()).decode()
 
+    def add_note(self, note: dict) -> None:
+        """Save a little JSON, which takes the place of the note before."""
+        number = max(self.numbers("note"), default=0) + 1
+        self.publish_text(f"note={number}", json.dumps(note))
+
+    def last_note(self) -> dict | None:
+        numbers = self.numbers("note")
+        return json.loads(self.read_text(f"note={numbers[-1]}")) if numbers else None
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -99,7 +114,7 @@ class Folder:
 
 def new_folder(spark: SparkSession, label: str = "job") -> Folder:
     """An unused path under the cluster's shared ``spark.checkpoint.dir``."""
-    return Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+    return Folder(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
 def folder_or_new(spark: SparkSession, path: str | None) -> Folder:
@@ -132,11 +147,12 @@ def reusable(rows: DataFrame) -> DataFrame:
 
     A cluster without a shared folder is refused either way, so that a small trial shows the lack.
     """
-    _shared_root(rows.sparkSession)
+    shared_root(rows.sparkSession)
     return rows if is_small(rows) else materialize(rows)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach; a cluster that names none is refused."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

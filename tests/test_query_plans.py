@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tapeworks.jobs import books, opportunities, prices
+from tapeworks.jobs import books, opportunities, positions, prices
 from tapeworks.model import TRADE
 from tapeworks.operators.messages import decode_messages, encode_messages
 from tapeworks.operators.screening import accepted
 from tapeworks.plans.trades import route
+from tapeworks.session import session_defaults
 from tapeworks.sources.inputs import read_table
 
 
@@ -79,6 +80,22 @@ def test_the_rows_of_a_hot_key_are_shuffled_by_slice(spark, awkward_data, as_if_
     assert not re.search("SortMergeJoin|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        books.average_cost_book,
+        opportunities.asof_opportunities,
+        positions.reconcile_positions,
+        prices.smoothed_prices,
+    ],
+)
+def test_slicing_does_not_repeat_the_plan_below_it(spark, awkward_data, as_if_large, job):
+    with session_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(job(spark, awkward_data))
+    assert 1 <= plan.count("trades.parquet") <= 2 and plan.count("positions.parquet") <= 2
+    assert plan.count("MapInArrow") <= 1
+
+
 def test_the_daily_top_is_cut_down_before_a_day_meets_in_one_task(spark, awkward_data):
     plan = plan_of(opportunities.top_opportunities(spark, awkward_data))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
