@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapeworks.model import ENVELOPE
+from tapeworks.model import ENVELOPE, LOG_ORDER
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.inputs import MESSAGE_SCHEMA, stream_files
 from tapeworks.sources.offsets import StartPoint
@@ -52,19 +53,26 @@ class FileSource:
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """A Kafka topic. ``options`` go to the connector and, as they hold secrets, never print."""
+    """A Kafka topic. ``options`` go to the connector and, as they hold secrets, never print.
+
+    With ``origins``, messages that this library sent have the place and time of their trade again.
+    """
 
     topic: str
     options: Mapping[str, str] = field(repr=False)
+    origins: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.options)
-        return from_kafka(reader.option("subscribe", self.topic).load())
+        return self._load(spark.read)
 
     def stream(self, home: Folder, from_latest: bool = False) -> DataFrame:
         start = "latest" if from_latest else "earliest"
-        reader = home.spark.readStream.format("kafka").option("startingOffsets", start)
-        return from_kafka(reader.options(**self.options).option("subscribe", self.topic).load())
+        return self._load(home.spark.readStream.option("startingOffsets", start))
+
+    def _load(self, reader) -> DataFrame:
+        own = {"subscribe": self.topic, "includeHeaders": self.origins}
+        records = reader.format("kafka").options(**self.options).options(**own).load()
+        return from_kafka(records, self.origins)
 
 
 @dataclass(frozen=True)
@@ -74,7 +82,7 @@ class KafkaSink:
     options: Mapping[str, str] = field(repr=False)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        to_kafka(rows).write.format("kafka").options(**self.options).save()
+        to_kafka(in_key_order(rows)).write.format("kafka").options(**self.options).save()
 
 
 def file_sink(folder: Folder) -> AppendTable:
@@ -82,17 +90,34 @@ def file_sink(folder: Folder) -> AppendTable:
     return AppendTable(folder, partition_by=["topic"])
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def from_kafka(records: DataFrame, origins: bool = False) -> DataFrame:
+    """Kafka's rows as messages; with ``origins``, at the place that ``to_kafka`` gave them, if any."""
+
+    def sent(name: str) -> str:
+        header = f"try_element_at(filter(headers, header -> header.key = '{name}'), -1)"
+        return f"try_cast(string({header}.value) AS BIGINT)" if origins else "bigint(NULL)"
+
     return records.selectExpr(
         "topic",
-        "bigint(partition) AS partition_no",
-        "offset AS seq",
-        "timestamp AS ts",
+        f"coalesce({sent('partition_no')}, partition) AS partition_no",
+        f"coalesce({sent('seq')}, offset) AS seq",
+        f"coalesce(timestamp_micros({sent('ts')}), timestamp) AS ts",
         "key AS msg_key",
         "value AS msg_value",
     )
 
 
+def in_key_order(messages: DataFrame) -> DataFrame:
+    """Let one task send a key's messages of one topic and input partition, in their log order.
+
+    Kafka keeps order only for a single sender, so a hot key can't be divided further; the size of a
+    micro-batch bounds its task. Keyless messages have no order to keep, and are spread evenly.
+    """
+    spread = F.when(F.isnull("msg_key"), F.col("seq"))
+    by_key = messages.repartition("topic", "partition_no", "msg_key", spread)
+    return by_key.sortWithinPartitions(*LOG_ORDER)
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Kafka assigns new offsets and times, so the message's own travel along as headers."""
     headers = ", ".join(
