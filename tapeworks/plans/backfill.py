@@ -1,16 +1,13 @@
 """All output topics at once, recomputed from the stored logs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.market import side_topic
 from tapeworks.functions.timeline import utc_day
-from tapeworks.model import TOPICS, TRADE, Topics
+from tapeworks.model import PRICE, TOPICS, TRADE, Topics
 from tapeworks.operators.screening import require_fields
 from tapeworks.plans.opportunities import at_trade_time
-from tapeworks.plans.trades import price_records
 
 
 def output_records(trades: DataFrame, changelog: DataFrame, topics: Topics = TOPICS) -> DataFrame:
@@ -19,12 +16,19 @@ def output_records(trades: DataFrame, changelog: DataFrame, topics: Topics = TOP
     Incomplete trades are the rejected rows, and stay under the name of their own topic.
     """
     topic = F.when(F.isnull("reason"), side_topic(topics)).otherwise(topics.trades)
-    branches = [
-        require_fields(trades, TRADE).withColumn("topic", topic),
-        at_trade_time(trades, changelog).withColumn("topic", F.lit(topics.opportunities)),
-        price_records(trades).withColumn("topic", F.lit(topics.prices)),
-    ]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), branches)
+    # A keyed trade is also a price, which it gives in the same scan.
+    roles = "if(reason IS NULL AND msg_key IS NOT NULL, array(false, true), array(false))"
+    is_price = F.col("is_price")
+    unpriced = [name for name in TRADE.columns if name not in PRICE.columns]
+    sides_and_prices = (
+        require_fields(trades, TRADE)
+        .withColumn("is_price", F.explode(F.expr(roles)))
+        .withColumn("topic", F.when(is_price, topics.prices).otherwise(topic))
+        .withColumns({name: F.when(~is_price, F.col(name)) for name in unpriced})
+        .drop("is_price")
+    )
+    opportunities = at_trade_time(trades, changelog).withColumn("topic", F.lit(topics.opportunities))
+    return sides_and_prices.unionByName(opportunities, allowMissingColumns=True)
 
 
 def manifest(records: DataFrame) -> DataFrame:
