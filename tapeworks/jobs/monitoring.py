@@ -1,7 +1,7 @@
 """The alerting and monitoring streams, run over the stored logs.
 
-Each reads the files where they lie and, given the same ``home`` again, only those added since.
-Some take ``steps``, to replay the log in so many batches instead, with a restart after each.
+Each takes its backlog in batches of bounded size and, given the same ``home`` again, only what was
+added since. Some take ``steps``, to have at least so many batches, with a restart after each.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,6 +9,7 @@ from tapeworks.model import POSITION
 from tapeworks.operators.changelog import current_table, drop_keyless
 from tapeworks.operators.messages import decode_messages
 from tapeworks.plans import positions
+from tapeworks.sources.backlog import Backlog
 from tapeworks.sources.folders import folder_or_new
 from tapeworks.sources.inputs import read_registry, read_table, read_tables, stream_table
 from tapeworks.sources.outputs import SnapshotTable
@@ -55,18 +56,21 @@ def merge_position_changes(
 ) -> DataFrame:
     """Store the table as of ``increment_start``, merge in the rest, and report on each key.
 
-    This is the incremental load for those who run no stream. A record that stands behind the stored
-    one in the log changes nothing, so an increment may safely be merged twice. The ``outcome`` is
+    This is the incremental load for those who run no stream: each run merges what the log has
+    gained into the ``KeyedTable`` in ``home``. A record that stands behind the stored one changes
+    nothing, so an increment may safely be merged twice. The ``outcome`` of all increments so far is
     ``inserted``, ``updated``, ``deleted``, ``kept`` or ``absent``; ``old_qty`` is the holding
     before, and the other columns are the position after.
     """
-    changelog = drop_keyless(read_table(spark, data_dir, "positions"))
-    table = tables.declare_position_table(folder_or_new(spark, home), changelog)
+    folder = folder_or_new(spark, home)
+    backlog = Backlog(spark, data_dir, "positions", (folder / "_bookmarks").last_note())
+    changes = drop_keyless(backlog.rows)
+    base, table = (tables.declare_position_table(at, changes) for at in (folder / "_base", folder))
     in_base = F.col("ts") < F.lit(increment_start)
-    table.merge(changelog.where(in_base), batch_id=0)
-    table.merge(changelog.where(~in_base), batch_id=1)
-    touched = table.changes(0).unionByName(table.changes(1))
-    return positions.merge_report(table.read(before=1), table.read(), touched)
+    table.merge_next(base.merge_next(changes.where(in_base)))
+    table.merge_next(changes.where(~in_base))
+    (folder / "_bookmarks").add_note(backlog.bookmark())
+    return positions.merge_report(base.read(), table.read(), table.known_keys())
 
 
 def position_change_feed(

@@ -1,14 +1,15 @@
 """The trade application and its parts: the jobs that fill the desk's output topics."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.avro_schema import Registry
 from tapeworks.functions.binary import hex_text, utf8_text
-from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, PRICE, TOPICS, TRADE, RecordType
+from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, PRICE, TOPICS, TRADE
 from tapeworks.operators.changelog import latest_by_key
 from tapeworks.operators.messages import decode_messages
 from tapeworks.plans import audits, backfill
@@ -18,21 +19,22 @@ from tapeworks.sources.inputs import (
     read_registry,
     read_table,
     read_tables,
-    stream_table,
     table_path,
 )
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import ScreenedTable
 from tapeworks.streaming import delivery, enrichment, publishing
 from tapeworks.streaming.application import TradeApplication
-from tapeworks.streaming.faults import BadMessageError, Fault, from_faults_on, last_faults
+from tapeworks.streaming.faults import BadMessageError, Fault, first_faults, from_faults_on
+from tapeworks.streaming.job import StreamJob
+from tapeworks.streaming.lookups import ArrivalClocks
 from tapeworks.streaming.replay import (
-    STEP,
     by_key_arrival,
-    by_offset,
     by_partition_arrival,
+    by_value,
     even_times,
     in_any_order,
+    in_log_order,
     replay,
 )
 from tapeworks.streaming.settings import Settings
@@ -92,20 +94,8 @@ def publish_opportunities(
     on the result.
     """
     registry = read_registry(spark, data_dir)
-    trade_log, position_log = read_tables(spark, data_dir, "trade_messages", "position_messages")
-    cuts = even_times(trade_log, steps)
-
-    def enricher(trade_messages, position_messages, home):
-        trades = decode_messages(trade_messages, registry, TRADE)
-        changelog = decode_messages(position_messages, registry, POSITION)
-        return enrichment.in_arrival_order(trades, changelog, home, registry)
-
-    job = replay(
-        enricher,
-        _by_readable_arrival(trade_log, cuts, registry, TRADE),
-        _by_readable_arrival(position_log, cuts, registry, POSITION),
-        home=home,
-    )
+    enricher = partial(enrichment.in_arrival_order, registry=registry)
+    job = _replay_arrivals(enricher, enrichment.key_clocks, spark, data_dir, home, steps)
     written = decode_messages(job.output.read(), registry, OPPORTUNITY)
     return written.select(*ENVELOPE, *OPPORTUNITY.columns)
 
@@ -113,19 +103,17 @@ def publish_opportunities(
 def opportunities_in_arrival_order(
     spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 3
 ) -> DataFrame:
-    """Replay both raw logs, each at its own pace, enriching trades from the positions so far.
+    """Enrich each raw trade at once, from whatever position has arrived under its key by then.
+
+    Each partition of the two feeds runs at its own pace: a readable message arrives at the greatest
+    ``ts`` of its partition so far. A trade never sees a position that arrived after it, and neither
+    ``steps`` nor the size of batches has any effect on the result.
 
     Returns the opportunities, each with the place and time of the position record that it saw.
     """
-    registry = read_registry(spark, data_dir)
-    logs = read_tables(spark, data_dir, "trade_messages", "position_messages")
-
-    def enricher(trade_messages, position_messages, home):
-        trades = decode_messages(trade_messages, registry, TRADE)
-        changelog = decode_messages(position_messages, registry, POSITION)
-        return enrichment.as_delivered(trades, changelog, home)
-
-    return replay(enricher, *(by_offset(log, steps) for log in logs), home=home).output.read()
+    clocks = enrichment.partition_clocks
+    job = _replay_arrivals(enrichment.as_delivered, clocks, spark, data_dir, home, steps)
+    return job.output.read()
 
 
 def publish_prices(
@@ -164,17 +152,19 @@ def first_start_at_latest(
 
     Returns each routed trade, with the position of its opportunity if it ``matched`` one.
     """
-    trades, changelog = read_tables(spark, data_dir, "trades", "positions")
-    start = StartPoint.at_time(trades, started_at)
-    unread = trades.where(start.reached())
-    cuts = [cut for cut in even_times(unread, steps) if cut > started_at]
-    written = replay(
-        enrichment.at_trade_time,
-        by_partition_arrival(unread, cuts),
-        by_key_arrival(changelog, cuts),
-        home=home,
-        start=start,
-    ).output.read()
+    trades = read_table(spark, data_dir, "trades")
+    start = _saved_start(spark, home) or StartPoint.at_time(trades, started_at)
+
+    def unread(trades: DataFrame, changelog: DataFrame) -> DataFrame:
+        return enrichment.merged(trades.where(start.reached()), changelog)
+
+    def cut(feeds: DataFrame, _: Folder) -> DataFrame:
+        new_trades, changes = feeds.where("source = 'trades'"), feeds.where("source != 'trades'")
+        cuts = [cut for cut in even_times(new_trades, steps) if cut > start.time]
+        return by_partition_arrival(new_trades, cuts).unionByName(by_key_arrival(changes, cuts))
+
+    enricher, tables = partial(enrichment.at_trade_time, start=start), ["trades", "positions"]
+    written = replay(enricher, spark, data_dir, tables, home, merge=unread, cut=cut).output.read()
 
     is_opportunity = F.col("topic") == TOPICS.opportunities
     routed = written.where(~is_opportunity).select("partition_no", "seq", "msg_key", "topic")
@@ -194,13 +184,17 @@ def resume_from_commits(
     """Route the trades from an application's last committed offsets on; return what was routed.
 
     This takes over from a consumer that kept its progress in ``offset_commits``. The newest commit
-    of a partition counts even if it winds back, and a partition with none starts at its end. The
-    job is stopped and restarted between its ``steps``. Incomplete trades are quarantined.
+    of a partition counts even if it winds back, and a partition with none starts at its end. Later
+    runs go on from the job's own progress instead. Incomplete trades are quarantined.
     """
     trades, commits = read_tables(spark, data_dir, "trades", "offset_commits")
-    start = StartPoint.from_commits(trades, commits, app_name)
-    unread = by_offset(trades.where(start.reached()), steps)
-    return replay(publishing.typed_router, unread, home=home, start=start).output.read()
+    start = _saved_start(spark, home) or StartPoint.from_commits(trades, commits, app_name)
+
+    def unread(log: DataFrame) -> DataFrame:
+        return log.where(start.reached())
+
+    router = partial(publishing.typed_router, start=start)
+    return in_any_order(router, spark, data_dir, "trades", home, steps, unread).output.read()
 
 
 def stop_at_bad_message(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -210,7 +204,7 @@ def stop_at_bad_message(spark: SparkSession, data_dir: str, home: str | None = N
     restarted. Each partition's row has the ``stop_seq`` and ``reason`` of that message, or nulls,
     and the distinct offsets that are ``good_before`` it and ``blocked`` from it on.
     """
-    faults = _read_until_blocked(_ordered_trades(spark, data_dir), folder_or_new(spark, home))
+    faults = _read_until_blocked(spark, data_dir, home)
     return audits.blockage(read_table(spark, data_dir, "trade_messages"), faults)
 
 
@@ -220,12 +214,12 @@ def resume_after_bad_message(
     """Unblock a strict reader by letting it quarantine, and report on every trade message.
 
     The reader first runs until bad messages stop it, then goes on from the same checkpoint. Each
-    input row comes back once, with the ``outcome`` ``delivered`` (before the stop), ``resumed``
-    (after it) or ``quarantined``, the last with its ``reason``.
+    input row comes back once, with the ``outcome`` ``delivered`` (before its partition's first bad
+    message), ``resumed`` (after it) or ``quarantined``, the last with its ``reason``.
     """
-    trades, folder = _ordered_trades(spark, data_dir), folder_or_new(spark, home)
-    was_blocked = from_faults_on(_read_until_blocked(trades, folder))
-    job = delivery.reader(trades, folder, strict=False).drain()
+    home = folder_or_new(spark, home).path
+    was_blocked = from_faults_on(_read_until_blocked(spark, data_dir, home))
+    job = _read_trades(spark, data_dir, home, strict=False)
     outcome = (
         F.when(F.isnotnull("reason"), "quarantined")
         .when(F.expr(was_blocked), "resumed")
@@ -273,25 +267,52 @@ def _run_application(spark: SparkSession, data_dir: str, home: str | None) -> Tr
     return TradeApplication(spark, Settings.from_mapping(settings)).drain()
 
 
-def _ordered_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = stream_table(spark, data_dir, "trade_messages", ordered=True)
-    return decode_messages(messages, read_registry(spark, data_dir), TRADE)
+def _saved_start(spark: SparkSession, home: str | None) -> StartPoint | None:
+    return None if home is None else StartPoint.saved(Folder(spark, home))
+
+
+def _read_trades(spark: SparkSession, data_dir: str, home: str | None, strict: bool) -> StreamJob:
+    registry = read_registry(spark, data_dir)
 
+    def reader(messages: DataFrame, home: Folder) -> StreamJob:
+        return delivery.reader(decode_messages(messages, registry, TRADE), home, strict)
 
-def _read_until_blocked(trades: DataFrame, home: Folder) -> list[Fault]:
-    """Run the strict reader, and return the messages that stopped it, if any did."""
+    return in_log_order(reader, spark, data_dir, "trade_messages", home, steps=None)
+
+
+def _read_until_blocked(spark: SparkSession, data_dir: str, home: str | None) -> list[Fault]:
+    """Run the strict reader, and return the first bad message of each partition of the log.
+
+    The reader itself knows only those of the batch at which it is stuck.
+    """
     try:
-        delivery.reader(trades, home).drain()
+        _read_trades(spark, data_dir, home, strict=True)
     except StreamingQueryException as failure:
         if not BadMessageError.caused(failure):
             raise
-    return last_faults(home)
+    messages = read_table(spark, data_dir, "trade_messages")
+    return first_faults(decode_messages(messages, read_registry(spark, data_dir), TRADE))
 
 
-def _by_readable_arrival(
-    messages: DataFrame, cuts: list[datetime], registry: Registry, record: RecordType
-) -> DataFrame:
-    """Cut a raw log by arrival. Bad messages go along, but their times hold nothing back."""
-    decoded = decode_messages(messages.selectExpr("*", "struct(*) AS raw"), registry, record)
-    cut = by_key_arrival(decoded, cuts, clock=F.expr("if(reason IS NULL, ts, NULL)"))
-    return cut.select("raw.*", STEP)
+def _replay_arrivals(
+    build: Callable[[DataFrame, Folder], StreamJob],
+    clocks: Callable[[DataFrame, Folder], ArrivalClocks],
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None,
+    steps: int,
+) -> StreamJob:
+    """Replay both raw logs, decoded once. Bad messages go along, but hold nothing back."""
+    registry = read_registry(spark, data_dir)
+
+    def decoded(trades: DataFrame, changelog: DataFrame) -> DataFrame:
+        return enrichment.merged(
+            decode_messages(trades, registry, TRADE), decode_messages(changelog, registry, POSITION)
+        )
+
+    def cut(feeds: DataFrame, home: Folder) -> DataFrame:
+        stamped = clocks(feeds, home).stamp(feeds, counts="reason IS NULL")
+        return by_value(stamped, F.col("arrival"), even_times(feeds, steps)).drop("arrival")
+
+    tables = ["trade_messages", "position_messages"]
+    return replay(build, spark, data_dir, tables, home, merge=decoded, cut=cut)

@@ -56,12 +56,12 @@ def with_effective_time(records: DataFrame, into: str = "valid_from") -> DataFra
     return scan_by(drop_keyless(records), ["msg_key"], LOG_ORDER, **{into: RunningMax("ts")})
 
 
-def with_validity(records: DataFrame) -> DataFrame:
+def with_validity(records: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """Keyed records with ``valid_from``, and ``valid_to``, when their successor takes effect."""
     scanned = scan_by(
         drop_keyless(records),
         ["msg_key"],
-        LOG_ORDER,
+        order,
         valid_from=RunningMax("ts"),
         valid_to=Following("ts"),
     )

@@ -56,9 +56,7 @@ def merge_report(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFr
         END AS outcome"""
     held = [f"new.{name}" for name in POSITION.columns]
     return (
-        keys.select("msg_key")
-        .distinct()
-        .join(old, "msg_key", "left")
+        keys.join(old, "msg_key", "left")
         .join(new, "msg_key", "left")
         .selectExpr("msg_key", outcome, "old.position_qty AS old_qty", *held)
     )

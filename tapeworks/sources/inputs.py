@@ -47,13 +47,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """A table as a stream of its files: those it has now, then those that are added.
 
-    A backlog is taken in batches of bounded size, whose order means nothing. If ``ordered``, it
-    is taken as one batch instead, so that no stored row comes after a later one.
+    A backlog is taken in batches of bounded size, the oldest files first, unless ``at_once``.
     """
-    options = {} if ordered else bounded_batches(spark)
+    options = {} if at_once else bounded_batches(spark)
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], **options)
 
 
@@ -82,3 +81,19 @@ def parse_registry(writer_schemas: DataFrame) -> Registry:
     texts = writer_schemas.select("schema_id", "schema_json")
     rows = collect_bounded(texts, MAX_SCHEMAS, "schemas")
     return {schema_id: AvroSchema.parse(schema_id, text) for schema_id, text in sorted(rows)}
+
+
+class LiveRegistry:
+    """A registry table to which schemas may be added while a job runs."""
+
+    def __init__(self, table: Folder):
+        self._table, self._loaded = table, (None, {})
+
+    def current(self) -> Registry:
+        """The schemas registered by now. The table is read again only if its files have changed."""
+        (known_state, registry), state = self._loaded, self._table.state()
+        if state != known_state:
+            reader = self._table.spark.read.schema(SCHEMAS["writer_schemas"])
+            registry = parse_registry(reader.parquet(self._table.path))
+            self._loaded = state, registry
+        return registry

@@ -1,45 +1,64 @@
 """Parquet outputs that stay whole when a job is retried, rerun or read while it writes.
 
 Each write is one new, numbered subfolder. Nothing is overwritten or removed, so a micro-batch
-that Spark delivers twice is stored once, and a slow reader never loses its files. Every output
-records its own layout, so that readers need only its path.
+that Spark delivers twice is stored once. Every output records its own layout, so that readers need
+only its path. A table that is ``dated_by`` a timestamp has a subfolder for each UTC day of it, so
+that a batch can consult the past without opening the files of unrelated days.
 """
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tapeworks.functions.timeline import DAY, interval_no
 from tapeworks.operators.changelog import latest_by_key
 from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import accepted, rejected
-from tapeworks.session import COMPACT_AFTER, input_bytes
+from tapeworks.session import COMPACT_AFTER, collect_bounded, input_bytes
 from tapeworks.sources.folders import Folder
 
 _LAYOUT_FILE = "_layout.json"
 _BY_BATCH = ["_batch"]
 
+# Days are numbered from the epoch. The years 1 to 9999 have fewer than this many.
+_DAY_NO = "day_no"
+_MAX_DAYS = 4_000_000
+
+
+def days_of(rows: DataFrame, time: str = "ts", reach: int = 0) -> set[int]:
+    """The days that lie at most ``reach`` seconds from the ``time`` of some row."""
+    ends = (interval_no(f"{time} {sign} INTERVAL {reach} SECONDS", DAY) for sign in "-+")
+    spans = collect_bounded(rows.select(*ends).distinct(), 2 * _MAX_DAYS, "spans of days")
+    return {day for first, last in spans for day in range(first, last + 1)}
+
+
+def days_from(days: Collection[int]) -> range:
+    """The first of ``days`` and all after it."""
+    return range(min(days, default=_MAX_DAYS), _MAX_DAYS)
+
 
 class _Layout(NamedTuple):
     schema: StructType
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
+    dated_by: str | None = None
 
     @classmethod
     def load(cls, folder: Folder) -> "_Layout":
         if not (folder / _LAYOUT_FILE).exists():
             raise FileNotFoundError(f"nothing has been written to {folder.path}")
         saved = json.loads(folder.read_text(_LAYOUT_FILE))
-        return cls(StructType.fromJson(saved["schema"]), saved["keys"], saved["order"])
+        return cls(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def save(self, folder: Folder) -> None:
-        saved = {"schema": self.schema.jsonValue(), "keys": self.keys, "order": self.order}
+        saved = self._asdict() | {"schema": self.schema.jsonValue()}
         folder.publish_text(_LAYOUT_FILE, json.dumps(saved))
 
     def read(self, spark: SparkSession, parts: Sequence[Folder]) -> DataFrame:
@@ -48,24 +67,34 @@ class _Layout(NamedTuple):
 
 
 class SnapshotTable:
-    """The result of a batch job. A rerun takes its place in one step, for all readers."""
+    """The result of a batch job, which a rerun replaces; any Parquet reader can open it.
+
+    A new version is published whole, and only then is the old one moved into ``_retired``, where
+    readers of the folder don't look. A rerun that fails leaves the old version as it was.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "SnapshotTable":
-        version = max(self.folder.numbers("version"), default=0) + 1
-        with self.folder.drafting(f"version={version}") as draft:
+        earlier = self.folder.numbers("version")
+        with self.folder.drafting(f"version={max(earlier, default=0) + 1}") as draft:
             draft.write(rows, partition_by)
             _Layout(rows.schema).save(draft)
+        for number in earlier:
+            # A folder without a layout is somebody else's, whatever its name.
+            if (self.folder / f"version={number}" / _LAYOUT_FILE).exists():
+                retired = (self.folder / "_retired").create()
+                (self.folder / f"version={number}").move_to(retired / str(number))
         return self
 
     def current(self) -> Folder:
         """The plain Parquet folder of the newest version."""
         return self.folder / f"version={max(self.folder.numbers('version'), default=1)}"
 
-    def read(self) -> DataFrame:
-        version = self.current()
+    def read(self, retired: int | None = None) -> DataFrame:
+        """The current version, or the ``retired`` one of that number; they count from 1."""
+        version = self.current() if retired is None else self.folder / "_retired" / str(retired)
         return _Layout.load(version).read(version.spark, [version])
 
 
@@ -90,9 +119,11 @@ class ScreenedTable:
 class AppendTable:
     """The ever-growing output of one streaming query; any Parquet reader can open it."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, partition_by: Sequence[str] = (), dated_by: str | None = None
+    ):
         self.folder = folder
-        self.partition_by = partition_by
+        self.partition_by, self.dated_by = partition_by, dated_by
 
     def declare(self, like: DataFrame) -> "AppendTable":
         """Make the table readable, as empty, even before its first batch."""
@@ -102,7 +133,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, once."""
         self.declare(rows)
-        self.folder.publish(f"batch={batch_id}", rows, self.partition_by)
+        _publish(self.folder, f"batch={batch_id}", rows, self.dated_by, self.partition_by)
 
     def has_batch(self, batch_id: int) -> bool:
         return (self.folder / f"batch={batch_id}").exists()
@@ -113,17 +144,18 @@ class AppendTable:
         writer = stream.writeStream.format("parquet").option("path", self.folder.path)
         return writer.partitionBy(*self.partition_by)
 
-    def read(self, batches: range | None = None) -> DataFrame:
-        """All rows, or those that ``append`` stored for the given ``batches``."""
+    def read(self, batches: range | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those that ``append`` stored for the given ``batches`` and ``days``."""
         layout, spark = _Layout.load(self.folder), self.folder.spark
         if batches is None:
             return layout.read(spark, [self.folder])
         if not batches:
             return layout.read(spark, [])
-        # Declared, since Spark can't infer the column while no batch has brought any files.
-        numbered = _Layout(StructType([*layout.schema]).add("batch", "long"))
-        rows = numbered.read(spark, [self.folder])
-        return rows.where(F.col("batch").between(batches[0], batches[-1])).drop("batch")
+        # Declared, since Spark can't infer these columns while no batch has brought any files.
+        numbered = _Layout(StructType([*layout.schema]).add("batch", "long").add(_DAY_NO, "long"))
+        rows = numbered.read(spark, [self.folder]).where(_is_among("batch", batches))
+        rows = rows if days is None else rows.where(_is_among(_DAY_NO, days))
+        return rows.drop("batch", _DAY_NO)
 
 
 class KeyedTable:
@@ -138,7 +170,11 @@ class KeyedTable:
         self.folder = folder
 
     def declare(
-        self, like: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        dated_by: str | None = None,
     ) -> "KeyedTable":
         """Create the table, empty, for rows ``like`` the given ones, unless it exists.
 
@@ -146,34 +182,45 @@ class KeyedTable:
         the row of the latest batch, and a batch must not bring a key twice.
         """
         rows = like if order else _with_batch(like, 0)
-        _Layout(rows.schema, keys, order or _BY_BATCH).save(self.folder)
+        _Layout(rows.schema, keys, order or _BY_BATCH, dated_by).save(self.folder)
         return self
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply the upserts and deletes of one micro-batch, once."""
         by_batch = self._layout.order == _BY_BATCH
         changes = _with_batch(changes, batch_id).select(*self._layout.schema.names)
-        self.folder.publish(f"changes={batch_id}", changes if by_batch else self._latest(changes))
+        changes = changes if by_batch else self._latest(changes)
+        _publish(self.folder, f"changes={batch_id}", changes, self._layout.dated_by)
 
         parts = self._parts(before=batch_id + 1)
         if self._is_worth_folding(parts):
             rows = self._latest(self._records(parts))
             # Under an order of its own, a tombstone must stay to hold off older, late records.
-            self.folder.publish(f"full={batch_id}", _live(rows) if by_batch else rows)
+            rows = _live(rows) if by_batch else rows
+            _publish(self.folder, f"full={batch_id}", rows, self._layout.dated_by)
+
+    def merge_next(self, changes: DataFrame) -> DataFrame:
+        """Merge an increment outside any stream, under an unused id, and return its ``changes``."""
+        batch_id = max(self.folder.numbers("changes"), default=-1) + 1
+        self.merge(changes, batch_id)
+        return self.changes(batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         return (self.folder / f"changes={batch_id}").exists()
 
     def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        only: Callable[[DataFrame], DataFrame] | None = None,
+        days: Collection[int] | None = None,
     ) -> DataFrame:
         """The live rows, now or as they were ``before`` the given batch.
 
-        ``only`` narrows the stored records ahead of their shuffle. If it keeps a record, it must
-        keep the later ones of that key too.
+        ``only`` and ``days`` narrow the stored records ahead of their shuffle. If they keep a
+        record, they must keep the later ones of that key too.
         """
         parts = self._parts(math.inf if before is None else before)
-        rows = self._records(parts)
+        rows = self._records(parts, days)
         if only is not None:
             rows = only(rows)
         return _live(self._latest(rows) if len(parts) > 1 else rows).drop("_batch", "deleted")
@@ -182,6 +229,10 @@ class KeyedTable:
         """As ``read``, but free to leave out the keys that ``batch`` doesn't have."""
         return self.read(before, only=lambda rows: narrow_to(rows, batch, self._layout.keys))
 
+    def known_keys(self) -> DataFrame:
+        """The keys that have a stored row or tombstone."""
+        return self._records(self._parts(math.inf)).select(*self._layout.keys).distinct()
+
     def changes(self, batch_id: int) -> DataFrame:
         """What one batch merged: a row or a tombstone for each key that it touched."""
         return self._records([f"changes={batch_id}"]).drop("_batch")
@@ -203,13 +254,32 @@ class KeyedTable:
         base, changes = (input_bytes(self._records(some)) for some in (parts[:1], parts[1:]))
         return changes * len(parts) >= base
 
-    def _records(self, parts: Sequence[str]) -> DataFrame:
-        return self._layout.read(self.folder.spark, [self.folder / name for name in parts])
+    def _records(self, parts: Sequence[str], days: Collection[int] | None = None) -> DataFrame:
+        folders = [self.folder / name for name in parts]
+        if self._layout.dated_by:
+            stored = [(folder, day) for folder in folders for day in folder.numbers(_DAY_NO)]
+            folders = [of / f"{_DAY_NO}={day}" for of, day in stored if days is None or day in days]
+        return self._layout.read(self.folder.spark, folders)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self._layout.keys, self._layout.order)
 
 
+def _publish(
+    folder: Folder, name: str, rows: DataFrame, dated_by: str | None, columns: Sequence[str] = ()
+) -> None:
+    if dated_by:
+        columns = [*columns, _DAY_NO]
+        rows = rows.withColumn(_DAY_NO, interval_no(dated_by, DAY)).hint("rebalance", *columns)
+    folder.publish(name, rows, columns)
+
+
+def _is_among(name: str, numbers: Collection[int]) -> Column:
+    if isinstance(numbers, range):
+        return F.col(name).between(numbers.start, numbers.stop - 1)
+    return F.col(name).isin(sorted(numbers))
+
+
 def _with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("_batch", F.expr(f"{batch_id}L"))
 

@@ -16,7 +16,7 @@ from tapeworks.operators.changelog import drop_keyless
 from tapeworks.plans.prices import closing_price, opening_price
 from tapeworks.plans.trades import fills, keyed
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.outputs import KeyedTable, SnapshotTable
+from tapeworks.sources.outputs import KeyedTable, SnapshotTable, days_from, days_of
 from tapeworks.streaming.job import StreamJob, batchwise, upserting, waiting
 
 # With this many counters, the frequent-items sketch is off by under 0.03% of all rows.
@@ -88,17 +88,19 @@ def bursts(trades: DataFrame, home: Folder, gap_seconds: int = 5 * MINUTE) -> St
     Spark's session windows report a session only once a watermark has closed it. Here a batch is
     reduced to fragments, one per key and gap-long interval, which are then joined up with the
     stored bursts. Bursts that a late trade has bridged are deleted in favour of the merged one.
+    Those that ended on a day before the batch begins are not read.
     """
     used = keyed(trades).select("msg_key", "ts", "buy_sell", "quantity")
     like = _fragments(used, gap_seconds).withColumn("deleted", F.lit(False))
-    table = KeyedTable(home / "output").declare(like, ["msg_key", "first_ts"])
+    table = KeyedTable(home / "output").declare(like, ["msg_key", "first_ts"], dated_by="last_ts")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         reach = batch.groupBy(F.col("msg_key").alias("touched")).agg(
             F.min(shifted("ts", -gap_seconds)).alias("reach")
         )
         in_reach = F.expr("msg_key = touched AND last_ts >= reach")
-        stored = table.read(batch_id, only=lambda rows: rows.join(reach, in_reach, "left_semi"))
+        days = days_from(days_of(batch, reach=gap_seconds))
+        stored = table.read(batch_id, lambda rows: rows.join(reach, in_reach, "left_semi"), days)
         table.merge(_join_up(stored, _fragments(batch, gap_seconds), gap_seconds), batch_id)
 
     return batchwise(used, home, table, extend)

@@ -3,12 +3,12 @@
 from contextlib import ExitStack
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.model import POSITION, TRADE
 from tapeworks.operators.messages import decode_messages
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.inputs import SCHEMAS, parse_registry
+from tapeworks.sources.inputs import LiveRegistry
 from tapeworks.sources.topics import file_sink
 from tapeworks.streaming.publishing import opportunity_branch, price_branch, publish, side_branch
 from tapeworks.streaming.settings import Settings
@@ -21,19 +21,24 @@ class TradeApplication:
     """Two queries: ``positions`` keeps the position table, and ``trades`` publishes the topics.
 
     However it is run, the table first catches up with its whole changelog, so that no trade
-    misses a position which was logged before the start.
+    misses a position which was logged before the start. Each batch is decoded under the schemas
+    that are registered when it runs, so a producer's new version needs no restart.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.interval = settings.interval
         home, topics = Folder(spark, settings.home), settings.topics
-        schemas = spark.read.schema(SCHEMAS["writer_schemas"]).parquet(settings.registry)
-        registry = parse_registry(schemas)
+        schemas = LiveRegistry(Folder(spark, settings.registry))
+        registry = schemas.current()
 
-        changelog = settings.positions.stream(home / "positions")
-        self.positions = position_table(
-            decode_messages(changelog, registry, POSITION), home / "positions", settings.strict
-        )
+        def as_positions(messages: DataFrame) -> DataFrame:
+            return decode_messages(messages, schemas.current(), POSITION)
+
+        def as_trades(messages: DataFrame) -> DataFrame:
+            return decode_messages(messages, schemas.current(), TRADE)
+
+        changes = settings.positions.stream(home / "positions")
+        self.positions = position_table(changes, home / "positions", settings.strict, as_positions)
 
         branches = [
             side_branch(registry, topics),
@@ -44,9 +49,8 @@ class TradeApplication:
         sink = settings.output
         if isinstance(sink, str):
             sink = file_sink(Folder(spark, sink))
-        messages = settings.trades.stream(home / "trades", settings.from_latest)
-        trades = decode_messages(messages, registry, TRADE)
-        self.trades = publish(trades, home / "trades", branches, sink, settings.strict)
+        trades = settings.trades.stream(home / "trades", settings.from_latest)
+        self.trades = publish(trades, home / "trades", branches, sink, settings.strict, as_trades)
 
     def drain(self) -> "TradeApplication":
         """Handle everything that has arrived, then stop."""

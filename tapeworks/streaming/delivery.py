@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import accepted
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.outputs import AppendTable
+from tapeworks.sources.outputs import AppendTable, days_of
 from tapeworks.streaming.faults import guarded, quarantine_of
-from tapeworks.streaming.job import StreamJob, batchwise, on_updates, waiting
+from tapeworks.streaming.job import StreamJob, batchwise, cached, on_updates, waiting
 
 
 def drop_resends(log: DataFrame, home: Folder, max_delay: str | None = None) -> StreamJob:
@@ -36,12 +36,13 @@ def drop_resends_over_history(log: DataFrame, home: Folder) -> StreamJob:
     """As ``drop_resends``, for when no watermark may ever let a row be forgotten.
 
     A state store would hold a second copy of the whole log, so the output itself serves as the
-    memory. Each batch scans it once, which suits few large batches rather than many small ones.
+    memory. A resend has the time of its original, so a batch reads only its own days.
     """
-    output = AppendTable(home / "output").declare(log)
+    output = AppendTable(home / "output", dated_by="ts").declare(log)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        earlier = narrow_to(output.read(range(batch_id)), batch, ["partition_no", "ts"])
+        same_days = output.read(range(batch_id), days_of(batch))
+        earlier = narrow_to(same_days, batch, ["partition_no", "ts"])
         groups = (
             batch.withColumn("fresh", F.lit(True))
             .unionByName(earlier.withColumn("fresh", F.lit(False)))
@@ -57,7 +58,7 @@ def reader(decoded: DataFrame, home: Folder, strict: bool = True) -> StreamJob:
     """Deliver the good messages; if ``strict``, only up to the first bad one. See ``guarded``."""
     output = AppendTable(home / "output").declare(accepted(decoded))
     quarantine_of(home).declare(decoded)
-    return batchwise(decoded, home, output, guarded(home, output.append, strict))
+    return batchwise(decoded, home, output, cached(guarded(home, output.append, strict)))
 
 
 def _content(log: DataFrame) -> list[str]:

@@ -4,20 +4,17 @@ In all of them only trades cause output: a later position never creates or revis
 opportunity.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.avro_schema import Registry
-from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, TOPICS, TRADE, Topics
+from tapeworks.model import ENVELOPE, LOG_ORDER, OPPORTUNITY, POSITION, TOPICS, TRADE, Topics
 from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.joins import narrow_to
 from tapeworks.operators.screening import require_fields
-from tapeworks.plans.opportunities import (
-    HOLDING,
-    against_table,
-    to_opportunities,
-    with_position_held,
-)
+from tapeworks.plans.opportunities import HOLDING, against_table, to_opportunities
 from tapeworks.plans.trades import keyed, route
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.offsets import StartPoint
@@ -25,9 +22,25 @@ from tapeworks.sources.outputs import AppendTable
 from tapeworks.sources.topics import MessageSink, file_sink
 from tapeworks.streaming.faults import guarded
 from tapeworks.streaming.job import StreamJob, all_of, batchwise, cached
-from tapeworks.streaming.lookups import VersionStore, look_up_on_arrival
+from tapeworks.streaming.lookups import ArrivalClocks, VersionStore
 from tapeworks.streaming.publishing import to_messages
-from tapeworks.streaming.tables import declare_position_table
+
+_ORIGIN = ("partition_no", "seq", "ts")
+
+
+def merged(trades: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Both feeds as one, so that one checkpoint records how far each has been read."""
+    return trades.withColumn("source", F.lit("trades")).unionByName(
+        changelog.withColumn("source", F.lit("positions")), allowMissingColumns=True
+    )
+
+
+def key_clocks(feeds: DataFrame, home: Folder) -> ArrivalClocks:
+    return ArrivalClocks(home / "clocks", feeds, ["source", "msg_key"])
+
+
+def partition_clocks(feeds: DataFrame, home: Folder) -> ArrivalClocks:
+    return ArrivalClocks(home / "clocks", feeds, ["source", "partition_no"])
 
 
 def from_snapshot(
@@ -46,72 +59,48 @@ def from_snapshot(
     return batchwise(trades, home, output, enrich)
 
 
-def as_delivered(trades: DataFrame, changelog: DataFrame, home: Folder) -> StreamJob:
-    """Trades see whatever positions were delivered up to their own batch, and wait for none.
+def as_delivered(feeds: DataFrame, home: Folder, lookup_key: Column | None = None) -> StreamJob:
+    """Trades see the position of their key that was last to arrive, and wait for none.
 
-    The result depends on how the two feeds interleave, so each opportunity names the record that
-    it was built on: ``position_partition_no``, ``position_seq`` and ``position_ts``.
+    ``feeds`` are the ``merged`` decoded streams. A message arrives by its partition's clock, and
+    positions come first on ties. Each opportunity names the record that it was built on:
+    ``position_partition_no``, ``position_seq`` and ``position_ts``.
     """
-    table = declare_position_table(home / "positions", changelog)
-    output = AppendTable(home / "output")
-    origin = ("partition_no", "seq", "ts")
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        new_trades, changes = _part(batch)
-        table.merge(changes, batch_id)
-        held = table.read_for(new_trades, before=batch_id + 1)
-        matches = with_position_held(keyed(new_trades), held, *HOLDING, *origin)
-        named = [F.expr(f"position.{name} AS position_{name}") for name in origin]
-        output.append(to_opportunities(matches, *named), batch_id)
-
-    return batchwise(_merge(trades, changelog), home, output, cached(guarded(home, enrich)))
+    named = [F.col(f"position.origin.{name}").alias(f"position_{name}") for name in _ORIGIN]
+    output, clocks = AppendTable(home / "output"), partition_clocks(feeds, home)
+    return _on_arrival(feeds, home, clocks, output, lambda m: to_opportunities(m, *named), lookup_key)
 
 
 def in_arrival_order(
-    trades: DataFrame,
-    changelog: DataFrame,
+    feeds: DataFrame,
     home: Folder,
     registry: Registry,
     topics: Topics = TOPICS,
     sink: MessageSink | None = None,
 ) -> StreamJob:
-    """Trades see the last position that arrived before or with them; the output is messages."""
-    table = declare_position_table(home / "positions", changelog)
-    output = sink or file_sink(home / "output")
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        new_trades, changes = _part(batch)
-        matches = look_up_on_arrival(new_trades, changes, table, batch_id, HOLDING, "position")
-        found = to_opportunities(matches.where("NOT position.deleted"))
-        output.append(to_messages(found, registry, OPPORTUNITY, topics.opportunities), batch_id)
+    """As ``as_delivered``, but messages arrive by their key's clock, and the output is messages."""
 
-    def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_part(batch)[1], batch_id)
+    def messages(matches: DataFrame) -> DataFrame:
+        return to_messages(to_opportunities(matches), registry, OPPORTUNITY, topics.opportunities)
 
-    handle = cached(guarded(home, all_of(enrich, apply_changes)))
-    return batchwise(_merge(trades, changelog), home, output, handle)
+    output = sink or file_sink(home / "output")
+    return _on_arrival(feeds, home, key_clocks(feeds, home), output, messages)
 
 
 def at_trade_time(
-    trades: DataFrame,
-    changelog: DataFrame,
-    home: Folder,
-    start: StartPoint,
-    topics: Topics = TOPICS,
+    feeds: DataFrame, home: Folder, start: StartPoint, topics: Topics = TOPICS
 ) -> StreamJob:
     """Route typed trades from ``start`` on, and let each see the position of its own time.
 
-    No trade looks further back than ``start.time``, when the whole changelog so far was loaded.
-    The changelog must be delivered no later than the trades that it applies to. Only a first
-    run heeds ``start``; later ones carry on.
+    ``feeds`` are the ``merged`` typed streams. No trade looks further back than ``start.time``,
+    when the whole changelog so far was loaded. The changelog must be delivered no later than the
+    trades that it applies to. Only a first run heeds ``start``; later ones carry on.
     """
     start = start.pinned(home)
-    history = VersionStore(home / "positions", changelog, HOLDING, since=start.time)
+    history = VersionStore(home / "positions", feeds, HOLDING, since=start.time)
     output = AppendTable(home / "output", partition_by=["topic"])
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        new_trades, changes = _part(batch)
-        history.record(changes, batch_id)
+    def enrich(new_trades: DataFrame, batch_id: int) -> None:
         lookups = keyed(new_trades).withColumn("seen_at", F.greatest("ts", F.lit(start.time)))
         matches = history.look_up(lookups, "seen_at", "position", batch_id)
         found = to_opportunities(
@@ -120,19 +109,45 @@ def at_trade_time(
         records = route(new_trades, topics).unionByName(found, allowMissingColumns=True)
         output.append(records, batch_id)
 
-    unread = require_fields(trades.where(start.reached()), TRADE)
-    return batchwise(_merge(unread, changelog), home, output, guarded(home, enrich))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        trades, changes = _part(batch)
+        history.record(changes, batch_id)
+        guarded(home, enrich)(require_fields(trades.where(start.reached()), TRADE), batch_id)
 
+    return batchwise(feeds, home, output, handle)
 
-def _merge(trades: DataFrame, changelog: DataFrame) -> DataFrame:
-    """Both streams as one, so that one checkpoint records how far each has been read."""
-    return trades.withColumn("source", F.lit("trades")).unionByName(
-        changelog.withColumn("source", F.lit("positions")), allowMissingColumns=True
-    )
+
+def _on_arrival(
+    feeds: DataFrame,
+    home: Folder,
+    clocks: ArrivalClocks,
+    output: MessageSink,
+    describe: Callable[[DataFrame], DataFrame],
+    lookup_key: Column | None = None,
+) -> StreamJob:
+    """Match as of arrival. If batches follow that order, their cuts make no difference."""
+
+    def as_versions(changes: DataFrame) -> DataFrame:
+        return changes.withColumns({"origin": F.struct(*_ORIGIN), "ts": F.col("arrival")})
+
+    like = as_versions(feeds.withColumn("arrival", F.col("ts")))
+    history = VersionStore(home / "positions", like, [*HOLDING, "origin"], order=["ts", *LOG_ORDER])
+
+    def enrich(stamped: DataFrame, batch_id: int) -> None:
+        trades, changes = _part(stamped, "arrival")
+        history.record(as_versions(changes), batch_id)
+        lookups = drop_keyless(trades) if lookup_key is None else trades
+        matches = history.look_up(lookups, "arrival", "position", batch_id, lookup_key)
+        output.append(describe(matches.where("NOT position.deleted")), batch_id)
+
+    def stamp(batch: DataFrame, batch_id: int) -> None:
+        cached(enrich)(clocks.stamp(batch, before=batch_id), batch_id)
+
+    return batchwise(feeds, home, output, guarded(home, all_of(stamp, clocks.advance)))
 
 
-def _part(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The trades and the keyed position records in a batch of the merged stream."""
-    trades = batch.where("source = 'trades'").select(*ENVELOPE, *TRADE.columns)
-    changes = batch.where("source = 'positions'").select(*ENVELOPE, "deleted", *POSITION.columns)
-    return trades, drop_keyless(changes)
+def _part(batch: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+    """The trades and the keyed position records in a batch of the merged feeds."""
+    trades = batch.where("source = 'trades'").select(*ENVELOPE, *TRADE.columns, *more)
+    changes = drop_keyless(batch.where("source = 'positions'"))
+    return trades, changes.select(*ENVELOPE, "deleted", *POSITION.columns, *more)

@@ -43,9 +43,16 @@ def quarantine_of(home: Folder) -> AppendTable:
     return AppendTable(home / "quarantine")
 
 
-def last_faults(home: Folder) -> list[Fault]:
-    """The messages at which the job in ``home`` last stopped, if it ever did."""
-    return _Stop.last(home).faults
+def set_aside(home: Folder, rows: DataFrame, batch_id: int) -> None:
+    """Add rows to the quarantine of the job in ``home``. A clean batch leaves no folder there."""
+    quarantine = quarantine_of(home).declare(rows)
+    if not rows.isEmpty():
+        quarantine.append(rows, batch_id)
+
+
+def first_faults(screened: DataFrame) -> list[Fault]:
+    firsts = rejected(screened).groupBy("partition_no").agg(F.min("seq"), F.min_by("reason", "seq"))
+    return sorted(Fault(*row) for row in collect_bounded(firsts, MAX_PARTITIONS, "partitions"))
 
 
 def from_faults_on(faults: list[Fault]) -> str:
@@ -74,10 +81,10 @@ def guarded(home: Folder, handle: Handler, strict: bool = False) -> Handler:
             concurrently(
                 home.spark,
                 lambda: handle(accepted(batch), write_id),
-                lambda: quarantine_of(home).append(rejected(batch), write_id),
+                lambda: set_aside(home, rejected(batch), write_id),
             )
             return
-        faults = _first_faults(batch)
+        faults = first_faults(batch)
         if resumed and faults == stop.faults:
             raise BadMessageError(faults)
         handle(accepted(batch).where(f"NOT ({from_faults_on(faults)})"), write_id)
@@ -106,8 +113,3 @@ class _Stop(NamedTuple):
     def save(self, home: Folder) -> None:
         text = json.dumps([self.batch_id, self.faults])
         (home / "stops").publish_text(f"stop={self.number}", text)
-
-
-def _first_faults(batch: DataFrame) -> list[Fault]:
-    firsts = rejected(batch).groupBy("partition_no").agg(F.min("seq"), F.min_by("reason", "seq"))
-    return sorted(Fault(*row) for row in collect_bounded(firsts, MAX_PARTITIONS, "partitions"))

@@ -1,6 +1,6 @@
 """What all streaming jobs share: a home folder, a checkpoint, a quarantine and a way to run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -139,6 +139,11 @@ def cached(handle: Handler) -> Handler:
     return run
 
 
+def prepared(prepare: Callable[[DataFrame], DataFrame] | None, handle: Handler) -> Handler:
+    """Transform each batch first, if the way to do so may change while the job runs."""
+    return handle if prepare is None else lambda batch, batch_id: handle(prepare(batch), batch_id)
+
+
 def _query_defaults(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     if not context.master.startswith("local"):

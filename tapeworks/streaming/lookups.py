@@ -10,81 +10,94 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.timeline import BEGINNING_OF_TIME, HOUR, interval_no
+from tapeworks.functions.timeline import DAY, interval_no
 from tapeworks.model import LOG_ORDER
-from tapeworks.operators.changelog import with_effective_time, with_validity
+from tapeworks.operators.changelog import with_validity
 from tapeworks.operators.joins import asof_join, narrow_to
 from tapeworks.operators.scan import RunningMax, scan_by
+from tapeworks.session import concurrently
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.outputs import AppendTable, KeyedTable
-
-
-def look_up_on_arrival(
-    rows: DataFrame,
-    changes: DataFrame,
-    table: KeyedTable,
-    batch_id: int,
-    values: Sequence[str],
-    into: str,
-    lookup_key: Column | None = None,
-) -> DataFrame:
-    """Add the struct ``into``: ``deleted`` and the ``values`` last to arrive before each row.
-
-    ``rows`` and ``changes`` are one batch of the two streams, and ``table`` has merged the changes
-    of all earlier ones. A record arrives at the greatest ``ts`` so far among its key's records in
-    its stream, changes first on ties. If batches follow that order, their cuts make no difference.
+from tapeworks.sources.outputs import AppendTable, KeyedTable, days_from, days_of
+
+_BEFORE_ALL_OFFSETS = -(2**63)
+
+
+class ArrivalClocks:
+    """The greatest ``ts`` so far in each part of a log, such as each key or each partition.
+
+    A record *arrives* at that time, itself included, so that it never overtakes those logged before
+    it. The clocks are stored, which makes arrival a matter of the log and not of batches or runs.
     """
-    arrivals = scan_by(rows, ["msg_key"], LOG_ORDER, arrival=RunningMax("ts"))
-    wanted = rows if lookup_key is None else rows.select(lookup_key.alias("msg_key"))
-    opening = table.read_for(wanted, before=batch_id).selectExpr(
-        "*", "false AS deleted", f"{BEGINNING_OF_TIME} AS valid_from"
-    )
-    return asof_join(
-        arrivals,
-        opening.unionByName(with_effective_time(changes)),
-        ["deleted", *values],
-        into,
-        at="arrival",
-        lookup_key=lookup_key,
-        like=(rows.selectExpr("*", "ts AS arrival"), changes.selectExpr("*", "ts AS valid_from")),
-    ).drop("arrival")
+
+    def __init__(self, folder: Folder, log: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table = KeyedTable(folder).declare(log.select(*keys, "ts"), keys, ["ts"])
+
+    def stamp(self, records: DataFrame, before: int | None = None, counts: str = "true") -> DataFrame:
+        """Add ``arrival`` to the records that follow those of the batches ``before``.
+
+        Only the times of records for which the SQL condition ``counts`` holds move a clock.
+        """
+        place = {name: F.lit(_BEFORE_ALL_OFFSETS) for name in LOG_ORDER if name not in self.keys}
+        stored = self.table.read_for(records, before).withColumnRenamed("ts", "_time")
+        series = records.selectExpr("*", f"if({counts}, ts, NULL) AS _time", "true AS _fresh")
+        series = series.unionByName(stored.withColumns(place), allowMissingColumns=True)
+        stamped = scan_by(series, self.keys, LOG_ORDER, arrival=RunningMax("_time"))
+        return stamped.where("_fresh").select(*records.columns, "arrival")
+
+    def advance(self, records: DataFrame, batch_id: int) -> None:
+        self.table.merge(records, batch_id)
 
 
 class VersionStore:
     """Every version of a changelog's ``values`` that was in force at or after ``since``.
 
-    A key's last version of an hour or of a batch is a *landmark*. A lookup needs only the key's
-    landmarks and the versions of its own hour, so a batch never shuffles a busy key's whole past.
+    Each key's last version is in a keyed table, and the others lie in a folder for the day on which
+    they ended. A lookup reads the days that it asks about and, of later days, only the few versions
+    that lasted overnight. So it is exact however late it comes, without reading the whole past.
     """
 
     def __init__(
-        self, folder: Folder, changelog: DataFrame, values: Sequence[str], since: datetime | None
+        self,
+        folder: Folder,
+        changelog: DataFrame,
+        values: Sequence[str],
+        since: datetime | None = None,
+        order: Sequence[str] = LOG_ORDER,
     ):
-        self.values, self.since = ["deleted", *values], since
-        self.columns = ["msg_key", *LOG_ORDER, *self.values]
-        like = changelog.selectExpr(*self.columns, "ts AS valid_from", "true AS landmark")
-        self.table = AppendTable(folder, partition_by=["landmark"]).declare(like)
+        self.values, self.since, self.order = ["deleted", *values], since, order
+        like = self._versions(changelog)
+        self.current = KeyedTable(folder / "current").declare(like, ["msg_key"], order)
+        self.ended = AppendTable(folder / "ended", ["overnight"], dated_by="valid_to")
+        self.ended.declare(like.selectExpr("*", "ts AS valid_to", "true AS overnight"))
 
     def record(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch of the changelog. Each key's records must come in log order."""
-        landmarks = self.table.read(range(batch_id)).where("landmark")
-        earlier = narrow_to(landmarks, changes, ["msg_key"])
-        series = changes.selectExpr(*self.columns, "ts", "true AS fresh").unionByName(
-            earlier.selectExpr(*self.columns, "valid_from AS ts", "false AS fresh")
+        """Store a batch of the changelog. Each key's records must come in ``order``."""
+        series = self._versions(changes).unionByName(self.current.read_for(changes, batch_id))
+        spans = with_validity(series, self.order).withColumn("ts", F.col("valid_from"))
+        overnight = interval_no("ts", DAY) < interval_no("valid_to", DAY)
+        ended = spans.where(F.col("valid_to") > F.greatest("ts", F.lit(self.since))).select(
+            *series.columns, "valid_to", overnight.alias("overnight")
         )
-        lapsed = F.coalesce(F.col("valid_to") <= F.lit(self.since), F.lit(False))
-        landmark = ~interval_no("valid_from", HOUR).eqNullSafe(interval_no("valid_to", HOUR))
-        versions = with_validity(series).where(F.col("fresh") & ~lapsed)
-        self.table.append(
-            versions.select(*self.columns, "valid_from", landmark.alias("landmark")), batch_id
+        concurrently(
+            changes.sparkSession,
+            lambda: self.ended.append(ended, batch_id),
+            lambda: self.current.merge(spans.where("valid_to IS NULL"), batch_id),
         )
 
-    def look_up(self, rows: DataFrame, at: str, into: str, batch_id: int) -> DataFrame:
+    def look_up(
+        self, rows: DataFrame, at: str, into: str, batch_id: int, lookup_key: Column | None = None
+    ) -> DataFrame:
         """Add the struct ``into``: the version in force ``at`` each row's time, as known so far."""
-        known = self.table.read(range(batch_id + 1))
-        known = known.withColumn("hour", interval_no("valid_from", HOUR))
-        wanted = rows.withColumn("hour", interval_no(at, HOUR))
-        versions = narrow_to(known.where("landmark"), wanted, ["msg_key"]).unionByName(
-            narrow_to(known.where("NOT landmark"), wanted, ["msg_key", "hour"])
-        )
-        return asof_join(rows, versions, self.values, into, at=at)
+        wanted = rows if lookup_key is None else rows.select(lookup_key.alias("msg_key"))
+        days, batches = days_of(rows, at), range(batch_id + 1)
+        ended = self.ended.read(batches, days).where("NOT overnight")
+        ended = ended.union(self.ended.read(batches, days_from(days)).where("overnight"))
+        current = self.current.read_for(wanted, batch_id + 1)
+        versions = current.union(narrow_to(ended, wanted, ["msg_key"]).select(current.columns))
+        versions = versions.select("msg_key", *LOG_ORDER, "ts", "version.*")
+        return asof_join(rows, versions, self.values, into, at=at, since="ts", lookup_key=lookup_key)
+
+    def _versions(self, changes: DataFrame) -> DataFrame:
+        """The values are wrapped, so that the keyed table keeps a tombstone like any version."""
+        return changes.select("msg_key", *LOG_ORDER, "ts", F.struct(*self.values).alias("version"))

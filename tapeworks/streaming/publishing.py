@@ -1,10 +1,12 @@
 """One stream of decoded trades feeding any number of output topics.
 
-A *branch* turns a micro-batch of trades into messages. All branches of a job share one read of
-the batch and one write, so on files the topics always agree with each other.
+A *branch* turns a micro-batch of trades into messages, and holds what they are computed from until
+they are sent. All branches of a job share one read of the batch and one write, so on files the
+topics always agree with each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +16,17 @@ from tapeworks.functions.avro_schema import Registry
 from tapeworks.model import LOG_ORDER, OPPORTUNITY, PRICE, TOPICS, TRADE, RecordType, Topics
 from tapeworks.operators.messages import encode_messages
 from tapeworks.operators.screening import require_fields
-from tapeworks.plans.opportunities import against_table
+from tapeworks.plans.opportunities import HOLDING, against_table
 from tapeworks.plans.trades import price_records, route
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import AppendTable, KeyedTable
 from tapeworks.sources.topics import MESSAGE_COLUMNS, MessageSink, file_sink
 from tapeworks.streaming.faults import guarded
-from tapeworks.streaming.job import StreamJob, batchwise, cached
+from tapeworks.streaming.job import StreamJob, batchwise, cached, prepared
 from tapeworks.streaming.tables import advance
 
-Branch = Callable[[DataFrame, int], DataFrame]
+Branch = Callable[[DataFrame, int], AbstractContextManager[DataFrame]]
 
 PRICE_TABLE = "latest_prices"
 
@@ -39,23 +41,32 @@ def to_messages(
 
 def side_branch(registry: Registry, topics: Topics = TOPICS) -> Branch:
     """Each trade, unchanged, to the buy or the sell topic."""
-    return lambda trades, _: to_messages(route(trades, topics), registry, TRADE)
+    return lambda trades, _: nullcontext(to_messages(route(trades, topics), registry, TRADE))
 
 
 def opportunity_branch(registry: Registry, positions: KeyedTable, topic: str) -> Branch:
     """An opportunity for each trade whose key is in ``positions`` when its batch runs."""
-    return lambda trades, _: to_messages(
-        against_table(trades, positions.read_for(trades)), registry, OPPORTUNITY, topic
-    )
+
+    @contextmanager
+    def opportunities(trades: DataFrame, _: int) -> Iterator[DataFrame]:
+        # Held, since the lookup measures the table before it joins it.
+        held = positions.read_for(trades).select("msg_key", *HOLDING).persist()
+        try:
+            yield to_messages(against_table(trades, held), registry, OPPORTUNITY, topic)
+        finally:
+            held.unpersist()
+
+    return opportunities
 
 
 def price_branch(registry: Registry, home: Folder, topic: str) -> Branch:
     """The changes of the latest-price table, which is kept in ``home / PRICE_TABLE``."""
 
-    def changes(trades: DataFrame, batch_id: int) -> DataFrame:
+    @contextmanager
+    def changes(trades: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         prices = price_records(trades)
         table = KeyedTable(home / PRICE_TABLE).declare(prices, ["msg_key"], LOG_ORDER)
-        return to_messages(advance(table, prices, batch_id), registry, PRICE, topic)
+        yield to_messages(advance(table, prices, batch_id), registry, PRICE, topic)
 
     return changes
 
@@ -66,15 +77,20 @@ def publish(
     branches: Sequence[Branch],
     sink: MessageSink | None = None,
     strict: bool = False,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
-    """Send the messages of all ``branches`` to ``sink``, by default a message table in ``home``."""
+    """Send the messages of all ``branches`` to ``sink``, by default a message table in ``home``.
+
+    The trades are decoded already, or else ``decode`` is applied to each batch of them.
+    """
     output = sink or file_sink(home / "output")
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        messages = [branch(batch, batch_id) for branch in branches]
-        output.append(reduce(DataFrame.unionByName, messages), batch_id)
+        with ExitStack() as held:
+            messages = [held.enter_context(branch(batch, batch_id)) for branch in branches]
+            output.append(reduce(DataFrame.unionByName, messages), batch_id)
 
-    return batchwise(trades, home, output, cached(guarded(home, send, strict)))
+    return batchwise(trades, home, output, prepared(decode, cached(guarded(home, send, strict))))
 
 
 def router(

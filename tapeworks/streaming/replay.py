@@ -1,37 +1,53 @@
-"""Running a streaming job over stored logs, in the order in which they were written.
+"""Running a streaming job over stored logs, in bounded batches and in the order that it needs.
 
-A stored table has no row order, and Spark's file source takes its files in any order. So a
-replay sorts the rows into numbered steps, in one pass, and lets the job see one step at a time.
-The job stops after each, and takes up the next from its checkpoint. A log that is too large for
-the number of steps asked for gets as many more as keep each within ``batch_bytes``.
+A stored table has no row order, and Spark's file source takes whole files, the oldest first. Where
+that won't do, a *replay* sorts the rows that the job hasn't had yet into numbered steps, in one
+pass, and lets the job see one step at a time. The job stops after each, and takes up the next from
+its checkpoint. A backlog that is too large for the number of steps asked for gets as many more as
+keep each within ``batch_bytes``. No job's result depends on where the steps are cut.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
+from typing import Protocol, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.model import LOG_ORDER
 from tapeworks.operators.scan import RunningMax, scan_by
-from tapeworks.session import batch_bytes, concurrently, input_bytes
+from tapeworks.session import batch_bytes, input_bytes
+from tapeworks.sources.backlog import Backlog
 from tapeworks.sources.folders import Folder, folder_or_new, scratch_folder
-from tapeworks.sources.inputs import read_table, stream_files, stream_table, table_path
+from tapeworks.sources.inputs import stream_files, stream_table, table_path
 from tapeworks.sources.offsets import StartPoint
-from tapeworks.streaming.job import StreamJob
 
 STEP = "step"
 
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 _CUT_ACCURACY = 100
+_BOOKMARKS = "_bookmarks.json"
+
+
+class Drainable(Protocol):
+    def drain(self):
+        """Handle all input that has arrived, then stop."""
+
+
+Job = TypeVar("Job", bound=Drainable)
 
 
 def by_offset(log: DataFrame, steps: int = 2) -> DataFrame:
     """Cut a log into steps of about equal size that keep every partition and key in order."""
-    cuts = _even_cuts(log, F.col("seq"), steps)
-    return log.withColumn(STEP, _cuts_passed(F.col("seq"), cuts))
+    return by_value(log, F.col("seq"), _even_cuts(log, F.col("seq"), steps))
+
+
+def by_value(log: DataFrame, value: Column, cuts: Sequence[int | datetime]) -> DataFrame:
+    """Cut a log by how many of ``cuts`` a value has reached; null has reached none."""
+    return log.withColumn(STEP, _cuts_passed(value, cuts))
 
 
 def even_times(log: DataFrame, steps: int) -> list[datetime]:
@@ -46,105 +62,112 @@ def by_partition_arrival(log: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
     return log.withColumn(STEP, _count_true(reached))
 
 
-def by_key_arrival(
-    log: DataFrame, cuts: Sequence[datetime], clock: Column | None = None
-) -> DataFrame:
-    """Cut a log where each of its keys stood at the given instants.
-
-    Logs that are cut at the same instants advance together. ``clock`` stands in for ``ts``, and
-    may be null for rows whose time mustn't count.
-    """
-    own_step = _cuts_passed(F.col("ts") if clock is None else clock, cuts)
+def by_key_arrival(log: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
+    """Cut a log where each of its keys stood at the given instants."""
+    own_step = _cuts_passed(F.col("ts"), cuts)
     return scan_by(log, ["msg_key"], LOG_ORDER, **{STEP: RunningMax(own_step)})
 
 
 def replay(
-    build: Callable[..., StreamJob], *logs: DataFrame, home: str | None = None, **options
-) -> StreamJob:
-    """Run ``build(*streams, home, **options)`` over logs that are cut into steps.
-
-    With a ``home``, the steps are kept there as the first run found them: a replay that broke off
-    goes on where it was, and one that has finished adds nothing, even if the logs have grown.
-    Without, the job gets a new home, and the steps are removed at the end.
+    build: Callable[[DataFrame, Folder], Job],
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    home: str | None,
+    *,
+    cut: Callable[[DataFrame, Folder], DataFrame],
+    merge: Callable[..., DataFrame] = lambda log: log,
+    least_steps: int = 1,
+) -> Job:
+    """Run ``build(stream, home)`` over what the ``tables`` have gained since its last run.
+
+    ``merge`` makes the stream's rows of the tables' new ones, and ``cut(rows, home)`` numbers their
+    steps. A first run has ``least_steps``, even if some are empty. A replay that broke off is
+    finished before any new row is taken. Without a ``home`` the job gets a new one, and the steps
+    are removed at the end.
     """
-    spark = logs[0].sparkSession
     folder = folder_or_new(spark, home)
-    with scratch_folder(spark) if home is None else nullcontext(folder) as work:
-        if not (work / "replay").exists():
-            with work.drafting("replay") as draft:
-                concurrently(spark, *(_Feed(log, draft, no).fill for no, log in enumerate(logs)))
-        feeds = [_Feed(log, work / "replay", number) for number, log in enumerate(logs)]
-        job = build(*(feed.stream() for feed in feeds), folder, **options)
-        waiting = sorted({step for feed in feeds for step in feed.waiting.numbers(STEP)})
-        for step in waiting:
-            for feed in feeds:
-                feed.deliver(step)
+    with scratch_folder(spark) if home is None else nullcontext(folder / "replay") as work:
+        last = max(work.numbers("run"), default=0)
+        taken = json.loads((work / f"run={last}").read_text(_BOOKMARKS)) if last else {}
+        backlogs = {name: Backlog(spark, data_dir, name, taken.get(name)) for name in tables}
+        rows, inbox = merge(*(log.rows for log in backlogs.values())), (work / "inbox").create()
+        job = build(stream_files(spark, inbox.path, rows.schema, recursiveFileLookup="true"), folder)
+
+        def deliver(run: int) -> None:
+            for step in (work / f"run={run}").numbers(STEP):
+                (work / f"run={run}" / f"{STEP}={step}").move_to(inbox / f"{run}-{step}")
+                job.drain()
+
+        if last:
             job.drain()
-        return job if waiting else job.drain()
+            deliver(last)
+        with work.drafting(f"run={last + 1}") as draft:
+            draft.write(cut(rows, folder), [STEP])
+            for step in set(range(0 if last else least_steps)) - set(draft.numbers(STEP)):
+                (draft / f"{STEP}={step}").write(rows.limit(0))
+            if home is not None:
+                bookmarks = {name: log.bookmark() for name, log in backlogs.items()}
+                draft.publish_text(_BOOKMARKS, json.dumps(bookmarks))
+        deliver(last + 1)
+        return job
 
 
 def in_log_order(
-    build: Callable[[DataFrame, Folder], StreamJob],
+    build: Callable[[DataFrame, Folder], Job],
     spark: SparkSession,
     data_dir: str,
     table: str,
     home: str | None,
     steps: int | None,
-) -> StreamJob:
-    """Run a job over a table in batches that follow log order.
+) -> Job:
+    """Run a job over the unread rows of a table, in bounded batches that follow log order.
 
-    Without ``steps`` nothing is copied: all unread files make one batch, and a rerun takes those
-    added since. With ``steps``, the table as it is now is replayed.
+    A folder is streamed where it lies if its files were written in log order or fit into one batch.
+    Anything else is replayed, as is any table for which ``steps`` are given. A job keeps to the way
+    of its first run, so files in disorder that later reach a folder read in place make one batch.
     """
-    if steps is not None:
-        return replay(build, by_offset(read_table(spark, data_dir, table), steps), home=home)
-    stream = stream_table(spark, data_dir, table, ordered=True)
-    return build(stream, folder_or_new(spark, home)).drain()
+    folder = folder_or_new(spark, home)
+    bookmarks = folder / "bookmarks"
+    backlog = Backlog(spark, data_dir, table, bookmarks.last_note())
+    if not _is_replayed(folder, by_choice=backlog.is_file or steps is not None):
+        fits = input_bytes(backlog.rows) <= batch_bytes(spark)
+        in_order = not fits and backlog.was_written_in_order()
+        if not _is_replayed(folder, by_choice=not (fits or in_order)):
+            job = build(stream_table(spark, data_dir, table, at_once=not in_order), folder).drain()
+            if home is not None:
+                bookmarks.add_note(backlog.bookmark())
+            return job
+    return replay(build, spark, data_dir, [table], home, cut=lambda r, _: by_offset(r, steps or 1))
 
 
 def in_any_order(
-    build: Callable[[DataFrame, Folder], StreamJob],
+    build: Callable[[DataFrame, Folder], Job],
     spark: SparkSession,
     data_dir: str,
     table: str,
     home: str | None,
     steps: int,
-) -> StreamJob:
+    only: Callable[[DataFrame], DataFrame] = lambda log: log,
+) -> Job:
     """Run a job whose result doesn't depend on order over a table, in about ``steps`` batches.
 
-    A folder of files is streamed where it lies, so nothing is copied, and a rerun reads the files
-    added since. Only a single file, which the file source can't divide, is replayed.
+    A folder of files is streamed where it lies, so nothing is copied. Only a single file, which the
+    file source can't divide, is replayed. ``only`` leaves out the rows that the job has no use for.
     """
-    path, log = table_path(data_dir, table), read_table(spark, data_dir, table)
-    if Folder(spark, path).is_file():
-        return replay(build, by_offset(log, steps), home=home)
-    size = min(batch_bytes(spark), input_bytes(log) // steps + 1)
-    stream = stream_files(spark, path, log.schema, maxBytesPerTrigger=str(size))
-    return build(stream, folder_or_new(spark, home)).drain()
-
-
-class _Feed:
-    """The steps of one log, which wait in one folder until they are moved into the stream's."""
-
-    def __init__(self, log: DataFrame, folder: Folder, number: int):
-        self.log = log
-        self.waiting, self.inbox = folder / f"waiting-{number}", folder / f"inbox-{number}"
-
-    def fill(self) -> None:
-        self.inbox.create()
-        self.waiting.write(self.log, [STEP])
-        if not self.waiting.numbers(STEP):
-            # An empty log still makes one batch, so that the job creates its outputs.
-            (self.waiting / f"{STEP}=0").write(self.log.drop(STEP).limit(0))
-
-    def stream(self) -> DataFrame:
-        schema = self.log.drop(STEP).schema
-        return stream_files(self.inbox.spark, self.inbox.path, schema, recursiveFileLookup="true")
-
-    def deliver(self, step: int) -> None:
-        files = self.waiting / f"{STEP}={step}"
-        if files.exists():
-            files.move_to(self.inbox / f"{STEP}-{step}")
+    folder, log = folder_or_new(spark, home), Backlog(spark, data_dir, table)
+    if _is_replayed(folder, by_choice=log.is_file):
+        return replay(
+            build, spark, data_dir, [table], home, merge=only, cut=lambda r, _: by_offset(r, steps)
+        )
+    size = str(min(batch_bytes(spark), input_bytes(log.rows) // steps + 1))
+    files = stream_files(spark, table_path(data_dir, table), log.rows.schema, maxBytesPerTrigger=size)
+    return build(only(files), folder).drain()
+
+
+def _is_replayed(home: Folder, by_choice: bool) -> bool:
+    """A checkpoint is bound to its source, so only a first run can choose."""
+    return (home / "replay").exists() or (by_choice and not (home / "checkpoint").exists())
 
 
 def _even_cuts(log: DataFrame, value: Column, steps: int) -> list[int]:

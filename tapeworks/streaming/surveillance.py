@@ -10,7 +10,7 @@ from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.joins import grid_join, lookup_join, narrow_to
 from tapeworks.plans.trades import fills, keyed
 from tapeworks.sources.folders import Folder
-from tapeworks.sources.outputs import AppendTable, KeyedTable
+from tapeworks.sources.outputs import AppendTable, KeyedTable, days_of
 from tapeworks.streaming.job import StreamJob, all_of, appending, batchwise, waiting
 
 # A join cell is this many tolerances long, so that few buys have to look into a second cell.
@@ -54,15 +54,17 @@ def crosses(
 def crosses_over_history(trades: DataFrame, home: Folder, within_seconds: int = 2) -> StreamJob:
     """As ``crosses``, for when no trade may ever be given up as too late.
 
-    The whole log is too much for a state store, so earlier trades wait in a Parquet table. Each
-    batch scans that once, which suits few large batches rather than many small ones.
+    The whole log is too much for a state store, so earlier trades wait in a Parquet table, of
+    which a batch reads only the days that it touches.
     """
     used = fills(keyed(trades)).select(*_TERMS, *TIME_ORDER, "buy_sell")
-    history, output = AppendTable(home / "trades").declare(used), AppendTable(home / "output")
+    history = AppendTable(home / "trades", dated_by="ts").declare(used)
+    output = AppendTable(home / "output")
 
     def pair(batch: DataFrame, batch_id: int) -> None:
+        near = history.read(range(batch_id), days_of(batch, reach=within_seconds))
         earlier = narrow_to(
-            _in_cells(history.read(range(batch_id)), within_seconds, reach=0),
+            _in_cells(near, within_seconds, reach=0),
             _in_cells(batch, within_seconds, reach=within_seconds),
             _TERMS_AND_CELL,
         )
@@ -88,8 +90,9 @@ def unbooked_trades(
         *ENVELOPE, "quantity", shifted("ts", within_seconds).alias("due_ts")
     )
     like = alerts.withColumn("deleted", F.lit(False))
-    table = KeyedTable(home / "output").declare(like, ["partition_no", "seq"])
-    bookings = AppendTable(home / "bookings")
+    table = KeyedTable(home / "output").declare(like, ["partition_no", "seq"], dated_by="ts")
+    period_start = f"timestamp_seconds(period * {within_seconds})"
+    bookings = AppendTable(home / "bookings", dated_by=period_start)
     period = interval_no("ts", within_seconds)
 
     def check(batch: DataFrame, batch_id: int) -> None:
@@ -101,9 +104,10 @@ def unbooked_trades(
         def touched(stored: DataFrame) -> DataFrame:
             return narrow_to(stored.withColumn("period", period), new_bookings, _KEY_AND_PERIOD)
 
-        known = _combine(narrow_to(bookings.read(range(batch_id + 1)), new_trades, _KEY_AND_PERIOD))
+        near = bookings.read(range(batch_id + 1), days_of(new_trades, period_start))
+        known = _combine(narrow_to(near, new_trades, _KEY_AND_PERIOD))
         raised = lookup_join(new_trades, known, _KEY_AND_PERIOD, "left").where(f"NOT {_IS_BOOKED}")
-        standing = table.read(batch_id, only=touched)
+        standing = table.read(batch_id, touched, days_of(new_bookings, period_start, within_seconds))
         settled = lookup_join(standing, new_bookings, _KEY_AND_PERIOD).where(_IS_BOOKED)
         table.merge(raised.unionByName(settled).withColumn("deleted", F.expr(_IS_BOOKED)), batch_id)
 

@@ -1,5 +1,7 @@
 """Tables that streams keep up to date, and that other jobs can read meanwhile."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tapeworks.plans.trades import complete, priced
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import KeyedTable
 from tapeworks.streaming.faults import guarded
-from tapeworks.streaming.job import StreamJob, batchwise, cached, upserting
+from tapeworks.streaming.job import StreamJob, batchwise, cached, prepared, upserting
 
 
 def declare_position_table(folder: Folder, changelog: DataFrame) -> KeyedTable:
@@ -18,14 +20,22 @@ def declare_position_table(folder: Folder, changelog: DataFrame) -> KeyedTable:
     return KeyedTable(folder).declare(columns, ["msg_key"], LOG_ORDER)
 
 
-def position_table(changelog: DataFrame, home: Folder, strict: bool = False) -> StreamJob:
-    """Apply the upserts and deletes of a decoded changelog, in whatever order they come."""
-    table = declare_position_table(home / "output", changelog)
+def position_table(
+    changelog: DataFrame,
+    home: Folder,
+    strict: bool = False,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamJob:
+    """Apply the upserts and deletes of a changelog, in whatever order they come.
+
+    The changelog is decoded already, or else ``decode`` is applied to each batch of it.
+    """
+    table = declare_position_table(home / "output", decode(changelog) if decode else changelog)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(drop_keyless(batch), batch_id)
 
-    return batchwise(changelog, home, table, cached(guarded(home, apply, strict)))
+    return batchwise(changelog, home, table, prepared(decode, cached(guarded(home, apply, strict))))
 
 
 def advance(table: KeyedTable, updates: DataFrame, batch_id: int) -> DataFrame:

@@ -16,7 +16,7 @@ from tapeworks.operators.messages import decode_messages
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.inputs import MESSAGE_SCHEMA
 from tapeworks.sources.outputs import AppendTable, KeyedTable
-from tapeworks.sources.topics import KafkaSource, from_kafka, to_kafka
+from tapeworks.sources.topics import KafkaSource, from_kafka, in_key_order, to_kafka
 from tapeworks.streaming.application import TradeApplication
 from tapeworks.streaming.publishing import PRICE_TABLE
 from tapeworks.streaming.settings import Settings, SettingsError
@@ -149,6 +149,32 @@ def test_a_running_application_follows_the_positions_and_stops_on_request(site):
     assert site.spark.streams.active == []
 
 
+def test_schemas_registered_during_a_run_are_taken_up_without_a_restart(site):
+    application, stop = site.application(), Event()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(application.run, stop)
+        try:
+            site.send(message(trade(0, 1, "A")))
+            wait_until(lambda: site.published() or running.done())
+            for reader, row in [(2, position(0, 2, "A")), (1, trade(1, 3, "A"))]:
+                schema = desk.schema_json(*desk.WRITERS[reader])
+                version = {"schema_id": 90 + reader, "schema_json": schema}
+                desk.add(site.folder, "writer_schemas", [version])
+                site.send(message(row, msg_value=desk.header(90 + reader) + desk.body(reader, row)))
+                wait_until(lambda: application.positions.output.read().count() or running.done())
+            wait_until(lambda: len(site.published()) > 1 or running.done())
+        finally:
+            stop.set()
+        running.result()
+    assert site.published() == [("buys", 0), ("buys", 1), ("chances", 1)]
+
+
+def test_a_clean_batch_leaves_nothing_in_the_quarantine(site):
+    site.send(message(trade(0, 1, "A")))
+    quarantine = site.application(on_bad_message="quarantine").drain().trades.quarantine
+    assert quarantine.folder.numbers("batch") == [] and quarantine.read().collect() == []
+
+
 def test_a_failure_of_one_query_ends_the_run(site):
     site.send(message(trade(0, 1, "A"), msg_value=None))
     with pytest.raises(StreamingQueryException, match="null_value"):
@@ -202,3 +228,16 @@ def test_kafka_rows_map_to_messages_and_back(spark):
     topic, key, value, headers = to_kafka(messages).first()
     assert (topic, key, value) == ("t", b"k", None)
     assert dict(headers) == {"partition_no": b"3", "seq": b"7", "ts": b"1740960000000000"}
+
+
+def test_a_consumer_gets_each_key_in_order_and_can_restore_the_origins(spark):
+    rows = [message(trade(seq * 7 % 40, seq, "ABC"[seq % 3], partition_no=4)) for seq in range(40)]
+    messages = desk.frame(spark, "trade_messages", rows).repartition(5)
+    stored = to_kafka(in_key_order(messages)).selectExpr(
+        "*", "0 AS partition", "monotonically_increasing_id() AS offset", "now() AS timestamp"
+    )
+    consumed = from_kafka(stored.orderBy("offset"), origins=True).collect()
+    assert sorted(consumed) == sorted(messages.collect())
+    for key in (b"A", b"B", b"C"):
+        offsets = [row.seq for row in consumed if row.msg_key == key]
+        assert offsets == sorted(offsets)

@@ -1,6 +1,8 @@
 """Stored outputs under reruns, retries and failures."""
 
 import time
+from contextlib import ExitStack
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +13,7 @@ from tapeworks.jobs.positions import end_of_day_positions
 from tapeworks.jobs.topics import backfill_output_topics
 from tapeworks.model import TOPICS
 from tapeworks.session import collect_bounded, concurrently, session_defaults
-from tapeworks.sources.folders import materialize, new_folder, scratch_folder
+from tapeworks.sources.folders import materialize, new_folder, reusable, scratch_folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable, ScreenedTable, SnapshotTable
 from tests import desk
 
@@ -46,11 +48,20 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, home):
     assert spark.read.parquet(home.path).count() == 8
 
 
-def test_a_snapshot_is_replaced_without_disturbing_its_readers(spark, home):
-    earlier = SnapshotTable(home).replace(spark.range(1)).read()
+def test_a_replaced_snapshot_is_kept_but_out_of_plain_sight(spark, home):
+    SnapshotTable(home).replace(spark.range(1))
     SnapshotTable(home).replace(spark.sql("SELECT 'other' AS shape"))
     assert SnapshotTable(home).read().collect() == [("other",)]
-    assert earlier.collect() == [(0,)]
+    assert spark.read.parquet(home.path).select("shape").collect() == [("other",)]
+    assert SnapshotTable(home).read(retired=1).collect() == [(0,)]
+
+
+def test_a_failed_rerun_leaves_the_old_snapshot_and_no_rerun_moves_a_foreign_folder(spark, home):
+    foreign = (home / "version=0").create()
+    SnapshotTable(home).replace(spark.range(3))
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        SnapshotTable(home).replace(spark.range(8).where("id < 7 OR raise_error('made-up failure')"))
+    assert spark.read.parquet(home.path).count() == 3 and foreign.exists()
 
 
 def test_a_tombstone_holds_off_older_records_even_after_compaction(spark, home, as_if_large):
@@ -86,6 +97,7 @@ def test_a_backfill_rerun_adds_nothing_and_each_topic_stands_alone(spark, tmp_pa
     data_dir = desk.write(tmp_path, trades=trades, positions=[desk.position(0, 0, "A")])
     first, second = (backfill_output_topics(spark, data_dir, home.path).collect() for _ in range(2))
     assert sorted(first) == sorted(second) and [row.records for row in second] == [1, 1, 1]
+    assert spark.read.parquet(home.path).count() == 4
 
     stored = ScreenedTable(home)
     folder = stored.table.current() / "outcome=accepted" / f"topic={TOPICS.opportunities}"
@@ -100,6 +112,7 @@ def test_a_rerun_replaces_the_daily_snapshots(spark, tmp_path, home):
     end_of_day_positions(spark, data_dir, home.path)
     day = spark.read.parquet((SnapshotTable(home).current() / "day=2025-03-03").path)
     assert day.select("position_qty", "updates").collect() == [(2, 2)]
+    assert spark.read.parquet(home.path).count() == 1
 
 
 def test_working_files_go_to_the_shared_folder(spark):
@@ -112,8 +125,19 @@ def test_working_files_go_to_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(SimpleNamespace(conf={}, sparkContext=context))
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    few_rows = SimpleNamespace(sparkSession=cluster)
+    for use in (partial(new_folder, cluster), partial(reusable, few_rows)):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            use()
+
+
+def test_a_default_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as later:
+        with session_defaults(spark, {"made.up": "yes"}):
+            later.enter_context(session_defaults(spark, {"made.up": "yes"}))
+        assert spark.conf.get("made.up") == "yes"
+    assert spark.conf.get("made.up", None) is None
 
 
 def test_defaults_yield_to_the_user_and_leave_no_trace(spark):

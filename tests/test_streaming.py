@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and crashes, on made-up rows."""
 
+import time
 from itertools import pairwise
 
 import pytest
@@ -7,23 +8,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tapeworks.jobs import monitoring, prices, topics
-from tapeworks.jobs.definitions import all_jobs, sql_for
+from tapeworks.jobs.definitions import all_jobs
 from tapeworks.model import TOPICS, TRADE
 from tapeworks.operators.messages import decode_messages
+from tapeworks.session import BATCH_BYTES, session_defaults
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.inputs import read_table, stream_table
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.streaming import activity, changes, delivery, enrichment, publishing, surveillance
 from tapeworks.streaming.job import StreamJob
-from tapeworks.streaming.lookups import look_up_on_arrival
+from tapeworks.streaming.lookups import ArrivalClocks, VersionStore
 from tapeworks.streaming.replay import STEP, by_offset, in_log_order
-from tapeworks.streaming.tables import declare_position_table
 from tests import desk
-from tests.comparing import assert_matches_definition, run_sql
+from tests.comparing import assert_matches_definition
 from tests.desk import position, trade
 
-# Jobs that take a stored log in one batch, unless they are given a number of steps.
-ONE_BATCH_BY_DEFAULT = [
+# Jobs whose batches must follow log order.
+IN_LOG_ORDER = [
     "position_change_feed",
     "stream_buy_sell_crosses",
     "stream_drop_resends",
@@ -79,12 +80,16 @@ def crashes(monkeypatch):
     "job",
     [
         "first_start_at_latest",
+        "latest_prices_by_symbol",
+        "maintain_position_table",
         "position_change_feed",
         "publish_opportunities",
         "publish_prices",
         "stream_buy_sell_crosses",
         "stream_drop_resends",
+        "stream_position_values",
         "stream_price_bars",
+        "stream_side_imbalance",
         "stream_trading_bursts",
         "stream_unbooked_trades",
     ],
@@ -94,8 +99,7 @@ def test_a_crash_after_any_write_changes_nothing(
 ):
     def survives(job):
         own = (home / job).path
-        options = {"steps": 2} if job in ONE_BATCH_BY_DEFAULT else {}
-        result = all_jobs()[job](spark, awkward_data, own, **options)
+        result = all_jobs()[job](spark, awkward_data, own)
         assert_matches_definition(result, job, awkward_data)
         assert any(path.startswith(own) and path.endswith("=1") for path in crashes)
 
@@ -110,12 +114,26 @@ def test_resends_remembered_in_the_state_store_survive_crashes(
     assert len(crashes) > 1
 
 
-@pytest.mark.parametrize("job", ONE_BATCH_BY_DEFAULT)
-def test_batch_cuts_make_no_difference(spark, awkward_data, as_if_large, side_by_side, job):
-    def in_steps(job):
-        assert_matches_definition(all_jobs()[job](spark, awkward_data, steps=2), job, awkward_data)
+@pytest.mark.parametrize("job", IN_LOG_ORDER)
+def test_a_backlog_above_the_budget_is_taken_in_several_batches(
+    spark, awkward_data, home, as_if_large, side_by_side, job
+):
+    def in_batches(job):
+        result = all_jobs()[job](spark, awkward_data, (home / job).path)
+        assert_matches_definition(result, job, awkward_data)
+        assert len((home / job / "output").numbers("batch")) > 1
+
+    side_by_side(in_batches)
+
 
-    side_by_side(in_steps)
+def test_files_written_in_log_order_are_read_in_place_in_bounded_batches(spark, data_dir, home):
+    for seq, price in enumerate([10.0, 20.0, 10.0]):
+        desk.add(data_dir, "trades", [trade(seq, 0, "A", price)])
+        time.sleep(0.02)
+    with session_defaults(spark, {BATCH_BYTES.key: "1"}):
+        jumps = monitoring.stream_price_jumps(spark, data_dir, home.path)
+    assert sorted(jumps.select("seq", "direction").collect()) == [(1, "up"), (2, "down")]
+    assert len((home / "output").numbers("batch")) >= 3 and not (home / "replay").exists()
 
 
 def test_a_folder_is_read_in_place_and_a_rerun_takes_its_new_files(spark, data_dir, home):
@@ -131,9 +149,9 @@ def test_a_folder_is_read_in_place_and_a_rerun_takes_its_new_files(spark, data_d
 
 @pytest.mark.parametrize("steps_done", [0, 1])
 def test_a_replay_that_broke_off_goes_on_and_then_adds_nothing(
-    spark, awkward_data, home, monkeypatch, steps_done
+    spark, sample_data, home, monkeypatch, steps_done
 ):
-    drain, allowed = StreamJob.drain, iter(range(steps_done))
+    drain, allowed, single_files = StreamJob.drain, iter(range(steps_done)), sample_data("0.001")
 
     def drain_or_give_up(job):
         if next(allowed, None) is None:
@@ -142,20 +160,21 @@ def test_a_replay_that_broke_off_goes_on_and_then_adds_nothing(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StreamJob, "drain", drain_or_give_up)
-        topics.resume_from_commits(spark, awkward_data, home.path)
+        topics.resume_from_commits(spark, single_files, home.path)
     for _ in range(2):
-        routed = topics.resume_from_commits(spark, awkward_data, home.path)
-        assert_matches_definition(routed, "resume_from_commits", awkward_data)
+        routed = topics.resume_from_commits(spark, single_files, home.path)
+        assert_matches_definition(routed, "resume_from_commits", single_files)
 
 
 def test_a_live_lookup_can_take_its_key_from_the_record(spark, home, as_if_large):
     earlier = desk.frame(spark, "positions", [position(0, 50, "A", quantity=1)])
-    table = declare_position_table(home, earlier)
-    table.merge(earlier, 0)
-    updates = desk.frame(spark, "positions", [position(1, 70, "A", quantity=2)])
+    history = VersionStore(home, earlier, ["position_qty"])
+    history.record(earlier, 0)
+    history.record(desk.frame(spark, "positions", [position(1, 70, "A", quantity=2)]), 1)
     rows = [trade(seq, seconds, None, symbol="A") for seq, seconds in enumerate([60, 70, 0])]
     trades = desk.frame(spark, "trades", rows)
-    found = look_up_on_arrival(trades, updates, table, 1, ["position_qty"], "held", F.col("symbol"))
+    arrived = ArrivalClocks(home / "clocks", trades, ["msg_key"]).stamp(trades)
+    found = history.look_up(arrived, "arrival", "held", 1, F.col("symbol"))
     assert dict(found.select("seq", "held.position_qty").collect()) == {0: 1, 1: 2, 2: 2}
 
 
@@ -194,9 +213,12 @@ def test_a_late_booking_withdraws_the_alert(feed):
 
 
 def test_a_late_trade_sees_the_position_of_its_time_but_none_before_the_start(feed, as_if_large):
+    def enricher(trades, changelog, home, start):
+        return enrichment.at_trade_time(enrichment.merged(trades, changelog), home, start)
+
     def matches(start_seconds, trades, positions):
         start = {"start": StartPoint({0: 1}, desk.at(start_seconds))}
-        written = feed(enrichment.at_trade_time, start, trades=trades, positions=positions)
+        written = feed(enricher, start, trades=trades, positions=positions)
         found = written.where(written.topic == TOPICS.opportunities)
         return dict(found.select("seq", "position_quantity").collect())
 
@@ -240,32 +262,9 @@ def test_a_watermark_bounds_the_state(spark, feed, home, build):
     assert kept and not any("2025-03-02" in row for row in kept)
 
 
-def test_unaligned_feeds_match_trades_with_real_records_of_their_key(spark, awkward_data):
-    def by_place(job):
-        rows = run_sql(sql_for(job), awkward_data).to_pylist()
-        return {(row["partition_no"], row["seq"]): row for row in rows}
-
-    trades, positions = by_place("ingest_trade_messages"), by_place("ingest_position_changelog")
-    found = topics.opportunities_in_arrival_order(spark, awkward_data).orderBy("seq").collect()
-    assert found
-    last_seen = {}
-    for row in found:
-        record = positions[row.position_partition_no, row.position_seq]
-        assert row.msg_key == record["msg_key"] == trades[row.partition_no, row.seq]["msg_key"]
-        assert not record["deleted"] and row.position_quantity == record["position_qty"]
-        assert row.position_seq >= last_seen.get(row.msg_key, 0)
-        last_seen[row.msg_key] = row.position_seq
-
-
-def test_unaligned_feeds_in_one_batch_see_the_final_table(spark, awkward_data):
+def test_unaligned_feeds_give_the_same_rows_in_a_single_batch(spark, awkward_data):
     found = topics.opportunities_in_arrival_order(spark, awkward_data, steps=1)
-    published = run_sql(sql_for("trade_application"), awkward_data).to_pylist()
-    expected = [
-        (row["partition_no"], row["seq"])
-        for row in published
-        if row["topic"] == TOPICS.opportunities
-    ]
-    assert sorted(found.select("partition_no", "seq").collect()) == sorted(expected)
+    assert_matches_definition(found, "opportunities_in_arrival_order", awkward_data)
 
 
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_can_hold(spark, data_dir, file_by_file):
