@@ -9,3 +9,14 @@ from pyspark.sql import functions as F
 def constant(value: list | tuple | dict, data_type: str) -> Column:
     """A literal of many elements, sent to the JVM in one call where ``lit`` makes one for each."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def count_reached(ascending: Column, value: Column, most: int) -> Column:
+    """How many of the at ``most`` elements of a sorted array are up to ``value``, by bisection."""
+
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(reached)
+
+    strides = [2**bit for bit in reversed(range(most.bit_length()))]
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)

@@ -79,6 +79,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reader_lag(*read_tables(spark, data_dir, "trades", "offset_commits"))
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind its application was at each commit, and whether it was catching up.
+
+    A trade arrives at the greatest ``ts`` of its partition so far. Of those that had ``arrived`` by
+    the commit, the ``pending`` ones lie at or beyond its offset, and the oldest had waited for
+    ``lag_micros``. ``pending_change`` compares with the application's previous commit there.
+    """
+    return audits.lag_history(*read_tables(spark, data_dir, "trades", "offset_commits"))
+
+
 def rewind_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets to wind an application back to, to reprocess the trades from a given day on.
 

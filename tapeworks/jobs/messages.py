@@ -16,11 +16,12 @@ from tapeworks.operators.messages import (
 )
 from tapeworks.operators.placement import place_by_key
 from tapeworks.operators.screening import accepted, fail_on_rejects, rejected, require_fields
-from tapeworks.plans import audits, repairs
+from tapeworks.plans import audits, repairs, tape
 from tapeworks.plans.trades import conform_drafts
 from tapeworks.sources.folders import folder_or_new
-from tapeworks.sources.inputs import read_registry, read_table, read_tables
+from tapeworks.sources.inputs import read_registry, read_table, read_tables, stream_table
 from tapeworks.sources.outputs import ScreenedTable, SnapshotTable
+from tapeworks.streaming import adoption
 
 # The input topics: the table that stores each, and the record that it is read as.
 _RAW_LOGS = {"trades": ("trade_messages", TRADE), "positions": ("position_messages", POSITION)}
@@ -159,6 +160,36 @@ def upgrade_schema_versions(
     return _in_hex(stored.replace(audits.by_source(logs), ["topic"]).read())
 
 
+def load_typed_logs(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Stream both raw logs into typed ones, and report what has become of every message.
+
+    A message whose schema isn't registered yet is ``waiting``, and is ``replayed`` by the run that
+    finds the schema added to ``writer_schemas``. The others are delivered ``direct``, as a
+    ``tombstone``, or are ``rejected`` into the quarantine. The typed logs are in ``home/output``.
+    """
+    logs = {source: stream_table(spark, data_dir, name) for source, (name, _) in _RAW_LOGS.items()}
+    schemas = stream_table(spark, data_dir, "writer_schemas", at_once=True)
+    folder, readers = folder_or_new(spark, home), read_registry(spark, data_dir)
+    adoption.adopting_reader(audits.by_source(logs), schemas, folder, readers).drain()
+    return adoption.outcomes(folder)
+
+
+def consolidate_trade_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the typed trades (feed 1) and the raw ones (feed 2) as one tape per symbol.
+
+    Of a feed's trades that differ only in their offset, the first stays. ``tape_no`` counts a
+    symbol's trades from 1 by time, feed, partition and offset, and ``other_price`` and ``other_ts``
+    are those of the other feed's last trade before it, so that the feeds can be checked against
+    each other. Incomplete trades and unreadable messages are quarantined with their ``feed_no``.
+    """
+    typed, raw = read_tables(spark, data_dir, "trades", "trade_messages")
+    decoded = decode_messages(raw, read_registry(spark, data_dir), TRADE)
+    screened = tape.consolidate(require_fields(typed, TRADE), decoded)
+    return ScreenedTable(folder_or_new(spark, out_dir)).replace(screened).read()
+
+
 def rekey_trade_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 12
 ) -> DataFrame:

@@ -140,6 +140,20 @@ def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.exposure(*read_tables(spark, data_dir, "trades", "positions"))
 
 
+def daily_profit_and_loss(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store each day's statement for every key that traded or opened with a position.
+
+    A day closes at the key's last fill so far. ``holding_gain`` is what the ``opening_qty`` made
+    from the ``previous_close`` to the ``close_price``, and null if it had no price yet.
+    ``trading_profit`` and ``trading_loss`` are what the day's fills won and lost against the close.
+    """
+    statements = positions.profit_and_loss(*read_tables(spark, data_dir, "trades", "positions"))
+    table = SnapshotTable(folder_or_new(spark, out_dir))
+    return table.replace(statements.hint("rebalance", "day"), ["day"]).read()
+
+
 def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position updates that the trades since the previous update don't explain.
 

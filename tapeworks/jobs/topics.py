@@ -1,6 +1,7 @@
 """The trade application and its parts: the jobs that fill the desk's output topics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,6 +13,7 @@ from tapeworks.functions.binary import hex_text, utf8_text
 from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, PRICE, TOPICS, TRADE
 from tapeworks.operators.changelog import latest_by_key
 from tapeworks.operators.messages import decode_messages
+from tapeworks.operators.scan import RunningSum, scan_by
 from tapeworks.plans import audits, backfill
 from tapeworks.sources.folders import Folder, folder_or_new
 from tapeworks.sources.inputs import (
@@ -23,11 +25,13 @@ from tapeworks.sources.inputs import (
 )
 from tapeworks.sources.offsets import StartPoint
 from tapeworks.sources.outputs import ScreenedTable
+from tapeworks.sources.topics import StreamSource
 from tapeworks.streaming import delivery, enrichment, publishing
 from tapeworks.streaming.application import TradeApplication
 from tapeworks.streaming.faults import BadMessageError, Fault, first_faults, from_faults_on
 from tapeworks.streaming.job import StreamJob
 from tapeworks.streaming.lookups import ArrivalClocks
+from tapeworks.streaming.ordered_logs import PartitionedLogs
 from tapeworks.streaming.replay import (
     by_key_arrival,
     by_partition_arrival,
@@ -37,9 +41,13 @@ from tapeworks.streaming.replay import (
     in_log_order,
     replay,
 )
+from tapeworks.streaming.scheduling import ScheduledRuns
 from tapeworks.streaming.settings import Settings
 
 FIRST_START = datetime(2025, 3, 18, 12, tzinfo=timezone.utc)
+RUN_TIMES = (datetime(2025, 3, 11, 12, tzinfo=timezone.utc), FIRST_START)
+
+_RAW_LOGS = ("trade_messages", "position_messages")
 
 
 def trade_application(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -69,6 +77,65 @@ def audit_published_topics(
     return audits.delivery_ledger(messages, job.output.read(), job.quarantine.read())
 
 
+def scheduled_catch_up_runs(
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    run_times: Sequence[datetime] = RUN_TIMES,
+) -> DataFrame:
+    """Run the application as of each of ``run_times`` and once more; return the ledger of all runs.
+
+    A run takes what has arrived in each partition by its time, applies all those positions, and
+    then handles the trades. Called again, the job does one more run for what the logs have gained.
+    Each ``run_no`` has a row per trade partition, with the ``next_seq`` to read, the numbers of
+    quarantined and published messages, and the ``position_units`` of its opportunities.
+    """
+    registry = read_registry(spark, data_dir)
+
+    def parted(messages: DataFrame) -> list[DataFrame]:
+        return [messages.where(F.col("source") == name) for name in ("trades", "positions")]
+
+    def runs(messages: DataFrame, home: Folder) -> ScheduledRuns:
+        trades, positions = (StreamSource(log.drop("source")) for log in parted(messages))
+        settings = replace(_settings(spark, data_dir, home), trades=trades, positions=positions)
+        return ScheduledRuns(TradeApplication(spark, settings), registry)
+
+    def cut(messages: DataFrame, home: Folder) -> DataFrame:
+        if (home / "output").exists() or not run_times:
+            return by_value(messages, F.col("ts"), [])
+        return DataFrame.union(*(by_partition_arrival(log, run_times) for log in parted(messages)))
+
+    steps = {"merge": enrichment.merged, "cut": cut, "least_steps": len(run_times) + 1}
+    return replay(runs, spark, data_dir, _RAW_LOGS, home, divisible=True, **steps).ledger.read()
+
+
+def publish_in_key_order(
+    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2, partitions: int = 12
+) -> DataFrame:
+    """Publish buys, sells and opportunities as partitioned logs; return what a consumer gets.
+
+    The whole position table is loaded first. Each message lies at the gapless offset ``out_seq`` of
+    the ``out_partition`` that Kafka's producers pick for its key, and carries its trade's envelope.
+    Messages of one input partition keep their order, which ``key_place`` shows by counting, from 1,
+    those of one topic, key and input partition as they are read. Incomplete trades are quarantined.
+    """
+    registry, changelog = read_registry(spark, data_dir), read_table(spark, data_dir, "positions")
+
+    def publisher(trades: DataFrame, home: Folder) -> StreamJob:
+        logs = PartitionedLogs(home / "output", partitions)
+        return publishing.from_snapshot(trades, home, registry, changelog, logs)
+
+    written = in_log_order(publisher, spark, data_dir, "trades", home, steps).output.read()
+    consumed = written.selectExpr(
+        "topic",
+        "original_partition_no AS partition_no",
+        "original_seq AS seq",
+        *("ts", "msg_key", "partition_no AS out_partition", "seq AS out_seq"),
+    ).withColumn("msg_key", utf8_text("msg_key"))
+    counted = RunningSum(F.when(F.isnotnull("msg_key"), 1))
+    return scan_by(consumed, ["topic", "msg_key", "partition_no"], ["out_seq"], key_place=counted)
+
+
 def route_trade_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Send each readable trade message to the buy or the sell topic; return both, decoded.
 
@@ -245,11 +312,14 @@ def backfill_output_topics(
 
 
 def _run_application(spark: SparkSession, data_dir: str, home: str | None) -> TradeApplication:
+    return TradeApplication(spark, _settings(spark, data_dir, folder_or_new(spark, home))).drain()
+
+
+def _settings(spark: SparkSession, data_dir: str, folder: Folder) -> Settings:
     def source(table: str) -> dict:
         path = table_path(data_dir, table)
         return {"format": "parquet", "path": path, "options": bounded_batches(spark)}
 
-    folder = folder_or_new(spark, home)
     settings = {
         "home": folder.path,
         "registry": table_path(data_dir, "writer_schemas"),
@@ -264,7 +334,7 @@ def _run_application(spark: SparkSession, data_dir: str, home: str | None) -> Tr
             "opportunities": TOPICS.opportunities,
         },
     }
-    return TradeApplication(spark, Settings.from_mapping(settings)).drain()
+    return Settings.from_mapping(settings)
 
 
 def _saved_start(spark: SparkSession, home: str | None) -> StartPoint | None:
@@ -314,5 +384,4 @@ def _replay_arrivals(
         stamped = clocks(feeds, home).stamp(feeds, counts="reason IS NULL")
         return by_value(stamped, F.col("arrival"), even_times(feeds, steps)).drop("arrival")
 
-    tables = ["trade_messages", "position_messages"]
-    return replay(build, spark, data_dir, tables, home, merge=decoded, cut=cut)
+    return replay(build, spark, data_dir, _RAW_LOGS, home, merge=decoded, cut=cut)

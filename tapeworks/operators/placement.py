@@ -1,5 +1,7 @@
 """Laying records out as a new partitioned log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from tapeworks.operators.scan import RunningSum, scan_by
 from tapeworks.sources.folders import reusable
 
 
-def place_by_key(records: DataFrame, partitions: int) -> DataFrame:
+def place_by_key(
+    records: DataFrame, partitions: int, order: Sequence[str] = TIME_ORDER, logs: Sequence[str] = ()
+) -> DataFrame:
     """Give each record the ``partition_no`` and ``seq`` that it has in a new log.
 
     A key goes where Kafka's producers would send it, so that they can go on writing to the log.
-    Keyless records are spread evenly. Offsets count from 0 without gaps, in time order, since
-    those of different partitions don't compare. The former place is kept as
-    ``original_partition_no`` and ``original_seq``.
+    Keyless records are spread evenly. Offsets count from 0 without gaps, by default in time order,
+    since those of different partitions don't compare. Each value of the ``logs`` columns is a log
+    of its own. The former place is kept as ``original_partition_no`` and ``original_seq``.
     """
     if partitions < 1:
         raise ValueError(f"a log has at least one partition, not {partitions}")
@@ -26,7 +30,7 @@ def place_by_key(records: DataFrame, partitions: int) -> DataFrame:
     addressed = lookup_join(records, targets, how="left").withColumn(
         "_target", F.coalesce("_target", anywhere)
     )
-    numbered = scan_by(addressed, ["_target"], TIME_ORDER, _count=RunningSum(F.lit(1)))
+    numbered = scan_by(addressed, [*logs, "_target"], order, _count=RunningSum(F.lit(1)))
     return numbered.withColumns(
         {
             "original_partition_no": F.col("partition_no"),

@@ -1,12 +1,14 @@
 """Checks on the logs themselves: their fields, codes, keys, clocks, load and readers."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.literals import constant
+from tapeworks.functions.literals import constant, count_reached
 from tapeworks.functions.market import is_buy, side_topic
 from tapeworks.functions.timeline import HOUR, MICROS, MINUTE, micros_between, utc_day
 from tapeworks.model import TOPICS, RecordType, Topics
@@ -22,6 +24,7 @@ from tapeworks.sources.inputs import parse_registry
 from tapeworks.sources.offsets import last_commits
 
 MAX_APPLICATIONS = 10_000
+MAX_COMMITS = 100_000
 
 
 def by_source(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -170,6 +173,46 @@ def lateness(logs: DataFrame) -> DataFrame:
     )
 
 
+def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each commit, the rows of its partition that had ``arrived``, and those still ``pending``.
+
+    The times and offsets of its commits cut a partition into stretches, whose rows count alike for
+    every commit. The log is reduced to those before it meets the commits.
+    """
+    marks = commits.selectExpr("string(partition_no)", "unix_micros(committed_at) + 1", "next_seq")
+    rows = collect_bounded(marks, MAX_COMMITS, "commits")
+
+    def passed(field: int, value: Column) -> Column:
+        by_partition = defaultdict(list)
+        for row in sorted(rows, key=itemgetter(field)):
+            by_partition[row[0]].append(row[field])
+        listed = constant(by_partition, "map<string, array<bigint>>")
+        return count_reached(listed[F.col("partition_no").cast("string")], value, len(rows))
+
+    stretches = (
+        scan_by(log, ["partition_no"], ["seq"], arrival=RunningMax("ts"))
+        .groupBy("partition_no", passed(1, F.unix_micros("arrival")), passed(2, F.col("seq")))
+        .agg(F.count("*").alias("rows"), F.min("seq").alias("seq"), F.min("arrival").alias("arrival"))
+    )
+    is_pending = "arrival <= committed_at AND seq >= next_seq"
+    lags = (
+        commits.join(stretches, "partition_no", "left")
+        .groupBy("commit_id", "app_name", "partition_no", "committed_at", "next_seq")
+        .agg(
+            F.expr("sum(if(arrival <= committed_at, rows, 0)) AS arrived"),
+            F.expr(f"sum(if({is_pending}, rows, 0)) AS pending"),
+            F.expr(f"min(if({is_pending}, arrival, NULL)) AS oldest"),
+        )
+    )
+    before = F.lag("pending").over(Window.partitionBy("app_name", "partition_no").orderBy("commit_id"))
+    return lags.withColumns(
+        {
+            "lag_micros": micros_between("oldest", "committed_at"),
+            "pending_change": F.col("pending") - before,
+        }
+    ).drop("oldest")
+
+
 def rewind_points(log: DataFrame) -> DataFrame:
     """Per partition and day, where to read from to miss no row since midnight, and at what cost.
 

@@ -13,9 +13,11 @@ from tapeworks.operators.changelog import (
     with_effective_time,
     with_validity,
 )
+from tapeworks.operators.joins import lookup_join
 from tapeworks.operators.scan import Following, Previous, RunningMax, scan_by
 from tapeworks.plans.opportunities import with_position_in_force
-from tapeworks.plans.trades import keyed, priced
+from tapeworks.plans.trades import fills, keyed, priced
+from tapeworks.sources.folders import reusable
 
 _STATE = ("symbol", "last_trade_price", "position_qty")
 _HELD_QUANTITY = "if(deleted, NULL, bigint(position_qty))"
@@ -106,22 +108,9 @@ def growth(changelog: DataFrame) -> DataFrame:
 
 def exposure(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """The long and short positions at each midnight, valued at each key's last trade price."""
-    holdings = _daily_closes(changelog).selectExpr(
-        "msg_key", "day", "if(close.deleted, 0L, coalesce(close.position_qty, 0L)) AS held"
-    )
-    marks = latest_by_key(
-        priced(trades).select("msg_key", utc_day(), "price", *TIME_ORDER),
-        ["msg_key", "day"],
-        TIME_ORDER,
-    ).drop(*TIME_ORDER)
-    # A key has at most two rows a day here. Both get the whole state, and the second is carried.
-    so_far = Window.partitionBy("msg_key").orderBy("day")
-    states = holdings.unionByName(marks, allowMissingColumns=True).withColumns(
-        {name: F.last(name, ignorenulls=True).over(so_far) for name in ("held", "price")}
-    )
     days = _days(trades.select("ts").unionByName(changelog.select("ts")))
     return (
-        _carry_forward(states, days)
+        _midnight_states(_closing_prices(priced(trades)), changelog, days)
         .where("held != 0")
         .unionByName(days, allowMissingColumns=True)
         .groupBy("day")
@@ -135,6 +124,38 @@ def exposure(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     )
 
 
+def profit_and_loss(trades: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Per day and key, what the opening position and the day's fills made at the closing price."""
+    used = fills(keyed(trades))
+    closes = reusable(_closing_prices(used))
+    marked = lookup_join(
+        used.select("msg_key", utc_day(), "price", signed_quantity().alias("moved")),
+        closes.withColumnRenamed("price", "close"),
+        ["msg_key", "day"],
+    )
+    gain = F.expr("moved * (close - price)")
+    traded = marked.groupBy("msg_key", "day").agg(
+        F.sum(F.when(gain > 0, gain).otherwise(0.0)).alias("trading_profit"),
+        F.sum(F.when(gain < 0, -gain).otherwise(0.0)).alias("trading_loss"),
+    )
+    days = _days(trades.select("ts").unionByName(changelog.select("ts")))
+    by_day = Window.partitionBy("msg_key").orderBy("day")
+    opened = _midnight_states(closes, changelog, days).select(
+        "day",
+        "msg_key",
+        F.coalesce(F.lag("held").over(by_day), F.lit(0)).cast("int").alias("opening_qty"),
+        F.lag("price").over(by_day).alias("previous_close"),
+        F.col("price").alias("close_price"),
+    )
+    holding_gain = F.expr("if(opening_qty = 0, 0D, opening_qty * (close_price - previous_close))")
+    return (
+        opened.withColumn("holding_gain", holding_gain)
+        .join(traded, ["day", "msg_key"], "left")
+        .where("opening_qty != 0 OR trading_profit IS NOT NULL")
+        .fillna({"trading_profit": 0.0, "trading_loss": 0.0})
+    )
+
+
 def breaks(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """The updates whose change in holding differs from the trades since the record before."""
     versions = scan_by(
@@ -183,6 +204,25 @@ def _daily_closes(changelog: DataFrame) -> DataFrame:
     )
 
 
+def _closing_prices(trades: DataFrame) -> DataFrame:
+    """The last ``price`` in time order, per key and day with trades."""
+    ticks = trades.select("msg_key", utc_day(), "price", *TIME_ORDER)
+    return latest_by_key(ticks, ["msg_key", "day"], TIME_ORDER).drop(*TIME_ORDER)
+
+
+def _midnight_states(closes: DataFrame, changelog: DataFrame, days: DataFrame) -> DataFrame:
+    """What each key has ``held``, and its last ``price``, at the end of each day from its first."""
+    holdings = _daily_closes(changelog).selectExpr(
+        "msg_key", "day", "if(close.deleted, 0L, coalesce(close.position_qty, 0L)) AS held"
+    )
+    # A key has at most two rows a day here. Both get the whole state, and the second is carried.
+    so_far = Window.partitionBy("msg_key").orderBy("day")
+    states = holdings.unionByName(closes, allowMissingColumns=True).withColumns(
+        {name: F.last(name, ignorenulls=True).over(so_far) for name in ("held", "price")}
+    )
+    return _carry_forward(states, days)
+
+
 def _carry_forward(states: DataFrame, days: DataFrame) -> DataFrame:
     """Repeat each key's daily state on each of ``days`` until the key's next state.
 

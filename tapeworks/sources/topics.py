@@ -21,9 +21,6 @@ MESSAGE_COLUMNS = ("topic", *ENVELOPE, "msg_value")
 
 
 class MessageSource(Protocol):
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that the topic holds now."""
-
     def stream(self, home: Folder, from_latest: bool = False) -> DataFrame:
         """The topic from its start, or from its end at the first run of the job in ``home``."""
 
@@ -51,6 +48,16 @@ class FileSource:
         return messages.where(start.reached())
 
 
+@dataclass(frozen=True)
+class StreamSource:
+    """A stream of messages that is at hand already, and is read from wherever it begins."""
+
+    messages: DataFrame
+
+    def stream(self, home: Folder, from_latest: bool = False) -> DataFrame:
+        return self.messages
+
+
 @dataclass(frozen=True)
 class KafkaSource:
     """A Kafka topic. ``options`` go to the connector and, as they hold secrets, never print.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.avro_schema import Registry
 from tapeworks.model import LOG_ORDER, OPPORTUNITY, PRICE, TOPICS, TRADE, RecordType, Topics
+from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.messages import encode_messages
 from tapeworks.operators.screening import require_fields
 from tapeworks.plans.opportunities import HOLDING, against_table
@@ -24,7 +25,7 @@ from tapeworks.sources.outputs import AppendTable, KeyedTable
 from tapeworks.sources.topics import MESSAGE_COLUMNS, MessageSink, file_sink
 from tapeworks.streaming.faults import guarded
 from tapeworks.streaming.job import StreamJob, batchwise, cached, prepared
-from tapeworks.streaming.tables import advance
+from tapeworks.streaming.tables import advance, declare_position_table
 
 Branch = Callable[[DataFrame, int], AbstractContextManager[DataFrame]]
 
@@ -100,6 +101,16 @@ def router(
     return publish(trades, home, [side_branch(registry, topics)])
 
 
+def from_snapshot(
+    trades: DataFrame, home: Folder, registry: Registry, changelog: DataFrame, sink: MessageSink
+) -> StreamJob:
+    """Publish the sides and opportunities of typed trades, against a changelog loaded first."""
+    positions = declare_position_table(home / "positions", changelog)
+    positions.merge_next(drop_keyless(changelog))
+    branches = [side_branch(registry), opportunity_branch(registry, positions, TOPICS.opportunities)]
+    return publish(require_fields(trades, TRADE), home, branches, sink)
+
+
 def pricer(
     trades: DataFrame, home: Folder, registry: Registry, topics: Topics = TOPICS
 ) -> StreamJob:

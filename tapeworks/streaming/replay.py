@@ -22,7 +22,7 @@ from tapeworks.operators.scan import RunningMax, scan_by
 from tapeworks.session import batch_bytes, input_bytes
 from tapeworks.sources.backlog import Backlog
 from tapeworks.sources.folders import Folder, folder_or_new, scratch_folder
-from tapeworks.sources.inputs import stream_files, stream_table, table_path
+from tapeworks.sources.inputs import bounded_batches, stream_files, stream_table, table_path
 from tapeworks.sources.offsets import StartPoint
 
 STEP = "step"
@@ -78,13 +78,14 @@ def replay(
     cut: Callable[[DataFrame, Folder], DataFrame],
     merge: Callable[..., DataFrame] = lambda log: log,
     least_steps: int = 1,
+    divisible: bool = False,
 ) -> Job:
     """Run ``build(stream, home)`` over what the ``tables`` have gained since its last run.
 
     ``merge`` makes the stream's rows of the tables' new ones, and ``cut(rows, home)`` numbers their
-    steps. A first run has ``least_steps``, even if some are empty. A replay that broke off is
-    finished before any new row is taken. Without a ``home`` the job gets a new one, and the steps
-    are removed at the end.
+    steps. A first run has ``least_steps``, even if some are empty. A step is one batch, unless it
+    is ``divisible`` in any order. A replay that broke off is finished before any new row is taken.
+    Without a ``home`` the job gets a new one, and the steps are removed at the end.
     """
     folder = folder_or_new(spark, home)
     with scratch_folder(spark) if home is None else nullcontext(folder / "replay") as work:
@@ -92,7 +93,8 @@ def replay(
         taken = json.loads((work / f"run={last}").read_text(_BOOKMARKS)) if last else {}
         backlogs = {name: Backlog(spark, data_dir, name, taken.get(name)) for name in tables}
         rows, inbox = merge(*(log.rows for log in backlogs.values())), (work / "inbox").create()
-        job = build(stream_files(spark, inbox.path, rows.schema, recursiveFileLookup="true"), folder)
+        options = {"recursiveFileLookup": "true", **(bounded_batches(spark) if divisible else {})}
+        job = build(stream_files(spark, inbox.path, rows.schema, **options), folder)
 
         def deliver(run: int) -> None:
             for step in (work / f"run={run}").numbers(STEP):

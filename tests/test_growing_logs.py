@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tapeworks.jobs import monitoring, topics
+from tapeworks.jobs import messages, monitoring, topics
 from tapeworks.jobs.definitions import all_jobs
 from tapeworks.sources.backlog import Backlog
 from tests import desk
@@ -68,6 +68,31 @@ def test_a_blocked_reader_reports_later_faults_of_other_partitions(spark, tmp_pa
     assert sorted(report.collect()) == [(0, 0, "null_value", 0, 1), (1, 1, "bad_header", 1, 1)]
 
 
+def test_each_catch_up_run_has_its_own_ledger_entry_and_an_idle_one_has_none(spark, tmp_path, home):
+    data_dir = desk.write(tmp_path, trade_messages=[message(trade(0, 0, "A"))])
+    topics.scheduled_catch_up_runs(spark, data_dir, home.path)
+    desk.add(data_dir, "position_messages", [message(position(0, 9, "A", quantity=7))])
+    desk.add(data_dir, "trade_messages", [message(trade(4, 1, "A", side="S"))])
+    for _ in range(2):
+        ledger = topics.scheduled_catch_up_runs(spark, data_dir, home.path)
+        assert sorted(ledger.collect()) == [(1, 0, 1, 0, 1, 0, 0, 0), (4, 0, 5, 0, 0, 1, 1, 7)]
+
+
+def test_a_waiting_message_is_delivered_once_when_its_schema_appears(spark, tmp_path, home):
+    early = message(trade(0, 0, "A"), msg_value=desk.header(99) + desk.body(1, trade(0, 0, "A")))
+    data_dir = desk.write(tmp_path, trade_messages=[early, early, message(trade(1, 0, "B"))])
+
+    def outcomes():
+        loaded = messages.load_typed_logs(spark, data_dir, home.path)
+        return sorted(loaded.select("seq", "outcome", "symbol").collect())
+
+    assert outcomes() == [(0, "waiting", None), (1, "direct", "B")]
+    for _ in range(2):
+        version = {"schema_id": 99, "schema_json": desk.schema_json(*desk.WRITERS[1])}
+        desk.add(data_dir, "writer_schemas", [version])
+        assert outcomes() == [(0, "replayed", "A"), (1, "direct", "B")]
+
+
 def test_a_single_file_that_is_rewritten_longer_is_read_on_from_its_offsets(spark, tmp_path, home):
     rows = [trade(seq, 0, "A", price) for seq, price in enumerate([10.0, 20.0, 10.0, 10.0])]
     for count in (2, 4, 4):

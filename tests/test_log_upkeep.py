@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.partitioning import murmur2
 from tapeworks.jobs import audits, messages, opportunities, positions, topics
+from tapeworks.jobs.definitions import with_shared
 from tapeworks.model import TRADE
 from tapeworks.operators.placement import place_by_key
 from tapeworks.sources.outputs import ScreenedTable
@@ -39,6 +40,32 @@ def test_keys_hash_as_they_do_in_kafka_producers(spark):
     assert hashes == {key: plain_murmur2(key) for key in keys}
 
 
+def test_published_logs_keep_input_order_and_gapless_offsets_across_runs(spark, tmp_path, home):
+    tables = desk.awkward_tables(seed=1, size=300)
+    trades = sorted(tables["trades"], key=lambda row: row["seq"])
+    data_dir = desk.write(tmp_path, trades=trades[:200], positions=tables["positions"])
+    topics.publish_in_key_order(spark, data_dir, home.path)
+    desk.add(data_dir, "trades", trades[200:])
+    read = topics.publish_in_key_order(spark, data_dir, home.path).orderBy("out_seq").collect()
+
+    due = """SELECT topic, partition_no, seq FROM complete_trades UNION ALL
+        SELECT 'trades.stream.opportunities', partition_no, seq FROM complete_trades
+        WHERE msg_key IN (SELECT msg_key FROM held_positions)"""
+    expected = run_sql(with_shared(due), data_dir).to_pylist()
+    assert sorted(row[:3] for row in read) == sorted(tuple(row.values()) for row in expected)
+    sent, places, last_seq = Counter(), Counter(), {}
+    for row in read:
+        log, origin = (row.topic, row.out_partition), (row.topic, row.msg_key, row.partition_no)
+        assert row.out_seq == sent[log] and row.seq > last_seq.get((log, row.partition_no), -1)
+        sent[log], last_seq[log, row.partition_no] = sent[log] + 1, row.seq
+        places[origin] += 1
+        if row.msg_key is None:
+            assert row.key_place is None and row.out_partition in range(12)
+        else:
+            assert row.out_partition == plain_murmur2(row.msg_key.encode()) % 2**31 % 12
+            assert row.key_place == places[origin]
+
+
 def test_a_rekeyed_log_is_what_one_producer_would_write(spark, awkward_data, as_if_large, home):
     trades = run_sql("FROM trades ORDER BY ts, partition_no, seq", awkward_data).to_pylist()
     sent, expected = Counter(), []
