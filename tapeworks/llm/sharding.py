@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.literals import constant
+from tapeworks.functions.literals import constant, count_reached
 from tapeworks.llm.columns import boxed, unboxed
 from tapeworks.sources.folders import materialize
 
@@ -122,15 +122,8 @@ def _quantile_splitters(
 
 
 def _range_of(splitters: Sequence[Key]) -> Column:
-    """How many splitters a row's key has reached, found by bisection."""
     listed = constant(splitters, "array<array<bigint>>")
-    strides = constant([2**bit for bit in reversed(range(len(splitters).bit_length()))], "array<int>")
-
-    def advance(reached: Column, stride: Column) -> Column:
-        further = reached + stride
-        return F.when(F.get(listed, further - 1) <= F.col("key"), further).otherwise(reached)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return count_reached(listed, F.col("key"), len(splitters))
 
 
 def _lay_out(
