@@ -35,6 +35,10 @@ _PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?
 # The bytes that stand for themselves in a vocabulary; the others are numbered on from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Options of a tokenizer's model and of its added tokens that would change the ids.
+_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_TOKEN_EXTRAS = ("single_word", "lstrip", "rstrip")
+
 _REMEMBERED_WORDS = 330_000
 _REMEMBERED_PAIRS = 160_000
 
@@ -108,7 +112,8 @@ class _Encoder:
         self._suffixes = ahocorasick.Automaton()
         for spelling, token in vocabulary.items():
             if token in self._rank:
-                self._suffixes.add_word(_to_bytes(spelling).decode("latin-1"), (token, len(spelling)))
+                as_text = _to_bytes(spelling).decode("latin-1")
+                self._suffixes.add_word(as_text, (token, len(as_text)))
         self._suffixes.make_automaton()
 
         classes = {"L": _ranges(r"\p{L}"), "N": _ranges(r"\p{N}"), "S": _ranges(r"\s")}
@@ -189,8 +194,8 @@ def _read_tokenizer(tokenizer_file: str) -> dict:
         tokenizer["normalizer"],
         cutter.get("add_prefix_space"),
         not cutter.get("use_regex", True),
-        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[flag] for token in tokenizer["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
+        *map(model.get, _MODEL_EXTRAS),
+        *(token[flag] for token in tokenizer["added_tokens"] for flag in _TOKEN_EXTRAS),
     ]
     is_plain = (model.get("type"), cutter.get("type")) == ("BPE", "ByteLevel") and not any(extras)
     if not is_plain or not _byte_letters().keys() <= model["vocab"].keys():

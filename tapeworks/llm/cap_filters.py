@@ -49,7 +49,8 @@ class CapFilters:
             blocks = max(math.ceil(math.log(size, _MAX_CODEWORDS)), 2)
             single = cls(1, blocks, math.ceil(size ** (1 / blocks)), seed)
             meet = single.decode(one)[:, :, None] == single.decode(other)[:, None, :]
-            missed = np.clip(1 - meet.any(axis=(1, 2)).mean(), 1 / _TRIAL_PAIRS, 1 - 1 / _TRIAL_PAIRS)
+            found = np.clip(meet.any(axis=(1, 2)).sum(), 1, _TRIAL_PAIRS - 1)
+            missed = 1 - found / _TRIAL_PAIRS
             codes = math.ceil(math.log(1 - recall, missed))
         return replace(single, codes=codes)
 

@@ -51,7 +51,9 @@ def running_sums(numbers: Column) -> Column:
 
     def after(carried: Column, values: Column) -> Column:
         return F.aggregate(
-            values, F.array(carried), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+            values,
+            F.array(carried),
+            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
         )
 
     def in_blocks(values: Column) -> Column:

@@ -19,16 +19,17 @@ Tree = Split | bool
 
 
 def grow(features: np.ndarray, labels: np.ndarray, depth: int = 7, least_leaf: int = 2) -> Tree:
-    """The tree of at most ``depth`` for boolean labels. Of equal splits, the first feature's wins."""
+    """A tree of at most ``depth`` for boolean labels. Of equal splits, the first feature's wins."""
     verdict = bool(2 * labels.sum() > len(labels))
     if depth == 0 or labels.all() or not labels.any():
         return verdict
-    choices = [(*_best_bound(column, labels, least_leaf), at) for at, column in enumerate(features.T)]
+    choices = [(*_best_bound(of, labels, least_leaf), at) for at, of in enumerate(features.T)]
     impurity, bound, feature = min(choices, key=lambda choice: choice[0])
     if impurity == np.inf:
         return verdict
     is_low = features[:, feature] <= bound
-    low, high = (grow(features[side], labels[side], depth - 1, least_leaf) for side in (is_low, ~is_low))
+    low = grow(features[is_low], labels[is_low], depth - 1, least_leaf)
+    high = grow(features[~is_low], labels[~is_low], depth - 1, least_leaf)
     return low if low == high else Split(feature, bound, low, high)
 
 

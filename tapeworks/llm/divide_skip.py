@@ -16,6 +16,9 @@ import numpy as np
 # The paper's weight of a binary search against a step of the heap, which decides L.
 _SEARCH_WEIGHT = 0.0085
 
+# The number of a set, and on how many lists it was found.
+Match = tuple[int, int]
+
 
 class InvertedIndex:
     """The inverted lists of some sets, which are given as arrays of distinct tokens."""
@@ -27,7 +30,7 @@ class InvertedIndex:
         self._entries = np.sort(lists * len(sets) + np.repeat(np.arange(len(sets)), self.sizes))
         self._bounds = np.searchsorted(self._entries, np.arange(len(self._tokens) + 1) * len(sets))
 
-    def search(self, query: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    def search(self, query: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[Match]:
         """Each ``wanted`` set with ``least`` or more of the query's tokens, and how many it has.
 
         Sets come in order. The caller may strike further ones from ``wanted`` between results.
@@ -47,7 +50,7 @@ class InvertedIndex:
             if count >= least:
                 yield found, count
 
-    def _merge_skip(self, lists: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _merge_skip(self, lists: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[Match]:
         entries = memoryview(self._entries)
         starts, ends, bases = self._bounds[lists], self._bounds[lists + 1], lists * len(self.sizes)
         cursors = (self._entries[starts] - bases, starts, ends, bases)

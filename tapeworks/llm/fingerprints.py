@@ -41,12 +41,12 @@ def fingerprint_of(text: Column) -> Column:
 
 def insert(fingerprint: Column, paragraphs: Column) -> Column:
     """The fingerprint that a text has once the text ``paragraphs`` is put into it, anywhere."""
-    return F.zip_with(fingerprint, fingerprint_of(paragraphs), lambda a, b: _lane(a.cast("long") + b))
+    return _add(fingerprint, fingerprint_of(paragraphs), sign=1)
 
 
 def delete(fingerprint: Column, paragraphs: Column) -> Column:
     """The fingerprint that a text has once ``paragraphs``, which it holds, are taken out."""
-    return F.zip_with(fingerprint, fingerprint_of(paragraphs), lambda a, b: _lane(a.cast("long") - b))
+    return _add(fingerprint, fingerprint_of(paragraphs), sign=-1)
 
 
 def total_fingerprints(fingerprinted: DataFrame, *keys: str) -> DataFrame:
@@ -81,6 +81,10 @@ def to_hex(fingerprint: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _add(one: Column, other: Column, sign: int) -> Column:
+    return F.zip_with(one, other, lambda a, b: _lane(a + sign * b.cast("long")))
+
+
 def _lane(number: Column) -> Column:
     """A whole number modulo 2**32, as a signed integer."""
     return (F.pmod(number + _MODULUS // 2, F.lit(_MODULUS)) - _MODULUS // 2).cast("int")

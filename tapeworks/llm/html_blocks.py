@@ -144,7 +144,8 @@ def _inside(around: Context, name: str, hint: str | None) -> Context:
         return around
     own_claim = 3 if name == "article" else 2 if name == "main" else int(hint == "article")
     # An article within an article is a reader's comment on it.
-    is_furniture = hint == "furniture" or name in _FURNITURE_ELEMENTS or own_claim == around.claim == 3
+    is_comment = own_claim == around.claim == 3
+    is_furniture = is_comment or hint == "furniture" or name in _FURNITURE_ELEMENTS
     is_framing = name == "form" or (around.claim < 2 and "header" in (name, hint))
     return Context(
         claim=max(around.claim, own_claim),

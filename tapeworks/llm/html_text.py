@@ -49,10 +49,12 @@ def extract_main_text(pages: DataFrame, tree: decision_tree.Tree | None = None)
     def extract(batch: pa.Array) -> pa.Array:
         of_pages = [split_blocks(page.decode(errors="replace")) for page in batch.to_pylist()]
         verdicts = iter(decision_tree.predict(tree, np.vstack(list(map(_features, of_pages)))))
-        texts = ("\n".join(block.text for block in compress(blocks, verdicts)) for blocks in of_pages)
+        kept = (compress(blocks, verdicts) for blocks in of_pages)
+        texts = ("\n".join(block.text for block in blocks) for blocks in kept)
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", apply_to_batches(extract, "string", text_of("html").cast("binary")))
+    content = text_of("html").cast("binary")
+    return pages.withColumn("text", apply_to_batches(extract, "string", content))
 
 
 def fit_block_tree(labelled: DataFrame, max_pages: int = 500) -> decision_tree.Tree:
@@ -72,7 +74,7 @@ def starter_tree() -> decision_tree.Tree:
 
 def starter_pages() -> list[tuple[str, str]]:
     """Those pages as ``(html, text)``."""
-    source = resources.files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
+    source = (resources.files(__package__) / "labelled_pages.html").read_text(encoding="utf-8")
     pages = []
     for page in source.split("<!DOCTYPE html>")[1:]:
         lines = [block.text[1:] for block in split_blocks(page) if block.text[0] == _MAIN_MARK]

@@ -92,24 +92,27 @@ def _classify(docs: DataFrame, words: int, threshold: float, cell_shingles: int)
     )
     with working_tables(docs.sparkSession) as store:
         listed, suspects = _sieve(texts, words, ratio, store)
-        shingled = texts.join(suspects, "doc", "left_semi").select(
-            "digest", _shingles(words, Fraction(1)).shingles.alias("shingles")
-        )
+        shingles = _shingles(words, share=Fraction(1)).shingles.alias("shingles")
+        shingled = texts.join(suspects, "doc", "left_semi").select("digest", shingles)
         shingled = store(shingled.withColumn("content", digest_of("shingles")))
-        sets = store(shingled.dropDuplicates(["content"]).withColumn("id", F.monotonically_increasing_id()))
-        roots = _connect(sets.select("id", "shingles"), ratio, cell_shingles, store)
+        distinct = shingled.select("content", "shingles").dropDuplicates(["content"])
+        sets = store(distinct.withColumn("id", F.monotonically_increasing_id()))
+        roots = _connect(sets.drop("content"), ratio, cell_shingles, store)
 
-        of_content = sets.join(roots, "id", "left").selectExpr("content", "coalesce(root, id) AS root")
-        of_text = shingled.select("digest", "content").distinct().join(store(of_content), "content")
+        of_set = sets.join(roots, "id", "left").selectExpr("content", "coalesce(root, id) AS root")
+        of_text = shingled.select("digest", "content").distinct().join(store(of_set), "content")
         rooted = store(listed.join(store(of_text.drop("content")), "digest", "left"))
-        firsts = rooted.where(F.isnotnull("root")).groupBy("root").agg(
-            F.min("doc_id").alias("least"), F.min(F.struct(id_order(), "doc")).doc.alias("keeper")
-        )
-        linked = rooted.join(store(firsts), "root").selectExpr(
-            "doc_id", "doc", "n_shingles", "least AS component_id", "doc = keeper AS kept"
-        )
-        alone = rooted.where(F.isnull("root")).selectExpr("doc_id", "doc", "n_shingles", "doc_id", "true")
-        return materialize(linked.union(alone))
+        return materialize(_name_classes(rooted, store))
+
+
+def _name_classes(rooted: DataFrame, store: Store) -> DataFrame:
+    """Give each row the least id under its ``root``, and say whether it is the one to be kept."""
+    classes = rooted.where(F.isnotnull("root")).groupBy("root")
+    keeper = F.min(F.struct(id_order(), "doc")).doc
+    firsts = store(classes.agg(F.min("doc_id").alias("component_id"), keeper.alias("keeper")))
+    own = ["doc_id", "doc", "n_shingles"]
+    linked = rooted.join(firsts, "root").selectExpr(*own, "component_id", "doc = keeper AS kept")
+    return linked.union(rooted.where(F.isnull("root")).selectExpr(*own, "doc_id", "true"))
 
 
 def _slack(size: Column, ratio: Fraction) -> Column:
@@ -118,7 +121,9 @@ def _slack(size: Column, ratio: Fraction) -> Column:
     return F.call_function("div", spare, F.lit(ratio.denominator))
 
 
-def _sieve(texts: DataFrame, words: int, ratio: Fraction, keep: Store) -> tuple[DataFrame, DataFrame]:
+def _sieve(
+    texts: DataFrame, words: int, ratio: Fraction, keep: Store
+) -> tuple[DataFrame, DataFrame]:
     """Every row with its set's size, and one ``doc`` for each text that may have a link.
 
     Only shingles whose hash is in a fixed range are counted, but those in all documents. The ones
@@ -129,11 +134,12 @@ def _sieve(texts: DataFrame, words: int, ratio: Fraction, keep: Store) -> tuple[
         profiled = texts.select("doc_id", "doc", "digest", F.inline(F.array(shingles)))
         profiles = store(profiled).withColumn("owner", F.xxhash64("digest"))
         uses = profiles.select("owner", F.explode("shingles").alias("shingle"))
-        owners = uses.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-        own = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
-        distinct = profiles.where("n_shingles > 0").groupBy("owner", "digest", "n_shingles").agg(
-            F.min("doc").alias("doc"), F.count("*").alias("rows")
+        owners = uses.groupBy("shingle").agg(
+            F.min("owner").alias("owner"), F.max("owner").alias("last")
         )
+        own = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
+        by_text = profiles.where("n_shingles > 0").groupBy("owner", "digest", "n_shingles")
+        distinct = by_text.agg(F.min("doc").alias("doc"), F.count("*").alias("rows"))
         may_link = F.coalesce("own", F.lit(0)) <= _slack(F.col("n_shingles"), ratio)
         suspects = distinct.join(own, "owner", "left").where(may_link | (F.col("rows") > 1))
         return keep(profiles.drop("shingles", "owner")), keep(suspects.select("doc"))
@@ -146,7 +152,8 @@ def _connect(sets: DataFrame, ratio: Fraction, cell_shingles: int, store: Store)
         return store(connected_components(links, "one", "other").withColumnRenamed("node", "id"))
 
     cells = assign_cells(store(_prefixes(sets, ratio, store)), cell_shingles, store)
-    gathered = gather(sets.withColumn("root", F.col("id")), cells.homes, _bridges(cells, cell_shingles))
+    unlinked = sets.withColumn("root", F.col("id"))
+    gathered = gather(unlinked, cells.homes, _bridges(cells, cell_shingles))
     links = store(_search_cells(gathered, ratio))
     roots = roots_of(links)
 
@@ -167,15 +174,15 @@ def _prefixes(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     shared = uses.join(store(uses.groupBy("key").count().where("count > 1")), "key")
     from_commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "key"))
     beyond_suffix = F.col("place") >= F.col("weight") - _slack(F.col("weight"), ratio)
-    return shared.withColumn("place", from_commonest).where(beyond_suffix).select("key", "id", "weight")
+    return shared.withColumn("place", from_commonest).where(beyond_suffix).drop("place", "count")
 
 
 def _bridges(cells: Cells, cell_shingles: int) -> DataFrame:
     """Visits that join the parts of a large group early, so that few are left for step 4."""
     lot = F.pmod(F.xxhash64("id", "leader"), F.col("parts") * cell_shingles)
     chance = _BRIDGES * F.least("weight", F.lit(cell_shingles))
-    drawn = cells.homes.where((F.col("parts") > 1) & (lot < chance)).withColumnRenamed("part", "home")
-    return drawn.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("part != home")
+    drawn = cells.homes.where((F.col("parts") > 1) & (lot < chance))
+    return drawn.withColumn("part", F.explode(F.expr("array_remove(sequence(0, parts - 1), part)")))
 
 
 def _open_visits(postings: DataFrame, store: Store) -> DataFrame:
@@ -188,14 +195,17 @@ def _open_visits(postings: DataFrame, store: Store) -> DataFrame:
         F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes")
     )
     contested = store(postings.join(store(by_key.where("classes > 1")), "key"))
-    hosts = contested.groupBy("key", *CELL).agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    guests = contested.where("root != largest").select("key", "id", "root", F.struct(CELL).alias("home"))
+    hosts = contested.groupBy("key", *CELL).agg(
+        F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    home = F.struct(CELL).alias("home")
+    guests = contested.where("root != largest").select("key", "id", "root", home)
     visits = guests.join(store(hosts), "key").where(F.struct(CELL) != F.col("home"))
     return visits.where("root != low OR root != high").select("id", *CELL).distinct()
 
 
 def _search_cells(gathered: DataFrame, ratio: Fraction) -> DataFrame:
-    """Links ``(one, other)`` that connect whatever is similar in each cell and not yet connected."""
+    """Links ``(one, other)`` that connect what is similar in each cell and not yet connected."""
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
         for (*_, are_visitors), group in groupby(rows, itemgetter(0, 1, 2)):
@@ -239,7 +249,8 @@ class _Cell:
 def _shingles(words: int, share: Fraction) -> Column:
     """A text's ``n_shingles``, and those of its ``shingles`` in the lowest ``share`` of hashes."""
     listing = partial(_list_shingles, words=words, greatest=np.uint64(int(share * (2**64 - 1))))
-    return apply_to_batches(listing, "struct<n_shingles: bigint, shingles: array<bigint>>", F.col("text"))
+    kind = "struct<n_shingles: bigint, shingles: array<bigint>>"
+    return apply_to_batches(listing, kind, F.col("text"))
 
 
 def _list_shingles(texts: pa.Array, words: int, greatest: np.uint64) -> pa.Array:

@@ -46,11 +46,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         sized, SHARDS, size=F.col("size"), group=F.col("text_hash"), tie=F.col("doc_id")
     )
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32"),
+        *("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"),
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 4,096 tokens."""
     return packing_report(_documents(spark, data_dir), tokenizer_dir)
 
@@ -147,7 +150,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again, as digests of both."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     return bpe.encode_and_decode(_documents(spark, data_dir), tokenizer).select(

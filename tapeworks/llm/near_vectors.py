@@ -35,7 +35,7 @@ def near_duplicate_vectors(
     cell_vectors: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
-    """One row for each ``(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """For each ``(vec_id, embedding)``, its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if they are found and their cosine, in double precision, is at least
     ``threshold``. Pairs right at the threshold are found with the chance ``recall``, and nearer
@@ -49,41 +49,60 @@ def near_duplicate_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("the threshold and the recall must lie between 0 and 1")
     vector = F.col("embedding")
-    listed = vectors.select(
-        "vec_id", vector, F.when(_has_direction(vector), digest_of(vector)).alias("digest")
-    )
+    digest = F.when(_has_direction(vector), digest_of(vector))
+    listed = vectors.select(F.col("vec_id").cast("long"), vector, digest.alias("digest"))
     with working_tables(vectors.sparkSession) as store:
-        distinct = listed.where(F.isnotnull("digest")).groupBy("digest").agg(
-            F.min("vec_id").alias("least"), F.count("*").alias("rows"), F.first(vector).alias("vector")
-        )
-        # Routing goes by ``id``, a hash, so that what is found doesn't depend on partitioning.
-        nodes = store(distinct.withColumns({"id": F.xxhash64("digest"), "node": F.monotonically_increasing_id()}))
+        nodes = store(_distinct_vectors(listed))
         count, dimensions = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
         code = CapFilters.for_search(count, dimensions or 0, threshold, recall, seed)
         found = store(_compare(_join_on_filters(nodes, code, cell_vectors, store), threshold))
 
-        roots = connected_components(found.where(F.isnotnull("other")), "node", "other")
-        counts = found.groupBy("node").agg(F.sum("near").alias("near"))
-        linked = nodes.join(counts, "node", "left").join(roots, "node", "left").selectExpr(
-            "digest", "least", "rows - 1 + coalesce(near, 0) AS n_links", "coalesce(root, node) AS root"
+        compared = listed.join(store(_summarise(nodes, found, store)), "digest")
+        unusable = listed.where(F.isnull("digest")).selectExpr("vec_id", "0L", "vec_id")
+        every = materialize(compared.select("vec_id", "n_links", "component_id").union(unusable))
+    return every.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def _distinct_vectors(listed: DataFrame) -> DataFrame:
+    """Each usable vector once, with its number of ``rows`` and their ``least`` id.
+
+    ``node`` tells them apart. They are routed by ``id``, a hash, so that what is found doesn't
+    depend on how the table is partitioned.
+    """
+    return (
+        listed.where(F.isnotnull("digest"))
+        .groupBy("digest")
+        .agg(
+            F.min("vec_id").alias("least"),
+            F.count("*").alias("rows"),
+            F.first("embedding").alias("vector"),
         )
-        linked = store(linked)
-        firsts = store(linked.groupBy("root").agg(F.min("least").alias("component_id")))
-        results = store(linked.join(firsts, "root"))
-        compared = listed.join(results, "digest").select("vec_id", "n_links", "component_id")
-        others = listed.where(F.isnull("digest")).selectExpr("vec_id", "0L", "vec_id")
-        every = materialize(compared.union(others))
-    return every.selectExpr(
-        "vec_id", "n_links", "bigint(component_id) AS component_id", "vec_id <=> component_id AS kept"
+        .withColumns({"id": F.xxhash64("digest"), "node": F.monotonically_increasing_id()})
     )
 
 
+def _summarise(nodes: DataFrame, found: DataFrame, store: Store) -> DataFrame:
+    """The ``n_links`` and ``component_id`` of each vector's ``digest``."""
+    roots = connected_components(found.where(F.isnotnull("other")), "node", "other")
+    counts = found.groupBy("node").agg(F.sum("near").alias("near"))
+    linked = store(
+        nodes.join(counts, "node", "left")
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .selectExpr("digest", "least", "root", "rows - 1 + coalesce(near, 0) AS n_links")
+    )
+    firsts = store(linked.groupBy("root").agg(F.min("least").alias("component_id")))
+    return linked.join(firsts, "root").select("digest", "n_links", "component_id")
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _join_on_filters(nodes: DataFrame, code: CapFilters, cell_vectors: int, store: Store) -> DataFrame:
+def _join_on_filters(
+    nodes: DataFrame, code: CapFilters, cell_vectors: int, store: Store
+) -> DataFrame:
     """Cells and visitors, such that two vectors with a common filter meet exactly once."""
     filters = apply_to_batches(partial(_decode, code=code), "array<bigint>", F.col("vector"))
     postings = store(nodes.select("id", F.lit(1).alias("weight"), F.explode(filters).alias("key")))

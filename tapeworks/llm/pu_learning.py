@@ -33,7 +33,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def estimate_risk(
     weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> Risk:
-    """The risk of a linear model, where ``prior`` is the share of positives among the unlabelled."""
+    """The risk of a linear model; ``prior`` is the share of positives among the unlabelled."""
 
     def accepted(examples: np.ndarray) -> tuple[float, np.ndarray]:
         chances = sigmoid(examples @ weights.astype(examples.dtype))

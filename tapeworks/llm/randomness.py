@@ -90,7 +90,8 @@ def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
 
 def _class_uniformity(token: Column, alphabet: Column) -> Column:
     def cell(members: str) -> Column:
-        seen, possible = (F.regexp_count(of, F.lit(f"[{re.escape(members)}]")) for of in (token, alphabet))
+        member = F.lit(f"[{re.escape(members)}]")
+        seen, possible = F.regexp_count(token, member), F.regexp_count(alphabet, member)
         due = possible / F.length(alphabet) * F.length(token)
         return F.struct(seen.alias("seen"), due.alias("due"))
 

@@ -103,9 +103,11 @@ def _outside(text: Column, repeats: Column, join, returns: str) -> Column:
 def _later_copies(texts: DataFrame, store: Store) -> DataFrame:
     """The whole span of each document whose text an earlier one has. These need no reads."""
     listed = store(
-        texts.select("rank", "doc", F.length("text").alias("end"), digest_of("text").alias("digest"))
+        texts.withColumns({"end": F.length("text"), "digest": digest_of("text")}).drop("text")
+    )
+    by_text = listed.groupBy("digest").agg(
+        F.min("rank").alias("first"), F.max("rank").alias("last")
     )
-    by_text = listed.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     copied = listed.join(store(by_text.where("first < last")), "digest").where("rank > first")
     return copied.selectExpr("doc", "0 AS start", "end")
 
@@ -187,7 +189,8 @@ def _examine(reads: Sequence[_Read], length: int, is_complete: bool) -> Iterator
 def _later_across_blocks(findings: DataFrame) -> DataFrame:
     """The undecided windows that another block has earlier. A block sends each at most once."""
     turn = F.row_number().over(Window.partitionBy("undecided").orderBy("rank", "doc", "start"))
-    return findings.where(F.isnotnull("undecided")).withColumn("turn", turn).where("turn > 1").drop("turn")
+    undecided = findings.where(F.isnotnull("undecided"))
+    return undecided.withColumn("turn", turn).where("turn > 1").drop("turn")
 
 
 def _merge(spans: DataFrame) -> DataFrame:
@@ -197,7 +200,7 @@ def _merge(spans: DataFrame) -> DataFrame:
     opens = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     run = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     merged = opens.withColumn("run", run).groupBy("doc", "run")
-    runs = merged.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    runs = merged.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     return runs.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
@@ -216,9 +219,12 @@ def _list_reads(texts: pa.Array, length: int) -> pa.Array:
 
     firsts, anchors = np.concatenate(firsts), np.concatenate(anchors)
     owners = np.searchsorted(bounds, firsts, side="right") - 1
-    windows = np.minimum(np.diff(firsts, append=len(joined)), bounds[owners + 1] - length + 1 - firsts)
-    fields = anchors.view(np.int64), (firsts - bounds[owners]).astype(np.int32), windows.astype(np.int32)
-    reads = pa.StructArray.from_arrays([of[windows > 0] for of in fields], ["anchor", "start", "windows"])
+    # A read ends where the next begins, or with the last window that lies within its text.
+    left_in_text = bounds[owners + 1] - length + 1 - firsts
+    windows = np.minimum(np.diff(firsts, append=len(joined)), left_in_text).astype(np.int32)
+    starts = (firsts - bounds[owners]).astype(np.int32)
+    fields = [values[windows > 0] for values in (anchors.view(np.int64), starts, windows)]
+    reads = pa.StructArray.from_arrays(fields, ["anchor", "start", "windows"])
     listed = np.searchsorted(owners[windows > 0], np.arange(len(bounds))).astype(np.int32)
     return pa.ListArray.from_arrays(listed, reads)
 

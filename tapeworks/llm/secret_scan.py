@@ -9,6 +9,7 @@ chosen rate of the tokens that are cleared.
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,9 @@ from tapeworks.llm.columns import let, running_sums, text_of
 KINDS = ("assign", "access", "hex", "random")
 
 # A value assigned to a telling name, a cloud access key id, a long hex string, and any long token.
-_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 _TOKEN = r"([A-Za-z0-9+/_-]{20,})={0,2}"
@@ -61,7 +64,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         return F.concat(known, F.array(unknown))
 
     by_pattern = F.array(
-        _spans(text, _ASSIGN, assigned_value), _spans(text, _ACCESS, F.length), _spans(text, _HEX, F.length)
+        _spans(text, _ASSIGN, assigned_value),
+        _spans(text, _ACCESS, F.length),
+        _spans(text, _HEX, F.length),
     )
     return docs.withColumn("secrets", _in_order(let(by_pattern, with_random)))
 
@@ -74,11 +79,14 @@ def redact_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     # With starts and ends sorted apart, what lies from one end to the next start is in no span.
     kept_from = F.concat(F.array(F.lit(0)), F.array_sort("secrets.end"))
     kept_to = F.concat(F.array_sort("secrets.start"), F.array(F.length("text")))
-    gaps = F.zip_with(kept_from, kept_to, lambda a, b: F.struct(a.alias("at"), (b - a).alias("size")))
+    gaps = F.zip_with(
+        kept_from, kept_to, lambda at, to: F.struct(at.alias("at"), (to - at).alias("size"))
+    )
     kept = F.filter(gaps, lambda gap, n: (gap.size > 0) | (n == 0) | (n == F.size("secrets")))
 
     def masked(letters: Column) -> Column:
-        parts = F.transform(kept, lambda gap: F.array_join(F.slice(letters, gap.at + 1, gap.size), ""))
+        slices = F.transform(kept, lambda gap: F.slice(letters, gap.at + 1, gap.size))
+        parts = F.transform(slices, lambda of_gap: F.array_join(of_gap, ""))
         return F.array_join(parts, mask)
 
     redacted = F.when(F.size("secrets") > 0, let(F.split("text", ""), masked))
@@ -129,7 +137,7 @@ def _tested(token: Column) -> Column:
         )
         return F.when(encoding.isNotNull(), result)
 
-    return let(token, lambda t: let(randomness.encoding_of(t), lambda encoding: tested(t, encoding)))
+    return let(token, lambda bound: let(randomness.encoding_of(bound), partial(tested, bound)))
 
 
 def _clearing_levels(docs: DataFrame, rate: float) -> dict[str, int]:
@@ -137,7 +145,8 @@ def _clearing_levels(docs: DataFrame, rate: float) -> dict[str, int]:
 
     Only a histogram is collected, with a row for each encoding, band and level at most.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all(text_of(), F.lit(_TOKEN), 1)).alias("token"))
+    of_text = F.regexp_extract_all(text_of(), F.lit(_TOKEN), 1)
+    tokens = docs.select(F.explode(of_text).alias("token"))
     tested = tokens.distinct().select(F.inline(F.array(_tested(F.col("token")))))
     histogram = tested.where(F.isnotnull("band")).groupBy("band", "level").count().collect()
     clearing = {}

@@ -52,7 +52,8 @@ def assign_shards(
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}, not {shards}")
     # Halved, so that every group has a successor. The serial number parts repeated rows; it is
     # stored before it is used, and so stays the same when a task is run again.
-    key = F.array(F.shiftright(F.xxhash64(group), 1), F.xxhash64(tie), F.monotonically_increasing_id())
+    serial = F.monotonically_increasing_id()
+    key = F.array(F.shiftright(F.xxhash64(group), 1), F.xxhash64(tie), serial)
     keyed = materialize(boxed(rows, size=F.greatest(size.cast("long"), F.lit(1)), key=key))
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -118,7 +119,8 @@ def _quantile_splitters(
             passed += max(size, step)
             if passed >= share:
                 passed = 0.0
-                yield from [tuple(key)] if overfull[number].one_group else [(key[0],), (key[0] + 1,)]
+                around_group = [(key[0],), (key[0] + 1,)]
+                yield from [tuple(key)] if overfull[number].one_group else around_group
 
 
 def _range_of(splitters: Sequence[Key]) -> Column:

@@ -75,7 +75,8 @@ def fit_toxicity(
         table = examples.select("lot", "confirmed", densities.alias("densities")).toArrow()
 
     table = table.sort_by("lot")
-    rows = np.frombuffer(b"".join(table["densities"].to_pylist()), np.float32).reshape(len(table), -1)
+    packed = b"".join(table["densities"].to_pylist())
+    rows = np.frombuffer(packed, np.float32).reshape(-1, len(markers))
     is_confirmed = table["confirmed"].to_numpy()
     decay = _WEIGHT_DECAY / is_confirmed.sum()
     weights, bias = pu_learning.fit(rows[is_confirmed], rows[~is_confirmed], prior, decay)
@@ -111,17 +112,19 @@ def _sample(docs: DataFrame, most: int) -> DataFrame:
 
 
 def _markers(examples: DataFrame, most: int) -> tuple[int, ...]:
-    """The stems whose share of the confirmed texts is least likely, given their share of the rest."""
-    positives, others = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    """The stems whose share of the confirmed texts is least likely, given that of the others."""
+    positives, others = examples.selectExpr("count_if(confirmed)", "count_if(!confirmed)").first()
     if not positives or not others:
         return ()
     stems = apply_to_batches(_distinct_stems, "array<int>", F.col("text"))
-    counts = examples.select("confirmed", F.explode(stems).alias("stem")).groupBy("stem").agg(
+    uses = examples.select("confirmed", F.explode(stems).alias("stem"))
+    counts = uses.groupBy("stem").agg(
         F.count_if("confirmed").alias("seen"), F.count_if(~F.col("confirmed")).alias("elsewhere")
     )
     seen, due = F.col("seen"), (F.col("elsewhere") + 1) * positives / others
     surprise = seen * F.log(seen / due) - (seen - due)
-    ranked = counts.where((seen > due) & (surprise >= _LEAST_SURPRISE)).orderBy(surprise.desc(), "stem")
+    striking = counts.where((seen > due) & (surprise >= _LEAST_SURPRISE))
+    ranked = striking.orderBy(surprise.desc(), "stem")
     return tuple(row.stem for row in ranked.take(most))
 
 

@@ -42,7 +42,8 @@ def load_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
         return array("I", encoding.ids).tobytes()
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(map(_PLAIN_WORD.match, added)):
+    has_steps = tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+    if not has_steps or any(map(_PLAIN_WORD.match, added)):
         return encode
     shortcut = _word_by_word(tokenizer, encode)
     return shortcut if shortcut(_PROBE) == encode(_PROBE) else encode

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n",
     "one",
-    "É é é   \xa0 \x00 \x1c \U0001f600 İ ß ﻿",
+    "É é é \u2003 \xa0 \x00 \x1c \U0001f600 İ ß \ufeff",
     "it's 12,345 <|endoftext|> <|startoftext|>!  \n\n  trailing  ",
 ]
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import frame, in_any_order, prose, with_odd_rows
 
 # U+0558 is a letter only in versions of Unicode later than that of the tokenizers library.
 TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'", "s", "'ll", "a", "aa", "0", "00", "-"]
-TRICKY += ["=", ".", "é", "՘", "中", "\U0001f600", "<|endoftext|>", "<|", "the", "ing"]
+TRICKY += ["=", ".", "é", "\u0558", "中", "\U0001f600", "<|endoftext|>", "<|", "the", "ing"]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,8 @@ def test_any_ids_decode_as_the_library_decodes_them(spark, path, library):
     dice = random.Random(2)
     choices = [*range(256), 50_256, 50_257, 99_999, *dice.sample(range(50_000), 100)]
     lists = [dice.choices(choices, k=dice.randint(0, 12)) for _ in range(600)]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    odd = [None, [None, -1, 64]]
+    rows = spark.createDataFrame([(ids,) for ids in lists + odd], "ids array<int>")
     decoded = [row.decoded for row in bpe.decode_ids(rows.coalesce(1), path).collect()]
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
 

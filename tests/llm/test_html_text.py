@@ -57,14 +57,16 @@ def test_a_tree_learns_what_a_labelled_table_wants(spark):
         ("<P title='a > b' data-x=it's>one<DIV>two</div>three", ["one", "two", "three"]),
         ("kept<script>never closed<p>lost", ["kept"]),
         ("<svg/>kept<svg><text>lost</text></svg></b></table>too", ["kept", "too"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(page, blocks):
     assert [block.text for block in split_blocks(page)] == blocks
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", '<a b="x>', "<!--", "<div>", "</p>", "<li><b>"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<a b='", '<a b="x>', "<!--", "<div>", "</p>", "<li><b>"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     began = time.thread_time()
     split_blocks(unit * 50_000)

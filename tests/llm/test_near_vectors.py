@@ -48,7 +48,7 @@ def test_links_and_classes_are_those_of_all_pairs_even_with_tiny_cells(spark):
     dice = np.random.default_rng(3)
     loners = units(dice.standard_normal((150, 32)))
     crowd = at_cosine(dice, np.tile(loners[0], (300, 1)), 0.995)
-    chain = [np.cos(0.25 * at) * np.eye(32)[0] + np.sin(0.25 * at) * np.eye(32)[1] for at in range(9)]
+    chain = [[np.cos(0.25 * at), np.sin(0.25 * at), *[0] * 30] for at in range(9)]
     too_far = at_cosine(dice, loners[50:], 0.899)
     vectors = np.vstack([loners, crowd, chain, too_far, loners[:9], loners[:3], 5 * loners[9:12]])
     near = units(vectors) @ units(vectors).T >= 0.9

@@ -47,7 +47,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(text):
 def test_the_pieces_spell_each_document_as_the_tokenizer_does(spark, name):
     dice, path = random.Random(1), tokenizer_path(name)
     texts = [prose(dice, dice.randint(1, 90)) for _ in range(120)]
-    rows = with_odd_rows([*texts, prose(dice, 20_000), "J̌ ΟΔΟΣ ́a b\x85c"])
+    rows = with_odd_rows([*texts, prose(dice, 20_000), "J\u030c ΟΔΟΣ \u0301a\u2000b\x85c"])
     docs = frame(spark, rows, clashing=True)
     packed = pack_documents(docs, path, capacity=128, end_id=2, pool_bytes=40_000)
     pieces = packed.collect()

@@ -24,7 +24,8 @@ def by_every_window(rows, length):
             if content[at : at + length] in seen:
                 removed[at : at + length] = [True] * length
             seen.add(content[at : at + length])
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         results[row] = [(run[0], run[-1] + 1) for run in runs], kept
     return [(row[0], *results[row]) for row in rows]
@@ -62,7 +63,7 @@ def test_spans_are_those_of_every_window_even_with_hot_anchors(spark, length, an
     found = find_repeats(docs, length, anchor_reads=anchor_reads)
     assert found.columns == [*docs.columns, "repeats"]
     cut = found.select("doc_id", "repeats", remaining_bytes(F.col("text"), F.col("repeats")))
-    actual = [(doc_id, list(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in cut.collect()]
+    actual = [(no, list(map(tuple, spans)), bytes(kept)) for no, spans, kept in cut.collect()]
     assert in_any_order(actual) == in_any_order(by_every_window(rows, length))
 
 

@@ -77,7 +77,7 @@ def test_each_test_is_fair_to_keys_and_catches_its_own_kind_of_order(spark):
     orderly = {
         "symbols": "".join(dice.choices("3AMeTbpz", k=64)),
         "classes": "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=64)),
-        "runs": "".join(dice.choice("0123ABCDEFGH") + dice.choice("mnopqrstuvwx") for _ in range(32)),
+        "runs": "".join(map(dice.choice, ["0123ABCDEFGH", "mnopqrstuvwx"] * 32)),
         "serial": "".join(sorted(key(dice, "base62", 64))),
     }
     tokens = [*orderly.values(), *(key(dice, "base62", 64) for _ in range(600))]
