@@ -21,6 +21,7 @@ from tapeworks.sources.inputs import (
     read_registry,
     read_table,
     read_tables,
+    stream_table,
     table_path,
 )
 from tapeworks.sources.offsets import StartPoint
@@ -110,7 +111,11 @@ def scheduled_catch_up_runs(
 
 
 def publish_in_key_order(
-    spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2, partitions: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    steps: int = 2,
+    partitions: int = 12,
 ) -> DataFrame:
     """Publish buys, sells and opportunities as partitioned logs; return what a consumer gets.
 

@@ -192,7 +192,7 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
     stretches = (
         scan_by(log, ["partition_no"], ["seq"], arrival=RunningMax("ts"))
         .groupBy("partition_no", passed(1, F.unix_micros("arrival")), passed(2, F.col("seq")))
-        .agg(F.count("*").alias("rows"), F.min("seq").alias("seq"), F.min("arrival").alias("arrival"))
+        .agg(F.count("*").alias("rows"), *(F.min(name).alias(name) for name in ("seq", "arrival")))
     )
     is_pending = "arrival <= committed_at AND seq >= next_seq"
     lags = (
@@ -204,7 +204,8 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
             F.expr(f"min(if({is_pending}, arrival, NULL)) AS oldest"),
         )
     )
-    before = F.lag("pending").over(Window.partitionBy("app_name", "partition_no").orderBy("commit_id"))
+    of_reader = Window.partitionBy("app_name", "partition_no").orderBy("commit_id")
+    before = F.lag("pending").over(of_reader)
     return lags.withColumns(
         {
             "lag_micros": micros_between("oldest", "committed_at"),

@@ -27,7 +27,8 @@ def output_records(trades: DataFrame, changelog: DataFrame, topics: Topics = TOP
         .withColumns({name: F.when(~is_price, F.col(name)) for name in unpriced})
         .drop("is_price")
     )
-    opportunities = at_trade_time(trades, changelog).withColumn("topic", F.lit(topics.opportunities))
+    matched = at_trade_time(trades, changelog)
+    opportunities = matched.withColumn("topic", F.lit(topics.opportunities))
     return sides_and_prices.unionByName(opportunities, allowMissingColumns=True)
 
 

@@ -28,9 +28,8 @@ def consolidate(first: DataFrame, second: DataFrame) -> DataFrame:
     feeds = reusable(numbered(first, 1).unionByName(numbered(second, 2), allowMissingColumns=True))
     content = [name for name in _TRADE if name != "seq"]
     # Grouping would turn a price of -0.0 into 0.0, so the first copy's is taken beside it.
-    firsts = accepted(feeds).groupBy(content).agg(
-        F.min("seq").alias("seq"), F.min_by("price", "seq").alias("own_price")
-    )
+    copies = accepted(feeds).groupBy(content)
+    firsts = copies.agg(F.min("seq").alias("seq"), F.min_by("price", "seq").alias("own_price"))
 
     def last_of(number: int) -> LastKnown:
         return LastKnown(F.when(F.col("feed_no") == number, F.struct("price", "ts")))

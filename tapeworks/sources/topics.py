@@ -98,7 +98,7 @@ def file_sink(folder: Folder) -> AppendTable:
 
 
 def from_kafka(records: DataFrame, origins: bool = False) -> DataFrame:
-    """Kafka's rows as messages; with ``origins``, at the place that ``to_kafka`` gave them, if any."""
+    """Kafka's rows as messages; with ``origins``, at the place in their headers, if any."""
 
     def sent(name: str) -> str:
         header = f"try_element_at(filter(headers, header -> header.key = '{name}'), -1)"

@@ -40,7 +40,8 @@ def adopting_reader(
         output.append(accepted(decoded), batch_id)
 
     def hold(decoded: DataFrame, batch_id: int) -> None:
-        unknown = decoded.where("reason = 'unknown_schema'").drop("msg_key").select("*", "original.*")
+        unknown = decoded.where("reason = 'unknown_schema'")
+        unknown = unknown.drop("msg_key").select("*", "original.*")
         waiting.append(unknown.select(*_RAW, header_schema_id().alias("awaited_id")), batch_id)
 
     def reject(decoded: DataFrame, batch_id: int) -> None:
@@ -49,7 +50,7 @@ def adopting_reader(
     def read(batch: DataFrame, batch_id: int) -> None:
         known = parse_registry(registered.read(range(batch_id)))
         new_schemas = batch.where("source IS NULL").select("schema_id", "schema_json")
-        added = {no: schema for no, schema in parse_registry(new_schemas).items() if no not in known}
+        added = {no: new for no, new in parse_registry(new_schemas).items() if no not in known}
         rows = batch.where("source IS NOT NULL").selectExpr(*_RAW, "false AS replayed").distinct()
         if added:
             registered.append(new_schemas, batch_id)

@@ -68,7 +68,11 @@ def as_delivered(feeds: DataFrame, home: Folder, lookup_key: Column | None = Non
     """
     named = [F.col(f"position.origin.{name}").alias(f"position_{name}") for name in _ORIGIN]
     output, clocks = AppendTable(home / "output"), partition_clocks(feeds, home)
-    return _on_arrival(feeds, home, clocks, output, lambda m: to_opportunities(m, *named), lookup_key)
+
+    def with_origins(matches: DataFrame) -> DataFrame:
+        return to_opportunities(matches, *named)
+
+    return _on_arrival(feeds, home, clocks, output, with_origins, lookup_key)
 
 
 def in_arrival_order(

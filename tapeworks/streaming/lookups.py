@@ -33,7 +33,9 @@ class ArrivalClocks:
         self.keys = list(keys)
         self.table = KeyedTable(folder).declare(log.select(*keys, "ts"), keys, ["ts"])
 
-    def stamp(self, records: DataFrame, before: int | None = None, counts: str = "true") -> DataFrame:
+    def stamp(
+        self, records: DataFrame, before: int | None = None, counts: str = "true"
+    ) -> DataFrame:
         """Add ``arrival`` to the records that follow those of the batches ``before``.
 
         Only the times of records for which the SQL condition ``counts`` holds move a clock.
@@ -96,7 +98,9 @@ class VersionStore:
         current = self.current.read_for(wanted, batch_id + 1)
         versions = current.union(narrow_to(ended, wanted, ["msg_key"]).select(current.columns))
         versions = versions.select("msg_key", *LOG_ORDER, "ts", "version.*")
-        return asof_join(rows, versions, self.values, into, at=at, since="ts", lookup_key=lookup_key)
+        return asof_join(
+            rows, versions, self.values, into, at=at, since="ts", lookup_key=lookup_key
+        )
 
     def _versions(self, changes: DataFrame) -> DataFrame:
         """The values are wrapped, so that the keyed table keeps a tombstone like any version."""

@@ -107,7 +107,8 @@ def from_snapshot(
     """Publish the sides and opportunities of typed trades, against a changelog loaded first."""
     positions = declare_position_table(home / "positions", changelog)
     positions.merge_next(drop_keyless(changelog))
-    branches = [side_branch(registry), opportunity_branch(registry, positions, TOPICS.opportunities)]
+    opportunities = opportunity_branch(registry, positions, TOPICS.opportunities)
+    branches = [side_branch(registry), opportunities]
     return publish(require_fields(trades, TRADE), home, branches, sink)
 
 

@@ -163,7 +163,8 @@ def in_any_order(
             build, spark, data_dir, [table], home, merge=only, cut=lambda r, _: by_offset(r, steps)
         )
     size = str(min(batch_bytes(spark), input_bytes(log.rows) // steps + 1))
-    files = stream_files(spark, table_path(data_dir, table), log.rows.schema, maxBytesPerTrigger=size)
+    path = table_path(data_dir, table)
+    files = stream_files(spark, path, log.rows.schema, maxBytesPerTrigger=size)
     return build(only(files), folder).drain()
 
 

@@ -107,7 +107,8 @@ def unbooked_trades(
         near = bookings.read(range(batch_id + 1), days_of(new_trades, period_start))
         known = _combine(narrow_to(near, new_trades, _KEY_AND_PERIOD))
         raised = lookup_join(new_trades, known, _KEY_AND_PERIOD, "left").where(f"NOT {_IS_BOOKED}")
-        standing = table.read(batch_id, touched, days_of(new_bookings, period_start, within_seconds))
+        booked_days = days_of(new_bookings, period_start, reach=within_seconds)
+        standing = table.read(batch_id, only=touched, days=booked_days)
         settled = lookup_join(standing, new_bookings, _KEY_AND_PERIOD).where(_IS_BOOKED)
         table.merge(raised.unionByName(settled).withColumn("deleted", F.expr(_IS_BOOKED)), batch_id)
 

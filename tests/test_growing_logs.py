@@ -15,7 +15,7 @@ DAY = 86_400
 
 
 def later_arrivals():
-    """Rows that follow the awkward ones in every partition, and among which some trades are late."""
+    """Rows that follow the awkward ones in every partition; some of the trades are late."""
     more = desk.awkward_tables(seed=2, size=300)
     for name in LOGS:
         for row in {id(row): row for row in more[name]}.values():
@@ -50,7 +50,8 @@ def test_a_rerun_on_a_grown_log_gives_the_rows_of_a_fresh_run(spark, tmp_path, s
 
 def test_a_resumed_router_goes_on_with_new_trades_and_ignores_new_commits(spark, tmp_path, home):
     commit = {"commit_id": 1, "app_name": "router", "partition_no": 0, "next_seq": 1}
-    data_dir = desk.write(tmp_path, trades=[trade(0, 0, "A"), trade(1, 0, "A")], offset_commits=[commit])
+    trades = [trade(0, 0, "A"), trade(1, 0, "A")]
+    data_dir = desk.write(tmp_path, trades=trades, offset_commits=[commit])
     topics.resume_from_commits(spark, data_dir, home.path)
     desk.add(data_dir, "trades", [trade(2, 0, "A")])
     desk.add(data_dir, "offset_commits", [{**commit, "commit_id": 2, "next_seq": 9}])
@@ -133,7 +134,8 @@ def test_a_batch_opens_no_unrelated_day_and_a_row_weeks_late_is_exact(
         }
 
     def prunes(job):
-        data_dir, home = desk.write(tmp_path / job / "data", **of_day(20, 0)), tmp_path / job / "home"
+        data_dir = desk.write(tmp_path / job / "data", **of_day(20, 0))
+        home = tmp_path / job / "home"
 
         def run(**tables):
             for name, rows in tables.items():

@@ -60,7 +60,7 @@ def test_a_failed_rerun_leaves_the_old_snapshot_and_no_rerun_moves_a_foreign_fol
     foreign = (home / "version=0").create()
     SnapshotTable(home).replace(spark.range(3))
     with pytest.raises(SparkRuntimeException, match="made-up failure"):
-        SnapshotTable(home).replace(spark.range(8).where("id < 7 OR raise_error('made-up failure')"))
+        SnapshotTable(home).replace(spark.range(8).where("raise_error('made-up failure') IS NULL"))
     assert spark.read.parquet(home.path).count() == 3 and foreign.exists()
 
 
