@@ -4,7 +4,7 @@ Every link is found by a T-occurrence search of an inverted index. The steps bef
 which sets go into which index, and which are searched for there:
 
 1. A set can lack only so many shingles of a similar one. Those with more than that of their own,
-   which no other text has, are done with. So are all but one of each group of equal sets.
+   which no other text has, are done with. So are all but one of each group of equal texts.
 2. With shingles ordered from rare to common, similar sets share one of their first few. These
    prefixes are the keys by which ``routing`` puts the sets into cells of bounded size.
 3. Each cell is indexed and searched for its own members, and the links are joined into classes.
@@ -36,7 +36,7 @@ from tapeworks.operators.components import connected_components
 from tapeworks.sources.folders import materialize
 
 # Step 1 looks at a share of all shingles that gives an unrelated set this many times its slack.
-_SIEVE_MARGIN = Fraction(5, 3)
+_SIEVE_MARGIN = 2
 
 # About this many sets of a following that fills several cells visit all of them in step 3.
 _BRIDGES = 8
@@ -72,8 +72,7 @@ def drop_near_duplicates(
     """
     kept = _classify(docs, words, threshold, cell_shingles).where("kept").select("doc")
     staying = boxed(docs, doc=_identity()).join(kept, "doc", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return unboxed(staying.withColumn("turn", turn).where("turn = 1"))
+    return unboxed(_one_row_each(staying))
 
 
 def _identity() -> Column:
@@ -92,27 +91,36 @@ def _classify(docs: DataFrame, words: int, threshold: float, cell_shingles: int)
     )
     with working_tables(docs.sparkSession) as store:
         listed, suspects = _sieve(texts, words, ratio, store)
+        # The suspects grow with the corpus, so they are joined by shuffle at every size.
+        chosen = _one_row_each(texts.join(suspects.hint("merge"), "doc", "left_semi"))
         shingles = _shingles(words, share=Fraction(1)).shingles.alias("shingles")
-        shingled = texts.join(suspects, "doc", "left_semi").select("digest", shingles)
-        shingled = store(shingled.withColumn("content", digest_of("shingles")))
-        distinct = shingled.select("content", "shingles").dropDuplicates(["content"])
-        sets = store(distinct.withColumn("id", F.monotonically_increasing_id()))
-        roots = _connect(sets.drop("content"), ratio, cell_shingles, store)
-
-        of_set = sets.join(roots, "id", "left").selectExpr("content", "coalesce(root, id) AS root")
-        of_text = shingled.select("digest", "content").distinct().join(store(of_set), "content")
-        rooted = store(listed.join(store(of_text.drop("content")), "digest", "left"))
-        return materialize(_name_classes(rooted, store))
+        sets = store(chosen.select("digest", F.monotonically_increasing_id().alias("id"), shingles))
+        roots = _connect(sets.drop("digest"), ratio, cell_shingles, store)
+        of_text = store(sets.join(roots, "id").select("digest", "root"))
+        return materialize(_name_classes(listed.join(of_text, "digest", "left"), store))
 
 
 def _name_classes(rooted: DataFrame, store: Store) -> DataFrame:
-    """Give each row the least id under its ``root``, and say whether it is the one to be kept."""
-    classes = rooted.where(F.isnotnull("root")).groupBy("root")
-    keeper = F.min(F.struct(id_order(), "doc")).doc
-    firsts = store(classes.agg(F.min("doc_id").alias("component_id"), keeper.alias("keeper")))
-    own = ["doc_id", "doc", "n_shingles"]
-    linked = rooted.join(firsts, "root").selectExpr(*own, "component_id", "doc = keeper AS kept")
-    return linked.union(rooted.where(F.isnull("root")).selectExpr(*own, "doc_id", "true"))
+    """Give each row the least id of its class, and say whether it is the one to be kept.
+
+    A text without a ``root`` is linked only with its copies, and with none if its set is empty.
+    """
+    own_class = (
+        F.when(F.isnotnull("root"), digest_of("root"))
+        .when(F.col("n_shingles") > 0, F.col("digest"))
+        .otherwise(F.col("doc"))
+    )
+    members = store(rooted.select("doc_id", "doc", "n_shingles", own_class.alias("class")))
+    keeper = F.min(F.struct(id_order(), "doc")).doc.alias("keeper")
+    firsts = store(members.groupBy("class").agg(F.min("doc_id").alias("component_id"), keeper))
+    named = members.join(firsts, "class").withColumn("kept", F.expr("doc = keeper"))
+    return named.drop("class", "keeper")
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    """One of the rows of each ``doc``."""
+    turn = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
 
 
 def _slack(size: Column, ratio: Fraction) -> Column:
@@ -124,7 +132,7 @@ def _slack(size: Column, ratio: Fraction) -> Column:
 def _sieve(
     texts: DataFrame, words: int, ratio: Fraction, keep: Store
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row with its set's size, and one ``doc`` for each text that may have a link.
+    """Every row with its set's size, and one ``doc`` for each text that may be like another.
 
     Only shingles whose hash is in a fixed range are counted, but those in all documents. The ones
     that are found to be a text's own are therefore truly so, and no link is lost.
@@ -139,9 +147,9 @@ def _sieve(
         )
         own = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
         by_text = profiles.where("n_shingles > 0").groupBy("owner", "digest", "n_shingles")
-        distinct = by_text.agg(F.min("doc").alias("doc"), F.count("*").alias("rows"))
+        distinct = by_text.agg(F.min("doc").alias("doc"))
         may_link = F.coalesce("own", F.lit(0)) <= _slack(F.col("n_shingles"), ratio)
-        suspects = distinct.join(own, "owner", "left").where(may_link | (F.col("rows") > 1))
+        suspects = distinct.join(own, "owner", "left").where(may_link)
         return keep(profiles.drop("shingles", "owner")), keep(suspects.select("doc"))
 
 
@@ -242,8 +250,10 @@ class _Cell:
             if overlap >= needed[member]:
                 other = int(roots[member])
                 yield root, other
-                wanted[roots == other] = False
-                roots[roots == other] = root
+                # The lesser root stays, so that links form stars, which join up in few steps.
+                joined = (roots == other) | (roots == root)
+                root = min(root, other)
+                roots[joined], wanted[joined] = root, False
 
 
 def _shingles(words: int, share: Fraction) -> Column:
