@@ -27,8 +27,10 @@ _EXTRA_WORDS = 100
 
 _WEIGHT_DECAY = 0.03
 
-# A marker is at least this much likelier, in nats, to be a sign of toxicity than chance.
-_LEAST_SURPRISE = 4
+# A marker's count in the confirmed texts has at least this log-likelihood ratio against chance. A
+# text adds at most two uses to it: a second says more than one, but further ones no longer do.
+_LEAST_SURPRISE = 6
+_COUNTED_USES = 2
 
 # ASCII bytes other than letters and digits separate words.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -112,11 +114,11 @@ def _sample(docs: DataFrame, most: int) -> DataFrame:
 
 
 def _markers(examples: DataFrame, most: int) -> tuple[int, ...]:
-    """The stems whose share of the confirmed texts is least likely, given that of the others."""
+    """The stems whose count in the confirmed texts is least likely, given that in the others."""
     positives, others = examples.selectExpr("count_if(confirmed)", "count_if(!confirmed)").first()
     if not positives or not others:
         return ()
-    stems = apply_to_batches(_distinct_stems, "array<int>", F.col("text"))
+    stems = apply_to_batches(_counted_stems, "array<int>", F.col("text"))
     uses = examples.select("confirmed", F.explode(stems).alias("stem"))
     counts = uses.groupBy("stem").agg(
         F.count_if("confirmed").alias("seen"), F.count_if(~F.col("confirmed")).alias("elsewhere")
@@ -150,10 +152,10 @@ def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(stems), np.concatenate(stem_owners), words
 
 
-def _distinct_stems(texts: pa.Array) -> pa.Array:
+def _counted_stems(texts: pa.Array) -> pa.Array:
     stems, owners, _ = _stems(texts)
     uses = np.sort(owners << _STEM_BITS | stems)
-    uses = uses[np.diff(uses, prepend=-1) > 0]
+    uses = np.delete(uses, np.flatnonzero(uses[_COUNTED_USES:] == uses[:-_COUNTED_USES]))
     bounds = np.searchsorted(uses, np.arange(len(texts) + 1) << _STEM_BITS).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, (uses % 2**_STEM_BITS).astype(np.int32))
 
