@@ -205,14 +205,19 @@ def _merge(spans: DataFrame) -> DataFrame:
 
 
 def _list_reads(texts: pa.Array, length: int) -> pa.Array:
-    """The reads of each text: their anchor's hash, first window and number of windows."""
+    """The reads of each text: their anchor's hash, first window and number of windows.
+
+    They depend on that text alone, so that repeated rows never list a window in two ways.
+    """
     contents = [content or b"" for content in texts.to_pylist()]
     joined = b"".join(contents)
     bounds = np.cumsum([0, *map(len, contents)])
     firsts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    carried = -1
     for offset in range(0, len(joined) - length + 1, _WINDOWS_AT_ONCE):
         hashes, places = _anchors(joined[offset : offset + _WINDOWS_AT_ONCE + length - 1], length)
-        opens = np.diff(places, prepend=-1) != 0
+        opens = np.diff(places, prepend=carried) != 0
+        carried = places[-1] - _WINDOWS_AT_ONCE
         opens[bounds[(bounds >= offset) & (bounds < offset + len(places))] - offset] = True
         firsts.append(offset + np.flatnonzero(opens))
         anchors.append(hashes[places[opens]])

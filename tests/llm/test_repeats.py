@@ -59,6 +59,7 @@ def test_spans_are_those_of_every_window_even_with_hot_anchors(spark, length, an
         *[base[:60], base[60:120], base[:60], long, long[-4000:] + long[32_000:34_000]],
     ]
     rows = with_odd_rows([base, "q", *dice.sample(texts, len(texts))])[:-1] + [(None, base)]
+    rows += [(-1, prose(dice, 50 * length))] * 3
     docs = frame(spark, rows, clashing=True)
     found = find_repeats(docs, length, anchor_reads=anchor_reads)
     assert found.columns == [*docs.columns, "repeats"]
