@@ -216,13 +216,15 @@ def _search_cells(gathered: DataFrame, ratio: Fraction) -> DataFrame:
     """Links ``(one, other)`` that connect what is similar in each cell and not yet connected."""
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-        for (*_, are_visitors), group in groupby(rows, itemgetter(0, 1, 2)):
-            if are_visitors:
-                for *_, shingles, root in group:
-                    yield from cell.links(shingles, root)
-            else:
-                cell = _Cell(*zip(*(row[-2:] for row in group)), ratio)
-                yield from cell.inner_links()
+        for _, of_cell in groupby(rows, itemgetter(0, 1)):
+            cell = None
+            for are_visitors, group in groupby(of_cell, itemgetter(2)):
+                if not are_visitors:
+                    cell = _Cell(*zip(*(row[-2:] for row in group)), ratio)
+                    yield from cell.inner_links()
+                elif cell is not None:
+                    for *_, shingles, root in group:
+                        yield from cell.links(shingles, root)
 
     return map_rows(gathered, search, "one BIGINT, other BIGINT")
 
