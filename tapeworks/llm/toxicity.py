@@ -26,6 +26,7 @@ _STEM_BITS = 24
 _EXTRA_WORDS = 100
 
 _WEIGHT_DECAY = 0.03
+_OVERSAMPLING = 8
 
 # A marker's count in the confirmed texts has at least this log-likelihood ratio against chance. A
 # text adds at most two uses to it: a second says more than one, but further ones no longer do.
@@ -107,9 +108,14 @@ def _toxicity(model: ToxicityModel) -> Column:
 
 
 def _sample(docs: DataFrame, most: int) -> DataFrame:
-    """The ``most`` distinct texts of least hash. Only hashes are shuffled to find them."""
-    texts = docs.select(F.xxhash64(text_of()).alias("lot"), text_of().cast("binary").alias("text"))
-    last = texts.select("lot").distinct().orderBy("lot").limit(most).agg(F.max("lot")).first()[0]
+    """At ``most`` so many distinct texts, those of least hash.
+
+    Only the hashes of about ``_OVERSAMPLING`` times as many rows are shuffled to find them.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(text_of()), 1)
+    texts = docs.select(lot.alias("lot"), text_of().cast("binary").alias("text"))
+    lowest = texts.where(F.col("lot") <= 2.0**63 * _OVERSAMPLING * most / max(docs.count(), 1))
+    last = lowest.select("lot").distinct().orderBy("lot").limit(most).agg(F.max("lot")).first()[0]
     return texts.where(F.col("lot") <= last).distinct()
 
 

@@ -4,7 +4,7 @@ import io
 import os
 import threading
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import islice
 from pathlib import Path
 
@@ -18,13 +18,15 @@ import tapeworks
 from tapeworks.sources.folders import new_folder
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 4 * 1024 * 1024
+_LONGEST_REMEMBERED = 64
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
 class Memo(dict):
-    """The results of a function by argument, of which at most ``limit`` are kept.
+    """The results of a function by argument, kept for at most ``limit`` short arguments.
 
     When it is full, the later half goes: frequent words are those that turn up early.
     """
@@ -33,7 +35,9 @@ class Memo(dict):
         super().__init__()
         self._function, self._limit = function, limit
 
-    def __missing__(self, argument: Hashable):
+    def __missing__(self, argument: Sized):
+        if len(argument) > _LONGEST_REMEMBERED:
+            return self._function(argument)
         if len(self) >= self._limit:
             for _ in range(len(self) // 2):
                 self.popitem()
@@ -88,9 +92,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    for start in range(0, max(len(arrays[0]), 1), _ROWS_AT_ONCE):
-        yield [array.slice(start, _ROWS_AT_ONCE) for array in arrays]
+def _slices(arrays: Sequence[pa.Array], rows: int = _ROWS_AT_ONCE) -> Iterator[list[pa.Array]]:
+    """So many ``rows`` at a time, or fewer where they are long."""
+    for start in range(0, max(len(arrays[0]), 1), rows):
+        part = [array.slice(start, rows) for array in arrays]
+        if rows > 1 and sum(array.nbytes for array in part) > _BYTES_AT_ONCE:
+            yield from _slices(part, rows // 2)
+        else:
+            yield part
 
 
 def _values(array: pa.Array) -> list:

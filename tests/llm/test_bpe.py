@@ -63,7 +63,7 @@ def test_another_kind_of_tokenizer_is_refused(spark):
         bpe.encode_texts(frame(spark, []), tokenizer_path(PACKING_TOKENIZER))
 
 
-def test_a_full_memo_forgets_its_later_half():
-    squares = Memo(lambda number: number**2, limit=4)
-    assert [squares[number] for number in range(5)] == [0, 1, 4, 9, 16]
-    assert list(squares) == [0, 1, 4]
+def test_a_memo_keeps_no_long_word_and_when_full_forgets_its_later_half():
+    words, capitals = [*"abcde", "long" * 99], Memo(str.upper, limit=4)
+    assert [capitals[word] for word in words] == [word.upper() for word in words]
+    assert list(capitals) == ["a", "b", "e"]
