@@ -106,7 +106,7 @@ def at_trade_time(
 
     def enrich(new_trades: DataFrame, batch_id: int) -> None:
         lookups = keyed(new_trades).withColumn("seen_at", F.greatest("ts", F.lit(start.time)))
-        matches = history.look_up(lookups, "seen_at", "position", batch_id)
+        matches = history.look_up(lookups, "seen_at", "position", before=batch_id + 1)
         found = to_opportunities(
             matches.where("NOT position.deleted"), F.lit(topics.opportunities).alias("topic")
         )
@@ -139,13 +139,17 @@ def _on_arrival(
 
     def enrich(stamped: DataFrame, batch_id: int) -> None:
         trades, changes = _part(stamped, "arrival")
-        history.record(as_versions(changes), batch_id)
         lookups = drop_keyless(trades) if lookup_key is None else trades
-        matches = history.look_up(lookups, "arrival", "position", batch_id, lookup_key)
+        matches = history.look_up(
+            lookups, "arrival", "position", batch_id, lookup_key, newer=as_versions(changes)
+        )
         output.append(describe(matches.where("NOT position.deleted")), batch_id)
 
+    def record(stamped: DataFrame, batch_id: int) -> None:
+        history.record(as_versions(_part(stamped, "arrival")[1]), batch_id)
+
     def stamp(batch: DataFrame, batch_id: int) -> None:
-        cached(enrich)(clocks.stamp(batch, before=batch_id), batch_id)
+        cached(all_of(enrich, record))(clocks.stamp(batch, before=batch_id), batch_id)
 
     return batchwise(feeds, home, output, guarded(home, all_of(stamp, clocks.advance)))
 

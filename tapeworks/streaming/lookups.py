@@ -88,15 +88,28 @@ class VersionStore:
         )
 
     def look_up(
-        self, rows: DataFrame, at: str, into: str, batch_id: int, lookup_key: Column | None = None
+        self,
+        rows: DataFrame,
+        at: str,
+        into: str,
+        before: int,
+        lookup_key: Column | None = None,
+        newer: DataFrame | None = None,
     ) -> DataFrame:
-        """Add the struct ``into``: the version in force ``at`` each row's time, as known so far."""
+        """Add the struct ``into``: the version in force ``at`` each row's time.
+
+        Versions are those of the batches ``before`` the given one, and any ``newer`` changes that
+        are still being recorded, whose ``ts`` must be the time at which they take effect.
+        """
         wanted = rows if lookup_key is None else rows.select(lookup_key.alias("msg_key"))
-        days, batches = days_of(rows, at), range(batch_id + 1)
-        ended = self.ended.read(batches, days).where("NOT overnight")
-        ended = ended.union(self.ended.read(batches, days_from(days)).where("overnight"))
-        current = self.current.read_for(wanted, batch_id + 1)
-        versions = current.union(narrow_to(ended, wanted, ["msg_key"]).select(current.columns))
+        versions = self.current.read_for(wanted, before)
+        if newer is not None:
+            versions = versions.unionByName(self._versions(newer))
+        if batches := range(before):
+            days = days_of(rows, at)
+            near = self.ended.read(batches, days).where("NOT overnight")
+            near = near.union(self.ended.read(batches, days_from(days)).where("overnight"))
+            versions = versions.union(narrow_to(near, wanted, ["msg_key"]).select(versions.columns))
         versions = versions.select("msg_key", *LOG_ORDER, "ts", "version.*")
         return asof_join(
             rows, versions, self.values, into, at=at, since="ts", lookup_key=lookup_key

@@ -174,7 +174,7 @@ def test_a_live_lookup_can_take_its_key_from_the_record(spark, home, as_if_large
     rows = [trade(seq, seconds, None, symbol="A") for seq, seconds in enumerate([60, 70, 0])]
     trades = desk.frame(spark, "trades", rows)
     arrived = ArrivalClocks(home / "clocks", trades, ["msg_key"]).stamp(trades)
-    found = history.look_up(arrived, "arrival", "held", 1, F.col("symbol"))
+    found = history.look_up(arrived, "arrival", "held", before=2, lookup_key=F.col("symbol"))
     assert dict(found.select("seq", "held.position_qty").collect()) == {0: 1, 1: 2, 2: 2}
 
 
