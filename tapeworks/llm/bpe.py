@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from tapeworks.llm.columns import boxed, text_of, unboxed
-from tapeworks.llm.workers import Memo, apply_to_batches
+from tapeworks.llm.workers import Memo, Resident, apply_to_batches
 
 # How byte-level tokenizers cut a text before encoding; L, N and S are letters, numbers and spaces.
 _PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -80,8 +80,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _encode(tokenizer_file: str, texts: pa.Array) -> pa.Array:
-    encoder = _encoder(tokenizer_file)
-    ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+    with _ENCODER.use(tokenizer_file) as encoder:
+        ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
     bounds = pa.array(accumulate((len(packed) // 4 for packed in ids), initial=0), pa.int32())
     return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))
 
@@ -96,7 +96,8 @@ def _decode(tokenizer_file: str, ids: pa.Array) -> pa.Array:
 
 
 class _Encoder:
-    def __init__(self, tokenizer: dict):
+    def __init__(self, tokenizer_file: str):
+        tokenizer = _read_tokenizer(tokenizer_file)
         vocabulary = tokenizer["model"]["vocab"]
         self._size = {token: len(spelling) for spelling, token in vocabulary.items()}
         # A merged token's rank is the step that makes it; single bytes are there before any step.
@@ -172,9 +173,7 @@ class _Encoder:
         return False
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> _Encoder:
-    return _Encoder(_read_tokenizer(tokenizer_file))
+_ENCODER = Resident(_Encoder, idle_seconds=20)
 
 
 @lru_cache(maxsize=1)

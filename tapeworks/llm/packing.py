@@ -10,7 +10,8 @@ of the corpus, and is tokenized and packed by itself, after a single shuffle.
 
 import math
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.columns import text_of
 from tapeworks.llm.word_encoding import load_encoder
-from tapeworks.llm.workers import map_rows
+from tapeworks.llm.workers import Resident, map_rows
 
 PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT,"
@@ -33,6 +34,7 @@ ATTENTION_WEIGHT = 1 / (12 * 2048)
 
 _ID_BYTES = 4
 _SEQUENCE_IDS_PER_POOL = 2**32
+_ENCODER = Resident(load_encoder)
 
 
 class Placement(NamedTuple):
@@ -70,24 +72,11 @@ def pack_documents(
     pools = math.ceil(total / pool_bytes)
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def pack_pools(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode = load_encoder(tokenizer_file)
-        ending = array("I", [end_id]).tobytes()
-        for pool, members in groupby(rows, itemgetter(0)):
-            first_sequence = pool * _SEQUENCE_IDS_PER_POOL
-            for lot in _lots(members, 2 * pool_bytes):
-                ids = [encode(text) + ending for _, _, text in lot]
-                lengths = [len(of_document) // _ID_BYTES for of_document in ids]
-                placements, costs = balance(lengths, capacity, attention_weight)
-                for at, start, length, sequence, offset in placements:
-                    piece = ids[at][_ID_BYTES * start : _ID_BYTES * (start + length)]
-                    place = (first_sequence + sequence, offset, costs[sequence])
-                    yield lot[at][1], start, length, piece, lengths[at], *place
-                first_sequence += len(costs)
-
     pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int")
     dealt = texts.select(pool.alias("pool"), "doc_id", "text").repartitionById(tasks, "pool")
-    return map_rows(dealt.sortWithinPartitions("pool", "doc_id", "text"), pack_pools, PIECE_SCHEMA)
+    place = partial(balance, capacity=capacity, attention_weight=attention_weight)
+    pack = partial(_pack_pools, tokenizer_file, end_id, 2 * pool_bytes, place)
+    return map_rows(dealt.sortWithinPartitions("pool", "doc_id", "text"), pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -128,6 +117,25 @@ def balance(
     return placements, costs.tolist()
 
 
+def _pack_pools(
+    tokenizer_file: str, end_id: int, lot_bytes: int, place: Callable, rows: Iterator[tuple]
+) -> Iterator[tuple]:
+    """The pieces of ``(pool, doc_id, text)`` rows that come pool by pool."""
+    ending = array("I", [end_id]).tobytes()
+    with _ENCODER.use(tokenizer_file) as encode:
+        for pool, members in groupby(rows, itemgetter(0)):
+            first_sequence = pool * _SEQUENCE_IDS_PER_POOL
+            for lot in _lots(members, lot_bytes):
+                ids = [encode(text) + ending for _, _, text in lot]
+                lengths = [len(of_document) // _ID_BYTES for of_document in ids]
+                placements, costs = place(lengths)
+                for at, start, length, sequence, offset in placements:
+                    piece = ids[at][_ID_BYTES * start : _ID_BYTES * (start + length)]
+                    position = (first_sequence + sequence, offset, costs[sequence])
+                    yield lot[at][1], start, length, piece, lengths[at], *position
+                first_sequence += len(costs)
+
+
 def _lots(members: Iterator[tuple], most_bytes: int) -> Iterator[list[tuple]]:
     """A pool at once, or in parts if repeated rows or giant texts have swollen it."""
     lot, size = [], 0

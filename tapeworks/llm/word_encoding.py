@@ -9,7 +9,6 @@ straight to the tokenizer's model, spelt letter by letter as the normaliser woul
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -27,12 +26,8 @@ _PROBE = " ".join(
 ).encode()
 
 
-@lru_cache(maxsize=1)
 def load_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids as unsigned 32-bit integers, without added ones.
-
-    A worker keeps it, with the words that it has met, from task to task.
-    """
+    """A function from UTF-8 text to its ids as unsigned 32-bit integers, without added ones."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()

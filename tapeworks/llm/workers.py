@@ -5,6 +5,8 @@ import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from contextlib import contextmanager
+from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -45,6 +47,27 @@ class Memo(dict):
         return result
 
 
+class Resident:
+    """A costly object that a worker keeps from task to task, and drops once it lies idle.
+
+    Spark reuses its Python workers, so the object would otherwise weigh on every later job.
+    """
+
+    def __init__(self, load: Callable[[str], object], idle_seconds: float = 3):
+        self._load, self._idle_seconds = lru_cache(maxsize=1)(load), idle_seconds
+        self._expiry = threading.Timer(idle_seconds, self._load.cache_clear)
+
+    @contextmanager
+    def use(self, path: str) -> Iterator:
+        self._expiry.cancel()
+        try:
+            yield self._load(path)
+        finally:
+            self._expiry = threading.Timer(self._idle_seconds, self._load.cache_clear)
+            self._expiry.daemon = True
+            self._expiry.start()
+
+
 def apply_to_batches(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
     """The column of type ``returns`` that ``function`` computes from slices of Arrow arrays."""
 

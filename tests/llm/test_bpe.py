@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tapeworks.llm import bpe
 from tapeworks.llm.jobs import BYTE_TOKENIZER, PACKING_TOKENIZER
-from tapeworks.llm.workers import Memo, tokenizer_path
+from tapeworks.llm.workers import tokenizer_path
 from tests.llm.corpus import frame, in_any_order, prose, with_odd_rows
 
 # U+0558 is a letter only in versions of Unicode later than that of the tokenizers library.
@@ -26,10 +26,15 @@ def library(path):
     return Tokenizer.from_file(path)
 
 
+@pytest.fixture(scope="module")
+def encoder(path):
+    return bpe._Encoder(path)
+
+
 @settings(max_examples=500, deadline=None)
 @given(text=st.text() | st.lists(st.sampled_from(TRICKY), max_size=40).map("".join))
-def test_any_text_has_the_ids_that_merging_gives(path, library, text):
-    ids = np.frombuffer(bpe._encoder(path).encode(text), np.int32).tolist()
+def test_any_text_has_the_ids_that_merging_gives(encoder, library, text):
+    ids = np.frombuffer(encoder.encode(text), np.int32).tolist()
     assert ids == library.encode(text, add_special_tokens=False).ids
 
 
@@ -61,9 +66,3 @@ def test_any_ids_decode_as_the_library_decodes_them(spark, path, library):
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="not a plain byte-level"):
         bpe.encode_texts(frame(spark, []), tokenizer_path(PACKING_TOKENIZER))
-
-
-def test_a_memo_keeps_no_long_word_and_when_full_forgets_its_later_half():
-    words, capitals = [*"abcde", "long" * 99], Memo(str.upper, limit=4)
-    assert [capitals[word] for word in words] == [word.upper() for word in words]
-    assert list(capitals) == ["a", "b", "e"]

@@ -14,7 +14,7 @@ from tapeworks.llm.word_encoding import load_encoder
 from tapeworks.llm.workers import tokenizer_path
 from tests.llm.corpus import frame, prose, with_odd_rows
 
-library = cache(Tokenizer.from_file)
+library, encoder = cache(Tokenizer.from_file), cache(load_encoder)
 
 
 @given(st.lists(st.integers(1, 50), max_size=40), st.integers(1, 20))
@@ -39,7 +39,7 @@ def test_a_piece_goes_to_the_cheapest_sequence_and_not_to_the_emptiest():
 @given(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aAsÉßµ'.,!1 \n\u030c"))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(text):
     path = tokenizer_path(PACKING_TOKENIZER)
-    ids = np.frombuffer(load_encoder(path)(text.encode()), "<u4").tolist()
+    ids = np.frombuffer(encoder(path)(text.encode()), "<u4").tolist()
     assert ids == library(path).encode(text, add_special_tokens=False).ids
 
 
