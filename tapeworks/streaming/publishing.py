@@ -5,6 +5,7 @@ they are sent. All branches of a job share one read of the batch and one write,
 topics always agree with each other.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from functools import reduce
@@ -104,9 +105,14 @@ def router(
 def from_snapshot(
     trades: DataFrame, home: Folder, registry: Registry, changelog: DataFrame, sink: MessageSink
 ) -> StreamJob:
-    """Publish the sides and opportunities of typed trades, against a changelog loaded first."""
+    """Publish the sides and opportunities of typed trades, against a changelog loaded first.
+
+    An opportunity has no optional fields, so a position without a price gives NaN, and one without
+    a quantity 0.
+    """
     positions = declare_position_table(home / "positions", changelog)
-    positions.merge_next(drop_keyless(changelog))
+    unknown = {"last_trade_price": math.nan, "position_qty": 0}
+    positions.merge_next(drop_keyless(changelog).fillna(unknown))
     opportunities = opportunity_branch(registry, positions, TOPICS.opportunities)
     branches = [side_branch(registry), opportunities]
     return publish(require_fields(trades, TRADE), home, branches, sink)

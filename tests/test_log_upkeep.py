@@ -43,7 +43,8 @@ def test_keys_hash_as_they_do_in_kafka_producers(spark):
 def test_published_logs_keep_input_order_and_gapless_offsets_across_runs(spark, tmp_path, home):
     tables = desk.awkward_tables(seed=1, size=300)
     trades = sorted(tables["trades"], key=lambda row: row["seq"])
-    data_dir = desk.write(tmp_path, trades=trades[:200], positions=tables["positions"])
+    changelog = [*tables["positions"], position(9999, 0, "HOT", price=None, quantity=None)]
+    data_dir = desk.write(tmp_path, trades=trades[:200], positions=changelog)
     topics.publish_in_key_order(spark, data_dir, home.path)
     desk.add(data_dir, "trades", trades[200:])
     read = topics.publish_in_key_order(spark, data_dir, home.path).orderBy("out_seq").collect()
