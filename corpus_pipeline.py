@@ -17,9 +17,10 @@ from tapeworks.sources.folders import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's confirmed toxic ones rejects.
 
-    If none of ``docs`` is confirmed, there is nothing to learn from, and all stay.
+    The labels speak of the folder's own documents, so the model is learnt from those, and ``docs``
+    may be any others. If none is confirmed, there is nothing to learn from, and all stay.
     """
-    model = jobs.toxicity_model(spark, docs, sf_dir)
+    model = jobs.toxicity_model(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
     return toxicity.drop_toxic(docs, model) if model.markers else docs
 
 
