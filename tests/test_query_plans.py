@@ -4,13 +4,17 @@ import re
 
 import pytest
 
-from tapeworks.jobs import books, opportunities, positions, prices
+from tapeworks.jobs import books, opportunities, positions, prices, topics
 from tapeworks.model import TRADE
+from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.messages import decode_messages, encode_messages
 from tapeworks.operators.screening import accepted
+from tapeworks.plans import backfill
 from tapeworks.plans.trades import route
 from tapeworks.session import session_defaults
-from tapeworks.sources.inputs import read_table
+from tapeworks.sources.inputs import read_table, read_tables
+from tapeworks.streaming.publishing import opportunity_branch
+from tapeworks.streaming.tables import declare_position_table
 
 
 def plan_of(rows):
@@ -99,3 +103,28 @@ def test_slicing_does_not_repeat_the_plan_below_it(spark, awkward_data, as_if_la
 def test_the_daily_top_is_cut_down_before_a_day_meets_in_one_task(spark, awkward_data):
     plan = plan_of(opportunities.top_opportunities(spark, awkward_data))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
+
+
+def test_the_backfill_gets_sides_and_prices_from_one_scan(spark, awkward_data):
+    records = backfill.output_records(*read_tables(spark, awkward_data, "trades", "positions"))
+    with session_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(records)
+    # The other scan is for the opportunities.
+    assert plan.count("trades.parquet") == 2
+
+
+def test_a_batch_measures_and_joins_one_reading_of_the_positions(
+    spark, awkward_data, registry, home, as_if_large
+):
+    trades, changelog = read_tables(spark, awkward_data, "trades", "positions")
+    table = declare_position_table(home, changelog)
+    table.merge_next(drop_keyless(changelog))
+    with opportunity_branch(registry, table, "chances")(trades, 0) as messages:
+        assert "InMemoryTableScan" in plan_of(messages.select("*"))
+    assert "InMemoryTableScan" not in plan_of(messages.select("*"))
+
+
+def test_the_live_lookup_gets_its_messages_decoded_already(spark, awkward_data, home):
+    topics.publish_opportunities(spark, awkward_data, home.path, steps=1)
+    steps = spark.read.parquet((home / "replay" / "inbox").path, recursiveFileLookup=True)
+    assert "msg_value" not in steps.columns and set(TRADE.columns) <= set(steps.columns)
