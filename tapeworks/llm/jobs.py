@@ -129,8 +129,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document, listed as ``kind:start:end``.
 
-    The counts and ``base_sha256`` cover what the three patterns find. ``spans`` also has the
-    tokens that the randomness battery could not clear.
+    The counts and ``base_sha256`` cover the whole matches of the three patterns, so an assignment
+    starts at its name. ``spans`` also has the tokens that the randomness battery could not clear.
     """
 
     def listed(spans: Column) -> Column:
@@ -142,7 +142,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("secrets", lambda span: span.kind != "random")
-    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(_documents(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

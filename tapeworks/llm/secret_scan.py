@@ -38,13 +38,16 @@ _TOP_LEVEL = 256
 _TOP_BAND = 16
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, *, whole_assignments: bool = False
+) -> DataFrame:
     """Add ``secrets``, an array of ``(kind, start, end)``, by start and then as in ``KINDS``.
 
     Places count code points from 0, and the end is exclusive. The span of an assignment is its
-    value. Spans of different kinds may overlap, but a ``random`` one is left out where a pattern
-    has found the very same. A null or empty text has none. Repeated rows get the same spans, and
-    their tokens count once towards the thresholds, which take a first pass over the texts.
+    value, which is the part to mask; with ``whole_assignments`` it starts at the name. Spans of
+    different kinds may overlap, but a ``random`` one is left out where a pattern has found the very
+    same value. A null or empty text has none. Repeated rows get the same spans, and their tokens
+    count once towards the thresholds, which take a first pass over the texts.
     """
     text = text_of()
     clearing_level = constant(_clearing_levels(docs, false_discovery_rate), "map<string, int>")
@@ -53,6 +56,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         length = F.length(F.regexp_extract(match, _ASSIGN, 2))
         return let(length, lambda length: F.when(length >= _SHORTEST_VALUE, length))
 
+    def assignment(match: Column) -> Column:
+        return F.when(assigned_value(match).isNotNull(), F.length(match))
+
     def if_random(match: Column) -> Column:
         def length(tested: Column) -> Column:
             return F.when(tested.level < clearing_level[tested.band], F.length(match))
@@ -61,7 +67,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     def with_random(known: Column) -> Column:
         unknown = F.array_except(_spans(text, _TOKEN, if_random), F.flatten(known))
-        return F.concat(known, F.array(unknown))
+        assigned = known[0]
+        if whole_assignments:
+            # Only the texts that have an assignment are searched again.
+            from_names = _spans(text, _ASSIGN, assignment)
+            assigned = F.when(F.size(assigned) > 0, from_names).otherwise(assigned)
+        return F.array(assigned, known[1], known[2], unknown)
 
     by_pattern = F.array(
         _spans(text, _ASSIGN, assigned_value),

@@ -26,10 +26,10 @@ ORDINARY = [
 ]
 
 
-def by_patterns(text):
-    text = text or ""
+def by_patterns(text, whole_assignments=False):
+    text, group = text or "", 0 if whole_assignments else 2
     found = [
-        ("assign", 6, (m.span(2) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII))),
+        ("assign", 6, (m.span(group) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII))),
         ("access", 20, (m.span() for m in re.finditer("AKIA[A-Z0-9]+", text))),
         ("hex", 24, (m.span() for m in re.finditer("[0-9a-f]+", text))),
     ]
