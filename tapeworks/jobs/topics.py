@@ -13,7 +13,8 @@ from tapeworks.functions.binary import hex_text, utf8_text
 from tapeworks.model import ENVELOPE, OPPORTUNITY, POSITION, PRICE, TOPICS, TRADE
 from tapeworks.operators.changelog import latest_by_key
 from tapeworks.operators.messages import decode_messages
-from tapeworks.operators.scan import RunningSum, scan_by
+from tapeworks.operators.scan import RunningSum, scan
+from tapeworks.operators.skew import KeyOrder
 from tapeworks.plans import audits, backfill
 from tapeworks.sources.folders import Folder, folder_or_new
 from tapeworks.sources.inputs import (
@@ -138,7 +139,9 @@ def publish_in_key_order(
         *("ts", "msg_key", "partition_no AS out_partition", "seq AS out_seq"),
     ).withColumn("msg_key", utf8_text("msg_key"))
     counted = RunningSum(F.when(F.isnotnull("msg_key"), 1))
-    return scan_by(consumed, ["topic", "msg_key", "partition_no"], ["out_seq"], key_place=counted)
+    origin = ["topic", "msg_key", "partition_no"]
+    as_read = KeyOrder.measure(consumed, origin, ["out_seq"], evenly=True)
+    return scan(consumed, as_read, key_place=counted)
 
 
 def route_trade_messages(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tapeworks.functions.partitioning import key_partition
 from tapeworks.model import TIME_ORDER
 from tapeworks.operators.joins import lookup_join
-from tapeworks.operators.scan import RunningSum, scan_by
+from tapeworks.operators.scan import RunningSum, scan
+from tapeworks.operators.skew import KeyOrder
 from tapeworks.sources.folders import reusable
 
 
@@ -30,7 +31,8 @@ def place_by_key(
     addressed = lookup_join(records, targets, how="left").withColumn(
         "_target", F.coalesce("_target", anywhere)
     )
-    numbered = scan_by(addressed, [*logs, "_target"], order, _count=RunningSum(F.lit(1)))
+    by_partition = KeyOrder.measure(addressed, [*logs, "_target"], order, evenly=True)
+    numbered = scan(addressed, by_partition, _count=RunningSum(F.lit(1)))
     return numbered.withColumns(
         {
             "original_partition_no": F.col("partition_no"),

@@ -163,7 +163,8 @@ class Recent(Fold):
 def scan(rows: DataFrame, order: KeyOrder, **folds: Fold) -> DataFrame:
     """Add one column per fold, computed along ``order``, in one shuffle of ``rows``."""
     labelled = order.label(rows)
-    scanned = labelled.withColumns({name: fold.within(order) for name, fold in folds.items()})
+    within = {name: fold.within(order) for name, fold in folds.items()}
+    scanned = order.spread(labelled).withColumns(within)
     if not order.fences:
         return scanned
 

@@ -4,6 +4,7 @@ A sample decides only *where* work is divided. Any division gives the same resul
 sample can cost time but never rows.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeworks.functions.literals import constant
-from tapeworks.session import HOT_KEY_ROWS, SLICE_ROWS, input_bytes, is_small
+from tapeworks.session import HOT_KEY_ROWS, SLICE_ROWS, TASK_ROWS, input_bytes, is_small
 from tapeworks.sources.folders import shared_root
 
 SLICE = "_slice"
@@ -40,20 +41,29 @@ class KeyOrder:
     """An order of the rows within each key, and the fences that cut hot keys along it.
 
     A fence is the hash of a key followed by values of the order columns, which must be non-null
-    numbers or timestamps. Keys without a fence stay in one piece.
+    numbers or timestamps. Keys without a fence stay in one piece. ``tasks`` is how many tasks the
+    rows need, if the session's shuffles have too few.
     """
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
     fences: tuple[tuple, ...] = ()
+    tasks: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> "KeyOrder":
-        """Place fences by one pass over ``rows``, or over any frame distributed like them."""
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *, evenly: bool = False
+    ) -> "KeyOrder":
+        """Place fences by one pass over ``rows``, or over any frame distributed like them.
+
+        ``evenly`` treats every key longer than a slice as hot. It is for rows with several large
+        keys, which may each be within a core's share and yet fall to one task together.
+        """
         # Only slices need the shared folder, but its lack should show on a small trial too.
         shared_root(rows.sparkSession)
         places = rows.selectExpr(*_place(rows, keys, columns))
-        return cls(tuple(keys), tuple(columns), () if is_small(places) else _fences(places))
+        fences, tasks = ((), None) if is_small(places) else _division(places, evenly)
+        return cls(tuple(keys), tuple(columns), fences, tasks)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along the order, unless it is there or isn't needed.
@@ -73,6 +83,10 @@ class KeyOrder:
             labelled = labelled.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(passed))
         return labelled.drop(*place.names)
 
+    def spread(self, labelled: DataFrame) -> DataFrame:
+        """Deal the slices out over ``tasks``, in a shuffle that takes the place of the window's."""
+        return labelled.repartition(self.tasks, *self.slice_keys) if self.tasks else labelled
+
     def is_hot(self) -> Column:
         """True for the rows of keys that have fences."""
         return _has_hash(self.keys, sorted({fence[0] for fence in self.fences}))
@@ -152,20 +166,22 @@ def _passed(fences: Sequence[tuple], place: StructType) -> Column:
     return passed
 
 
-def _fences(places: DataFrame) -> tuple[tuple, ...]:
-    """Take every so many rows of each hot key from a sorted sample."""
+def _division(places: DataFrame, evenly: bool) -> tuple[tuple[tuple, ...], int | None]:
+    """Fences, as every so many rows of each hot key in a sorted sample; and the tasks needed."""
     spark = places.sparkSession
     slice_rows = SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
+    slices = MAX_SLICES if evenly else min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
     sample, rate = _sample(places, stride / slice_rows, stride * slices)
 
     cores = min(tasks, max(spark.sparkContext.defaultParallelism, _MIN_CORES))
-    hot_above = min(len(sample) / cores, HOT_KEY_ROWS.get(spark) * rate)
+    hot_above = stride if evenly else min(len(sample) / cores, HOT_KEY_ROWS.get(spark) * rate)
     by_key = (list(of_key) for _, of_key in groupby(sorted(sample), itemgetter(0)))
     hot = (of_key for of_key in by_key if len(of_key) > hot_above)
-    return _shortened([fence for of_key in hot for fence in of_key[stride::stride]])
+    fences = _shortened([fence for of_key in hot for fence in of_key[stride::stride]])
+    needed = min(math.ceil(len(sample) / rate / TASK_ROWS.get(spark)), MAX_SLICES)
+    return fences, needed if needed > tasks else None
 
 
 def _sample(rows: DataFrame, rate: float, most: int) -> tuple[list[tuple], float]:

@@ -29,6 +29,9 @@ HOT_KEY_ROWS = Setting("spark.tapeworks.hotKeyRows", 5_000_000)
 # A hot key is cut into slices of no fewer rows than this.
 SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 100_000)
 
+# A scan takes more tasks than the session's shuffles have if each would get more rows than this.
+TASK_ROWS = Setting("spark.tapeworks.taskRows", 1_000_000)
+
 # A table is broadcast only if it was measured at no more than this many bytes.
 BROADCAST_BYTES = Setting("spark.tapeworks.broadcastBytes", 64 * 1024 * 1024)
 

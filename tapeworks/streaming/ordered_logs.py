@@ -10,7 +10,6 @@ from tapeworks.operators.joins import lookup_join
 from tapeworks.operators.placement import place_by_key
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable
-from tapeworks.streaming.job import cached
 
 _LOG = ["topic", "partition_no"]
 
@@ -28,16 +27,7 @@ class PartitionedLogs:
     partitions: int
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        cached(self._place)(rows, batch_id)
-
-    def read(self, batches: range | None = None) -> DataFrame:
-        return self._messages.read(batches)
-
-    @property
-    def _messages(self) -> AppendTable:
-        return AppendTable(self.folder, partition_by=["topic"])
-
-    def _place(self, rows: DataFrame, batch_id: int) -> None:
+        # The messages aren't held: only the last pass over them needs their encoded values.
         ends = KeyedTable(self.folder / "_ends").declare(rows.select(*_LOG, "seq"), _LOG, ["seq"])
         placed = place_by_key(rows, self.partitions, order=LOG_ORDER, logs=["topic"])
         last = ends.read(before=batch_id).withColumnRenamed("seq", "last_seq")
@@ -46,3 +36,10 @@ class PartitionedLogs:
         in_order = continued.select(placed.columns).sortWithinPartitions(*_LOG, "seq")
         self._messages.append(in_order, batch_id)
         ends.merge(self.read(range(batch_id, batch_id + 1)), batch_id)
+
+    def read(self, batches: range | None = None) -> DataFrame:
+        return self._messages.read(batches)
+
+    @property
+    def _messages(self) -> AppendTable:
+        return AppendTable(self.folder, partition_by=["topic"])

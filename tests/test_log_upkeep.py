@@ -11,6 +11,7 @@ from tapeworks.jobs import audits, messages, opportunities, positions, topics
 from tapeworks.jobs.definitions import with_shared
 from tapeworks.model import TRADE
 from tapeworks.operators.placement import place_by_key
+from tapeworks.session import SLICE_ROWS, SMALL_INPUT_BYTES, TASK_ROWS, session_defaults
 from tapeworks.sources.outputs import ScreenedTable
 from tests import desk
 from tests.comparing import assert_matches_definition, run_sql
@@ -67,6 +68,22 @@ def test_published_logs_keep_input_order_and_gapless_offsets_across_runs(spark,
             assert row.key_place == places[origin]
 
 
+def test_no_task_gets_a_whole_partition_or_key_of_the_published_logs(spark, tmp_path, home):
+    keys = {plain_murmur2(b"K%d" % no) % 2**31 % 12: f"K{no}" for no in range(200)}
+    trades = [trade(seq, 0, keys[seq % 12]) for seq in range(12 * 600)]
+    data_dir = desk.write(tmp_path, trades=trades)
+    limits = {SMALL_INPUT_BYTES.key: "1", SLICE_ROWS.key: "8", TASK_ROWS.key: "100"}
+    with session_defaults(spark, limits):
+        read = topics.publish_in_key_order(spark, data_dir, home.path)
+        found = read.withColumn("task", F.spark_partition_id()).collect()
+
+    places = sorted((row.seq, row.out_partition, row.out_seq, row.key_place) for row in found)
+    assert places == [(seq, seq % 12, seq // 12, seq // 12 + 1) for seq in range(len(trades))]
+    files = spark.read.parquet((home / "output").path).select(F.input_file_name()).collect()
+    assert max(Counter(files).values()) < 250
+    assert max(Counter(row.task for row in found).values()) < 250
+
+
 def test_a_rekeyed_log_is_what_one_producer_would_write(spark, awkward_data, as_if_large, home):
     trades = run_sql("FROM trades ORDER BY ts, partition_no, seq", awkward_data).to_pylist()
     sent, expected = Counter(), []

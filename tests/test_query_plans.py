@@ -11,7 +11,7 @@ from tapeworks.operators.messages import decode_messages, encode_messages
 from tapeworks.operators.screening import accepted
 from tapeworks.plans import backfill
 from tapeworks.plans.trades import route
-from tapeworks.session import session_defaults
+from tapeworks.session import SLICE_ROWS, SMALL_INPUT_BYTES, TASK_ROWS, session_defaults
 from tapeworks.sources.inputs import read_table, read_tables
 from tapeworks.streaming.publishing import opportunity_branch
 from tapeworks.streaming.tables import declare_position_table
@@ -67,6 +67,15 @@ def test_chained_scans_share_one_shuffle(spark, awkward_data, job):
     assert len(shuffles(plan_of(job(spark, awkward_data)))) == 1
 
 
+@pytest.mark.parametrize("job", [books.running_net_quantity, prices.trailing_vwap])
+def test_long_logs_are_scanned_by_more_tasks_in_the_same_one_shuffle(spark, awkward_data, job):
+    limits = {SMALL_INPUT_BYTES.key: "1", SLICE_ROWS.key: "4", TASK_ROWS.key: "10"}
+    with session_defaults(spark, limits):
+        plan = plan_of(job(spark, awkward_data))
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
