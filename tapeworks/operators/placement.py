@@ -14,7 +14,11 @@ from tapeworks.sources.folders import reusable
 
 
 def place_by_key(
-    records: DataFrame, partitions: int, order: Sequence[str] = TIME_ORDER, logs: Sequence[str] = ()
+    records: DataFrame,
+    partitions: int,
+    order: Sequence[str] = TIME_ORDER,
+    logs: Sequence[str] = (),
+    after: DataFrame | None = None,
 ) -> DataFrame:
     """Give each record the ``partition_no`` and ``seq`` that it has in a new log.
 
@@ -22,6 +26,9 @@ def place_by_key(
     Keyless records are spread evenly. Offsets count from 0 without gaps, by default in time order,
     since those of different partitions don't compare. Each value of the ``logs`` columns is a log
     of its own. The former place is kept as ``original_partition_no`` and ``original_seq``.
+
+    To continue a log, give the last ``seq`` of each of its partitions as ``after``. Every task
+    returns its records in the order of their new partitions and offsets.
     """
     if partitions < 1:
         raise ValueError(f"a log has at least one partition, not {partitions}")
@@ -32,12 +39,20 @@ def place_by_key(
         "_target", F.coalesce("_target", anywhere)
     )
     by_partition = KeyOrder.measure(addressed, [*logs, "_target"], order, evenly=True)
-    numbered = scan(addressed, by_partition, _count=RunningSum(F.lit(1)))
-    return numbered.withColumns(
+    numbered = scan(by_partition.label(addressed), by_partition, _count=RunningSum(F.lit(1)))
+    last_seq = F.lit(-1)
+    if after is not None:
+        ends = after.select(*logs, F.expr("partition_no AS _target"), F.expr("seq AS _last_seq"))
+        numbered = lookup_join(numbered, ends, by_partition.keys, "left")
+        last_seq = F.coalesce("_last_seq", last_seq)
+    # Offsets rise along the scan's order. Sorting by the offsets themselves would make each task
+    # hold its rows twice; this order Spark knows they have, unless the lookup has shuffled them.
+    in_order = numbered.sortWithinPartitions(*by_partition.slice_keys, *order)
+    return in_order.withColumns(
         {
             "original_partition_no": F.col("partition_no"),
             "original_seq": F.col("seq"),
             "partition_no": F.col("_target"),
-            "seq": F.col("_count") - 1,
+            "seq": last_seq + F.col("_count"),
         }
     ).select(*records.columns, "original_partition_no", "original_seq")

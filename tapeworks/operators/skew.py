@@ -42,13 +42,15 @@ class KeyOrder:
 
     A fence is the hash of a key followed by values of the order columns, which must be non-null
     numbers or timestamps. Keys without a fence stay in one piece. ``tasks`` is how many tasks the
-    rows need, if the session's shuffles have too few.
+    rows need, if the session's shuffles won't do. ``even`` fences cut all rows, not just those of
+    hot keys, so that every slice number stands for about as many.
     """
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
     fences: tuple[tuple, ...] = ()
     tasks: int | None = None
+    even: bool = False
 
     @classmethod
     def measure(
@@ -56,14 +58,14 @@ class KeyOrder:
     ) -> "KeyOrder":
         """Place fences by one pass over ``rows``, or over any frame distributed like them.
 
-        ``evenly`` treats every key longer than a slice as hot. It is for rows with several large
-        keys, which may each be within a core's share and yet fall to one task together.
+        ``evenly`` gives every task the same share if any key is longer than a slice. It is for
+        several large keys, which may each be within a core's share and yet hash to one task.
         """
         # Only slices need the shared folder, but its lack should show on a small trial too.
         shared_root(rows.sparkSession)
         places = rows.selectExpr(*_place(rows, keys, columns))
         fences, tasks = ((), None) if is_small(places) else _division(places, evenly)
-        return cls(tuple(keys), tuple(columns), fences, tasks)
+        return cls(tuple(keys), tuple(columns), fences, tasks, evenly and bool(fences))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along the order, unless it is there or isn't needed.
@@ -85,6 +87,9 @@ class KeyOrder:
 
     def spread(self, labelled: DataFrame) -> DataFrame:
         """Deal the slices out over ``tasks``, in a shuffle that takes the place of the window's."""
+        if self.even:
+            # In turn, since a hash would give some tasks twice their share of so few slices.
+            return labelled.repartitionById(self.tasks, F.col(SLICE))
         return labelled.repartition(self.tasks, *self.slice_keys) if self.tasks else labelled
 
     def is_hot(self) -> Column:
@@ -167,7 +172,7 @@ def _passed(fences: Sequence[tuple], place: StructType) -> Column:
 
 
 def _division(places: DataFrame, evenly: bool) -> tuple[tuple[tuple, ...], int | None]:
-    """Fences, as every so many rows of each hot key in a sorted sample; and the tasks needed."""
+    """Fences, as every so many rows of a sorted sample or of its hot keys; and the tasks needed."""
     spark = places.sparkSession
     slice_rows = SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -181,6 +186,9 @@ def _division(places: DataFrame, evenly: bool) -> tuple[tuple[tuple, ...], int |
     hot = (of_key for of_key in by_key if len(of_key) > hot_above)
     fences = _shortened([fence for of_key in hot for fence in of_key[stride::stride]])
     needed = min(math.ceil(len(sample) / rate / TASK_ROWS.get(spark)), MAX_SLICES)
+    if evenly and fences:
+        fences = _shortened(sorted(sample)[stride::stride])
+        return fences, min(max(needed, tasks), len(fences) + 1)
     return fences, needed if needed > tasks else None
 
 

@@ -3,10 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapeworks.model import LOG_ORDER
-from tapeworks.operators.joins import lookup_join
 from tapeworks.operators.placement import place_by_key
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.outputs import AppendTable, KeyedTable
@@ -29,12 +27,9 @@ class PartitionedLogs:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         # The messages aren't held: only the last pass over them needs their encoded values.
         ends = KeyedTable(self.folder / "_ends").declare(rows.select(*_LOG, "seq"), _LOG, ["seq"])
-        placed = place_by_key(rows, self.partitions, order=LOG_ORDER, logs=["topic"])
-        last = ends.read(before=batch_id).withColumnRenamed("seq", "last_seq")
-        offset = F.expr("seq + coalesce(last_seq + 1, 0)")
-        continued = lookup_join(placed, last, _LOG, "left").withColumn("seq", offset)
-        in_order = continued.select(placed.columns).sortWithinPartitions(*_LOG, "seq")
-        self._messages.append(in_order, batch_id)
+        last = ends.read(before=batch_id)
+        placed = place_by_key(rows, self.partitions, order=LOG_ORDER, logs=["topic"], after=last)
+        self._messages.append(placed, batch_id)
         ends.merge(self.read(range(batch_id, batch_id + 1)), batch_id)
 
     def read(self, batches: range | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +13,15 @@ from tapeworks.jobs import audits, messages, opportunities, positions, topics
 from tapeworks.jobs.definitions import with_shared
 from tapeworks.model import TRADE
 from tapeworks.operators.placement import place_by_key
-from tapeworks.session import SLICE_ROWS, SMALL_INPUT_BYTES, TASK_ROWS, session_defaults
+from tapeworks.session import (
+    BROADCAST_BYTES,
+    SLICE_ROWS,
+    SMALL_INPUT_BYTES,
+    TASK_ROWS,
+    session_defaults,
+)
 from tapeworks.sources.outputs import ScreenedTable
+from tapeworks.streaming.ordered_logs import PartitionedLogs
 from tests import desk
 from tests.comparing import assert_matches_definition, run_sql
 from tests.desk import message, position, tombstone, trade
@@ -84,6 +93,41 @@ def test_no_task_gets_a_whole_partition_or_key_of_the_published_logs(spark, tmp_
     assert max(Counter(row.task for row in found).values()) < 250
 
 
+def test_no_task_places_much_more_than_its_share_of_a_log_with_a_hot_key(spark):
+    records = spark.range(0, 200_000, numPartitions=4).selectExpr(
+        "0L AS partition_no", "id AS seq", "if(id % 5 = 0, 'HOT', string(id % 999)) AS msg_key"
+    )
+    limits = {SMALL_INPUT_BYTES.key: "1", SLICE_ROWS.key: "400", TASK_ROWS.key: "4000"}
+    with session_defaults(spark, limits):
+        placed = place_by_key(records, 12, order=["seq"])
+        tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("seq")).collect()
+    assert max(rows for _, rows in tasks) < 1.25 * 4000
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES.key: "-1"}])
+def test_log_files_are_in_offset_order_with_keyless_repeated_and_no_records(
+    spark, home, as_if_large, limits
+):
+    keys = ["HOT", None, "HOT", "", "A"]
+    trades = [trade(seq, 0, keys[seq % 5]) for seq in range(60)]
+    batches = [trades[:30] + trades[:10], [], trades[30:]]
+    logs = PartitionedLogs(home, 3)
+    with session_defaults(spark, limits):
+        for batch_id, batch in enumerate(batches):
+            rows = desk.frame(spark, "trades", batch)
+            logs.append(rows.withColumn("topic", F.expr("if(seq % 3 = 0, 'a', 'b')")), batch_id)
+
+    sent, last_seq = Counter(), {}
+    for row in logs.read().orderBy("seq").collect():
+        log = row.topic, row.partition_no
+        assert row.seq == sent[log] and row.original_seq >= last_seq.get(log, 0)
+        sent[log], last_seq[log] = sent[log] + 1, row.original_seq
+    assert sent.total() == sum(map(len, batches))
+    files = [pq.ParquetFile(path) for path in Path(home.path).glob("batch=*/topic=*/*.parquet")]
+    stored = [[(row["partition_no"], row["seq"]) for row in f.read().to_pylist()] for f in files]
+    assert stored and all(places == sorted(places) for places in stored)
+
+
 def test_a_rekeyed_log_is_what_one_producer_would_write(spark, awkward_data, as_if_large, home):
     trades = run_sql("FROM trades ORDER BY ts, partition_no, seq", awkward_data).to_pylist()
     sent, expected = Counter(), []

@@ -8,6 +8,7 @@ from tapeworks.jobs import books, opportunities, positions, prices, topics
 from tapeworks.model import TRADE
 from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.messages import decode_messages, encode_messages
+from tapeworks.operators.placement import place_by_key
 from tapeworks.operators.screening import accepted
 from tapeworks.plans import backfill
 from tapeworks.plans.trades import route
@@ -109,6 +110,15 @@ def test_slicing_does_not_repeat_the_plan_below_it(spark, awkward_data, as_if_la
     assert plan.count("MapInArrow") <= 1
 
 
+@pytest.mark.parametrize("limits", [{}, {SMALL_INPUT_BYTES.key: "1", SLICE_ROWS.key: "4"}])
+def test_continuing_a_log_sorts_its_records_once(spark, awkward_data, limits):
+    trades = read_table(spark, awkward_data, "trades")
+    ends = spark.range(3).selectExpr("id AS partition_no", "10 * id AS seq")
+    with session_defaults(spark, limits):
+        plan = plan_of(place_by_key(trades, 5, after=ends))
+    assert plan.count("Sort [") == 1
+
+
 def test_the_daily_top_is_cut_down_before_a_day_meets_in_one_task(spark, awkward_data):
     plan = plan_of(opportunities.top_opportunities(spark, awkward_data))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
