@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.avro_schema import Registry
-from tapeworks.model import ENVELOPE, LOG_ORDER, OPPORTUNITY, POSITION, TOPICS, TRADE, Topics
+from tapeworks.model import ENVELOPE, LOG_ORDER, OPPORTUNITY, TOPICS, TRADE, Topics
 from tapeworks.operators.changelog import drop_keyless
 from tapeworks.operators.joins import narrow_to
-from tapeworks.operators.screening import require_fields
+from tapeworks.operators.screening import accepted, require_fields, screen
 from tapeworks.plans.opportunities import HOLDING, against_table, to_opportunities
 from tapeworks.plans.trades import keyed, route
 from tapeworks.sources.folders import Folder
@@ -27,6 +27,9 @@ from tapeworks.streaming.publishing import to_messages
 
 _ORIGIN = ("partition_no", "seq", "ts")
 
+# The columns of the merged feeds that a lookup can use.
+_LOOKUP_COLUMNS = ("source", *ENVELOPE, *TRADE.columns, "deleted", *HOLDING)
+
 
 def merged(trades: DataFrame, changelog: DataFrame) -> DataFrame:
     """Both feeds as one, so that one checkpoint records how far each has been read."""
@@ -148,14 +151,23 @@ def _on_arrival(
     def record(stamped: DataFrame, batch_id: int) -> None:
         history.record(as_versions(_part(stamped, "arrival")[1]), batch_id)
 
+    def handle(stamped: DataFrame, batch_id: int) -> None:
+        # This goes first and fills the cache, which readers side by side would each compute.
+        clocks.advance(accepted(stamped), batch_id)
+        guarded(home, all_of(enrich, record), quarantined="original.*")(stamped, batch_id)
+
     def stamp(batch: DataFrame, batch_id: int) -> None:
-        cached(all_of(enrich, record))(clocks.stamp(batch, before=batch_id), batch_id)
+        # Each pass over a micro-batch reads all of its source again, so the bad messages come
+        # along in this one. Only they are needed whole.
+        screened = screen(batch, F.col("reason"), batch.columns)
+        needed = screened.select(*_LOOKUP_COLUMNS, "reason", "original")
+        cached(handle)(clocks.stamp(needed, before=batch_id, counts="reason IS NULL"), batch_id)
 
-    return batchwise(feeds, home, output, guarded(home, all_of(stamp, clocks.advance)))
+    return batchwise(feeds, home, output, stamp)
 
 
 def _part(batch: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
     """The trades and the keyed position records in a batch of the merged feeds."""
     trades = batch.where("source = 'trades'").select(*ENVELOPE, *TRADE.columns, *more)
     changes = drop_keyless(batch.where("source = 'positions'"))
-    return trades, changes.select(*ENVELOPE, "deleted", *POSITION.columns, *more)
+    return trades, changes.select(*ENVELOPE, "deleted", *HOLDING, *more)

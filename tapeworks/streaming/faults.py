@@ -61,13 +61,14 @@ def from_faults_on(faults: list[Fault]) -> str:
     return " OR ".join(tests) or "false"
 
 
-def guarded(home: Folder, handle: Handler, strict: bool = False) -> Handler:
+def guarded(home: Folder, handle: Handler, strict: bool = False, quarantined: str = "*") -> Handler:
     """Let ``handle`` see only the good rows of each screened batch.
 
     The others go to the job's quarantine, unless it is ``strict``. A strict job, whose batches
     must follow log order, handles each partition up to its first bad message and then fails with
     ``BadMessageError``. So does every restart, until the message has become readable, say through
     a newly registered schema, or the job is no longer strict. It then goes on from that message.
+    ``quarantined`` selects the columns that are stored of a bad row.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +82,7 @@ def guarded(home: Folder, handle: Handler, strict: bool = False) -> Handler:
             concurrently(
                 home.spark,
                 lambda: handle(accepted(batch), write_id),
-                lambda: set_aside(home, rejected(batch), write_id),
+                lambda: set_aside(home, rejected(batch).select(quarantined), write_id),
             )
             return
         faults = first_faults(batch)

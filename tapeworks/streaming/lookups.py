@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.timeline import DAY, interval_no
 from tapeworks.model import LOG_ORDER
-from tapeworks.operators.changelog import with_validity
+from tapeworks.operators.changelog import drop_keyless, with_validity
 from tapeworks.operators.joins import asof_join, narrow_to
 from tapeworks.operators.scan import RunningMax, scan_by
 from tapeworks.session import concurrently
@@ -75,16 +75,19 @@ class VersionStore:
 
     def record(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch of the changelog. Each key's records must come in ``order``."""
-        series = self._versions(changes).unionByName(self.current.read_for(changes, batch_id))
+        versions = self._versions(changes)
+        series = versions.unionByName(self.current.read_for(changes, batch_id))
         spans = with_validity(series, self.order).withColumn("ts", F.col("valid_from"))
         overnight = interval_no("ts", DAY) < interval_no("valid_to", DAY)
         ended = spans.where(F.col("valid_to") > F.greatest("ts", F.lit(self.since))).select(
             *series.columns, "valid_to", overnight.alias("overnight")
         )
+        # In time order each version takes effect at its own ``ts``, so the last needs no scan.
+        last = drop_keyless(versions) if self.order[0] == "ts" else spans.where("valid_to IS NULL")
         concurrently(
             changes.sparkSession,
             lambda: self.ended.append(ended, batch_id),
-            lambda: self.current.merge(spans.where("valid_to IS NULL"), batch_id),
+            lambda: self.current.merge(last, batch_id),
         )
 
     def look_up(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tapeworks.jobs import monitoring, prices, topics
 from tapeworks.jobs.definitions import all_jobs
-from tapeworks.model import TOPICS, TRADE
+from tapeworks.model import OPPORTUNITY, POSITION, TOPICS, TRADE
 from tapeworks.operators.messages import decode_messages
+from tapeworks.operators.screening import rejected
 from tapeworks.session import BATCH_BYTES, session_defaults
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.inputs import read_table, stream_table
@@ -178,6 +179,51 @@ def test_a_live_lookup_can_take_its_key_from_the_record(spark, home, as_if_large
     assert dict(found.select("seq", "held.position_qty").collect()) == {0: 1, 1: 2, 2: 2}
 
 
+def test_the_live_lookup_reads_each_message_once_however_odd(spark, data_dir, registry, home):
+    # The corrupted messages are made up. If they moved a clock, other positions would match.
+    corrupted = {"msg_value": b"\x07"}
+    trades = [desk.message(trade(0, 90, "A"), **corrupted), desk.message(trade(1, 20, "A"))] * 2
+    trades.append(desk.message(trade(2, 20, None, symbol="A")))
+    changes = [
+        desk.message(position(0, 99, "A"), **corrupted),
+        desk.message(position(1, 10, "A", quantity=1)),
+        desk.message(position(2, 50, "A", quantity=2)),
+        desk.message(position(3, 10, None, symbol="A")),
+    ]
+
+    def feeds(read):
+        return enrichment.merged(
+            decode_messages(read(spark, data_dir, "trade_messages"), registry, TRADE),
+            decode_messages(read(spark, data_dir, "position_messages"), registry, POSITION),
+        )
+
+    job = enrichment.in_arrival_order(feeds(stream_table), home, registry)
+    for new_trades, new_changes in [(trades, changes), ([desk.message(trade(3, 5, "A"))], [])]:
+        desk.add(data_dir, "trade_messages", new_trades)
+        desk.add(data_dir, "position_messages", new_changes)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+        assert rows_read == len(new_trades) + len(new_changes)
+
+    found = decode_messages(job.output.read(), registry, OPPORTUNITY)
+    assert sorted(found.select("seq", "position_quantity").collect()) == [(1, 1), (1, 1), (3, 1)]
+    stored, bad = job.quarantine.read(), rejected(feeds(read_table))
+    assert stored.dtypes == bad.dtypes and stored.count() == 3
+    assert stored.orderBy("source").collect() == bad.orderBy("source").collect()
+
+
+def test_versions_in_time_order_store_only_the_keys_that_a_batch_changes(spark, home):
+    first = desk.frame(spark, "positions", [position(0, 10, "A"), position(1, 10, "B")])
+    later = [position(2, 20, "A", quantity=2), *[position(3, 20, "A", quantity=3)] * 2]
+    history = VersionStore(home, first, ["position_qty"], order=["ts", "seq", "partition_no"])
+    history.record(first, 0)
+    history.record(desk.frame(spark, "positions", [*later, position(4, 30, None)]), 1)
+    assert history.current.changes(1).select("msg_key").collect() == [("A",)]
+    held = history.current.read().select("msg_key", "version.position_qty")
+    assert sorted(held.collect()) == [("A", 3), ("B", 1)]
+
+
 def test_a_job_given_its_old_home_takes_only_new_files(spark, data_dir, home):
     for seq in (0, 1):
         desk.add(data_dir, "trades", [trade(seq, 0, "A")])
