Pass over the feeds of consolidate_trade_feeds less often

Symptom: The job read 21.9 million rows to make a tape from 4.4 million.
Evidence: It copied both feeds to working files, the typed one too, and read that copy three times: to look for hot symbols, to build the tape and to find about 13,000 rejects.
Fix: Store only what is costly to get again: the decoded feed, and the rejects and the sample for hot symbols, which one pass now picks out together. The typed feed is read where it lies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1064 -> 1019 s, shuffle 4.54 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5114 -> 3941 s, shuffle 25.01 -> 25.28 GB, spill 3.21 -> 0.88 GB, read 28.35 -> 20.12 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 1711 -> 1678 MB; with hot keys, at 1 GB of input CPU 1171 -> 907 s, shuffle 4.96 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.38 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,17 +54,28 @@ class KeyOrder:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *, evenly: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        *,
+        evenly: bool = False,
+        drawn: DataFrame | None = None,
     ) -> "KeyOrder":
         """Place fences by one pass over ``rows``, or over any frame distributed like them.
 
         ``evenly`` gives every task the same share if any key is longer than a slice. It is for
         several large keys, which may each be within a core's share and yet hash to one task.
+
+        If another pass has kept the rows for which ``is_drawn`` holds, give them as ``drawn``, and
+        only they are read.
         """
         # Only slices need the shared folder, but its lack should show on a small trial too.
         shared_root(rows.sparkSession)
-        places = rows.selectExpr(*_place(rows, keys, columns))
-        fences, tasks = ((), None) if is_small(places) else _division(places, evenly)
+        place = _place(rows, keys, columns)
+        places = rows.selectExpr(*place)
+        drawn = None if drawn is None else drawn.selectExpr(*place)
+        fences, tasks = ((), None) if is_small(places) else _division(places, evenly, drawn)
         return cls(tuple(keys), tuple(columns), fences, tasks, evenly and bool(fences))
 
     def label(self, rows: DataFrame) -> DataFrame:
@@ -132,6 +143,11 @@ class KeyOrder:
         return KeyOrder(self.keys, (SLICE,))
 
 
+def is_drawn(spark: SparkSession, identity: Sequence[str]) -> Column:
+    """True for as large a sample as ``KeyOrder.measure`` needs; ``identity`` tells rows apart."""
+    return F.pmod(F.xxhash64(*identity), F.lit(SLICE_ROWS.get(spark))) < _SAMPLES_PER_SLICE
+
+
 def task_share(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many tasks should share the rows of a row's key: 1 unless the key is hot in ``rows``."""
     fences_of = Counter(fence[0] for fence in KeyOrder.measure(rows, keys, ()).fences)
@@ -171,14 +187,16 @@ def _passed(fences: Sequence[tuple], place: StructType) -> Column:
     return passed
 
 
-def _division(places: DataFrame, evenly: bool) -> tuple[tuple[tuple, ...], int | None]:
+def _division(
+    places: DataFrame, evenly: bool, drawn: DataFrame | None
+) -> tuple[tuple[tuple, ...], int | None]:
     """Fences, as every so many rows of a sorted sample or of its hot keys; and the tasks needed."""
     spark = places.sparkSession
     slice_rows = SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = MAX_SLICES if evenly else min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
-    sample, rate = _sample(places, stride / slice_rows, stride * slices)
+    sample, rate = _sample(places, stride / slice_rows, stride * slices, drawn)
 
     cores = min(tasks, max(spark.sparkContext.defaultParallelism, _MIN_CORES))
     hot_above = stride if evenly else min(len(sample) / cores, HOT_KEY_ROWS.get(spark) * rate)
@@ -192,13 +210,19 @@ def _division(places: DataFrame, evenly: bool) -> tuple[tuple[tuple, ...], int |
     return fences, needed if needed > tasks else None
 
 
-def _sample(rows: DataFrame, rate: float, most: int) -> tuple[list[tuple], float]:
-    """A share ``rate`` of the rows, or a smaller one of ``most`` rows; and the share that it is."""
+def _sample(
+    rows: DataFrame, rate: float, most: int, drawn: DataFrame | None
+) -> tuple[list[tuple], float]:
+    """A share ``rate`` of the rows, or a smaller one of ``most`` rows; and the share that it is.
+
+    ``drawn`` is that first share, if it has been taken already.
+    """
+    source, source_rate = (rows, 1) if drawn is None else (drawn, rate)
     if size := input_bytes(rows):
         rate = min(rate, most * _LARGE_ROW_BYTES / size)
     # Every task of the last stage returns up to ``most`` rows, so there must be only a few.
-    drawn = rows.sample(rate, seed=1).repartition(_SAMPLE_TASKS)
-    kept = drawn.withColumn("lot", F.rand(seed=2)).orderBy("lot").take(most)
+    picked = source.sample(rate / source_rate, seed=1).repartition(_SAMPLE_TASKS)
+    kept = picked.withColumn("lot", F.rand(seed=2)).orderBy("lot").take(most)
     return [row[:-1] for row in kept], rate * (kept[-1].lot if len(kept) == most else 1)
 
 

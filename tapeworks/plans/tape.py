@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeworks.model import ENVELOPE, TRADE
 from tapeworks.operators.scan import LastKnown, RunningSum, scan
 from tapeworks.operators.screening import accepted, rejected
-from tapeworks.operators.skew import KeyOrder
+from tapeworks.operators.skew import KeyOrder, is_drawn
 from tapeworks.sources.folders import reusable
 
 _TRADE = ("feed_no", *ENVELOPE, *TRADE.columns)
@@ -18,14 +18,16 @@ def consolidate(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Each trade gets its ``tape_no`` within its symbol, and the ``other_price`` and ``other_ts`` of
     the last one before it from the other feed. A rejected row has its ``original`` under the name
-    of its feed.
+    of its feed. ``first`` is read where it lies; ``second``, which may need decoding, is stored.
     """
 
     def numbered(feed: DataFrame, number: int) -> DataFrame:
         original = f"if(reason IS NULL, NULL, struct(original AS feed_{number})) AS original"
         return feed.selectExpr(f"{number} AS feed_no", *_TRADE[1:], "reason", original)
 
-    feeds = reusable(numbered(first, 1).unionByName(numbered(second, 2), allowMissingColumns=True))
+    feeds = numbered(first, 1).unionByName(reusable(numbered(second, 2)), allowMissingColumns=True)
+    # One pass picks out both the rejects and the sample that shows which symbols are hot.
+    few = reusable(feeds.where(F.isnotnull("reason") | is_drawn(feeds.sparkSession, _TAPE_ORDER)))
     content = [name for name in _TRADE if name != "seq"]
     # Grouping would turn a price of -0.0 into 0.0, so the first copy's is taken beside it.
     copies = accepted(feeds).groupBy(content)
@@ -34,11 +36,11 @@ def consolidate(first: DataFrame, second: DataFrame) -> DataFrame:
     def last_of(number: int) -> LastKnown:
         return LastKnown(F.when(F.col("feed_no") == number, F.struct("price", "ts")))
 
-    order = KeyOrder.measure(accepted(feeds), ["symbol"], _TAPE_ORDER)
+    order = KeyOrder.measure(accepted(feeds), ["symbol"], _TAPE_ORDER, drawn=accepted(few))
     folds = {"tape_no": RunningSum(F.lit(1)), "last_1": last_of(1), "last_2": last_of(2)}
     tape = (
         scan(firsts.withColumn("price", F.col("own_price")), order, **folds)
         .withColumn("other", F.expr("if(feed_no = 1, last_2, last_1)"))
         .selectExpr(*_TRADE, "tape_no", "other.price AS other_price", "other.ts AS other_ts")
     )
-    return tape.unionByName(rejected(feeds), allowMissingColumns=True)
+    return tape.unionByName(rejected(few), allowMissingColumns=True)
